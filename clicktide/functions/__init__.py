@@ -1 +1 @@
-"""Column expressions. They run inside the JVM and work on tables and streams alike."""
+"""Building blocks of the operators, nearly all of them column expressions that run inside the JVM."""

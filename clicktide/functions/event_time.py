@@ -19,6 +19,7 @@ DAY_MS = 24 * HOUR_MS
 
 EARLIEST_MS = -(2**63)
 LATEST_MS = 2**63 - 1
+LATEST_TIMESTAMP_MS = 100_000 * 365 * DAY_MS
 
 
 def _column(time: Column | str) -> Column:
@@ -44,10 +45,9 @@ def floor_to(time: Column | str, step_ms: int, offset_ms: int = 0) -> Column:
 
 
 def as_timestamp(time: Column | str) -> Column:
-    """A time as the timestamp that Spark's watermarks need; beyond 100,000 years from 1970, the nearest within."""
-    reach_ms = 100_000 * 365 * DAY_MS
-    time = _at_least(_column(time), -reach_ms)
-    return F.timestamp_millis(F.when(time > reach_ms, reach_ms).otherwise(time))
+    """The nearest timestamp that Spark's watermarks can work with. They start at 1970 and drop all before."""
+    time = _at_least(_column(time), 1)
+    return F.timestamp_millis(F.when(time > LATEST_TIMESTAMP_MS, LATEST_TIMESTAMP_MS).otherwise(time))
 
 
 @dataclass(frozen=True)

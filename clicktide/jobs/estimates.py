@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS, Windows
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import batch_job, stream_job
 from clicktide.operators import sketches
 from clicktide.sinks.tables import KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS
@@ -12,7 +12,7 @@ from clicktide.storage import Location
 from clicktide.streaming.runner import MicroBatch, Run
 
 
-@job
+@stream_job("size_ms", "slide_ms")
 def approx_unique_visitors(
     run: Run, *, views: str, size_ms: int = HOUR_MS, slide_ms: int = 10 * MINUTE_MS
 ) -> DataFrame:
@@ -37,7 +37,7 @@ def _daily_sketches(output: Location) -> KeyedTable:
     return KeyedTable(output / "daily_sketches", sketches.DAILY_SKETCH_SCHEMA, key=key, time="day_start_ms")
 
 
-@job
+@stream_job()
 def page_reach_summaries(run: Run, *, views: str) -> DataFrame:
     """Keep one visitor sketch per page and day in the table daily_sketches."""
     table = _daily_sketches(run.output)
@@ -48,7 +48,7 @@ def page_reach_summaries(run: Run, *, views: str) -> DataFrame:
     return table.read()
 
 
-@job
+@batch_job
 def approx_page_reach(
     spark: SparkSession, *, summaries_output: str, first_day_ms: int = EARLIEST_MS, last_day_ms: int = LATEST_MS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import MINUTE_MS, Windows
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import batch_job
 from clicktide.operators import sharding
 from clicktide.operators.windows import window_counts
 from clicktide.sinks.files import export_csv, write_shards
@@ -14,7 +14,7 @@ from clicktide.sources.feeds import MOBILE_LINES, PAGE_VIEWS, WEB_LINES
 from clicktide.storage import Location
 
 
-@job
+@batch_job
 def shard_by_rule(
     spark: SparkSession,
     *,
@@ -28,32 +28,32 @@ def shard_by_rule(
     write_shards(sharding.by_rule(PAGE_VIEWS.read(spark, views), shards, key=F.expr(key), rule=rule), output)
 
 
-@job
+@batch_job
 def shard_by_user(spark: SparkSession, *, views: str, output: str, shards: int = 4) -> None:
     """Write views to shards so that each user's views stay together."""
     write_shards(sharding.by_key(PAGE_VIEWS.read(spark, views), shards, key="user_id"), output)
 
 
-@job
+@batch_job
 def shard_at_random(spark: SparkSession, *, views: str, output: str, shards: int = 4, seed: int = 0) -> None:
     """Write views to shards at random, so that no busy user burdens one of them."""
     write_shards(sharding.at_random(PAGE_VIEWS.read(spark, views), shards, seed=seed), output)
 
 
-@job
+@batch_job
 def shard_evenly(spark: SparkSession, *, views: str, output: str, shards: int = 4) -> None:
     """Write views to shards of equal size."""
     write_shards(sharding.evenly(PAGE_VIEWS.read(spark, views), shards), output)
 
 
-@job
+@batch_job
 def shard_within_feed(spark: SparkSession, *, web: str, mobile: str, output: str, shards_per_feed: int = 2) -> None:
     """Write the web lines evenly to the first shards and the mobile lines to the rest."""
     feeds = {"web": WEB_LINES.read(spark, web), "mobile": MOBILE_LINES.read(spark, mobile)}
     write_shards(sharding.within_feeds(shards_per_feed, **feeds), output)
 
 
-@job
+@batch_job
 def single_file_export(spark: SparkSession, *, views: str, output: str, period_ms: int = MINUTE_MS) -> None:
     """Write the site's views per minute to one CSV file, in order, replacing an earlier export."""
     counts = window_counts(PAGE_VIEWS.read(spark, views), Windows.tumbling(period_ms))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import stream_job
 from clicktide.operators import catalog, parsing, records
 from clicktide.sinks.tables import AppendTable
 from clicktide.sources.feeds import ANONYMOUS_USER, MONITOR_USER, PAGE_VIEWS, SITE_PAGES, VIEW_SCHEMA
@@ -13,13 +13,13 @@ from clicktide.streaming.memory import History
 from clicktide.streaming.runner import MicroBatch, Run
 
 
-@job
+@stream_job()
 def topic_landing(run: Run, *, servers: str, topic: str, group: str) -> DataFrame:
     """Land every record of a topic once, unparsed, in the table records. A new job starts at the topic's end."""
     return run.append_to("records", open_topic(run.spark, servers, topic).stream(run, group))
 
 
-@job
+@stream_job()
 def ingest_click_lines(run: Run, *, lines: str, strict: bool = False) -> DataFrame:
     """Parse raw click lines into the table views. Bad lines go to quarantine, or in strict mode fail the job."""
     feed = ClickFeed.single(run, lines)
@@ -28,7 +28,7 @@ def ingest_click_lines(run: Run, *, lines: str, strict: bool = False) -> DataFra
     return views.read()
 
 
-@job
+@stream_job()
 def union_click_feeds(run: Run, *, web: str, mobile: str) -> DataFrame:
     """Parse the web and mobile click feeds into the one table views. Bad lines go to quarantine."""
     feed = ClickFeed.merged(run, web=web, mobile=mobile)
@@ -37,13 +37,13 @@ def union_click_feeds(run: Run, *, web: str, mobile: str) -> DataFrame:
     return views.read()
 
 
-@job
+@stream_job()
 def rejected_click_lines(run: Run, *, web: str, mobile: str) -> DataFrame:
     """Validate both click feeds and add each bad line, with its reason, to the table quarantine."""
     return run.append_to("quarantine", parsing.invalid_clicks(ClickFeed.merged(run, web=web, mobile=mobile).stream))
 
 
-@job
+@stream_job()
 def deduplicate_views(run: Run, *, views: str) -> DataFrame:
     """Write the first arrival of each view to the table views, however much later its resends come."""
     firsts = History(run.output / "views", VIEW_SCHEMA, time="ts_ms")
@@ -54,14 +54,14 @@ def deduplicate_views(run: Run, *, views: str) -> DataFrame:
     return firsts.read()
 
 
-@job
+@stream_job()
 def catalog_lookup(run: Run, *, views: str, pages: str) -> DataFrame:
     """Write each view with its page and shop section to the table views."""
     enriched = catalog.with_sections(run.stream(PAGE_VIEWS, views), SITE_PAGES.read(run.spark, pages))
     return run.append_to("views", enriched)
 
 
-@job
+@stream_job("monitor", "anonymous")
 def split_views_by_account(
     run: Run, *, views: str, monitor: str = MONITOR_USER, anonymous: str = ANONYMOUS_USER
 ) -> DataFrame:

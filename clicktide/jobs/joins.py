@@ -1,14 +1,21 @@
-"""Jobs that bring the order stream and the view stream together. A partner may come at any time."""
+"""Jobs that bring the order stream and the view stream together.
+
+A partner may come at any time, so both histories are kept. Where a job offers ``max_lateness_ms``, setting it
+gives that up for a join with bounded state.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.jobs.registry import job
-from clicktide.operators.joins import JOIN_KEY, ORDER_SIDE_SCHEMA, VIEW_SIDE_SCHEMA, SameWindow, WithinInterval
+from clicktide.jobs.registry import stream_job
+from clicktide.operators import joins
+from clicktide.operators.joins import JOIN_KEY, JoinRule, SameWindow, WithinInterval
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import ORDER_FEED, PAGE_VIEWS
+from clicktide.streaming import bounded
 from clicktide.streaming.memory import History
 from clicktide.streaming.runner import MicroBatch, Run
 
@@ -19,11 +26,11 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class _OrdersAndViews:
     """Both inputs as one stream, and the history of each."""
 
-    def __init__(self, run: Run, orders: str, views: str, rule: SameWindow | WithinInterval):
+    def __init__(self, run: Run, orders: str, views: str, rule: JoinRule):
         self.run = run
         self.rule = rule
-        self.orders = History(run.checkpoint / "orders", ORDER_SIDE_SCHEMA, time="window_start_ms")
-        self.views = History(run.checkpoint / "views", VIEW_SIDE_SCHEMA, time="window_start_ms")
+        self.orders = History(run.checkpoint / "orders", joins.ORDER_SIDE_SCHEMA, time="window_start_ms")
+        self.views = History(run.checkpoint / "views", joins.VIEW_SIDE_SCHEMA, time="window_start_ms")
         self.stream = (
             run.stream(ORDER_FEED, orders)
             .withColumn("is_order", F.lit(True))
@@ -31,9 +38,9 @@ class _OrdersAndViews:
             .drop("received_at")
         )
 
-    def append_pairs(self, name: str) -> DataFrame:
-        """Append each pair to a table in the batch that brings its second member."""
-        table = AppendTable(self.run.output / name, self._empty(self.rule.pair).schema)
+    def append_pairs(self) -> DataFrame:
+        """Append each pair to the table ``pairs`` in the batch that brings its second member."""
+        table = AppendTable(self.run.output / "pairs", self._empty(self.rule.pair).schema)
 
         def pair(batch: MicroBatch) -> None:
             orders, views = self._take_in(batch)
@@ -60,48 +67,55 @@ class _OrdersAndViews:
         return table.read()
 
     def _take_in(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        orders = self.rule.order_side(batch.rows.where("is_order"))
+        orders = self.rule.order_side(batch.rows.where("is_order")).distinct()
         views = self.rule.view_side(batch.rows.where(~F.col("is_order")))
         return self.orders.admit(orders, batch.id, ["order_seq", "window_start_ms"]), self.views.append(views, batch.id)
 
     def _empty(self, combine: Combine) -> DataFrame:
-        return combine(self.orders.read(before=0), self.views.read(before=0))
+        return combine(self.orders.empty(), self.views.empty())
+
 
+def _join(run: Run, orders: str, views: str, rule: JoinRule, how: str, max_lateness_ms: int | None) -> DataFrame:
+    if max_lateness_ms is not None:
+        streams = run.stream(ORDER_FEED, orders), run.stream(PAGE_VIEWS, views)
+        return run.append_to("pairs", bounded.join(*streams, rule, how=how, max_lateness_ms=max_lateness_ms))
+    sides = _OrdersAndViews(run, orders, views, rule)
+    return sides.append_pairs() if how == "inner" else sides.refresh_windows("pairs", partial(rule.pair, how=how))
 
-@job
+
+@stream_job("before_ms", "after_ms", "max_lateness_ms")
 def order_view_interval_join(
-    run: Run, *, orders: str, views: str, before_ms: int = 5_000, after_ms: int = 10_000
+    run: Run,
+    *,
+    orders: str,
+    views: str,
+    before_ms: int = 5_000,
+    after_ms: int = 10_000,
+    max_lateness_ms: int | None = None,
 ) -> DataFrame:
     """Append each order with each view of its user in an interval around it to the table pairs."""
-    return _OrdersAndViews(run, orders, views, WithinInterval(before_ms, after_ms)).append_pairs("pairs")
-
+    return _join(run, orders, views, WithinInterval(before_ms, after_ms), "inner", max_lateness_ms)
 
-@job
-def order_view_window_join(run: Run, *, orders: str, views: str, size_ms: int = 5_000) -> DataFrame:
-    """Append each order with each view of its user in the same tumbling window to the table pairs."""
-    return _OrdersAndViews(run, orders, views, SameWindow(size_ms)).append_pairs("pairs")
 
+@stream_job("how", "size_ms", "max_lateness_ms")
+def order_view_window_join(
+    run: Run, *, orders: str, views: str, how: str = "inner", size_ms: int = 5_000, max_lateness_ms: int | None = None
+) -> DataFrame:
+    """Keep each order with each view of its user in the same tumbling window in the table pairs.
 
-@job
-def order_view_outer_join(run: Run, *, orders: str, views: str, how: str, size_ms: int = 5_000) -> DataFrame:
-    """Keep window pairs in the table pairs together with lone orders (left), lone views (right) or both (full).
-
-    A row stands alone until a partner comes, and is then replaced by its pairs.
+    A left join also has the lone orders, a right join the lone views, and a full join both. A row stands
+    alone until a partner comes, and is then replaced by its pairs.
     """
-    if how not in ("left", "right", "full"):
-        raise ValueError(f"an outer join is left, right or full, not {how!r}")
-    rule = SameWindow(size_ms)
-    sides = _OrdersAndViews(run, orders, views, rule)
-    return sides.refresh_windows("pairs", lambda order_side, view_side: rule.pair(order_side, view_side, how))
+    return _join(run, orders, views, SameWindow(size_ms), how, max_lateness_ms)
 
 
-@job
+@stream_job()
 def order_view_right_outer_join(run: Run, *, orders: str, views: str, size_ms: int = 5_000) -> DataFrame:
     """Keep each view in the table pairs, with its user's orders of the same window or, without any, alone."""
-    return order_view_outer_join(run, orders=orders, views=views, how="right", size_ms=size_ms)
+    return order_view_window_join(run, orders=orders, views=views, how="right", size_ms=size_ms)
 
 
-@job
+@stream_job("size_ms")
 def order_view_window_groups(run: Run, *, orders: str, views: str, size_ms: int = 5_000) -> DataFrame:
     """Keep each user's order times and view times per tumbling window side by side in the table groups."""
     rule = SameWindow(size_ms)

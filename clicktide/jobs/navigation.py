@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import LATEST_MS
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import batch_job
 from clicktide.models import order_propensity
 from clicktide.models.next_page import NextPageModel
 from clicktide.models.order_propensity import OrderPropensityModel
@@ -13,7 +13,7 @@ from clicktide.sources.feeds import ORDER_FEED, PAGE_VIEWS
 from clicktide.storage import materialize
 
 
-@job
+@batch_job
 def navigation_page_rank(
     spark: SparkSession, *, views: str, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
@@ -22,25 +22,25 @@ def navigation_page_rank(
     return navigation.page_rank(graph, damping=damping, tolerance=tolerance)
 
 
-@job
+@batch_job
 def navigation_click_depth(spark: SparkSession, *, views: str, start_url: str = "/") -> DataFrame:
     """Find the fewest clicks from one URL to every other, along moves that visitors really made."""
     return navigation.click_depth(navigation.site_graph(PAGE_VIEWS.read(spark, views)), start_url=start_url)
 
 
-@job
+@batch_job
 def train_next_page(spark: SparkSession, *, views: str, model: str, before_ms: int = LATEST_MS) -> None:
     """Learn which URL visitors open next, and save the model in a new folder."""
     NextPageModel.fit(PAGE_VIEWS.read(spark, views).where(F.col("ts_ms") < before_ms)).save(model)
 
 
-@job
+@batch_job
 def predict_next_page(spark: SparkSession, *, views: str, model: str) -> DataFrame:
     """Predict the URL that follows each view, with a saved model."""
     return NextPageModel.load(spark, model).predict(navigation.navigable(PAGE_VIEWS.read(spark, views)))
 
 
-@job
+@batch_job
 def train_order_propensity(
     spark: SparkSession, *, views: str, orders: str, model: str, within_ms: int = 5_000, before_ms: int = LATEST_MS
 ) -> None:
@@ -51,7 +51,7 @@ def train_order_propensity(
     OrderPropensityModel.fit(materialize(order_propensity.known_before(labelled, before_ms))).save(model)
 
 
-@job
+@batch_job
 def score_order_propensity(spark: SparkSession, *, views: str, model: str) -> DataFrame:
     """Give each view its probability of being followed by an order, with a saved model."""
     scored = OrderPropensityModel.load(spark, model).score(order_propensity.examples(PAGE_VIEWS.read(spark, views)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import stream_job
 from clicktide.operators import payments
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import APP_PAYMENTS, PROVIDER_PAYMENTS
@@ -27,7 +27,7 @@ def _both_logs(run: Run, app: str, provider: str) -> DataFrame:
     return payments.common_form(run.stream(APP_PAYMENTS, app), run.stream(PROVIDER_PAYMENTS, provider))
 
 
-@job
+@stream_job()
 def connect_payment_logs(run: Run, *, app: str, provider: str) -> DataFrame:
     """Bring both payment logs into one common form in the table records."""
     records = _Records(run.output / "records")
@@ -35,7 +35,7 @@ def connect_payment_logs(run: Run, *, app: str, provider: str) -> DataFrame:
     return records.read()
 
 
-@job
+@stream_job("wait_ms")
 def reconcile_payments(run: Run, *, app: str, provider: str, wait_ms: int = 5_000) -> DataFrame:
     """Keep matched payments and both kinds of failure in the table outcomes.
 
@@ -59,12 +59,11 @@ def reconcile_payments(run: Run, *, app: str, provider: str, wait_ms: int = 5_00
     return outcomes.read()
 
 
-@job
+@stream_job()
 def payment_history_join(run: Run, *, app: str, provider: str) -> DataFrame:
     """Append each app record with each notice of the same order to the table pairs. Nothing expires."""
     records = _Records(run.checkpoint / "records")
-    nothing = records.read(before=0)
-    pairs = AppendTable(run.output / "pairs", payments.pair_by_order(nothing, nothing).schema)
+    pairs = AppendTable(run.output / "pairs", payments.pair_by_order(records.empty(), records.empty()).schema)
 
     def pair(batch: MicroBatch) -> None:
         new = records.take_in(batch.rows, batch.id)

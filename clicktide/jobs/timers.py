@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import Windows
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import stream_job
 from clicktide.operators import activity, periodic, timers, users, watermarks
 from clicktide.session import settings
-from clicktide.sinks.tables import AppendTable, KeyedTable, matching
+from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS
 from clicktide.streaming import wall_clock
 from clicktide.streaming.arrival import Arrivals
 from clicktide.streaming.memory import History, Pending
-from clicktide.streaming.runner import MicroBatch, Run, finish_if_replayed
+from clicktide.streaming.runner import MicroBatch, Run
 
 
 class _EventTimers:
@@ -48,7 +48,7 @@ def _user_times(run: Run, views: str) -> DataFrame:
     return users.timed(run.stream(PAGE_VIEWS, views)).select("seq", "user_id", "ts_ms")
 
 
-@job
+@stream_job("after_ms")
 def event_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> DataFrame:
     """Log each view's arrival in the table log, and a timer for its user once event time has moved on."""
     log = AppendTable(run.output / "log", timers.TIMER_LOG_SCHEMA)
@@ -66,7 +66,7 @@ def event_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> DataFr
     return log.read()
 
 
-@job
+@stream_job("size_ms", "delay_ms")
 def url_counts_by_timer(run: Run, *, views: str, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
     """Append each URL's count to the table reports once its window has passed, then forget it.
 
@@ -88,21 +88,16 @@ def url_counts_by_timer(run: Run, *, views: str, size_ms: int = 10_000, delay_ms
     return reports.read()
 
 
-@job
+@stream_job()
 def processing_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> DataFrame:
     """Log each view's arrival in the table log, and a timer for its user a while later by the machine's clock.
 
     Timers that fall due while the job is stopped fire when it starts again. At the end of the input the job
     waits for the remaining ones.
     """
-    log = AppendTable(run.output / "log", wall_clock.LOG_SCHEMA)
     wake_ups = run.checkpoint / "wake_ups"
 
-    def append(batch: MicroBatch) -> None:
-        finish_if_replayed(log, batch)
-        log.append(batch.rows, batch.id)
-
-    def take_in_and_fire() -> None:
+    def take_in_and_fire() -> DataFrame:
         # A restarted query checks no timers until a source has something new, so give it a file without views.
         (wake_ups / uuid.uuid4().hex).write_json_once({})
         stream = run.stream(PAGE_VIEWS, views)
@@ -110,16 +105,16 @@ def processing_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> D
         # Batches without input are how timers fire in a quiet spell, but they would keep a bounded run going.
         without_end = str(run.trigger_seconds is not None).lower()
         with settings(run.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": without_end}):
-            run.consume(wall_clock.timer_log(stream, after_ms=after_ms), append)
+            return run.append_to("log", wall_clock.timer_log(stream, after_ms=after_ms))
 
-    take_in_and_fire()
-    if run.end_of_input and (last_due_ms := log.read().agg(F.max("due_ms")).first()[0]) is not None:
+    log = take_in_and_fire()
+    if run.end_of_input and (last_due_ms := log.agg(F.max("due_ms")).first()[0]) is not None:
         time.sleep(max(0.0, (last_due_ms + 1) / 1000 - time.time()))
-        take_in_and_fire()
-    return log.read()
+        log = take_in_and_fire()
+    return log
 
 
-@job
+@stream_job("period_ms")
 def periodic_user_views(run: Run, *, views: str, period_ms: int = 10_000) -> DataFrame:
     """Keep each user's periodic view totals in the table reports, one row per run of equal reports."""
     reports = KeyedTable(run.output / "reports", periodic.REPORT_SCHEMA, key=["user_id", "first_report_ms"])
@@ -133,9 +128,9 @@ def periodic_user_views(run: Run, *, views: str, period_ms: int = 10_000) -> Dat
         carried = unfinished.load(before=batch.id)
         user_steps = steps.accumulate(periodic.steps(rows, period_ms=period_ms, known=carried), batch.id)
         if batch.id:
-            user_steps = batch.cache(steps.lookup(rows, ["user_id"], before=batch.id + 1))
+            user_steps = batch.cache(steps.lookup(rows, on=["user_id"], before=batch.id + 1))
         # A late view raises all its user's later totals; for idle users only the last report moves on.
-        idle = matching(carried, rows, ["user_id"], how="left_anti")
+        idle = carried.join(rows.select("user_id").distinct(), "user_id", "left_anti")
         changed = batch.cache(periodic.stretches(user_steps).unionByName(idle))
         reports.upsert(periodic.reports(changed, period_ms=period_ms, now_ms=after.high_water_ms), batch.id)
         unfinished.save(periodic.unfinished(changed, now_ms=after.high_water_ms), batch.id)
@@ -144,7 +139,7 @@ def periodic_user_views(run: Run, *, views: str, period_ms: int = 10_000) -> Dat
     return reports.read()
 
 
-@job
+@stream_job("after_ms")
 def user_views_after_activity(run: Run, *, views: str, after_ms: int = 10_000) -> DataFrame:
     """Keep in the table reports each user's total views a while after every time they become active.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import Windows
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import stream_job
 from clicktide.operators import parsing, visitors
 from clicktide.sinks.tables import KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS
@@ -15,11 +15,11 @@ from clicktide.streaming.rollup import HourlyRollup
 from clicktide.streaming.runner import MicroBatch, Run
 
 
-@job
+@stream_job("size_ms", "slide_ms")
 def views_per_visitor(run: Run, *, views: str, size_ms: int = 10_000, slide_ms: int = 2_000) -> DataFrame:
     """Keep the site's views, exact visitors and their ratio per sliding window in the table traffic."""
     windows = Windows(size_ms, slide_ms)
-    seen = History(run.checkpoint / "presence", visitors.PRESENCE_SCHEMA, time="span")
+    seen = History(run.checkpoint / "presence", visitors.PRESENCE_SCHEMA, time="span_ms")
     traffic = KeyedTable(
         run.output / "traffic",
         "window_start_ms bigint, window_end_ms bigint, views bigint, visitors bigint, ratio double",
@@ -33,7 +33,7 @@ def views_per_visitor(run: Run, *, views: str, size_ms: int = 10_000, slide_ms:
 
     def count(batch: MicroBatch) -> None:
         present = batch.cache(visitors.presence(batch.rows, windows))
-        known = seen.lookup(present, ["span", "user_id"], before=batch.id)
+        known = seen.lookup(present, ["span_ms", "user_id"], before=batch.id)
         newcomers = seen.append(visitors.new_presence(present, known), batch.id)
         traffic.merge(visitors.window_traffic(batch.rows, newcomers, windows), batch.id, totals)
 
@@ -41,14 +41,14 @@ def views_per_visitor(run: Run, *, views: str, size_ms: int = 10_000, slide_ms:
     return traffic.read()
 
 
-@job
+@stream_job()
 def unique_visitors(run: Run, *, views: str, size_ms: int = 10_000, slide_ms: int = 2_000) -> DataFrame:
     """Keep the site's exact number of visitors per sliding window in the table traffic."""
     traffic = views_per_visitor(run, views=views, size_ms=size_ms, slide_ms=slide_ms)
     return traffic.select("window_start_ms", "window_end_ms", "visitors")
 
 
-@job
+@stream_job()
 def incremental_url_rollup(run: Run, *, loads: str) -> DataFrame:
     """Merge the loads of views that are new in a folder into the table hourly_urls.
 
@@ -58,17 +58,14 @@ def incremental_url_rollup(run: Run, *, loads: str) -> DataFrame:
     rollup = HourlyRollup(run)
 
     def apply(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
-        repeated = applied.lookup(rows, ["seq"], before=batch.id)
-        fresh = rows.join(repeated, "seq", "left_anti")
-        rollup.add(fresh, batch)
-        applied.append(fresh, batch.id)
+        overlap = applied.around(applied.append(batch.rows, batch.id), before=batch.id)
+        rollup.add(batch.rows if overlap.isEmpty() else batch.rows.join(overlap, "seq", "left_anti"), batch)
 
     run.consume(run.stream(PAGE_VIEWS, loads).drop("received_at"), apply)
     return rollup.table.read()
 
 
-@job
+@stream_job("places")
 def raw_feeds_hourly_top_urls(run: Run, *, web: str, mobile: str, places: int = 10) -> DataFrame:
     """From both raw click feeds to the table rankings: parse, merge, drop resends, count per hour and rank."""
     feed = ClickFeed.merged(run, web=web, mobile=mobile)

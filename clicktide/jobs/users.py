@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import HOUR_MS
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import batch_job, stream_job
 from clicktide.operators import count_windows, ordered, users
 from clicktide.sinks.tables import AppendTable, KeyedTable, read_table
 from clicktide.sources.feeds import PAGE_VIEWS, VIEW_SCHEMA
@@ -12,13 +12,13 @@ from clicktide.streaming.arrival import Arrivals
 from clicktide.streaming.runner import MicroBatch, Run, store_updates
 
 
-@job
+@stream_job()
 def views_per_user(run: Run, *, views: str) -> DataFrame:
     """Keep each user's number of views in the table totals."""
     return run.upsert_to("totals", users.view_totals(run.stream(PAGE_VIEWS, views)), ["user_id"])
 
 
-@job
+@stream_job()
 def most_active_user(run: Run, *, views: str) -> DataFrame:
     """Keep the user with the most views in the table leader. Drawing level takes the lead."""
     schema = "user_id string, views bigint, seq bigint"
@@ -33,19 +33,19 @@ def most_active_user(run: Run, *, views: str) -> DataFrame:
     return leader.read().select("user_id", "views")
 
 
-@job
+@stream_job()
 def max_time_per_user(run: Run, *, views: str) -> DataFrame:
     """Keep each user's first received URL and greatest view time in the table max_times."""
     return run.upsert_to("max_times", users.max_times(run.stream(PAGE_VIEWS, views)), ["user_id"])
 
 
-@job
+@stream_job()
 def latest_view_per_user(run: Run, *, views: str) -> DataFrame:
     """Keep each user's latest view by event time in the table latest_views."""
     return run.upsert_to("latest_views", users.latest_views(run.stream(PAGE_VIEWS, views)), ["user_id"])
 
 
-@job
+@stream_job("size", "slide")
 def user_count_windows(run: Run, *, views: str, size: int = 10, slide: int = 10) -> DataFrame:
     """At every few views of a user, append a summary of their last views to the table count_windows."""
     summaries = AppendTable(run.output / "count_windows", count_windows.SUMMARY_SCHEMA)
@@ -55,7 +55,7 @@ def user_count_windows(run: Run, *, views: str, size: int = 10, slide: int = 10)
     def summarise(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         before, _ = arrivals.advance(rows, batch.id)
-        earlier = batch.cache(tails.lookup(rows, ["user_id"], before=batch.id)) if before.rows else None
+        earlier = batch.cache(tails.lookup(rows, before=batch.id)) if before.rows else None
         numbered = batch.cache(count_windows.number_views(rows, earlier))
         windows = count_windows.count_windows(numbered, size=size, slide=slide)
         summaries.append(before.newer(windows, "last_seq"), batch.id)
@@ -65,14 +65,14 @@ def user_count_windows(run: Run, *, views: str, size: int = 10, slide: int = 10)
     return summaries.read()
 
 
-@job
+@stream_job()
 def mean_time_every_fifth_view(run: Run, *, views: str, every: int = 5) -> DataFrame:
     """At every fifth view of a user, report their mean view time since the start and over the last five."""
     reports = user_count_windows(run, views=views, size=every, slide=every)
     return reports.select("user_id", "view_no", F.col("last_seq").alias("seq"), "mean_ts_ms", "recent_mean_ts_ms")
 
 
-@job
+@stream_job()
 def user_state_summary(run: Run, *, views: str) -> DataFrame:
     """Keep a profile per user in the table profiles, and all their views in the table history."""
     history = AppendTable(run.output / "history", f"{VIEW_SCHEMA}, site_views bigint")
@@ -90,14 +90,14 @@ def user_state_summary(run: Run, *, views: str) -> DataFrame:
     return profiles.read()
 
 
-@job
+@batch_job
 def user_history(spark: SparkSession, *, summary_output: str, user_id: str) -> DataFrame:
     """List one user's views in arrival order, from the output folder of user_state_summary."""
     history = read_table(spark, f"{summary_output}/history")
     return history.where(F.col("user_id") == user_id).orderBy("seq")
 
 
-@job
+@stream_job("ttl_ms")
 def previous_view_with_expiry(run: Run, *, views: str, ttl_ms: int = HOUR_MS) -> DataFrame:
     """Append to the table lookups what each view finds in an expiring memory of its user's last view."""
     lookups = AppendTable(
@@ -110,7 +110,7 @@ def previous_view_with_expiry(run: Run, *, views: str, ttl_ms: int = HOUR_MS) ->
     def look_up(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         before, _ = arrivals.advance(rows, batch.id)
-        remembered = batch.cache(memory.lookup(rows, ["user_id"], before=batch.id))
+        remembered = batch.cache(memory.lookup(rows, before=batch.id))
         lookups.append(before.newer(users.previous_views(rows.unionByName(remembered), ttl_ms=ttl_ms)), batch.id)
         memory.upsert(users.last_received_views(rows), batch.id)
 

@@ -9,12 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, GroupedData
 
 from clicktide.functions.event_time import HOUR_MS, Windows, shifted
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import stream_job
 from clicktide.operators import ranking, sessions, users
 from clicktide.operators.lateness import URL_COUNT_SCHEMA
 from clicktide.operators.windows import apply_per_window, count_users, mean_time, window_counts
-from clicktide.sinks.tables import KeyedTable, matching
+from clicktide.sinks.tables import KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS, VIEW_SCHEMA
+from clicktide.streaming import bounded
 from clicktide.streaming.memory import History
 from clicktide.streaming.rankings import StoredRanking
 from clicktide.streaming.runner import MicroBatch, Run, store_updates
@@ -22,7 +23,7 @@ from clicktide.streaming.runner import MicroBatch, Run, store_updates
 RANKING_SCHEMA = "window_start_ms bigint, window_end_ms bigint, place int, url string, views bigint"
 
 
-@job
+@stream_job("size_ms", "slide_ms")
 def url_view_counts(
     run: Run, *, views: str, size_ms: int = 10_000, slide_ms: int = 5_000, max_lateness_ms: int | None = None
 ) -> DataFrame:
@@ -31,7 +32,7 @@ def url_view_counts(
     return run.upsert_to("url_counts", counts, ["url", "window_start_ms"])
 
 
-@job
+@stream_job("size_ms", "slide_ms", "offset_ms")
 def user_views_per_window(
     run: Run,
     *,
@@ -47,7 +48,7 @@ def user_views_per_window(
     return run.upsert_to("user_counts", counts, ["user_id", "window_start_ms"])
 
 
-@job
+@stream_job("size_ms")
 def site_views_per_window(
     run: Run, *, views: str, size_ms: int = HOUR_MS, max_lateness_ms: int | None = None
 ) -> DataFrame:
@@ -56,7 +57,7 @@ def site_views_per_window(
     return run.upsert_to("site_counts", counts, ["window_start_ms"])
 
 
-@job
+@stream_job("size_ms")
 def user_mean_time_per_window(
     run: Run, *, views: str, size_ms: int = 10_000, max_lateness_ms: int | None = None
 ) -> DataFrame:
@@ -77,7 +78,7 @@ class _UrlRankings:
         return self.rankings.revise(store_updates(self.counts, batch), batch.id)
 
 
-@job
+@stream_job("places", "size_ms", "slide_ms")
 def top_urls_per_window(
     run: Run,
     *,
@@ -94,7 +95,7 @@ def top_urls_per_window(
     return tables.rankings.table.read()
 
 
-@job
+@stream_job("places", "size_ms", "slide_ms")
 def top_urls_report(
     run: Run,
     *,
@@ -118,7 +119,7 @@ def top_urls_report(
     return reports.read()
 
 
-@job
+@stream_job("size_ms", "slide_ms")
 def user_window_presence(
     run: Run,
     *,
@@ -143,18 +144,22 @@ def user_window_presence(
 
     def refresh(batch: MicroBatch) -> None:
         new_views = history.append(batch.rows, batch.id)
-        nearby = matching(history.around(new_views, size_ms, before=batch.id), new_views, ["user_id"])
-        touched = windows.assign(new_views)
-        table.upsert(results(touched.unionByName(matching(windows.assign(nearby), touched, key))), batch.id)
+        added = windows.assign(new_views)
+        nearby = windows.assign(history.around(new_views, before=batch.id, reach_ms=size_ms))
+        earlier = nearby.join(added.select(*key).distinct(), key, "left_semi")
+        table.upsert(results(added.unionByName(earlier)), batch.id)
 
-    table = KeyedTable(run.output / "user_windows", results(windows.assign(history.read(before=0))).schema, key=key)
+    table = KeyedTable(run.output / "user_windows", results(windows.assign(history.empty())).schema, key=key)
     run.consume(users.timed(run.stream(PAGE_VIEWS, views)).drop("received_at"), refresh)
     return table.read()
 
 
-@job
-def user_sessions(run: Run, *, views: str, gap_ms: int = 2_000) -> DataFrame:
+@stream_job("gap_ms", "max_lateness_ms")
+def user_sessions(run: Run, *, views: str, gap_ms: int = 2_000, max_lateness_ms: int | None = None) -> DataFrame:
     """Keep each user's sessions in the table sessions. A late view may lengthen one or join two."""
+    stream = run.stream(PAGE_VIEWS, views).drop("received_at")
+    if max_lateness_ms is not None:
+        return run.append_to("sessions", bounded.sessions(stream, gap_ms=gap_ms, max_lateness_ms=max_lateness_ms))
     cells = History(run.checkpoint / "cells", sessions.PIECE_SCHEMA)
     table = KeyedTable(
         run.output / "sessions",
@@ -167,5 +172,5 @@ def user_sessions(run: Run, *, views: str, gap_ms: int = 2_000) -> DataFrame:
         joined = sessions.join_cells(cells.whole_groups(new_cells, batch.id, ["user_id"]), gap_ms=gap_ms)
         table.upsert(sessions.session_windows(joined, gap_ms=gap_ms), batch.id)
 
-    run.consume(run.stream(PAGE_VIEWS, views).drop("received_at"), refresh)
+    run.consume(stream, refresh)
     return table.read()

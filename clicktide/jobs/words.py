@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.jobs.registry import job
+from clicktide.jobs.registry import batch_job, stream_job
 from clicktide.operators import words
 from clicktide.sources.feeds import TEXT_LINES
 from clicktide.sources.text_files import text_lines
 from clicktide.streaming.runner import Run
 
 
-@job
+@batch_job
 def word_count_files(spark: SparkSession, *, folder: str) -> DataFrame:
     """Count the words in a folder of UTF-8 text files."""
     return words.word_counts(text_lines(spark, folder))
 
 
-@job
+@stream_job()
 def word_count_stream(run: Run, *, lines: str, plain_text: bool = False) -> DataFrame:
     """Keep the table word_counts up to date over a feed of lines, or over a growing folder of plain text files."""
     stream = text_lines(run.spark, lines, streaming=True) if plain_text else run.stream(TEXT_LINES, lines)

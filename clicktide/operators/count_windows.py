@@ -1,10 +1,11 @@
 """Windows that are measured in a user's views, in arrival order, instead of in time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.numeric import quotient, widened
 from clicktide.operators import ordered
+from clicktide.operators.ranking import top_rows
 from clicktide.operators.users import timed
 
 NUMBERED_SCHEMA = "user_id string, seq bigint, ts_ms bigint, view_no bigint, ts_total decimal(38,0)"
@@ -44,9 +45,8 @@ def number_views(views: DataFrame, earlier: DataFrame | None = None) -> DataFram
 
 
 def last_views(numbered: DataFrame, how_many: int) -> DataFrame:
-    """Each user's last numbered views. Catalyst discards the others before the shuffle."""
-    from_end = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("view_no")))
-    return numbered.withColumn("from_end", from_end).where(F.col("from_end") <= how_many).drop("from_end")
+    """Each user's last numbered views: all that later windows of that size need to know of the past."""
+    return top_rows(numbered, per="user_id", order=[F.desc("view_no")], identity="seq", places=how_many).drop("place")
 
 
 def count_windows(numbered: DataFrame, *, size: int, slide: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicktide.functions.arrow import to_records
 from clicktide.operators.ordered import BLOCK, SPLIT, with_blocks
 from clicktide.operators.users import timed
 from clicktide.storage import materialize
@@ -83,7 +84,7 @@ def aggregate_sessions(views: DataFrame, aggregate: Aggregate, *, gap_ms: int) -
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        yield from batch.to_pylist()
+        yield from to_records(batch)
 
 
 def _add_views(views: Iterable[dict], aggregate: Aggregate, gap_ms: int) -> Iterator[_Fragment]:

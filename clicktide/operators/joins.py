@@ -1,10 +1,11 @@
 """Orders beside the views of the same user at about the same time.
 
 Every join has a stretch of time in its key as well as the user. That spreads a busy user over many tasks,
-and keeps an order from being compared with the user's whole history.
+and keeps an order from being compared with the user's whole history. The order feed replays rows, and a
+replay counts once.
 """
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from clicktide.functions.event_time import Windows, floor_to, shifted
 from clicktide.operators import ordered
 from clicktide.operators.users import timed
 
+JOIN_KINDS = ("inner", "left", "right", "full")
 JOIN_KEY = ["user_id", "window_start_ms"]
 PAIR_COLUMNS = ["order_seq", "view_seq", "user_id", "order_id", "order_ts_ms", "url", "view_ts_ms"]
 
@@ -21,33 +23,62 @@ VIEW_SIDE_SCHEMA = "user_id string, window_start_ms bigint, view_seq bigint, url
 
 
 def _order_rows(orders: DataFrame) -> DataFrame:
-    """Order notices under their joined names. The feed replays rows, and a replay counts once."""
-    renamed = orders.select(F.col("seq").alias("order_seq"), "order_id", "user_id", F.col("ts_ms").alias("order_ts_ms"))
-    return renamed.distinct()
+    return orders.select(F.col("seq").alias("order_seq"), "order_id", "user_id", F.col("ts_ms").alias("order_ts_ms"))
 
 
 def _view_rows(views: DataFrame) -> DataFrame:
     return views.select(F.col("seq").alias("view_seq"), "user_id", "url", F.col("ts_ms").alias("view_ts_ms"))
 
 
-@dataclass(frozen=True)
-class SameWindow:
-    """An order and a view are partners if they fall in the same tumbling window."""
-
-    size_ms: int
+class JoinRule(ABC):
+    """Says which orders and views are partners. Only rows that meet in a bucket of ``bucket_ms`` can be."""
 
-    @property
-    def windows(self) -> Windows:
-        return Windows.tumbling(self.size_ms)
+    bucket_ms: int
 
+    @abstractmethod
     def order_side(self, orders: DataFrame) -> DataFrame:
-        return self.windows.assign(_order_rows(timed(orders)), "order_ts_ms")
+        """Each order under the ``JOIN_KEY`` of every bucket that it has to look into. Replays are still in it."""
 
     def view_side(self, views: DataFrame) -> DataFrame:
-        return self.windows.assign(_view_rows(timed(views)), "view_ts_ms")
+        """Each view under the ``JOIN_KEY`` of its bucket."""
+        return _view_rows(timed(views)).withColumn("window_start_ms", floor_to("view_ts_ms", self.bucket_ms))
+
+    @abstractmethod
+    def finish(self, met: DataFrame) -> DataFrame:
+        """The result rows among those that met in a bucket."""
+
+    def pair(self, order_side: DataFrame, view_side: DataFrame) -> DataFrame:
+        """One row per order and view that are partners."""
+        return self.finish(order_side.join(view_side, JOIN_KEY))
+
+
+class SameWindow(JoinRule):
+    """An order and a view are partners if they fall in the same tumbling window."""
+
+    def __init__(self, size_ms: int):
+        self.windows = Windows.tumbling(size_ms)
+        self.bucket_ms = size_ms
+
+    def order_side(self, orders: DataFrame) -> DataFrame:
+        return _order_rows(timed(orders)).withColumn("window_start_ms", floor_to("order_ts_ms", self.bucket_ms))
+
+    def finish(self, met: DataFrame) -> DataFrame:
+        return met.select(*PAIR_COLUMNS, "window_start_ms", self.windows.end())
 
     def pair(self, order_side: DataFrame, view_side: DataFrame, how: str = "inner") -> DataFrame:
-        return order_side.join(view_side, JOIN_KEY, how).select(*PAIR_COLUMNS, "window_start_ms", self.windows.end())
+        """The pairs, and by ``how`` the lone orders (``left``), the lone views (``right``) or both (``full``).
+
+        Adaptive execution can split a hot window on either side of an inner join, but not on the optional
+        side of an outer one. So lone rows are found apart, against the other side's distinct keys.
+        """
+        if how not in JOIN_KINDS:
+            raise ValueError(f"a join is one of {JOIN_KINDS}, not {how!r}")
+        met = order_side.join(view_side, JOIN_KEY)
+        for kind, kept, other in (("left", order_side, view_side), ("right", view_side, order_side)):
+            if how in (kind, "full"):
+                alone = kept.join(other.select(*JOIN_KEY).distinct(), JOIN_KEY, "left_anti")
+                met = met.unionByName(alone, allowMissingColumns=True)
+        return self.finish(met)
 
     def group(self, order_side: DataFrame, view_side: DataFrame) -> DataFrame:
         """Per user and window, the ascending ``order_times`` and ``view_times``; either may be empty."""
@@ -59,53 +90,46 @@ class SameWindow:
         return self.windows.with_end(groups)
 
 
-@dataclass(frozen=True)
-class WithinInterval:
+class WithinInterval(JoinRule):
     """An order's partners are the views from ``before_ms`` before it to ``after_ms`` after it, ends included.
 
-    Views go to buckets as wide as the interval, so an order has to look into two of them at most.
+    Buckets are as wide as the interval, so an order has to look into two of them at most.
     """
 
-    before_ms: int
-    after_ms: int
-
-    def __post_init__(self) -> None:
-        if self.bucket_ms < 1:
-            raise ValueError(f"the interval is empty: {self}")
-
-    @property
-    def bucket_ms(self) -> int:
-        return self.before_ms + self.after_ms + 1
+    def __init__(self, before_ms: int, after_ms: int):
+        if before_ms + after_ms < 0:
+            raise ValueError(f"no time lies from {before_ms} ms before to {after_ms} ms after an order")
+        self.earliest, self.latest = shifted("order_ts_ms", -before_ms), shifted("order_ts_ms", after_ms)
+        self.bucket_ms = before_ms + after_ms + 1
 
     def order_side(self, orders: DataFrame) -> DataFrame:
-        ends = [floor_to(shifted("order_ts_ms", reach), self.bucket_ms) for reach in (-self.before_ms, self.after_ms)]
-        return _order_rows(timed(orders)).withColumn("window_start_ms", F.explode(F.array_distinct(F.array(*ends))))
+        buckets = F.array(floor_to(self.earliest, self.bucket_ms), floor_to(self.latest, self.bucket_ms))
+        return _order_rows(timed(orders)).withColumn("window_start_ms", F.explode(F.array_distinct(buckets)))
 
-    def view_side(self, views: DataFrame) -> DataFrame:
-        return _view_rows(timed(views)).withColumn("window_start_ms", floor_to("view_ts_ms", self.bucket_ms))
+    def finish(self, met: DataFrame) -> DataFrame:
+        return met.where(F.col("view_ts_ms").between(self.earliest, self.latest)).select(*PAIR_COLUMNS)
 
-    def pair(self, order_side: DataFrame, view_side: DataFrame) -> DataFrame:
-        earliest, latest = shifted("order_ts_ms", -self.before_ms), shifted("order_ts_ms", self.after_ms)
-        pairs = order_side.join(view_side, JOIN_KEY).where(F.col("view_ts_ms").between(earliest, latest))
-        return pairs.select(*PAIR_COLUMNS)
+
+def _sides(rule: JoinRule, orders: DataFrame, views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rule.order_side(orders).distinct(), rule.view_side(views)
 
 
 def window_join(orders: DataFrame, views: DataFrame, *, size_ms: int, how: str = "inner") -> DataFrame:
     """Pairs per user and window. ``left`` keeps lone orders, ``right`` lone views and ``full`` both."""
     rule = SameWindow(size_ms)
-    return rule.pair(rule.order_side(orders), rule.view_side(views), how)
+    return rule.pair(*_sides(rule, orders, views), how)
 
 
 def window_groups(orders: DataFrame, views: DataFrame, *, size_ms: int) -> DataFrame:
     """Each user's order and view times side by side per window."""
     rule = SameWindow(size_ms)
-    return rule.group(rule.order_side(orders), rule.view_side(views))
+    return rule.group(*_sides(rule, orders, views))
 
 
 def interval_join(orders: DataFrame, views: DataFrame, *, before_ms: int, after_ms: int) -> DataFrame:
     """Pairs of an order and each view of its user in an interval around it."""
     rule = WithinInterval(before_ms, after_ms)
-    return rule.pair(rule.order_side(orders), rule.view_side(views))
+    return rule.pair(*_sides(rule, orders, views))
 
 
 def last_view_before(orders: DataFrame, views: DataFrame, *, within_ms: int) -> DataFrame:
@@ -113,7 +137,7 @@ def last_view_before(orders: DataFrame, views: DataFrame, *, within_ms: int) ->
 
     This is an as-of join: both sides are put on one timeline per user and no pairs are formed.
     """
-    order_rows = _order_rows(orders)
+    order_rows = _order_rows(orders).distinct()
     placeable = F.col("user_id").isNotNull() & F.col("order_ts_ms").isNotNull()
     order_events = order_rows.where(placeable).select(
         "user_id", F.col("order_ts_ms").alias("ts_ms"), F.col("order_seq").alias("seq"), "order_id"

@@ -1,7 +1,7 @@
 """The graph of the moves that visitors make from URL to URL."""
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,9 +14,15 @@ from clicktide.storage import materialize
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
 # Iterations planned as one query before their result is written and checked.
-STEPS_PER_TABLE = 5
+STEPS_PER_TABLE = 6
+EXTRAPOLATIONS = 5
 MAX_STEPS = 5_000
 
+# When the depth search starts to leap, through URLs with how many links at most, and how far.
+STEPS_BEFORE_LEAPS = 12
+MAX_CHAIN_BRANCHES = 4
+MAX_LEAP = 2**24
+
 
 def navigable(views: DataFrame) -> DataFrame:
     """The views that name a user, a URL and a time."""
@@ -62,48 +68,80 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     shares = graph.links.join(outgoing, "url").select(
         "url", "next_url", (damping * F.col("moves") / F.col("outgoing")).alias("share")
     )
-    # A link without a share from each URL to itself keeps unlinked URLs in, and carries the former weight.
+    # A link without a share from each URL to itself keeps unlinked URLs in, and carries their earlier weights.
     loops = graph.urls.withColumn("next_url", F.col("url"))
     links = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
-    weight, former, share = F.col("weight"), F.col("former"), F.col("share")
-    weights = graph.urls.withColumn("weight", F.lit(1.0))
-    for _ in range(MAX_STEPS // STEPS_PER_TABLE):
+    weight, former = F.col("weight"), F.col("former")
+    weights = graph.urls.withColumns({"weight": F.lit(1.0), "former": F.lit(1.0)})
+    for table_no in range(MAX_STEPS // STEPS_PER_TABLE):
         for _ in range(STEPS_PER_TABLE):
-            weights = (
-                links.join(weights, "url")
-                .groupBy(F.col("next_url").alias("url"))
-                .agg(
-                    (1 + F.coalesce(F.sum(weight * share), F.lit(0.0))).alias("weight"),
-                    F.max(F.when(share.isNull(), weight)).alias("former"),
-                )
-            )
+            weights = _hand_on(weights, links)
         check, change = Observation(), weight - former
-        weights = materialize(weights.observe(check, F.sum(former), F.min(change), F.max(change), F.avg(change)))
-        total, low, high, mean = check.get.values()
+        measures = F.sum(former).alias("total"), F.min(change).alias("low"), F.max(change).alias("high")
+        weights = materialize(weights.observe(check, *measures))
+        total, low, high = (check.get[name] for name in ("total", "low", "high"))
         if total is None or high - low <= tolerance * (1 - high):
             return weights.select("url", (former / F.lit(total)).alias("score"))
-        # The overall scale is what converges slowest, and the mean change tells how far off it is.
-        weights = weights.select("url", ((weight - mean) / (1 - mean)).alias("weight"))
+        if table_no < EXTRAPOLATIONS:
+            # The slowest errors shrink by exactly damping**2 in two steps, so they can be cancelled outright
+            # (power extrapolation, Haveliwala et al. 2003). That feeds other errors, so it is not done for ever.
+            weights = weights.withColumn("weight", (weight - damping**2 * F.col("before_former")) / (1 - damping**2))
     raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_STEPS} steps")
 
 
+def _hand_on(weights: DataFrame, links: DataFrame) -> DataFrame:
+    is_loop = F.col("share").isNull()
+    return (
+        links.join(weights, "url")
+        .groupBy(F.col("next_url").alias("url"))
+        .agg(
+            (1 + F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(0.0))).alias("weight"),
+            F.max(F.when(is_loop, F.col("weight"))).alias("former"),
+            F.max(F.when(is_loop, F.col("former"))).alias("before_former"),
+        )
+    )
+
+
 def click_depth(graph: SiteGraph, *, start_url: str) -> DataFrame:
     """Each URL's ``depth``: the fewest moves from ``start_url``, null if none lead there.
 
-    The search goes level by level until a level is empty. Each level is a table of its own, and they are
-    folded into one now and then so that the plan stays small on long chains.
+    The search spreads outwards until no depth improves. Pagination and crawlers make chains of thousands of
+    URLs, so once the search has gone deep it adds leaps of 2, 4, 8... moves along them. Leaps are real paths
+    and every single link stays in play, so they change the number of steps but not the result.
     """
-    level = materialize(graph.urls.where(F.col("url") == start_url).withColumn("depth", F.lit(0)))
-    levels = [level]
-    while not level.isEmpty():
-        reached = reduce(DataFrame.unionByName, levels)
-        if len(levels) > 2 * STEPS_PER_TABLE:
-            reached = materialize(reached)
-            levels = [reached]
-        targets = graph.links.join(level, "url").select(
-            F.col("next_url").alias("url"), (F.col("depth") + 1).alias("depth")
+    hops = leaps = graph.links.select("url", "next_url", F.lit(1).alias("length"))
+    known = frontier = materialize(graph.urls.where(F.col("url") == start_url).withColumn("depth", F.lit(0)))
+    for step in count(1):
+        if frontier.isEmpty():
+            return graph.urls.join(_least_depths(known), "url", "left")
+        if step % STEPS_PER_TABLE == 0:
+            known = materialize(_least_depths(known))
+        if step > STEPS_BEFORE_LEAPS and not leaps.isEmpty():
+            into_the_unknown = leaps.join(known.select(F.col("url").alias("next_url")), "next_url", "left_anti")
+            leaps = materialize(_doubled(into_the_unknown))
+            hops = hops.unionByName(leaps)
+        arrivals = hops.join(frontier, "url").select(
+            F.col("next_url").alias("url"), (F.col("depth") + F.col("length")).alias("depth")
         )
-        level = materialize(targets.distinct().join(reached, "url", "left_anti"))
-        levels.append(level)
-    return graph.urls.join(reduce(DataFrame.unionByName, levels), "url", "left")
+        no_better = (F.col("url") == F.col("known_url")) & (F.col("depth") >= F.col("known_depth"))
+        frontier = materialize(_least_depths(arrivals).join(known.toDF("known_url", "known_depth"), no_better, "anti"))
+        known = known.unionByName(frontier)
+
+
+def _least_depths(depths: DataFrame) -> DataFrame:
+    return depths.groupBy("url").agg(F.min("depth").alias("depth"))
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    """Two leaps in a row as one, between URLs with so few ways on that their number cannot blow up."""
+    ways_on = leaps.groupBy("url").count()
+    narrow = leaps.join(ways_on.where(F.col("count") <= MAX_CHAIN_BRANCHES), "url", "left_semi")
+    onward = narrow.select("url", "next_url", "length").toDF("next_url", "target", "onward_length")
+    return (
+        narrow.join(onward, "next_url")
+        .where(F.col("url") != F.col("target"))
+        .select("url", F.col("target").alias("next_url"), (F.col("length") + F.col("onward_length")).alias("length"))
+        .where(F.col("length") <= MAX_LEAP)
+        .distinct()
+    )

@@ -8,7 +8,6 @@ the other blocks comes from a summary with at most two rows per block. The rows
 The input is scanned several times, so it should be a table, a cheap projection of one, or cached.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -32,8 +31,8 @@ class Fold:
 
     ``within`` gives its value as if the row's block were alone, ``summary`` aggregates a block (given
     the rows' sort position), ``across`` derives what each block inherits from the others' summaries, and
-    ``combine`` puts the two parts together. A ``backward`` fold runs against the order, at the price of a
-    second sort of each block.
+    ``combine`` puts the two parts together. A ``backward`` fold runs against the order; mixed with the
+    others, it costs a second sort of each block.
     """
 
     within: Callable[[WindowSpec], Column]
@@ -163,19 +162,29 @@ def with_blocks(rows: DataFrame, *, order: Sequence[Column | str], keys: Sequenc
     The cuts become constants of the plan, so a recomputed task assigns the same blocks. They come from a
     sample, which decides how even the blocks are and has no effect on results.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    parts = [part.cast("bigint") for part in [key_hash, *_columns(order)]]
-    cuts = _sample_cuts(rows, parts)
+    parts = [F.xxhash64(*keys)] if keys else []
+    parts += [part.cast("bigint") for part in _columns(order)]
+    names = [f"_part_{place}" for place in range(len(parts))]
+    cuts = _sample_cuts(rows, [part.alias(name) for part, name in zip(parts, names)])
+    blocked = rows.withColumns({**dict(zip(names, parts)), BLOCK: F.lit(0)})
 
-    blocked = rows.withColumns({"_position": F.array(*parts), BLOCK: F.lit(0)})
     # Binary search: each step halves a row's range of blocks by comparing it with the cut in the middle.
     stride = len(cuts) + 1
     while stride > 1:
-        middles = F.from_json(F.lit(json.dumps(cuts[stride // 2 - 1 :: stride])), "array<array<bigint>>")
-        upper_half = F.col("_position") >= middles[F.col(BLOCK)]
-        blocked = blocked.withColumn(BLOCK, F.col(BLOCK) * 2 + upper_half.cast("int"))
+        in_upper_half = _at_or_after(names, cuts[stride // 2 - 1 :: stride])
+        blocked = blocked.withColumn(BLOCK, F.expr(f"{BLOCK} * 2 + int({in_upper_half})"))
         stride //= 2
-    return blocked.withColumn(SPLIT, parts[0].isin(sorted({cut[0] for cut in cuts}))).drop("_position")
+    is_split = F.col(names[0]).isin(np.unique(cuts[:, 0]).tolist()) if keys else F.lit(True)
+    return blocked.withColumn(SPLIT, is_split).drop(*names)
+
+
+def _at_or_after(names: Sequence[str], cuts: np.ndarray) -> str:
+    """SQL for whether the named columns sort at or after the cut that ``BLOCK`` picks from ``cuts``."""
+    name, *later_names = names
+    cut = f"from_json('{cuts[:, 0].tolist()}', 'array<bigint>')[{BLOCK}]"
+    if not later_names:
+        return f"{name} >= {cut}"
+    return f"if({name} = {cut}, {_at_or_after(later_names, cuts[:, 1:])}, {name} > {cut})"
 
 
 def _columns(order: Sequence[Column | str]) -> list[Column]:
@@ -190,18 +199,17 @@ def _sort_position(order: Sequence[Column | str]) -> Column:
     return F.struct(*order) if len(order) > 1 else _columns(order)[0]
 
 
-def _sample_cuts(rows: DataFrame, parts: Sequence[Column]) -> list[list[int]]:
-    """Ascending positions that cut the rows into a power of two of similar blocks; none without rows."""
+def _sample_cuts(rows: DataFrame, position: Sequence[Column]) -> np.ndarray:
+    """Ascending positions that cut the rows into a power of two of similar blocks.
+
+    The size of the sample follows from the number of blocks, not from the number of rows.
+    """
     wanted = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
     blocks = 1 << (wanted - 1).bit_length()
     row_count = rows.count()
     if row_count == 0:
-        return []
-    sample = (
-        rows.select(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])
-        .sample(min(1.0, blocks * SAMPLES_PER_BLOCK / row_count), seed=0)
-        .toArrow()
-    )
-    positions = np.column_stack([column.to_numpy() for column in sample.columns])
-    ranks = np.arange(1, blocks) * len(positions) // blocks
-    return positions[np.lexsort(positions.T[::-1])[ranks]].tolist()
+        return np.empty((0, len(position)), np.int64)
+    drawn = rows.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / row_count), seed=0).select(*position).toArrow()
+    sample = np.column_stack([column.to_numpy() for column in drawn.columns])
+    ranks = np.arange(1, blocks) * len(sample) // blocks
+    return sample[np.lexsort(sample.T[::-1])[ranks]]

@@ -1,29 +1,36 @@
-"""The most viewed URLs of each period."""
+"""The first few rows of each group, and with them the most viewed URLs of each period."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.rendering import RANKING_ENTRY_FORMAT, filled
 from clicktide.session import shuffle_width
 
 
-def top_urls(counts: DataFrame, *, per: str, places: int) -> DataFrame:
-    """The first ``places`` rows of each period by ``views``, ties by ``url``, numbered in ``place``.
+def top_rows(rows: DataFrame, *, per: str, order: Sequence[Column], identity: str, places: int) -> DataFrame:
+    """The first ``places`` rows of each group, numbered in ``place``. Ties go to the lesser ``identity``.
 
-    A period's losers are dropped before its rows meet in one task. Catalyst does that on the map side for
-    short rankings; longer ones first go through heats, each over a share of the URLs.
+    A group's losers are dropped before its rows meet in one task. Catalyst does that on the map side for
+    short rankings; longer ones first go through heats, each over a share of the group.
     """
     if places < 1:
         raise ValueError(f"a ranking needs at least one place, not {places}")
-    spark = counts.sparkSession
+    spark = rows.sparkSession
 
-    def best(rows: DataFrame, *group) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("views"), "url"))
-        return rows.withColumn("place", place).where(F.col("place") <= places)
+    def best(entrants: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order, identity))
+        return entrants.withColumn("place", place).where(F.col("place") <= places)
 
     if places > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        counts = best(counts, per, F.pmod(F.xxhash64("url"), F.lit(shuffle_width(spark))))
-    return best(counts, per)
+        rows = best(rows, per, F.pmod(F.xxhash64(identity), F.lit(shuffle_width(spark))))
+    return best(rows, per)
+
+
+def top_urls(counts: DataFrame, *, per: str, places: int) -> DataFrame:
+    """The URLs with the most ``views`` in each period, ties in byte order."""
+    return top_rows(counts, per=per, order=[F.desc("views")], identity="url", places=places)
 
 
 def revise_top_urls(ranking: DataFrame, grown: DataFrame, *, per: str, places: int) -> DataFrame:

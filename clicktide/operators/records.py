@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicktide.functions.arrow import to_records
 from clicktide.functions.rendering import CLICK_NOTICE_FORMAT, filled, is_printable, view_text
 
 
@@ -92,7 +93,7 @@ def map_with_resource(
         resource = setup()
         try:
             for batch in batches:
-                mapped = [mapping(resource, record) for record in batch.to_pylist()]
+                mapped = [mapping(resource, record) for record in to_records(batch)]
                 yield pa.RecordBatch.from_pylist(mapped, schema=arrow_schema)
         finally:
             teardown(resource)

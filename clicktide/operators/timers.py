@@ -27,18 +27,17 @@ def fire(timers: DataFrame, traced: DataFrame) -> DataFrame:
     Timers are told apart by ``seq``.
     """
     ticks = traced.where(F.col("high_water_ms").isNull() | (F.col("ts_ms") > F.col("high_water_ms"))).select(
-        "seq", F.col("ts_ms").alias("beyond_ms"), F.struct("seq", "ts_ms").alias("tick")
+        "seq", F.col("ts_ms").alias("beyond_ms"), F.lit(0).alias("is_timer")
     )
-    is_tick = F.col("tick").isNotNull()
-    # Walking the time axis downwards, the tick last passed is the first one above.
+    is_tick = F.col("is_timer") == 0
+    # Ticks rise in time and in seq together, so the least of each still to come belong to the same tick.
     matched = ordered.running(
-        timers.unionByName(ticks, allowMissingColumns=True),
-        order=[ordered.descending("beyond_ms"), is_tick.cast("int"), "seq"],
-        cause=ordered.previous(F.col("tick")),
-    )
-    return matched.where(~is_tick).select(
-        *timers.columns, F.col("cause.seq").alias("tick_seq"), F.col("cause.ts_ms").alias("tick_ms")
+        timers.withColumn("is_timer", F.lit(1)).unionByName(ticks, allowMissingColumns=True),
+        order=["beyond_ms", "is_timer", "seq"],
+        tick_seq=ordered.least_to_come(F.when(is_tick, F.col("seq"))),
+        tick_ms=ordered.least_to_come(F.when(is_tick, F.col("beyond_ms"))),
     )
+    return matched.where(~is_tick).drop("is_timer")
 
 
 def fire_at_end(timers: DataFrame) -> DataFrame:

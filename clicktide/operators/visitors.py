@@ -16,11 +16,14 @@ from clicktide.functions.numeric import quotient
 SPAN_BITS = 6
 WINDOWS_PER_SPAN = 2**SPAN_BITS
 
-PRESENCE_SCHEMA = "span bigint, user_id string, windows bigint"
+PRESENCE_SCHEMA = "span bigint, span_ms bigint, user_id string, windows bigint"
 
 
 def presence(views: DataFrame, windows: Windows) -> DataFrame:
-    """Per user and span of 64 windows, a bit mask of the ``windows`` that hold a view of that user."""
+    """Per user and span of 64 windows, a bit mask of the ``windows`` that hold a view of that user.
+
+    ``span_ms`` is about when the span begins, for finding it by time.
+    """
     phase = windows.offset_ms % windows.slide_ms
     first, last = F.col("first"), F.col("last")
     numbered = views.where(F.col("ts_ms").isNotNull()).select(
@@ -40,6 +43,7 @@ def presence(views: DataFrame, windows: Windows) -> DataFrame:
         numbered.withColumn("span", F.explode(spans))
         .groupBy("span", "user_id")
         .agg(F.bit_or(from_first.bitwiseAND(up_to_last)).alias("windows"))
+        .withColumn("span_ms", F.try_multiply("span", F.lit(WINDOWS_PER_SPAN * windows.slide_ms)))
     )
 
 
@@ -49,7 +53,7 @@ def new_presence(current: DataFrame, known: DataFrame) -> DataFrame:
     seen = seen.withColumnsRenamed({"span": "seen_span", "user_id": "seen_user_id"})
     same = [F.col("span") == F.col("seen_span"), F.col("user_id").eqNullSafe(F.col("seen_user_id"))]
     unseen = F.col("windows").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
-    fresh = current.join(seen, same, "left").select("span", "user_id", unseen.alias("windows"))
+    fresh = current.join(seen, same, "left").select("span", "span_ms", "user_id", unseen.alias("windows"))
     return fresh.where(F.col("windows") != 0)
 
 

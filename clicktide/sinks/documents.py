@@ -25,7 +25,7 @@ def view_documents(views: DataFrame) -> DataFrame:
 
 def with_member(documents: DataFrame) -> DataFrame:
     """Add the decoded ``member_name`` and ``member_value`` of each document."""
-    members = F.from_json("document", "map<string, string>")
+    members = F.parse_json("document").cast("map<string, string>")
     return documents.select("*", F.explode_outer(members).alias("member_name", "member_value"))
 
 

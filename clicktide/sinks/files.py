@@ -26,7 +26,7 @@ class TextArchive(AppendTable):
         # Spark limits files by rows, so the limit is what fits if every line is as long as the longest.
         longest = (rows.agg(F.max(F.octet_length("line"))).first()[0] or 0) + len("\n")
         if rows.rdd.getNumPartitions() < self.min_writers:
-            rows = rows.repartition(self.min_writers, "line")
+            rows = rows.repartition(self.min_writers)
         rows.write.option("maxRecordsPerFile", max(1, self.max_file_bytes // longest)).text(folder.path)
 
     def _load(self, folders: list[str]) -> DataFrame:
@@ -50,13 +50,10 @@ def export_csv(rows: DataFrame, file: Location, *, order: Sequence[str]) -> None
     """
     if file.exists() and not file.is_file():
         raise IsADirectoryError(f"cannot export to {file}")
-    draft = file.draft()
-    try:
+    with file.draft() as draft:
         rows.repartition(1).sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0).csv(draft.path)
         (part,) = [name for name in draft.names() if name.startswith("part-")]
         (draft / part).publish_over(file)
-    finally:
-        draft.discard()
 
 
 def read_export(file: Location, schema: str) -> DataFrame:

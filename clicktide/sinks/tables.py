@@ -2,7 +2,7 @@
 
 A batch is written under a hidden name and then renamed to ``batch=<id>``. Readers therefore see whole
 batches only, and a batch that Spark replays after a failure finds its folder and is not written again.
-This needs a file system that renames folders atomically.
+This needs a file system that renames folders atomically, and one writer per table.
 
 Reads take ``before=<id>``, so a replayed batch sees the tables exactly as its first attempt saw them.
 """
@@ -10,20 +10,20 @@ Reads take ``before=<id>``, so a replayed batch sees the tables exactly as its f
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktide.functions.event_time import DAY_MS, floor_to, shifted
-from clicktide.storage import Location
+from clicktide.storage import Location, cached
 
 BATCH = "batch"
 DESCRIPTION_FILE = "_table.json"
 SNAPSHOT_MARKER = "_SNAPSHOT"
 
-# A lookup that touches more days than this gains little from skipping and reads the whole table.
+# A lookup names each day that it touches, or beyond this many just the first and the last.
 MAX_LOOKUP_DAYS = 32
 
 
@@ -39,12 +39,16 @@ class AppendTable:
         self.spark = location.spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.time = time
+        self._written_by_this_run: set[int] = set()
+
+    @cached_property
+    def _committed(self) -> set[int]:
+        names = (name.partition("=") for name in self.location.names())
+        return {int(number) for prefix, _, number in names if prefix == BATCH}
 
     def batch_ids(self, *, after: int | None = None, before: int | None = None) -> list[int]:
         """The committed batches strictly between the bounds, ascending."""
-        names = (name.partition("=") for name in self.location.names())
-        found = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
-        return [n for n in found if (after is None or n > after) and (before is None or n < before)]
+        return sorted(n for n in self._committed if (after is None or n > after) and (before is None or n < before))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit a batch unless it is committed already, and return its stored rows."""
@@ -58,25 +62,29 @@ class AppendTable:
         """Every row written by the batches strictly between the bounds."""
         return self._scan(self.batch_ids(after=after, before=before)).drop(BATCH)
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str], *, before: int) -> DataFrame:
-        """The rows stored before a batch that agree in the ``on`` columns with some row of ``wanted``."""
-        stored = self.around(wanted, 0, before=before) if self.time in on else self.read(before=before)
-        return matching(stored, wanted, on) if self.batch_ids(before=before) else stored
+    def empty(self) -> DataFrame:
+        """No rows in this table's schema. Catalyst knows it, and removes the joins and unions they take part in."""
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+        return self.spark.range(0).selectExpr(*nulls).where("false")
 
-    def around(self, wanted: DataFrame, reach_ms: int, *, before: int) -> DataFrame:
-        """Rows stored before a batch, among them all whose time is within ``reach_ms`` of a row of ``wanted``."""
-        stored = self.read(before=before)
-        return stored.where(_near_times_of(wanted, self.time, reach_ms)) if self.batch_ids(before=before) else stored
+    def release(self, *, before: int) -> None:
+        """Remove those batches below ``before`` that this run wrote itself."""
+        for batch_id in self._written_by_this_run.intersection(self.batch_ids(before=before)):
+            self._folder(batch_id).discard()
+            self._committed.remove(batch_id)
+            self._written_by_this_run.remove(batch_id)
 
-    def folder(self, batch_id: int) -> Location:
+    def _folder(self, batch_id: int) -> Location:
         return self.location / f"{BATCH}={batch_id}"
 
     def _commit(self, batch_id: int, write: Callable[[Location], None]) -> DataFrame:
-        folder = self.folder(batch_id)
-        if not folder.exists():
-            draft = folder.draft()
-            write(draft)
-            draft.publish_as(folder)
+        if batch_id not in self._committed:
+            folder = self._folder(batch_id)
+            with folder.draft() as draft:
+                write(draft)
+                draft.publish_as(folder)
+            self._committed.add(batch_id)
+            self._written_by_this_run.add(batch_id)
         return self._scan([batch_id]).drop(BATCH)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
@@ -89,15 +97,23 @@ class AppendTable:
         return self.spark.read.schema(self.schema).option("basePath", self.location.path).parquet(*folders)
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        if batch_ids:
-            return self._load([f"{self.location}/{BATCH}={batch_id}" for batch_id in batch_ids])
-        # Catalyst knows that this is empty and removes the joins and unions it takes part in.
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
+        folders = [f"{self.location}/{BATCH}={batch_id}" for batch_id in batch_ids]
+        return self._load(folders) if folders else self.empty()
+
+    def _near(self, wanted: DataFrame, reach_ms: int = 0) -> Column:
+        """A filter that Parquet can check against its statistics, true for all times near those of ``wanted``."""
+        time = F.col(self.time)
+        bounds = shifted(F.min(time), -reach_ms), shifted(F.max(time), reach_ms), F.bool_or(time.isNull())
+        days = wanted.groupBy(floor_to(time, DAY_MS).alias("day")).agg(*bounds).drop("day")
+        ranges = days.limit(MAX_LOOKUP_DAYS + 1).collect()
+        if len(ranges) > MAX_LOOKUP_DAYS:
+            ranges = [wanted.agg(*bounds).first()]
+        tests = [time.between(low, high) | (time.isNull() & F.lit(has_null)) for low, high, has_null in ranges]
+        return reduce(lambda one, other: one | other, tests, F.lit(False))
 
 
 class KeyedTable(AppendTable):
-    """A table of upserts: a key's rows are those of the newest batch that holds the key.
+    """A table of upserts: a key's rows are those of the newest batch that holds the key. Keys are never null.
 
     A batch stores only the keys it changes. After ``snapshot_every`` batches, one stores the whole table
     instead, so a read never merges more folders than that. Use ``read_table`` to read it from outside.
@@ -119,31 +135,44 @@ class KeyedTable(AppendTable):
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Replace the rows of the keys in ``rows``. Returns current rows that include all of these keys."""
         (self.location / DESCRIPTION_FILE).write_json_once({"schema": self.schema.jsonValue(), "key": self.key})
-
-        def write(draft: Location) -> None:
-            if len(self._live_batches(batch_id)) < self.snapshot_every:
-                self._write(rows, draft)
-                return
-            rows.persist()
-            try:
-                untouched = matching(self.read(before=batch_id), rows, self.key, how="left_anti")
-                self._write(untouched.unionByName(rows.select(*self.schema.names)), draft)
-            finally:
-                rows.unpersist()
+        live = self._live_batches(batch_id)
+        if len(live) < self.snapshot_every:
+            return self.append(rows, batch_id)
+
+        def write_snapshot(draft: Location) -> None:
+            with cached(rows.select(*self.schema.names)) as changed:
+                untouched = self.read(before=batch_id).join(changed.select(*self.key).distinct(), self.key, "left_anti")
+                self._write(changed.unionByName(untouched), draft)
             (draft / SNAPSHOT_MARKER).write_json_once(batch_id)
 
-        return self._commit(batch_id, write)
+        # Readers may still be on the batches that this snapshot replaces, but not on those before them.
+        self.release(before=min(live))
+        return self._commit(batch_id, write_snapshot)
+
+    def lookup(self, wanted: DataFrame, *, before: int, on: Sequence[str] = ()) -> DataFrame:
+        """The rows as of before a batch whose key, or the part ``on`` of it, occurs in ``wanted``.
+
+        Meant for tables with few rows per key, since the versions of a key meet in one task.
+        """
+        on, live = list(on or self.key), self._live_batches(before)
+        if not live:
+            return self.empty()
+        versions = self._scan(live)
+        if self.time in on:
+            versions = versions.where(self._near(wanted))
+        versions = versions.join(wanted.select(*on).distinct(), on, "left_semi")
+        if len(live) > 1:
+            is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
+            versions = versions.withColumn("_is_newest", is_newest).where("_is_newest")
+        return versions.select(*self.schema.names)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Upsert ``combine`` of the given rows together with the stored rows of the same keys."""
         if not self.batch_ids(before=batch_id):
             return self.upsert(combine(rows), batch_id)
-        rows.persist()
-        try:
-            stored = self.lookup(rows, self.key, before=batch_id)
+        with cached(rows):
+            stored = self.lookup(rows, before=batch_id)
             return self.upsert(combine(rows.unionByName(stored, allowMissingColumns=True)), batch_id)
-        finally:
-            rows.unpersist()
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """Add ``increments`` to the stored totals; every column outside the key is summed."""
@@ -154,16 +183,17 @@ class KeyedTable(AppendTable):
         live = self._live_batches(before)
         versions = self._scan(live)
         if len(live) > 1:
+            # A join rather than a window, so that a key with very many rows can be split over tasks.
             newest = versions.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
-            versions = matching(versions, newest, [*self.key, BATCH])
-        return versions.drop(BATCH)
+            versions = versions.join(newest, [*self.key, BATCH], "left_semi")
+        return versions.select(*self.schema.names)
 
     def _live_batches(self, before: int | None) -> list[int]:
         """The batches from the newest snapshot on."""
         live = []
         for batch_id in reversed(self.batch_ids(before=before)):
             live.append(batch_id)
-            if (self.folder(batch_id) / SNAPSHOT_MARKER).exists():
+            if (self._folder(batch_id) / SNAPSHOT_MARKER).exists():
                 break
         return live
 
@@ -172,22 +202,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a job's Parquet output table, whether or not the job is running."""
     location = Location(spark, path)
     if not (location / DESCRIPTION_FILE).exists():
-        return spark.read.parquet(path).drop(BATCH)
+        return spark.read.parquet(location.path).drop(BATCH)
     description = (location / DESCRIPTION_FILE).read_json()
     return KeyedTable(location, StructType.fromJson(description["schema"]), key=description["key"]).read()
-
-
-def matching(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """The rows that agree with one of ``others`` (or, with ``left_anti``, with none). Null agrees with null."""
-    keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in on]).distinct()
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on], how)
-
-
-def _near_times_of(rows: DataFrame, time: str, reach_ms: int) -> Column:
-    """A filter that Parquet can evaluate on its statistics and that every time near one of ``rows`` passes."""
-    bounds = shifted(F.min(time), -reach_ms), shifted(F.max(time), reach_ms)
-    days = rows.groupBy(floor_to(time, DAY_MS)).agg(*bounds).take(MAX_LOOKUP_DAYS + 1)
-    if len(days) > MAX_LOOKUP_DAYS:
-        return F.lit(True)
-    ranges = [F.col(time).isNull() if day is None else F.col(time).between(low, high) for day, low, high in days]
-    return reduce(lambda one, other: one | other, ranges, F.lit(False))

@@ -31,7 +31,8 @@ class Feed:
 
     def stream(self, spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Follow a folder, or read a single file as a stream."""
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark passes over a file that is a week older than the newest, such as a restored one.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if Location(spark, path).is_file():

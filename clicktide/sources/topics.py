@@ -101,6 +101,6 @@ class FolderTopic:
         """Make ``records`` visible all at once, unless the topic has a segment of that name."""
         segment = self.folder / f"segment-{name}"
         if not segment.exists():
-            draft = segment.draft()
-            records.select("partition", "seq", "line").write.parquet(draft.path)
-            draft.publish_as(segment)
+            with segment.draft() as draft:
+                records.select("partition", "seq", "line").write.parquet(draft.path)
+                draft.publish_as(segment)

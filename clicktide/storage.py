@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +50,14 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def draft(self) -> Location:
-        """A fresh hidden name beside this one, to write under until the content is complete."""
-        return self.parent / f".draft-{uuid.uuid4().hex}"
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """A fresh hidden name beside this one to write under. What is not published from it is removed."""
+        draft = self.parent / f".draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            draft.discard()
 
     def publish_as(self, target: Location) -> None:
         """Give a finished draft its final name in one step. The name must still be free."""
@@ -75,23 +82,17 @@ class Location:
         self._fs.deleteOnExit(self._hadoop_path)
 
     def read_json(self) -> Any:
-        stream = self._fs.open(self._hadoop_path)
-        try:
+        with closing(self._fs.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json_once(self, value: Any) -> Any:
         """Store a small record unless one is there already, and return the one that is stored."""
         if self.exists():
             return self.read_json()
-        draft = self.draft()
-        stream = self._fs.create(draft._hadoop_path)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        draft.publish_as(self)
+        with self.draft() as draft:
+            with closing(self._fs.create(draft._hadoop_path)) as stream:
+                stream.write(json.dumps(value).encode())
+            draft.publish_as(self)
         return value
 
 
@@ -114,3 +115,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the duration of a block. A lost part is recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -8,47 +8,59 @@ tables they are joined like any other, with map-side aggregation and adaptive sk
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.sinks.tables import AppendTable, matching
-from clicktide.storage import Location
+from clicktide.sinks.tables import AppendTable
+from clicktide.storage import Location, cached
 
 
 class History(AppendTable):
-    """Every row a job has taken in, for partners and repeats that may come at any distance."""
+    """Every row a job has taken in, for partners and repeats that may come at any distance.
+
+    Wherever rows are compared here, null agrees with null.
+    """
+
+    def around(self, wanted: DataFrame, *, before: int, reach_ms: int = 0) -> DataFrame:
+        """Rows stored before a batch, among them all whose time is within ``reach_ms`` of a row of ``wanted``."""
+        stored = self.read(before=before)
+        return stored.where(self._near(wanted, reach_ms)) if self.batch_ids(before=before) else stored
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str], *, before: int) -> DataFrame:
+        """The rows stored before a batch that agree in the ``on`` columns with some row of ``wanted``."""
+        stored = self.around(wanted, before=before) if self.time in on else self.read(before=before)
+        return _compare(stored, wanted.select(*on).distinct(), on, "left_semi")
 
     def admit(self, rows: DataFrame, batch_id: int, identity: Sequence[str]) -> DataFrame:
         """Store and return those of ``rows``, themselves distinct, whose identity no earlier batch had."""
         if not self.batch_ids(before=batch_id):
             return self.append(rows, batch_id)
-        rows.persist()
-        try:
+        with cached(rows):
+            # Narrowing the history first lets a small batch be broadcast to it, so the history is not shuffled.
             known = self.lookup(rows, identity, before=batch_id)
-            return self.append(matching(rows, known, identity, how="left_anti"), batch_id)
-        finally:
-            rows.unpersist()
+            return self.append(_compare(rows, known, identity, "left_anti"), batch_id)
 
     def whole_groups(self, new_rows: DataFrame, batch_id: int, group: Sequence[str]) -> DataFrame:
         """The rows of a batch together with all earlier rows of the groups they belong to."""
         return new_rows.unionByName(self.lookup(new_rows, group, before=batch_id))
 
 
+def _compare(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in on])
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on], how)
+
+
 class Pending:
     """Rows held back for later, such as open windows or timers. Each batch saves the whole new set."""
 
     def __init__(self, location: Location, schema: str | StructType):
         self.versions = AppendTable(location, schema)
-        self.saved_by_this_run: list[int] = []
 
     def load(self, *, before: int) -> DataFrame:
         """What was held when the batch ``before`` began."""
         return self.versions.written(after=before - 2, before=before)
 
-    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Hold ``rows`` for the next batch, and release this run's versions that no replay can need."""
-        if batch_id not in self.versions.batch_ids():
-            self.saved_by_this_run.append(batch_id)
-        stored = self.versions.append(rows, batch_id)
-        while len(self.saved_by_this_run) > 2:
-            self.versions.folder(self.saved_by_this_run.pop(0)).discard()
-        return stored
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Hold ``rows`` for the next batch, and let go of the versions that not even a replay can need."""
+        self.versions.append(rows, batch_id)
+        self.versions.release(before=batch_id - 1)

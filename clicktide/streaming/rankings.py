@@ -17,5 +17,5 @@ class StoredRanking:
 
     def revise(self, grown: DataFrame, batch_id: int) -> DataFrame:
         """Replace the rankings of the periods in which counts have ``grown``, and return them."""
-        standing = self.table.lookup(grown, [self.per], before=batch_id)
+        standing = self.table.lookup(grown, before=batch_id)
         return self.table.upsert(ranking.revise_top_urls(standing, grown, per=self.per, places=self.places), batch_id)

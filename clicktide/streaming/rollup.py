@@ -30,7 +30,9 @@ class HourlyRollup:
         hourly = visitors.with_hour(views.where(F.col("url").isNotNull()))
         per_user = batch.cache(visitors.views_per_user_in(hourly, GROUP))
         newcomers = self.counted_users.admit(per_user.drop("views"), batch.id, [*GROUP, "user_id"])
-        increments = per_user.withColumn("visitors", F.lit(0)).unionByName(
-            newcomers.withColumns({"views": F.lit(0), "visitors": F.lit(1)})
+        increments = (
+            per_user.unionByName(newcomers, allowMissingColumns=True)
+            .groupBy(*GROUP)
+            .agg(F.sum("views").alias("views"), F.count_if(F.col("views").isNull()).alias("visitors"))
         )
         return self.table.accumulate(increments, batch.id)

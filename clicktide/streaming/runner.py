@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.session import settings, shuffle_width, unless_set
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import Feed
-from clicktide.storage import Location, scratch_folder
+from clicktide.storage import Location, cached, scratch_folder
 
 IDENTITY_FILE = "_job.json"
 
@@ -38,8 +38,7 @@ class MicroBatch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for repeated use until this batch is done."""
-        self.cleanup.callback(rows.persist().unpersist)
-        return rows
+        return self.cleanup.enter_context(cached(rows))
 
 
 class Run:
@@ -80,6 +79,12 @@ class Run:
         """A name for this job that all its starts share. With a batch id it identifies a batch everywhere."""
         return (self.checkpoint / IDENTITY_FILE).write_json_once(uuid.uuid4().hex)
 
+    def pin(self, job: str, parameters: dict) -> None:
+        """Save a job's parameters at its first start, and refuse a later start with others."""
+        first = (self.checkpoint / f"{job}.json").write_json_once(parameters)
+        if first != parameters:
+            raise ValueError(f"{job} was started with {first}; for {parameters} use a new checkpoint and output")
+
     def stream(self, feed: Feed, path: str) -> DataFrame:
         return feed.stream(self.spark, path, self.max_files_per_trigger)
 
@@ -114,7 +119,7 @@ class Run:
     def append_to(self, name: str, stream: DataFrame) -> DataFrame:
         """Append a stream to the output table ``name``, and return that table."""
         table = AppendTable(self.output / name, stream.schema)
-        self.consume(stream, lambda batch: table.append(batch.rows, batch.id))
+        self.consume(stream, lambda batch: _store_rows(table, batch))
         return table.read()
 
     def upsert_to(self, name: str, aggregate: DataFrame, key: list[str]) -> DataFrame:
@@ -133,11 +138,16 @@ class Run:
 
 def store_updates(table: KeyedTable, batch: MicroBatch) -> DataFrame:
     """Upsert the rows that a streaming aggregate changed, and return their stored form."""
-    finish_if_replayed(table, batch)
+    _finish_if_replayed(table, batch)
     return table.upsert(batch.rows, batch.id)
 
 
-def finish_if_replayed(table: AppendTable, batch: MicroBatch) -> None:
-    """Evaluate a stateful batch that ``table`` will skip: Spark commits state only when its rows are read."""
+def _store_rows(table: AppendTable, batch: MicroBatch) -> None:
+    _finish_if_replayed(table, batch)
+    table.append(batch.rows, batch.id)
+
+
+def _finish_if_replayed(table: AppendTable, batch: MicroBatch) -> None:
+    """Evaluate a batch that ``table`` will skip: Spark commits a stream's state only when its rows are read."""
     if batch.id in table.batch_ids():
         batch.rows.write.format("noop").mode("append").save()

@@ -10,8 +10,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktide.operators.users import identified
 
-LOG_SCHEMA = "kind string, seq bigint, user_id string, due_ms bigint, clock_ms bigint"
-
 
 def timer_log(views: DataFrame, *, after_ms: int) -> DataFrame:
     """For a stream of views: an ``arrived`` row for each, and a ``timer`` row per user and due time.

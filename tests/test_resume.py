@@ -127,5 +127,5 @@ def test_sliding_count_windows(run_in_parts, awkward_shop):
 
 
 def test_full_outer_join(run_in_parts, awkward_shop):
-    pairs = run_in_parts("order_view_outer_join", in_order=False, how="full")
+    pairs = run_in_parts("order_view_window_join", in_order=False, how="full")
     assert_matches_sql(pairs, statement("order_view_full_outer_join"), awkward_shop)
