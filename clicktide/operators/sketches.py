@@ -86,14 +86,16 @@ def heavy_urls(views: DataFrame, *, share: float, error: float) -> DataFrame:
         raise ValueError(f"the error must lie between zero and the share, not at {error}")
     counters = F.lit(math.ceil(FREQUENCY_ERROR_FACTOR / (error / 2)))
     most_reported = F.lit(math.ceil(1 / (share - error)))
-    partial = (
+    accumulate = F.call_function("approx_top_k_accumulate", F.col("url"), counters).alias("sketch")
+    combine = F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch")
+    merged = (
         views.where(F.col("url").isNotNull())
         .select("url", F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("branch"))
         .groupBy("branch")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("url"), counters).alias("sketch"), F.count("*").alias("n"))
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"), F.sum("n").alias("n")
+        .agg(accumulate, F.count("*").alias("n"))
+        # Combining no sketches is an error. With a grouping, a task without input has nothing to combine.
+        .groupBy(F.lit("all"))
+        .agg(combine, F.sum("n").alias("n"))
     )
     return (
         merged.select("n", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)))
