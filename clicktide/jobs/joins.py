@@ -44,8 +44,8 @@ class _OrdersAndViews:
 
         def pair(batch: MicroBatch) -> None:
             orders, views = self._take_in(batch)
-            earlier_orders = self.orders.lookup(views, JOIN_KEY, before=batch.id)
-            earlier_views = self.views.lookup(orders, JOIN_KEY, before=batch.id)
+            earlier_orders = self.orders.recall(views, JOIN_KEY, batch)
+            earlier_views = self.views.recall(orders, JOIN_KEY, batch)
             of_new_orders = self.rule.pair(orders, views.unionByName(earlier_views))
             table.append(of_new_orders.unionByName(self.rule.pair(earlier_orders, views)), batch.id)
 
@@ -59,8 +59,8 @@ class _OrdersAndViews:
         def refresh(batch: MicroBatch) -> None:
             orders, views = self._take_in(batch)
             touched = orders.select(*JOIN_KEY).unionByName(views.select(*JOIN_KEY))
-            orders = orders.unionByName(self.orders.lookup(touched, JOIN_KEY, before=batch.id))
-            views = views.unionByName(self.views.lookup(touched, JOIN_KEY, before=batch.id))
+            orders = orders.unionByName(self.orders.recall(touched, JOIN_KEY, batch))
+            views = views.unionByName(self.views.recall(touched, JOIN_KEY, batch))
             table.upsert(combine(orders, views), batch.id)
 
         self.run.consume(self.stream, refresh)

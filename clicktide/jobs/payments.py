@@ -52,7 +52,7 @@ def reconcile_payments(run: Run, *, app: str, provider: str, wait_ms: int = 5_00
     def reconcile(batch: MicroBatch) -> None:
         quarantine.take_in(batch.rows.where(~payments.is_reconcilable()), batch.id)
         new_records = records.take_in(batch.rows.where(payments.is_reconcilable()), batch.id)
-        of_touched_orders = batch.cache(records.whole_groups(new_records, batch.id, ["order_id"]))
+        of_touched_orders = records.whole_groups(new_records, ["order_id"], batch)
         outcomes.upsert(payments.reconcile(of_touched_orders, wait_ms=wait_ms), batch.id)
 
     run.consume(_both_logs(run, app, provider), reconcile)
@@ -67,7 +67,7 @@ def payment_history_join(run: Run, *, app: str, provider: str) -> DataFrame:
 
     def pair(batch: MicroBatch) -> None:
         new = records.take_in(batch.rows, batch.id)
-        earlier = records.lookup(new, ["order_id"], before=batch.id)
+        earlier = records.recall(new, ["order_id"], batch)
         of_new_tries = payments.pair_by_order(new, new.unionByName(earlier))
         pairs.append(of_new_tries.unionByName(payments.pair_by_order(earlier, new)), batch.id)
 

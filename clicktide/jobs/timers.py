@@ -149,7 +149,7 @@ def user_views_after_activity(run: Run, *, views: str, after_ms: int = 10_000) -
     reports = KeyedTable(run.output / "reports", "user_id string, report_ms bigint, views bigint", key=["user_id"])
 
     def refresh(batch: MicroBatch) -> None:
-        user_views = history.whole_groups(history.append(batch.rows, batch.id), batch.id, ["user_id"])
+        user_views = history.whole_groups(history.append(batch.rows, batch.id), ["user_id"], batch)
         reports.upsert(activity.activity_reports(user_views, after_ms=after_ms, keep=batch.cache), batch.id)
 
     run.consume(_user_times(run, views), refresh)

@@ -12,6 +12,7 @@ from clicktide.functions.event_time import HOUR_MS, Windows, shifted
 from clicktide.jobs.registry import stream_job
 from clicktide.operators import ranking, sessions, users
 from clicktide.operators.lateness import URL_COUNT_SCHEMA
+from clicktide.operators.skew import Salting
 from clicktide.operators.windows import apply_per_window, count_users, mean_time, window_counts
 from clicktide.sinks.tables import KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS, VIEW_SCHEMA
@@ -146,7 +147,7 @@ def user_window_presence(
         new_views = history.append(batch.rows, batch.id)
         added = windows.assign(new_views)
         nearby = windows.assign(history.around(new_views, before=batch.id, reach_ms=size_ms))
-        earlier = nearby.join(added.select(*key).distinct(), key, "left_semi")
+        earlier = Salting.measure(key, left=nearby).join(nearby, added.select(*key).distinct(), "left_semi")
         table.upsert(results(added.unionByName(earlier)), batch.id)
 
     table = KeyedTable(run.output / "user_windows", results(windows.assign(history.empty())).schema, key=key)
@@ -169,7 +170,7 @@ def user_sessions(run: Run, *, views: str, gap_ms: int = 2_000, max_lateness_ms:
 
     def refresh(batch: MicroBatch) -> None:
         new_cells = cells.append(sessions.cells(batch.rows, gap_ms=gap_ms), batch.id)
-        joined = sessions.join_cells(cells.whole_groups(new_cells, batch.id, ["user_id"]), gap_ms=gap_ms)
+        joined = sessions.join_cells(cells.whole_groups(new_cells, ["user_id"], batch), gap_ms=gap_ms)
         table.upsert(sessions.session_windows(joined, gap_ms=gap_ms), batch.id)
 
     run.consume(stream, refresh)

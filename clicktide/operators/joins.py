@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import Windows, floor_to, shifted
 from clicktide.operators import ordered
+from clicktide.operators.skew import salted_join
 from clicktide.operators.users import timed
 
-JOIN_KINDS = ("inner", "left", "right", "full")
 JOIN_KEY = ["user_id", "window_start_ms"]
 PAIR_COLUMNS = ["order_seq", "view_seq", "user_id", "order_id", "order_ts_ms", "url", "view_ts_ms"]
 
@@ -34,6 +34,7 @@ class JoinRule(ABC):
     """Says which orders and views are partners. Only rows that meet in a bucket of ``bucket_ms`` can be."""
 
     bucket_ms: int
+    kinds = ("inner",)
 
     @abstractmethod
     def order_side(self, orders: DataFrame) -> DataFrame:
@@ -47,14 +48,18 @@ class JoinRule(ABC):
     def finish(self, met: DataFrame) -> DataFrame:
         """The result rows among those that met in a bucket."""
 
-    def pair(self, order_side: DataFrame, view_side: DataFrame) -> DataFrame:
-        """One row per order and view that are partners."""
-        return self.finish(order_side.join(view_side, JOIN_KEY))
+    def pair(self, order_side: DataFrame, view_side: DataFrame, how: str = "inner") -> DataFrame:
+        """One row per order and view that are partners. A burst within one bucket is salted."""
+        if how not in self.kinds:
+            raise ValueError(f"this join is one of {self.kinds}, not {how!r}")
+        return self.finish(salted_join(order_side, view_side, JOIN_KEY, how))
 
 
 class SameWindow(JoinRule):
     """An order and a view are partners if they fall in the same tumbling window."""
 
+    kinds = ("inner", "left", "right", "full")
+
     def __init__(self, size_ms: int):
         self.windows = Windows.tumbling(size_ms)
         self.bucket_ms = size_ms
@@ -65,21 +70,6 @@ class SameWindow(JoinRule):
     def finish(self, met: DataFrame) -> DataFrame:
         return met.select(*PAIR_COLUMNS, "window_start_ms", self.windows.end())
 
-    def pair(self, order_side: DataFrame, view_side: DataFrame, how: str = "inner") -> DataFrame:
-        """The pairs, and by ``how`` the lone orders (``left``), the lone views (``right``) or both (``full``).
-
-        Adaptive execution can split a hot window on either side of an inner join, but not on the optional
-        side of an outer one. So lone rows are found apart, against the other side's distinct keys.
-        """
-        if how not in JOIN_KINDS:
-            raise ValueError(f"a join is one of {JOIN_KINDS}, not {how!r}")
-        met = order_side.join(view_side, JOIN_KEY)
-        for kind, kept, other in (("left", order_side, view_side), ("right", view_side, order_side)):
-            if how in (kind, "full"):
-                alone = kept.join(other.select(*JOIN_KEY).distinct(), JOIN_KEY, "left_anti")
-                met = met.unionByName(alone, allowMissingColumns=True)
-        return self.finish(met)
-
     def group(self, order_side: DataFrame, view_side: DataFrame) -> DataFrame:
         """Per user and window, the ascending ``order_times`` and ``view_times``; either may be empty."""
         both = order_side.unionByName(view_side, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import MINUTE_MS, shifted
 from clicktide.operators import ordered
+from clicktide.operators.skew import Salting
 from clicktide.operators.users import timed
 from clicktide.storage import materialize
 
@@ -65,7 +66,8 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not at {damping}")
     outgoing = graph.links.groupBy("url").agg(F.sum("moves").alias("outgoing"))
-    shares = graph.links.join(outgoing, "url").select(
+    by_source = Salting.measure(["url"], left=graph.links)
+    shares = by_source.join(graph.links, outgoing).select(
         "url", "next_url", (damping * F.col("moves") / F.col("outgoing")).alias("share")
     )
     # A link without a share from each URL to itself keeps unlinked URLs in, and carries their earlier weights.
@@ -76,7 +78,7 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     weights = graph.urls.withColumns({"weight": F.lit(1.0), "former": F.lit(1.0)})
     for table_no in range(MAX_STEPS // STEPS_PER_TABLE):
         for _ in range(STEPS_PER_TABLE):
-            weights = _hand_on(weights, links)
+            weights = _hand_on(by_source.join(links, weights))
         check, change = Observation(), weight - former
         measures = F.sum(former).alias("total"), F.min(change).alias("low"), F.max(change).alias("high")
         weights = materialize(weights.observe(check, *measures))
@@ -90,16 +92,12 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_STEPS} steps")
 
 
-def _hand_on(weights: DataFrame, links: DataFrame) -> DataFrame:
+def _hand_on(weighted_links: DataFrame) -> DataFrame:
     is_loop = F.col("share").isNull()
-    return (
-        links.join(weights, "url")
-        .groupBy(F.col("next_url").alias("url"))
-        .agg(
-            (1 + F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(0.0))).alias("weight"),
-            F.max(F.when(is_loop, F.col("weight"))).alias("former"),
-            F.max(F.when(is_loop, F.col("former"))).alias("before_former"),
-        )
+    return weighted_links.groupBy(F.col("next_url").alias("url")).agg(
+        (1 + F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(0.0))).alias("weight"),
+        F.max(F.when(is_loop, F.col("weight"))).alias("former"),
+        F.max(F.when(is_loop, F.col("former"))).alias("before_former"),
     )
 
 
@@ -111,6 +109,7 @@ def click_depth(graph: SiteGraph, *, start_url: str) -> DataFrame:
     and every single link stays in play, so they change the number of steps but not the result.
     """
     hops = leaps = graph.links.select("url", "next_url", F.lit(1).alias("length"))
+    by_source = Salting.measure(["url"], left=hops)
     known = frontier = materialize(graph.urls.where(F.col("url") == start_url).withColumn("depth", F.lit(0)))
     for step in count(1):
         if frontier.isEmpty():
@@ -121,7 +120,7 @@ def click_depth(graph: SiteGraph, *, start_url: str) -> DataFrame:
             into_the_unknown = leaps.join(known.select(F.col("url").alias("next_url")), "next_url", "left_anti")
             leaps = materialize(_doubled(into_the_unknown))
             hops = hops.unionByName(leaps)
-        arrivals = hops.join(frontier, "url").select(
+        arrivals = by_source.join(hops, frontier).select(
             F.col("next_url").alias("url"), (F.col("depth") + F.col("length")).alias("depth")
         )
         no_better = (F.col("url") == F.col("known_url")) & (F.col("depth") >= F.col("known_depth"))

@@ -8,6 +8,7 @@ the other blocks comes from a summary with at most two rows per block. The rows
 The input is scanned several times, so it should be a table, a cheap projection of one, or cached.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,15 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.session import shuffle_width
+from clicktide.operators.skew import SAMPLES_PER_SHARE, share_count
 
 BLOCK = "_block"
 SPLIT = "_split"
 
-BLOCKS_PER_TASK = 4
-MAX_BLOCKS = 2**16
-SAMPLES_PER_BLOCK = 32
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -130,7 +127,7 @@ def running(rows: DataFrame, *, order: Sequence[Column | str], keys: Sequence[st
     blocked = with_blocks(rows, order=order, keys=keys)
     group = [*keys, BLOCK]
 
-    # At most 2 * MAX_BLOCKS rows, whatever the size of the input: small enough for one window and a broadcast.
+    # At most two rows per block, whatever the size of the input: small enough for one window and a broadcast.
     summaries = (
         blocked.where(SPLIT)
         .groupBy(*group)
@@ -166,25 +163,32 @@ def with_blocks(rows: DataFrame, *, order: Sequence[Column | str], keys: Sequenc
     parts += [part.cast("bigint") for part in _columns(order)]
     names = [f"_part_{place}" for place in range(len(parts))]
     cuts = _sample_cuts(rows, [part.alias(name) for part, name in zip(parts, names)])
-    blocked = rows.withColumns({**dict(zip(names, parts)), BLOCK: F.lit(0)})
+    cut_keys = ", ".join(f"{key_hash}L" for key_hash in np.unique(cuts[:, 0]))
+    is_split = F.expr(f"{names[0]} IN ({cut_keys})") if keys and cut_keys else F.lit(True)
+    positioned = rows.withColumns(dict(zip(names, parts)))
+    return positioned.withColumns({BLOCK: _cuts_passed(names, cuts), SPLIT: is_split}).drop(*names)
+
 
-    # Binary search: each step halves a row's range of blocks by comparing it with the cut in the middle.
-    stride = len(cuts) + 1
-    while stride > 1:
-        in_upper_half = _at_or_after(names, cuts[stride // 2 - 1 :: stride])
-        blocked = blocked.withColumn(BLOCK, F.expr(f"{BLOCK} * 2 + int({in_upper_half})"))
-        stride //= 2
-    is_split = F.col(names[0]).isin(np.unique(cuts[:, 0]).tolist()) if keys else F.lit(True)
-    return blocked.withColumn(SPLIT, is_split).drop(*names)
+def _cuts_passed(names: Sequence[str], cuts: np.ndarray) -> Column:
+    """How many of the ``2**n - 1`` cuts sort at or before the named columns, by binary search.
+
+    The search is one fold and not a chain of projections, which the optimizer would inline into an
+    expression of exponential size.
+    """
+    *leading, (last_part, last_cuts) = [
+        (F.col(name), F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>"))
+        for name, values in zip(names, cuts.T)
+    ]
 
+    def advance(passed: Column, stride: Column) -> Column:
+        place = passed + stride - 1
+        has_passed = last_part >= last_cuts[place]
+        for part, part_cuts in reversed(leading):
+            has_passed = F.when(part == part_cuts[place], has_passed).otherwise(part > part_cuts[place])
+        return F.when(has_passed, passed + stride).otherwise(passed)
 
-def _at_or_after(names: Sequence[str], cuts: np.ndarray) -> str:
-    """SQL for whether the named columns sort at or after the cut that ``BLOCK`` picks from ``cuts``."""
-    name, *later_names = names
-    cut = f"from_json('{cuts[:, 0].tolist()}', 'array<bigint>')[{BLOCK}]"
-    if not later_names:
-        return f"{name} >= {cut}"
-    return f"if({name} = {cut}, {_at_or_after(later_names, cuts[:, 1:])}, {name} > {cut})"
+    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
 
 
 def _columns(order: Sequence[Column | str]) -> list[Column]:
@@ -204,12 +208,10 @@ def _sample_cuts(rows: DataFrame, position: Sequence[Column]) -> np.ndarray:
 
     The size of the sample follows from the number of blocks, not from the number of rows.
     """
-    wanted = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-    blocks = 1 << (wanted - 1).bit_length()
-    row_count = rows.count()
+    blocks, row_count = share_count(rows), rows.count()
     if row_count == 0:
         return np.empty((0, len(position)), np.int64)
-    drawn = rows.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / row_count), seed=0).select(*position).toArrow()
+    drawn = rows.sample(min(1.0, blocks * SAMPLES_PER_SHARE / row_count), seed=0).select(*position).toArrow()
     sample = np.column_stack([column.to_numpy() for column in drawn.columns])
     ranks = np.arange(1, blocks) * len(sample) // blocks
     return sample[np.lexsort(sample.T[::-1])[ranks]]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import HOUR_MS, floor_to, shifted
 from clicktide.operators import ordered
+from clicktide.operators.skew import Salting, salted_join
 
 APP, PROVIDER = "app", "provider"
 
@@ -88,22 +89,21 @@ def pair_by_order(app_source: DataFrame, provider_source: DataFrame) -> DataFram
         "status",
         F.col("ts_ms").alias("provider_ts_ms"),
     )
-    return tries.join(notices, "order_id")
+    return salted_join(tries, notices, ["order_id"])
 
 
 def unmatched(app: DataFrame, provider: DataFrame) -> DataFrame:
     """The records whose order the other log never mentions, and those without an order."""
     records = common_form(app, provider).select("side", "seq", "order_id", "ts_ms")
-    has_order = F.col("order_id").isNotNull()
+    with_order = records.where(F.col("order_id").isNotNull())
     in_both = (
-        records.where(has_order)
-        .groupBy("order_id")
+        with_order.groupBy("order_id")
         .agg((F.bool_or(F.col("side") == APP) & F.bool_or(F.col("side") == PROVIDER)).alias("in_both"))
         .where("in_both")
     )
+    alone = Salting.measure(["order_id"], left=with_order).join(with_order.distinct(), in_both, "left_anti")
     # Records without an order pass by the join, where they would all land in one task.
-    alone = records.where(has_order).join(in_both, "order_id", "left_anti")
-    return records.where(~has_order).unionByName(alone).distinct()
+    return records.where(F.col("order_id").isNull()).distinct().unionByName(alone)
 
 
 def funnel(orders: DataFrame, app: DataFrame, provider: DataFrame) -> DataFrame:

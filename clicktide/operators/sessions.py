@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import floor_to, shifted
+from clicktide.operators.skew import Salting
 from clicktide.operators.users import timed
 from clicktide.storage import materialize
 
@@ -73,20 +74,18 @@ def _fuse(pieces: DataFrame, *group: str) -> DataFrame:
 
 def visits_with_orders(views: DataFrame, orders: DataFrame, *, gap_ms: int, grace_ms: int) -> DataFrame:
     """Each visit with its ``entry_url`` and the number of different ``orders`` up to ``grace_ms`` after its end."""
-    visits = materialize(
-        sessions(views, gap_ms=gap_ms).withColumn("entry_url", F.col("entry.url")).drop("entry")
-    )
+    visits = materialize(sessions(views, gap_ms=gap_ms).withColumn("entry_url", F.col("entry.url")).drop("entry"))
     # Visits meet orders cell by cell, so a user's orders are not each compared with all their visits.
     closing = shifted("last_ts_ms", grace_ms)
     covered = F.sequence(floor_to("first_ts_ms", gap_ms), floor_to(closing, gap_ms), F.lit(gap_ms))
     placed = (
         timed(orders)
         .where(F.col("order_id").isNotNull())
-        .select("user_id", "order_id", "ts_ms", floor_to("ts_ms", gap_ms).alias("cell"))
+        .select("seq", "user_id", "order_id", "ts_ms", floor_to("ts_ms", gap_ms).alias("cell"))
     )
     order_counts = (
-        visits.withColumn("cell", F.explode(covered))
-        .join(placed, ["user_id", "cell"])
+        Salting.measure(["user_id", "cell"], left=placed)
+        .join(placed, visits.withColumn("cell", F.explode(covered)))
         .where(F.col("ts_ms").between(F.col("first_ts_ms"), closing))
         .groupBy("user_id", "first_ts_ms")
         .agg(F.count_distinct("order_id").alias("orders"))

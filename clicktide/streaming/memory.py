@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.sinks.tables import AppendTable
 from clicktide.storage import Location, cached
+from clicktide.streaming.runner import MicroBatch
 
 
 class History(AppendTable):
@@ -31,6 +32,12 @@ class History(AppendTable):
         stored = self.around(wanted, before=before) if self.time in on else self.read(before=before)
         return _compare(stored, wanted.select(*on).distinct(), on, "left_semi")
 
+    def recall(self, wanted: DataFrame, on: Sequence[str], batch: MicroBatch) -> DataFrame:
+        """A ``lookup`` that is kept for repeated use within a batch."""
+        if not self.batch_ids(before=batch.id):
+            return self.empty()
+        return batch.cache(self.lookup(wanted, on, before=batch.id))
+
     def admit(self, rows: DataFrame, batch_id: int, identity: Sequence[str]) -> DataFrame:
         """Store and return those of ``rows``, themselves distinct, whose identity no earlier batch had."""
         if not self.batch_ids(before=batch_id):
@@ -40,9 +47,9 @@ class History(AppendTable):
             known = self.lookup(rows, identity, before=batch_id)
             return self.append(_compare(rows, known, identity, "left_anti"), batch_id)
 
-    def whole_groups(self, new_rows: DataFrame, batch_id: int, group: Sequence[str]) -> DataFrame:
+    def whole_groups(self, new_rows: DataFrame, group: Sequence[str], batch: MicroBatch) -> DataFrame:
         """The rows of a batch together with all earlier rows of the groups they belong to."""
-        return new_rows.unionByName(self.lookup(new_rows, group, before=batch_id))
+        return new_rows.unionByName(self.recall(new_rows, group, batch))
 
 
 def _compare(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

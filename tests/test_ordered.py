@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators import ordered
+from clicktide.session import settings
 from tests.support import bag, frame
 
 SCHEMA = "key string, major bigint, minor bigint, value bigint"
@@ -82,3 +83,10 @@ def test_copies_of_one_row_are_spread_over_blocks(spark):
     )
     sizes = ordered.with_blocks(rows, keys=["key"], order=["time", "id"]).groupBy("key", ordered.BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 16
+
+
+def test_the_plan_stays_small_at_the_width_of_a_cluster(spark):
+    rows = spark.range(5_000).select((F.col("id") % 3).alias("key"), (F.col("id") % 7).alias("major"), "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        numbered = ordered.running(rows, keys=["key"], order=["major", "id"], number=ordered.count())
+        assert numbered.where("key > 0").select("key", "number").distinct().count() == 3_333
