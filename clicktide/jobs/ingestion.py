@@ -14,9 +14,9 @@ from clicktide.streaming.runner import MicroBatch, Run
 
 
 @stream_job()
-def topic_landing(run: Run, *, servers: str, topic: str, group: str) -> DataFrame:
+def topic_landing(run: Run, *, servers: str, topic: str, group: str, properties_file: str | None = None) -> DataFrame:
     """Land every record of a topic once, unparsed, in the table records. A new job starts at the topic's end."""
-    return run.append_to("records", open_topic(run.spark, servers, topic).stream(run, group))
+    return run.append_to("records", open_topic(run.spark, servers, topic, properties_file).stream(run, group))
 
 
 @stream_job()

@@ -9,6 +9,7 @@ from clicktide.operators import count_windows, ordered, users
 from clicktide.sinks.tables import AppendTable, KeyedTable, read_table
 from clicktide.sources.feeds import PAGE_VIEWS, VIEW_SCHEMA
 from clicktide.streaming.arrival import Arrivals
+from clicktide.streaming.changelog import log_running_count
 from clicktide.streaming.runner import MicroBatch, Run, store_updates
 
 
@@ -18,6 +19,13 @@ def views_per_user(run: Run, *, views: str) -> DataFrame:
     return run.upsert_to("totals", users.view_totals(run.stream(PAGE_VIEWS, views)), ["user_id"])
 
 
+@stream_job()
+def views_per_user_changelog(run: Run, *, views: str) -> DataFrame:
+    """Append every view to the table changelog, with its user's number of views so far."""
+    stream = users.identified(run.stream(PAGE_VIEWS, views)).select("seq", "user_id")
+    return log_running_count(run, stream, key="user_id", order=["seq"], name="views")
+
+
 @stream_job()
 def most_active_user(run: Run, *, views: str) -> DataFrame:
     """Keep the user with the most views in the table leader. Drawing level takes the lead."""

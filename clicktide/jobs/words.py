@@ -6,6 +6,7 @@ from clicktide.jobs.registry import batch_job, stream_job
 from clicktide.operators import words
 from clicktide.sources.feeds import TEXT_LINES
 from clicktide.sources.text_files import text_lines
+from clicktide.streaming.changelog import log_running_count
 from clicktide.streaming.runner import Run
 
 
@@ -20,3 +21,10 @@ def word_count_stream(run: Run, *, lines: str, plain_text: bool = False) -> Data
     """Keep the table word_counts up to date over a feed of lines, or over a growing folder of plain text files."""
     stream = text_lines(run.spark, lines, streaming=True) if plain_text else run.stream(TEXT_LINES, lines)
     return run.upsert_to("word_counts", words.word_counts(stream), ["word"])
+
+
+@stream_job()
+def word_count_changelog(run: Run, *, lines: str) -> DataFrame:
+    """Append every occurrence of a word to the table changelog, with the word's count up to there."""
+    occurrences = words.word_occurrences(run.stream(TEXT_LINES, lines))
+    return log_running_count(run, occurrences, key="word", order=["seq", "word_no"], name="occurrences")

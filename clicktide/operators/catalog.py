@@ -20,7 +20,8 @@ def with_sections(views: DataFrame, pages: DataFrame, *, broadcast_limit: int =
     entry_bytes = F.octet_length(F.concat_ws("", "page_path", "site_section")) + ROW_OVERHEAD_BYTES
     size = entries.agg(F.sum(entry_bytes)).first()[0] or 0
     entries = F.broadcast(entries) if size <= broadcast_limit else entries.hint("merge")
-    return views.withColumn("page_path", page_path()).join(entries, "page_path", "left").fillna(False, ["listed"])
+    joined = views.withColumn("page_path", page_path()).join(entries, "page_path", "left")
+    return joined.select(*views.columns, "page_path", F.col("listed").isNotNull().alias("listed"), "site_section")
 
 
 def section_traffic(views: DataFrame, pages: DataFrame) -> DataFrame:

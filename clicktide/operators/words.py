@@ -13,9 +13,13 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
+def word_occurrences(lines: DataFrame) -> DataFrame:
+    """Every ``word`` with the ``seq`` of its line and ``word_no``, its place there from 1."""
+    placed = lines.select("seq", F.posexplode(words(F.col("line"))).alias("place", "word"))
+    return placed.select("seq", (F.col("place") + 1).alias("word_no"), "word")
+
+
 def word_count_updates(lines: DataFrame) -> DataFrame:
     """Every occurrence of a word, with the word's count up to there in arrival order."""
-    occurrences = lines.select("seq", F.posexplode(words(F.col("line"))).alias("place", "word")).select(
-        "seq", (F.col("place") + 1).alias("word_no"), "word"
-    )
+    occurrences = word_occurrences(lines)
     return ordered.running(occurrences, keys=["word"], order=["seq", "word_no"], occurrences=ordered.count())

@@ -12,6 +12,8 @@ def build_session(app_name: str) -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # A micro-batch generates more classes than the default cache of 100 holds, and the next needs them again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
 
@@ -30,7 +32,8 @@ def shuffle_width(spark: SparkSession) -> int:
     """
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

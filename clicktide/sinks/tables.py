@@ -10,7 +10,7 @@ Reads take ``before=<id>``, so a replayed batch sees the tables exactly as its f
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from clicktide.storage import Location, cached
 BATCH = "batch"
 DESCRIPTION_FILE = "_table.json"
 SNAPSHOT_MARKER = "_SNAPSHOT"
+MIN_BATCHES_PER_SNAPSHOT = 16
 
 # A lookup names each day that it touches, or beyond this many just the first and the last.
 MAX_LOOKUP_DAYS = 32
@@ -115,28 +116,23 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table of upserts: a key's rows are those of the newest batch that holds the key. Keys are never null.
 
-    A batch stores only the keys it changes. After ``snapshot_every`` batches, one stores the whole table
-    instead, so a read never merges more folders than that. Use ``read_table`` to read it from outside.
+    A batch stores only the keys it changes. Once the changes outweigh the last snapshot, a batch stores the
+    whole table as a new one. That keeps both the reading and the rewriting in proportion to what was
+    written. Use ``read_table`` to read the table from outside its job.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        schema: str | StructType,
-        *,
-        key: Sequence[str],
-        time: str | None = None,
-        snapshot_every: int = 32,
-    ):
+    def __init__(self, location: Location, schema: str | StructType, *, key: Sequence[str], time: str | None = None):
         super().__init__(location, schema, time=time)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        # A committed folder never changes, so the file system is asked about each only once.
+        self._is_snapshot = cache(lambda batch_id: (self._folder(batch_id) / SNAPSHOT_MARKER).exists())
+        self._size_bytes = cache(lambda batch_id: self._folder(batch_id).size_bytes())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Replace the rows of the keys in ``rows``. Returns current rows that include all of these keys."""
         (self.location / DESCRIPTION_FILE).write_json_once({"schema": self.schema.jsonValue(), "key": self.key})
         live = self._live_batches(batch_id)
-        if len(live) < self.snapshot_every:
+        if len(live) < MIN_BATCHES_PER_SNAPSHOT or sum(map(self._size_bytes, live[1:])) < self._size_bytes(live[0]):
             return self.append(rows, batch_id)
 
         def write_snapshot(draft: Location) -> None:
@@ -146,7 +142,7 @@ class KeyedTable(AppendTable):
             (draft / SNAPSHOT_MARKER).write_json_once(batch_id)
 
         # Readers may still be on the batches that this snapshot replaces, but not on those before them.
-        self.release(before=min(live))
+        self.release(before=live[0])
         return self._commit(batch_id, write_snapshot)
 
     def lookup(self, wanted: DataFrame, *, before: int, on: Sequence[str] = ()) -> DataFrame:
@@ -189,13 +185,13 @@ class KeyedTable(AppendTable):
         return versions.select(*self.schema.names)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        """The batches from the newest snapshot on."""
+        """The batches from the newest snapshot on, ascending."""
         live = []
         for batch_id in reversed(self.batch_ids(before=before)):
             live.append(batch_id)
-            if (self._folder(batch_id) / SNAPSHOT_MARKER).exists():
+            if self._is_snapshot(batch_id):
                 break
-        return live
+        return live[::-1]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

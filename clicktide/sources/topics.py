@@ -6,47 +6,46 @@ Both kinds give records as ``partition``, ``seq`` (the position in the partition
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import MINUTE_MS
 from clicktide.sources.feeds import Feed
-from clicktide.storage import Location
+from clicktide.storage import Location, read_properties
 from clicktide.streaming.runner import Run
 
+KAFKA_FORMAT = "kafka"
 RECORDS = Feed("records", "partition int, seq bigint, line string")
 
 # How far an executor's clock, which stamps the records it sends, may run behind the job's.
 CLOCK_SKEW_MS = 5 * MINUTE_MS
 
 
-def open_topic(spark: SparkSession, servers: str, name: str) -> KafkaTopic | FolderTopic:
+def open_topic(
+    spark: SparkSession, servers: str, name: str, properties_file: str | None = None
+) -> KafkaTopic | FolderTopic:
     """The topic ``name`` on ``servers``: either ``host:port,...`` or the path of a folder of topics."""
     if "/" in servers:
         return FolderTopic(Location(spark, servers) / name)
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, name, {"kafka.bootstrap.servers": servers, **read_properties(spark, properties_file)})
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic reached through Spark's Kafka connector, which must be on the class path."""
+    """A topic reached through Spark's Kafka connector, which must be on the class path, with its ``options``."""
 
     spark: SparkSession
-    servers: str
     name: str
+    options: Mapping[str, str] = field(repr=False)
 
     def stream(self, run: Run, group: str) -> DataFrame:
         """The records after the saved position, or after the latest one if none is saved."""
-        reader = self.spark.readStream.format("kafka").options(
-            **{"kafka.bootstrap.servers": self.servers, "kafka.group.id": group},
-            subscribe=self.name,
-            startingOffsets="latest",
-        )
-        return reader.load().select(
-            "partition", F.col("offset").alias("seq"), F.col("value").cast("string").alias("line")
-        )
+        options = {**self.options, "kafka.group.id": group, "subscribe": self.name, "startingOffsets": "latest"}
+        records = self.spark.readStream.load(format=KAFKA_FORMAT, **options)
+        return records.select("partition", F.col("offset").alias("seq"), F.col("value").cast("string").alias("line"))
 
     def publish(self, records: DataFrame, run: Run, batch_id: int) -> None:
         """Send a batch, keyed by each record's source position. A replayed batch sends only what is missing.
@@ -59,17 +58,12 @@ class KafkaTopic:
         if attempt.exists():
             messages = messages.join(self._keys_since(attempt.read_json() - CLOCK_SKEW_MS), "key", "left_anti")
         attempt.write_json_once(int(time.time() * 1000))
-        writer = messages.write.format("kafka").options(**{"kafka.bootstrap.servers": self.servers}, topic=self.name)
-        writer.mode("append").save()
+        messages.write.save(format=KAFKA_FORMAT, mode="append", topic=self.name, **self.options)
 
     def _keys_since(self, time_ms: int) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(
-            **{"kafka.bootstrap.servers": self.servers},
-            subscribe=self.name,
-            startingTimestamp=time_ms,
-            startingOffsetsByTimestampStrategy="latest",
-        )
-        return reader.load().select(F.col("key").cast("string"))
+        start = {"startingTimestamp": time_ms, "startingOffsetsByTimestampStrategy": "latest"}
+        records = self.spark.read.load(format=KAFKA_FORMAT, subscribe=self.name, **start, **self.options)
+        return records.select(F.col("key").cast("string"))
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
@@ -96,6 +100,12 @@ class Location:
         return value
 
 
+def read_properties(spark: SparkSession, file: str | None) -> dict[str, str]:
+    """Connection settings from a file with one JSON object, which keeps credentials off the command line."""
+    properties = {} if file is None else Location(spark, file).read_json()
+    return {key: value if isinstance(value, str) else json.dumps(value) for key, value in properties.items()}
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder under the session's checkpoint directory that lasts as long as the application."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

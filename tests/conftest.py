@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clicktide.sinks import tables
+from clicktide.storage import Location
 from clicktide.streaming.runner import Run
 from tests import odd_shop
 
@@ -18,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and with daylight saving, so that a result which leans on the zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -45,11 +48,18 @@ def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
-    tables = {name: table.slice(0, 0) for name, table in odd_shop.tables().items()}
-    return odd_shop.write(tmp_path_factory.mktemp("empty_shop"), tables)
+    shop = {name: table.slice(0, 0) for name, table in odd_shop.tables().items()}
+    return odd_shop.write(tmp_path_factory.mktemp("empty_shop"), shop)
 
 
 @pytest.fixture
 def start(spark: SparkSession, tmp_path: Path) -> Callable[..., Run]:
     """Makes successive runs of one job, with the folders ``output`` and ``checkpoint``."""
     return lambda **options: Run(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"), **options)
+
+
+@pytest.fixture
+def frequent_snapshots(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes every second batch of a keyed table a snapshot, starting with the third."""
+    monkeypatch.setattr(tables, "MIN_BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(Location, "size_bytes", lambda self: 1)

@@ -1,13 +1,15 @@
 """Helpers that the test modules share."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.sources.feeds import PAGE_VIEWS, Feed
@@ -89,3 +91,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert bag(actual) == bag(expected)
+
+
+def side_by_side(request: pytest.FixtureRequest, prepare: Callable[..., Callable]) -> Iterator[dict[str, Future]]:
+    """Start the checks of all selected tests that use the requesting fixture, and yield them by test id.
+
+    Jobs over so few rows spend their time on planning, so running a few at once saves minutes. ``prepare``
+    gets a test's parameters and returns its check, which is called with a session of its own.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {test.nodeid: pool.submit(prepare(**test.callspec.params), spark.newSession()) for test in tests}
+        pool.shutdown(cancel_futures=True)

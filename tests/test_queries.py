@@ -1,29 +1,33 @@
-"""Every standard query that SQL can state, against that SQL."""
+"""Every standard query that SQL can state, against that SQL; and every query over empty tables."""
+
+from functools import partial
 
 import pytest
 
 from clicktide.plans.catalog import QUERIES, statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 STATED = sorted(name for name in QUERIES if statement(name))
+CASES = [
+    *[pytest.param(name, "awkward_shop") for name in STATED],
+    *[pytest.param(name, "medium_shop", marks=pytest.mark.thorough) for name in STATED],
+    *[pytest.param(name, "empty_shop", marks=pytest.mark.thorough) for name in sorted(QUERIES)],
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows(spark, awkward_shop, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_shop), statement(name), awkward_shop)
+def compare(name, data_dir, spark):
+    result = QUERIES[name](spark, data_dir)
+    if statement(name):
+        assert_matches_sql(result, statement(name), data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED)
-def test_two_days_of_traffic(spark, medium_shop, name):
-    assert_matches_sql(QUERIES[name](spark, medium_shop), statement(name), medium_shop)
+@pytest.fixture(scope="module")
+def comparisons(request):
+    yield from side_by_side(request, lambda name, shop: partial(compare, name, request.getfixturevalue(shop)))
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_no_rows(spark, empty_shop, name):
-    result = QUERIES[name](spark, empty_shop)
-    if statement(name):
-        assert_matches_sql(result, statement(name), empty_shop)
-    else:
-        assert result.count() == 0
+@pytest.mark.parametrize(("name", "shop"), CASES)
+def test_result(request, comparisons, name, shop):
+    comparisons[request.node.nodeid].result()

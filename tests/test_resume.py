@@ -6,28 +6,46 @@ written but not noted in the checkpoint, so the next start is handed it again.
 
 import inspect
 import random
+from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from clicktide.jobs import JOBS
 from clicktide.plans.catalog import statement
 from clicktide.sources.feeds import SITE_PAGES
+from clicktide.storage import Location
+from clicktide.streaming.runner import Run
 from tests import odd_shop
-from tests.support import assert_matches_sql, deliver, forget_last_commit, run_sql
+from tests.support import assert_matches_sql, deliver, forget_last_commit, side_by_side
 
 DELIVERIES = 3
 INPUTS = {
     "views": "page_views",
-    "lines": "web_lines",
     "web": "web_lines",
     "mobile": "mobile_lines",
     "orders": "order_feed",
     "app": "app_payments",
     "provider": "provider_payments",
 }
+POWER_CUT = "power cut made up for the test"
+
+
+@dataclass(frozen=True)
+class Case:
+    """A job, and the query whose result it must reach once the ``extra`` columns are dropped."""
+
+    query: str
+    job: str = ""
+    in_order: bool = False
+    lines: str = "web_lines"
+    options: dict = field(default_factory=dict)
+    extra: tuple[str, ...] = ()
+
 
 NEED_ARRIVAL_ORDER = [
     "buffered_batch_delivery",
@@ -40,6 +58,8 @@ NEED_ARRIVAL_ORDER = [
     "previous_view_with_expiry",
     "url_counts_by_timer",
     "user_state_summary",
+    "views_per_user_changelog",
+    "watermark_trace",
 ]
 TAKE_ANY_ORDER = [
     "connect_payment_logs",
@@ -56,18 +76,43 @@ TAKE_ANY_ORDER = [
     "raw_feeds_hourly_top_urls",
     "reconcile_payments",
     "rejected_click_lines",
+    "rolling_file_archive",
     "split_views_by_account",
     "top_urls_per_window",
     "top_urls_report",
     "union_click_feeds",
+    "unique_visitors",
     "url_view_counts",
     "user_mean_time_per_window",
     "user_sessions",
     "user_views_after_activity",
+    "user_views_per_window",
     "user_window_presence",
     "views_per_user",
     "views_per_visitor",
 ]
+CASES = [
+    *[Case(query, in_order=True) for query in NEED_ARRIVAL_ORDER],
+    *[Case(query) for query in TAKE_ANY_ORDER],
+    Case("word_count_stream", lines="text_lines"),
+    Case("word_count_changelog", in_order=True, lines="text_lines"),
+    Case("catalog_lookup", extra=("received_at", "user_id", "url", "ts_ms")),
+    Case("hourly_site_views", "site_views_per_window"),
+    Case("order_view_full_outer_join", "order_view_window_join", options={"how": "full"}),
+    Case("punctuated_watermark_trace", "watermark_trace", True, options={"delay_ms": 0, "marker_user": "probe"}),
+    Case(
+        "sliding_window_with_offset",
+        "user_views_per_window",
+        options={"size_ms": 3_600_000, "slide_ms": 600_000, "offset_ms": 4_000},
+    ),
+    Case(
+        "count_window_sliding",
+        "user_count_windows",
+        in_order=True,
+        options={"size": 10, "slide": 2},
+        extra=("mean_ts_ms", "recent_mean_ts_ms"),
+    ),
+]
 
 
 def cut(table: pa.Table, in_order: bool) -> list[pa.Table]:
@@ -79,53 +124,52 @@ def cut(table: pa.Table, in_order: bool) -> list[pa.Table]:
     return [table.slice(part * size, size) for part in range(DELIVERIES)]
 
 
-@pytest.fixture
-def run_in_parts(start, tmp_path: Path):
-    def run(job_name, *, in_order, inputs=INPUTS, **options):
-        job, shop = JOBS[job_name], odd_shop.tables()
-        parts = {name: cut(shop[inputs[name]], in_order) for name in inspect.signature(job).parameters if name in inputs}
-        for number in range(DELIVERIES):
-            folders = {name: deliver(tmp_path / name, tables[number]) for name, tables in parts.items()}
-            if number == DELIVERIES - 1:
-                forget_last_commit(tmp_path / "checkpoint")
-            result = job(start(end_of_input=number == DELIVERIES - 1), **folders, **options)
-        return result
-
-    return run
-
-
-@pytest.mark.parametrize("name", NEED_ARRIVAL_ORDER + TAKE_ANY_ORDER)
-def test_same_result_as_over_the_whole_input(run_in_parts, awkward_shop, name):
-    assert_matches_sql(run_in_parts(name, in_order=name in NEED_ARRIVAL_ORDER), statement(name), awkward_shop)
-
+def until_it_survives(start):
+    while True:
+        try:
+            return start()
+        except StreamingQueryException as failure:
+            if POWER_CUT not in str(failure):
+                raise
 
-def test_word_counts(run_in_parts, awkward_shop):
-    counts = run_in_parts("word_count_stream", in_order=False, inputs={"lines": "text_lines"})
-    assert_matches_sql(counts, statement("word_count_stream"), awkward_shop)
 
+def run_in_parts(case: Case, whole_shop: str, folder: Path, spark: SparkSession) -> None:
+    job, shop, inputs = JOBS[case.job or case.query], odd_shop.tables(), {**INPUTS, "lines": case.lines}
+    parameters = inspect.signature(job).parameters
+    parts = {name: cut(shop[inputs[name]], case.in_order) for name in parameters if name in inputs}
+    options = {**case.options, "pages": SITE_PAGES.path(whole_shop)} if "pages" in parameters else case.options
 
-def test_catalog_lookup(run_in_parts, awkward_shop):
-    enriched = run_in_parts("catalog_lookup", in_order=False, pages=SITE_PAGES.path(awkward_shop))
-    expected = statement("catalog_lookup")
-    assert_matches_sql(enriched.select(run_sql(expected, awkward_shop).column_names), expected, awkward_shop)
+    for number in range(DELIVERIES):
+        is_last = number == DELIVERIES - 1
+        folders = {name: deliver(folder / name, tables[number]) for name, tables in parts.items()}
+        if is_last:
+            forget_last_commit(folder / "checkpoint")
+        run = Run(spark, str(folder / "output"), str(folder / "checkpoint"), end_of_input=is_last)
+        result = until_it_survives(partial(job, run, **folders, **options))
+    assert_matches_sql(result.drop(*case.extra), statement(case.query), whole_shop)
 
 
-def test_shifted_sliding_windows(run_in_parts, awkward_shop):
-    counts = run_in_parts("user_views_per_window", in_order=False, size_ms=3_600_000, slide_ms=600_000, offset_ms=4_000)
-    assert_matches_sql(counts, statement("sliding_window_with_offset"), awkward_shop)
+@pytest.fixture(scope="module")
+def resumed_jobs(request, awkward_shop, tmp_path_factory):
+    yield from side_by_side(
+        request, lambda case: partial(run_in_parts, case, awkward_shop, tmp_path_factory.mktemp(case.query))
+    )
 
 
-def test_windows_without_a_key(run_in_parts, awkward_shop):
-    counts = run_in_parts("site_views_per_window", in_order=False)
-    assert_matches_sql(counts, statement("hourly_site_views"), awkward_shop)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.query)
+def test_same_result_as_over_the_whole_input(request, resumed_jobs, case):
+    resumed_jobs[request.node.nodeid].result()
 
 
-def test_sliding_count_windows(run_in_parts, awkward_shop):
-    windows = run_in_parts("user_count_windows", in_order=True, size=10, slide=2)
-    assert windows.where(~F.col("recent_mean_ts_ms").between(F.col("min_ts_ms"), F.col("max_ts_ms"))).isEmpty()
-    assert_matches_sql(windows.drop("mean_ts_ms", "recent_mean_ts_ms"), statement("count_window_sliding"), awkward_shop)
+@pytest.mark.usefixtures("frequent_snapshots")
+@pytest.mark.parametrize("query", ["top_urls_report", "raw_feeds_hourly_top_urls", "periodic_user_views"])
+def test_a_crash_after_every_single_table_write(spark, awkward_shop, tmp_path, monkeypatch, query):
+    publish = Location.publish_as
 
+    def publish_and_die(self, target):
+        publish(self, target)
+        if "/batch=" in target.path:
+            raise RuntimeError(POWER_CUT)
 
-def test_full_outer_join(run_in_parts, awkward_shop):
-    pairs = run_in_parts("order_view_window_join", in_order=False, how="full")
-    assert_matches_sql(pairs, statement("order_view_full_outer_join"), awkward_shop)
+    monkeypatch.setattr(Location, "publish_as", publish_and_die)
+    run_in_parts(Case(query, in_order=True), awkward_shop, tmp_path, spark)

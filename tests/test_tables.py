@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide import storage
 from clicktide.functions.event_time import DAY_MS
+from clicktide.sinks import tables
 from clicktide.sinks.tables import MAX_LOOKUP_DAYS, AppendTable, KeyedTable, read_table
 from clicktide.storage import Location
 from clicktide.streaming.memory import History, Pending
@@ -37,9 +38,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, location):
     assert table.read(before=1).count() == 4
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, location, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_BATCHES_PER_SNAPSHOT", 2)
+    table = KeyedTable(location, SCHEMA, key=["key"])
+    for batch_id, keys in enumerate([20_000, 1, 30_000, 1]):
+        table.upsert(spark.range(keys).selectExpr("string(id) AS key", "id AS value"), batch_id)
+    assert [table.written(after=n - 1, before=n + 1).count() for n in range(4)] == [20_000, 1, 30_000, 30_000]
+    assert all("batch=3" in file for file in table.read().inputFiles())
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_snapshots_bound_a_read_and_only_a_runs_own_batches_are_removed(spark, location):
     KeyedTable(location, SCHEMA, key=["key"]).upsert(frame(spark, SCHEMA, [("old", 7)]), 0)
-    table = KeyedTable(location, SCHEMA, key=["key"], snapshot_every=2)
+    table = KeyedTable(location, SCHEMA, key=["key"])
     for batch_id in range(1, 6):
         table.accumulate(frame(spark, SCHEMA, [("every", 1), (f"odd-{batch_id % 2}", 10)]), batch_id)
     assert bag(read_table(spark, location.path)) == bag([("old", 7), ("every", 5), ("odd-1", 30), ("odd-0", 20)])
