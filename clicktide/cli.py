@@ -82,4 +82,5 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     run.add_argument("--checkpoint", required=True, help="shared folder for its position and state; reuse it to resume")
     run.add_argument("--trigger-seconds", type=float, help="run without end, looking for new input at this interval")
     run.add_argument("--max-files-per-trigger", type=int, help="take in at most this many files per micro-batch")
+    run.add_argument("--state-partitions", type=int, help="state stores per aggregate; fixed at the first start")
     run.add_argument("--end-of-input", action="store_true", help="no more input will come: fire all pending timers")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.event_time import floor_to, shifted
 from clicktide.jobs.registry import stream_job
 from clicktide.operators import payments
+from clicktide.operators.skew import Salting
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import APP_PAYMENTS, PROVIDER_PAYMENTS
 from clicktide.storage import Location
@@ -39,24 +41,34 @@ def connect_payment_logs(run: Run, *, app: str, provider: str) -> DataFrame:
 def reconcile_payments(run: Run, *, app: str, provider: str, wait_ms: int = 5_000) -> DataFrame:
     """Keep matched payments and both kinds of failure in the table outcomes.
 
-    An order's outcomes are replaced whenever it gains a record, so a notice that is delivered late still
-    clears its failure. Records without an order or a time go to quarantine.
+    Each record revises the outcomes of its order around its own time, so a notice that is delivered late
+    still clears its failure. Records without an order or a time go to quarantine.
     """
-    records, quarantine = _Records(run.checkpoint / "records"), _Records(run.output / "quarantine")
+    slot_ms, slot_key = wait_ms + 1, ["order_id", "slot_ms"]
+    slot = floor_to("ts_ms", slot_ms)
+    quarantine = _Records(run.output / "quarantine")
+    records = History(run.checkpoint / "records", f"{payments.RECORD_SCHEMA}, slot_ms bigint", time="slot_ms")
     outcomes = KeyedTable(
-        run.output / "outcomes",
-        "order_id string, outcome string, app_seq bigint, app_ts_ms bigint, provider_seq bigint, provider_ts_ms bigint",
-        key=["order_id"],
+        run.output / "outcomes", f"{payments.OUTCOME_SCHEMA}, slot_ms bigint", key=slot_key, required="outcome"
     )
 
+    def slots_around(rows: DataFrame, reach: int) -> DataFrame:
+        nearby = F.array(*[shifted("slot_ms", step * slot_ms) for step in range(-reach, reach + 1)])
+        return rows.select("order_id", F.explode(nearby).alias("slot_ms")).distinct()
+
     def reconcile(batch: MicroBatch) -> None:
         quarantine.take_in(batch.rows.where(~payments.is_reconcilable()), batch.id)
-        new_records = records.take_in(batch.rows.where(payments.is_reconcilable()), batch.id)
-        of_touched_orders = records.whole_groups(new_records, ["order_id"], batch)
-        outcomes.upsert(payments.reconcile(of_touched_orders, wait_ms=wait_ms), batch.id)
+        usable = batch.rows.where(payments.is_reconcilable()).distinct().withColumn("slot_ms", slot)
+        new = records.admit(usable, batch.id, ["side", "seq", "slot_ms"])
+        # A new record can change fates one slot away, and those depend on the records one slot further.
+        context = new.unionByName(records.recall(slots_around(new, 2), slot_key, batch))
+        fates = payments.fates(context, wait_ms=wait_ms).withColumn("slot_ms", slot)
+        if batch.id:
+            fates = Salting.measure(slot_key, left=context).join(fates, slots_around(new, 1), "left_semi")
+        outcomes.upsert(fates, batch.id)
 
     run.consume(_both_logs(run, app, provider), reconcile)
-    return outcomes.read()
+    return outcomes.read().drop("slot_ms")
 
 
 @stream_job()

@@ -10,6 +10,9 @@ from clicktide.operators.skew import Salting, salted_join
 APP, PROVIDER = "app", "provider"
 
 RECORD_SCHEMA = "side string, seq bigint, order_id string, channel string, status string, ts_ms bigint"
+OUTCOME_SCHEMA = (
+    "order_id string, outcome string, app_seq bigint, app_ts_ms bigint, provider_seq bigint, provider_ts_ms bigint"
+)
 
 # ``(?i)`` folds ASCII letters only, so no other alphabet's look-alike passes.
 SETTLED_PATTERN = r"(?i)\Asettled\z"
@@ -41,8 +44,16 @@ def reconcile(records: DataFrame, *, wait_ms: int) -> DataFrame:
     """Match each app record with the notice that follows it within ``wait_ms``.
 
     The ``outcome`` is ``matched``, ``provider_missing`` or ``app_missing``. An app record that is followed
-    in time by another try for the same order is superseded and gives no row. A record's fate depends on its
-    two neighbours alone, so an order with very many records is spread over tasks like any other key.
+    in time by another try for the same order is superseded and gives no row.
+    """
+    return fates(records, wait_ms=wait_ms).where(F.col("outcome").isNotNull()).drop("ts_ms")
+
+
+def fates(records: DataFrame, *, wait_ms: int) -> DataFrame:
+    """Per record, its ``ts_ms`` and the row of ``reconcile`` that it gives; ``outcome`` is null if it gives none.
+
+    A match is given by its notice. A record's fate depends only on its two neighbours, and on them only if
+    they are within ``wait_ms``, so an order with very many records is spread over tasks like any other key.
     """
     is_notice = F.col("side") == PROVIDER
     record = F.struct(is_notice.alias("is_notice"), "seq", "ts_ms")
@@ -56,9 +67,10 @@ def reconcile(records: DataFrame, *, wait_ms: int) -> DataFrame:
     answers = is_notice & ~F.col("before.is_notice") & (F.col("ts_ms") <= shifted("before.ts_ms", wait_ms))
     times_out = F.col("next_ts_ms").isNull() | (F.col("next_ts_ms") > shifted("ts_ms", wait_ms))
     app = F.when(~is_notice, record).when(answers, F.col("before"))
-    return traced.where(is_notice | times_out).select(
+    return traced.select(
         "order_id",
-        F.when(answers, "matched").when(is_notice, "app_missing").otherwise("provider_missing").alias("outcome"),
+        "ts_ms",
+        F.when(answers, "matched").when(is_notice, "app_missing").when(times_out, "provider_missing").alias("outcome"),
         app["seq"].alias("app_seq"),
         app["ts_ms"].alias("app_ts_ms"),
         F.when(is_notice, F.col("seq")).alias("provider_seq"),

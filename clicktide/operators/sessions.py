@@ -81,11 +81,11 @@ def visits_with_orders(views: DataFrame, orders: DataFrame, *, gap_ms: int, grac
     placed = (
         timed(orders)
         .where(F.col("order_id").isNotNull())
-        .select("seq", "user_id", "order_id", "ts_ms", floor_to("ts_ms", gap_ms).alias("cell"))
+        .select("user_id", "order_id", "ts_ms", floor_to("ts_ms", gap_ms).alias("cell"))
     )
     order_counts = (
         Salting.measure(["user_id", "cell"], left=placed)
-        .join(placed, visits.withColumn("cell", F.explode(covered)))
+        .join(placed.distinct(), visits.withColumn("cell", F.explode(covered)))
         .where(F.col("ts_ms").between(F.col("first_ts_ms"), closing))
         .groupBy("user_id", "first_ts_ms")
         .agg(F.count_distinct("order_id").alias("orders"))

@@ -50,6 +50,7 @@ class Salting:
         """The rows of ``left.join(right, on, how)``. An outer join needs the very sides that were measured.
 
         A hot key's rows are dealt to its salts, and its rows on the other side go to every one of them.
+        Exact copies of a row stay together, so a side that may hold many should be made distinct first.
         """
         if self.left is None and self.right is None:
             return left.join(right, self.on, how)

@@ -65,5 +65,6 @@ def buffered_batch_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUFFERED_BATCH_DELIVERY_SQL = """
-SELECT * FROM (SELECT seq, (row_number() OVER (ORDER BY seq) + 9) // 10 AS batch_no, user_id, url, ts_ms FROM page_views)
+SELECT *
+FROM (SELECT seq, (row_number() OVER (ORDER BY seq) + 9) // 10 AS batch_no, user_id, url, ts_ms FROM page_views)
 QUALIFY count(*) OVER (PARTITION BY batch_no) = 10"""

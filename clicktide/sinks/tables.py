@@ -119,18 +119,30 @@ class KeyedTable(AppendTable):
     A batch stores only the keys it changes. Once the changes outweigh the last snapshot, a batch stores the
     whole table as a new one. That keeps both the reading and the rewriting in proportion to what was
     written. Use ``read_table`` to read the table from outside its job.
+
+    A row that is null in the ``required`` column erases its key's earlier rows and is never read itself.
     """
 
-    def __init__(self, location: Location, schema: str | StructType, *, key: Sequence[str], time: str | None = None):
+    def __init__(
+        self,
+        location: Location,
+        schema: str | StructType,
+        *,
+        key: Sequence[str],
+        time: str | None = None,
+        required: str | None = None,
+    ):
         super().__init__(location, schema, time=time)
         self.key = list(key)
+        self.required = required
         # A committed folder never changes, so the file system is asked about each only once.
         self._is_snapshot = cache(lambda batch_id: (self._folder(batch_id) / SNAPSHOT_MARKER).exists())
         self._size_bytes = cache(lambda batch_id: self._folder(batch_id).size_bytes())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Replace the rows of the keys in ``rows``. Returns current rows that include all of these keys."""
-        (self.location / DESCRIPTION_FILE).write_json_once({"schema": self.schema.jsonValue(), "key": self.key})
+        description = {"schema": self.schema.jsonValue(), "key": self.key, "required": self.required}
+        (self.location / DESCRIPTION_FILE).write_json_once(description)
         live = self._live_batches(batch_id)
         if len(live) < MIN_BATCHES_PER_SNAPSHOT or sum(map(self._size_bytes, live[1:])) < self._size_bytes(live[0]):
             return self.append(rows, batch_id)
@@ -160,7 +172,7 @@ class KeyedTable(AppendTable):
         if len(live) > 1:
             is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
             versions = versions.withColumn("_is_newest", is_newest).where("_is_newest")
-        return versions.select(*self.schema.names)
+        return self._visible(versions)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Upsert ``combine`` of the given rows together with the stored rows of the same keys."""
@@ -182,7 +194,11 @@ class KeyedTable(AppendTable):
             # A join rather than a window, so that a key with very many rows can be split over tasks.
             newest = versions.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
             versions = versions.join(newest, [*self.key, BATCH], "left_semi")
-        return versions.select(*self.schema.names)
+        return self._visible(versions)
+
+    def _visible(self, newest: DataFrame) -> DataFrame:
+        rows = newest.select(*self.schema.names)
+        return rows if self.required is None else rows.where(F.col(self.required).isNotNull())
 
     def _live_batches(self, before: int | None) -> list[int]:
         """The batches from the newest snapshot on, ascending."""
@@ -200,4 +216,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not (location / DESCRIPTION_FILE).exists():
         return spark.read.parquet(location.path).drop(BATCH)
     description = (location / DESCRIPTION_FILE).read_json()
-    return KeyedTable(location, StructType.fromJson(description["schema"]), key=description["key"]).read()
+    schema = StructType.fromJson(description.pop("schema"))
+    return KeyedTable(location, schema, **description).read()

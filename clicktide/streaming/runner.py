@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.session import settings, shuffle_width, unless_set
+from clicktide.session import is_local, settings, shuffle_width, unless_set
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import Feed
 from clicktide.storage import Location, cached, scratch_folder
@@ -47,6 +47,7 @@ class Run:
     Without ``trigger_seconds`` the job takes in what has arrived and stops; with it, the job looks for new
     input at that interval until it is interrupted. A stop is not the end of the input: jobs that hold
     results back for a later event time release them only if ``end_of_input`` says that no more will come.
+    ``state_partitions`` is the number of state stores of a streaming aggregate; only a first start sets it.
     """
 
     def __init__(
@@ -57,6 +58,7 @@ class Run:
         *,
         trigger_seconds: float | None = None,
         max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None,
         end_of_input: bool = False,
     ):
         if end_of_input and trigger_seconds is not None:
@@ -66,6 +68,7 @@ class Run:
         self.checkpoint = Location(spark, checkpoint)
         self.trigger_seconds = trigger_seconds
         self.max_files_per_trigger = max_files_per_trigger
+        self.state_partitions = state_partitions or _default_state_partitions(spark)
         self.end_of_input = end_of_input
 
     @classmethod
@@ -91,13 +94,16 @@ class Run:
     def consume(self, stream: DataFrame, handle: Callable[[MicroBatch], object], output_mode: str = "append") -> None:
         """Pass each micro-batch of ``stream`` to ``handle``, which must tolerate being given one twice."""
         self._check_folders_belong_together()
+        # Spark turns adaptive execution off for stateful streams, but the work on a batch is plain SQL.
+        batch_settings = {
+            "spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled"),
+            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
+        }
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off for stateful streams, but the work on a batch is plain SQL.
-            with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": adaptive}), ExitStack() as cleanup:
+            with settings(rows.sparkSession, batch_settings), ExitStack() as cleanup:
                 handle(MicroBatch(batch_id, rows, cleanup))
 
-        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled")
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", (self.checkpoint / "stream").path)
@@ -108,9 +114,9 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{int(self.trigger_seconds * 1000)} milliseconds")
 
-        defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        with settings(self.spark, unless_set(self.spark, defaults)):
-            query = writer.start()
+        with settings(self.spark, {**unless_set(self.spark, STREAM_DEFAULTS), **batch_settings}):
+            with settings(self.spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+                query = writer.start()
             try:
                 query.awaitTermination()
             finally:
@@ -136,6 +142,12 @@ class Run:
             raise ValueError(f"output {self.output} was not written with checkpoint {self.checkpoint}")
 
 
+def _default_state_partitions(spark: SparkSession) -> int:
+    """Every state store commits files in every batch, so one machine gains nothing from more than it has cores."""
+    width = shuffle_width(spark)
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
 def store_updates(table: KeyedTable, batch: MicroBatch) -> DataFrame:
     """Upsert the rows that a streaming aggregate changed, and return their stored form."""
     _finish_if_replayed(table, batch)

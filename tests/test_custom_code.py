@@ -54,7 +54,7 @@ def test_one_resource_per_task(spark, tmp_path):
 
 
 def test_teardown_after_a_failed_mapping(spark, tmp_path):
-    mapped = mapped_with_marker_files(spark.range(0, 5, 1, 1), tmp_path, lambda _, row: {"result": 1 // (row["id"] - 3)})
+    mapped = mapped_with_marker_files(spark.range(-3, 2, 1, 1), tmp_path, lambda _, row: {"result": 1 // row["id"]})
     with pytest.raises(PySparkException, match="ZeroDivisionError"):
         mapped.collect()
     assert sorted(file.suffix for file in tmp_path.iterdir()) == [".closed", ".open"]

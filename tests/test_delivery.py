@@ -4,7 +4,6 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from clicktide import jobs
 from clicktide.plans.catalog import QUERIES
@@ -77,7 +76,8 @@ def test_a_database_takes_a_replayed_batch_once(spark, start, tmp_path):
     jobs.delivery.relational_view_load(start(), views=deliver_rows(tmp_path / "views", rows), **options)
     forget_last_commit(tmp_path / "checkpoint")
     long_row = ("b", "x" * 40_000, 1)
-    loaded = jobs.delivery.relational_view_load(start(), views=deliver_rows(tmp_path / "views", [long_row], 4), **options)
+    views = deliver_rows(tmp_path / "views", [long_row], first_seq=4)
+    loaded = jobs.delivery.relational_view_load(start(), views=views, **options)
     assert bag(loaded) == bag(row[:2] for row in [*rows, long_row])
 
 

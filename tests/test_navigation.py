@@ -131,7 +131,8 @@ def test_saved_models_score_new_views_and_know_nothing_after_their_cutoff(spark,
     placed = [("o", f"u{user}", 11_000) for user in range(20)] + [("o", f"u{user}", 90_000) for user in range(99)]
     views = deliver_rows(tmp_path / "views", past + future)
     orders = deliver_rows(tmp_path / "orders", placed, feed=ORDER_FEED)
-    new_views = deliver_rows(tmp_path / "new", [("n", "/a?y", 0), ("n", "/till", 1), ("m", "/unseen", 0), ("m", None, 1)])
+    newcomers = [("n", "/a?y", 0), ("n", "/till", 1), ("m", "/unseen", 0), ("m", None, 1)]
+    new_views = deliver_rows(tmp_path / "new", newcomers)
     next_page, propensity = str(tmp_path / "next_page"), str(tmp_path / "propensity")
 
     jobs.navigation.train_next_page(spark, views=views, model=next_page, before_ms=90_000)

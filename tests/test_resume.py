@@ -91,6 +91,7 @@ TAKE_ANY_ORDER = [
     "views_per_user",
     "views_per_visitor",
 ]
+WRITE_SEVERAL_TABLES = ["top_urls_report", "raw_feeds_hourly_top_urls", "periodic_user_views", "reconcile_payments"]
 CASES = [
     *[Case(query, in_order=True) for query in NEED_ARRIVAL_ORDER],
     *[Case(query) for query in TAKE_ANY_ORDER],
@@ -162,7 +163,7 @@ def test_same_result_as_over_the_whole_input(request, resumed_jobs, case):
 
 
 @pytest.mark.usefixtures("frequent_snapshots")
-@pytest.mark.parametrize("query", ["top_urls_report", "raw_feeds_hourly_top_urls", "periodic_user_views"])
+@pytest.mark.parametrize("query", WRITE_SEVERAL_TABLES)
 def test_a_crash_after_every_single_table_write(spark, awkward_shop, tmp_path, monkeypatch, query):
     publish = Location.publish_as
 

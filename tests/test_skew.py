@@ -16,10 +16,8 @@ SIZES |= {None: (30, 30), "cold": (1, 1), "lone left": (1, 0), "lone right": (0,
 def sides(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_SHARE_ROWS", 1)
     monkeypatch.setattr(skew, "SHARES_PER_TASK", 16)
-    return [
-        frame(spark, f"key string, {name} int", [(key, n // 2) for key, size in SIZES.items() for n in range(size[side])])
-        for side, name in enumerate(["one", "other"])
-    ]
+    left, right = ([(key, n // 2) for key, sizes in SIZES.items() for n in range(sizes[side])] for side in (0, 1))
+    return frame(spark, "key string, one int", left), frame(spark, "key string, other int", right)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])

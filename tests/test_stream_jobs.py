@@ -34,7 +34,8 @@ def test_bad_lines_are_quarantined_once_with_their_feed(start, tmp_path, output)
     mobile = deliver_lines(tmp_path / "mobile", [None])
     for _ in range(2):
         assert jobs.ingestion.union_click_feeds(start(), web=web, mobile=mobile).count() == 1
-    assert bag(output("quarantine")) == bag([("web", 2, BROKEN_LINE, "too_few_fields"), ("mobile", 1, None, "null_line")])
+    set_aside = [("web", 2, BROKEN_LINE, "too_few_fields"), ("mobile", 1, None, "null_line")]
+    assert bag(output("quarantine")) == bag(set_aside)
 
 
 def test_strict_ingestion_commits_nothing_of_a_bad_batch(start, tmp_path, output):
