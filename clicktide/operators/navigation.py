@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import MINUTE_MS, shifted
@@ -79,10 +79,8 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     for table_no in range(MAX_STEPS // STEPS_PER_TABLE):
         for _ in range(STEPS_PER_TABLE):
             weights = _hand_on(by_source.join(links, weights))
-        check, change = Observation(), weight - former
-        measures = F.sum(former).alias("total"), F.min(change).alias("low"), F.max(change).alias("high")
-        weights = materialize(weights.observe(check, *measures))
-        total, low, high = (check.get[name] for name in ("total", "low", "high"))
+        weights = materialize(weights)
+        total, low, high = weights.agg(F.sum(former), F.min(weight - former), F.max(weight - former)).first()
         if total is None or high - low <= tolerance * (1 - high):
             return weights.select("url", (former / F.lit(total)).alias("score"))
         if table_no < EXTRAPOLATIONS:
@@ -134,8 +132,9 @@ def _least_depths(depths: DataFrame) -> DataFrame:
 
 def _doubled(leaps: DataFrame) -> DataFrame:
     """Two leaps in a row as one, between URLs with so few ways on that their number cannot blow up."""
-    ways_on = leaps.groupBy("url").count()
-    narrow = leaps.join(ways_on.where(F.col("count") <= MAX_CHAIN_BRANCHES), "url", "left_semi")
+    leading_on = leaps.join(leaps.select(F.col("url").alias("next_url")), "next_url", "left_semi")
+    ways_on = leading_on.groupBy("url").count()
+    narrow = leading_on.join(ways_on.where(F.col("count") <= MAX_CHAIN_BRANCHES), "url", "left_semi")
     onward = narrow.select("url", "next_url", "length").toDF("next_url", "target", "onward_length")
     return (
         narrow.join(onward, "next_url")

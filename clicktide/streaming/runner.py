@@ -16,13 +16,16 @@ from clicktide.storage import Location, cached, scratch_folder
 
 IDENTITY_FILE = "_job.json"
 
-# Used wherever the session does not choose otherwise. State lives on disk, not on the executors' heaps.
+# Used wherever the session does not choose otherwise.
 STREAM_DEFAULTS = {
+    # State lives on disk, not on the executors' heaps, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cache lasts for one batch: not worth compressing, and no reason to keep many small partitions.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
