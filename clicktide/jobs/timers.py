@@ -1,7 +1,6 @@
 """Jobs that report when a timer goes off."""
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from clicktide.functions.event_time import Windows
 from clicktide.jobs.registry import stream_job
 from clicktide.operators import activity, periodic, timers, users, watermarks
-from clicktide.session import settings
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS
 from clicktide.streaming import wall_clock
@@ -88,29 +86,18 @@ def url_counts_by_timer(run: Run, *, views: str, size_ms: int = 10_000, delay_ms
     return reports.read()
 
 
-@stream_job()
+@stream_job("after_ms")
 def processing_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> DataFrame:
     """Log each view's arrival in the table log, and a timer for its user a while later by the machine's clock.
 
     Timers that fall due while the job is stopped fire when it starts again. At the end of the input the job
     waits for the remaining ones.
     """
-    wake_ups = run.checkpoint / "wake_ups"
-
-    def take_in_and_fire() -> DataFrame:
-        # A restarted query checks no timers until a source has something new, so give it a file without views.
-        (wake_ups / uuid.uuid4().hex).write_json_once({})
-        stream = run.stream(PAGE_VIEWS, views)
-        stream = stream.unionByName(run.spark.readStream.schema(stream.schema).json(wake_ups.path))
-        # Batches without input are how timers fire in a quiet spell, but they would keep a bounded run going.
-        without_end = str(run.trigger_seconds is not None).lower()
-        with settings(run.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": without_end}):
-            return run.append_to("log", wall_clock.timer_log(stream, after_ms=after_ms))
-
-    log = take_in_and_fire()
+    stream = wall_clock.timer_log(run.stream(PAGE_VIEWS, views), after_ms=after_ms)
+    log = run.append_to("log", stream)
     if run.end_of_input and (last_due_ms := log.agg(F.max("due_ms")).first()[0]) is not None:
         time.sleep(max(0.0, (last_due_ms + 1) / 1000 - time.time()))
-        log = take_in_and_fire()
+        log = run.append_to("log", stream)
     return log
 
 

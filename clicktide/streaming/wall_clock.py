@@ -1,12 +1,11 @@
-"""Per-user timers that run on the machine's clock and live in Spark's state store."""
+"""Per-user timers that run on the machine's clock and live in Spark's state store.
 
-from collections.abc import Iterable, Iterator
+The clock is made the stream's event time. A timer is then a group of an aggregate in append mode, which
+Spark holds back until the watermark passes it, emits once and forgets.
+"""
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktide.operators.users import identified
 
@@ -15,41 +14,22 @@ def timer_log(views: DataFrame, *, after_ms: int) -> DataFrame:
     """For a stream of views: an ``arrived`` row for each, and a ``timer`` row per user and due time.
 
     ``clock_ms`` is when the row was logged. A view arrives at the start of its micro-batch, a time that
-    Spark keeps for replays. So a user's views of one batch share a timer, and their requests for it collapse
-    before the shuffle however busy the user is.
+    Spark keeps for replays. So a user's views of one batch share a timer, and collapse before the shuffle
+    however busy the user is.
     """
-    now = F.unix_millis(F.current_timestamp())
-    arrivals = identified(views).select(
-        F.lit("arrived").alias("kind"), "seq", "user_id", (now + after_ms).alias("due_ms"), now.alias("clock_ms")
+    now = F.current_timestamp()
+    times = (F.unix_millis("arrived_at") + after_ms).alias("due_ms"), F.unix_millis(now).alias("clock_ms")
+    arrivals = identified(views).select("seq", "user_id", now.alias("arrived_at"))
+
+    # One row without a user in every batch keeps the watermark moving when no views come.
+    heartbeat = views.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    firings = (
+        arrivals.unionByName(heartbeat.select(now.alias("arrived_at")), allowMissingColumns=True)
+        .withWatermark("arrived_at", f"{after_ms} milliseconds")
+        .groupBy("user_id", "arrived_at")
+        .agg(F.min("seq").alias("seq"))
+        .where(F.col("seq").isNotNull())
     )
-    requests = arrivals.select("user_id", "due_ms").mapInArrow(_without_repeats, "user_id string, due_ms bigint")
-    firings = requests.groupBy("user_id").applyInPandasWithState(
-        _set_and_fire,
-        outputStructType="user_id string, due_ms bigint, clock_ms bigint",
-        stateStructType="pending array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+    return arrivals.select(F.lit("arrived").alias("kind"), "seq", "user_id", *times).unionByName(
+        firings.select(F.lit("timer").alias("kind"), "seq", "user_id", *times)
     )
-    return arrivals.unionByName(firings.withColumn("kind", F.lit("timer")), allowMissingColumns=True)
-
-
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
-
-
-def _set_and_fire(key: tuple[str], requests: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a user's new timers, fire those that are due, and ask to be woken for the next."""
-    now_ms = state.getCurrentProcessingTimeMs()
-    timers = set(state.get[0]) if state.exists else set()
-    for chunk in requests:
-        timers.update(chunk["due_ms"].tolist())
-
-    if pending := sorted(due_ms for due_ms in timers if due_ms > now_ms):
-        state.update((pending,))
-        state.setTimeoutDuration(pending[0] - now_ms)
-    elif state.exists:
-        state.remove()
-    if fired := sorted(timers.difference(pending)):
-        yield pd.DataFrame({"user_id": key[0], "due_ms": fired, "clock_ms": now_ms})

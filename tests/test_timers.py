@@ -11,7 +11,7 @@ from clicktide.operators import activity
 from clicktide.plans.catalog import statement
 from clicktide.session import settings
 from tests import odd_shop
-from tests.support import bag, deliver_rows, feed_frame, run_sql
+from tests.support import bag, deliver_rows, feed_frame, forget_last_commit, run_sql
 
 
 def arrivals(key: str) -> list[dict]:
@@ -84,14 +84,16 @@ def test_activity_chains_cross_blocks(spark, after_ms):
         assert bag(activity.activity_reports(views, after_ms=after_ms)) == bag(expected)
 
 
-def test_clock_timers_survive_a_stop(start, tmp_path):
+def test_clock_timers_survive_a_stop_and_a_crash(start, tmp_path):
     views = deliver_rows(tmp_path / "views", [("a", "/", 1), ("a", "/", None), ("", "/", 1), (None, "/", 1)])
     log = jobs.timers.processing_time_timers(start(), views=views, after_ms=2_000)
     assert bag(log.select("kind", "seq")) == bag([("arrived", 1), ("arrived", 2), ("arrived", 3)])
 
+    forget_last_commit(tmp_path / "checkpoint")
     deliver_rows(tmp_path / "views", [("a", "/", 1)], first_seq=5)
     log = jobs.timers.processing_time_timers(start(end_of_input=True), views=views, after_ms=2_000).collect()
     arrived, fired = ([row for row in log if row.kind == kind] for kind in ("arrived", "timer"))
     assert len(arrived) == 4 and all(row.due_ms == row.clock_ms + 2_000 for row in arrived)
     assert bag((row.user_id, row.due_ms) for row in fired) == bag({(row.user_id, row.due_ms) for row in arrived})
-    assert len(fired) == 3 and all(row.due_ms <= row.clock_ms <= time.time() * 1000 for row in fired)
+    assert sorted(row.seq for row in fired) == [1, 3, 5]
+    assert all(row.due_ms <= row.clock_ms <= time.time() * 1000 for row in fired)
