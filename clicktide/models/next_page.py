@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.text import page_path
 from clicktide.operators.navigation import with_moves
+from clicktide.operators.skew import with_lookup
 
 RULE_SCHEMA = "level string, context string, target string"
 
@@ -54,6 +55,6 @@ class NextPageModel:
             rules = self.rules.where(F.col("level") == level).select(
                 F.col("context").alias(f"_{level}"), F.col("target").alias(f"_by_{level}")
             )
-            guessed = guessed.join(rules, _contexts()[level] == F.col(f"_{level}"), "left")
+            guessed = with_lookup(guessed.withColumn(f"_{level}", _contexts()[level]), rules, f"_{level}")
         fallback = F.lit(site_rule.target if site_rule else None)
         return guessed.select(*views.columns, F.coalesce("_by_url", "_by_path", fallback).alias("predicted_url"))

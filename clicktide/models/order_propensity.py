@@ -12,6 +12,7 @@ from clicktide.functions.event_time import shifted
 from clicktide.functions.text import page_path
 from clicktide.operators import ordered
 from clicktide.operators.navigation import navigable
+from clicktide.operators.skew import with_lookup
 from clicktide.operators.users import timed
 from clicktide.storage import materialize
 
@@ -98,7 +99,7 @@ class OrderPropensityModel:
             factors = self.factors.where(F.col("feature") == feature).select(
                 F.col("value").alias(feature), F.col("factor").alias(f"_{feature}")
             )
-            joined = joined.join(factors, feature, "left")
+            joined = with_lookup(joined, factors, feature)
             odds = odds * F.coalesce(f"_{feature}", F.lit(1.0))
         return joined.select(*rows.columns, (odds / (1 + odds)).alias("probability"))
 

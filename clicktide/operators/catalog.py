@@ -4,24 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.text import page_path
+from clicktide.operators.skew import with_lookup
 from clicktide.operators.visitors import group_traffic, with_hour, with_ratio
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
-ROW_OVERHEAD_BYTES = 64
 
-
-def with_sections(views: DataFrame, pages: DataFrame, *, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Add each view's ``page_path``, whether it is ``listed``, and its ``site_section``. Views may be a stream.
-
-    The page list is measured first. Within the limit every executor gets a copy and the views stay where
-    they are; beyond it both sides are shuffled, and adaptive execution splits the hot pages.
-    """
-    entries = pages.select("page_path", "site_section", F.lit(True).alias("listed"))
-    entry_bytes = F.octet_length(F.concat_ws("", "page_path", "site_section")) + ROW_OVERHEAD_BYTES
-    size = entries.agg(F.sum(entry_bytes)).first()[0] or 0
-    entries = F.broadcast(entries) if size <= broadcast_limit else entries.hint("merge")
-    joined = views.withColumn("page_path", page_path()).join(entries, "page_path", "left")
-    return joined.select(*views.columns, "page_path", F.col("listed").isNotNull().alias("listed"), "site_section")
+def with_sections(views: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add each view's ``page_path``, whether it is ``listed``, and its ``site_section``. Views may be a stream."""
+    entries = pages.select("page_path", F.lit(True).alias("listed"), "site_section")
+    return with_lookup(views.withColumn("page_path", page_path()), entries, "page_path").fillna(False, ["listed"])
 
 
 def section_traffic(views: DataFrame, pages: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ SAMPLES_PER_SHARE = 32
 # No task is held up by fewer rows than this, so a share is never smaller.
 MIN_SHARE_ROWS = 20_000
 
+# The largest lookup table that every executor gets a copy of, and what a row costs beside its text.
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 64
+
 
 def share_count(rows: DataFrame) -> int:
     """Into how many shares to cut a table so that the session's tasks get even loads. A power of two."""
@@ -92,6 +96,24 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return Salting.measure(on, left=left, right=right).join(left, right, how)
 
 
+def with_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a stored table that has one row per ``key``; they are null where it has none.
+
+    The table is measured first. Within the limit it is broadcast and the rows stay where they are. Beyond
+    it both are shuffled and hot keys salted; a stream cannot be sampled and leaves those to adaptive execution.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + ROW_OVERHEAD_BYTES
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
+        joined = rows.join(F.broadcast(table), key, "left")
+    elif rows.isStreaming:
+        joined = rows.join(table, key, "left")
+    else:
+        keyed = rows.where(F.col(key).isNotNull())
+        joined = Salting.measure([key], left=keyed).join(keyed, table, "left")
+        joined = joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+    return joined.select(*rows.columns, *table.drop(key).columns)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     row_count = rows.count()
     share_rows = max(row_count / share_count(rows), MIN_SHARE_ROWS)

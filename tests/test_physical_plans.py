@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from clicktide.operators import catalog, sharding
+from clicktide.operators import catalog, sharding, skew
 from clicktide.plans.catalog import QUERIES
 from clicktide.session import settings
 from clicktide.sources.feeds import PAGE_VIEWS, SITE_PAGES
@@ -53,8 +53,13 @@ def test_sharding_moves_no_rows(spark, small_shop):
         assert "Exchange" not in plan_of(sharded)
 
 
-def test_the_page_list_is_broadcast_only_within_its_limit(spark, awkward_shop):
+def test_the_page_list_is_broadcast_only_within_its_limit(spark, awkward_shop, monkeypatch):
     views, pages = PAGE_VIEWS.table(spark, awkward_shop), SITE_PAGES.table(spark, awkward_shop)
-    within, beyond = catalog.with_sections(views, pages), catalog.with_sections(views, pages, broadcast_limit=100)
-    assert "Broadcast" in plan_of(within) and "Broadcast" not in plan_of(beyond)
-    assert bag(within) == bag(beyond)
+    within = catalog.with_sections(views, pages)
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 100)
+    beyond = catalog.with_sections(views, pages)
+    monkeypatch.setattr(skew, "MIN_SHARE_ROWS", 1)
+    salted = catalog.with_sections(views, pages)
+
+    assert "Broadcast" in plan_of(within) and "Broadcast" not in plan_of(beyond) and "_salt" in plan_of(salted)
+    assert bag(within) == bag(beyond) == bag(salted)
