@@ -119,13 +119,21 @@ def descending(column: str) -> Column:
     return F.bitwise_not(column)
 
 
-def running(rows: DataFrame, *, order: Sequence[Column | str], keys: Sequence[str] = (), **folds: Fold) -> DataFrame:
+def running(
+    rows: DataFrame,
+    *,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
+    ties: Sequence[str] = (),
+    **folds: Fold,
+) -> DataFrame:
     """Add one running column per keyword, computed per key in the given order.
 
-    ``order`` lists integer columns that are never null and together tell the rows of a key apart.
+    ``order`` lists integer columns that are never null. Where they do not tell the rows of a key apart,
+    the columns ``ties``, which may be of any type, decide.
     """
     blocked = with_blocks(rows, order=order, keys=keys)
-    group = [*keys, BLOCK]
+    group, order = [*keys, BLOCK], [*order, *ties]
 
     # At most two rows per block, whatever the size of the input: small enough for one window and a broadcast.
     summaries = (
@@ -153,16 +161,19 @@ def running(rows: DataFrame, *, order: Sequence[Column | str], keys: Sequence[st
     )
 
 
-def with_blocks(rows: DataFrame, *, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
+def with_blocks(
+    rows: DataFrame, *, order: Sequence[Column | str], keys: Sequence[str] = (), block_rows: int | None = None
+) -> DataFrame:
     """Add ``BLOCK``, which never decreases along a key's rows, and ``SPLIT``, true if the key may span several.
 
     The cuts become constants of the plan, so a recomputed task assigns the same blocks. They come from a
-    sample, which decides how even the blocks are and has no effect on results.
+    sample, which decides how even the blocks are and has no effect on results. There are a few blocks per
+    task, or with ``block_rows`` as few as keep their mean size within it.
     """
     parts = [F.xxhash64(*keys)] if keys else []
     parts += [part.cast("bigint") for part in _columns(order)]
     names = [f"_part_{place}" for place in range(len(parts))]
-    cuts = _sample_cuts(rows, [part.alias(name) for part, name in zip(parts, names)])
+    cuts = _sample_cuts(rows, [part.alias(name) for part, name in zip(parts, names)], block_rows)
     cut_keys = ", ".join(f"{key_hash}L" for key_hash in np.unique(cuts[:, 0]))
     is_split = F.expr(f"{names[0]} IN ({cut_keys})") if keys and cut_keys else F.lit(True)
     positioned = rows.withColumns(dict(zip(names, parts)))
@@ -203,13 +214,14 @@ def _sort_position(order: Sequence[Column | str]) -> Column:
     return F.struct(*order) if len(order) > 1 else _columns(order)[0]
 
 
-def _sample_cuts(rows: DataFrame, position: Sequence[Column]) -> np.ndarray:
+def _sample_cuts(rows: DataFrame, position: Sequence[Column], block_rows: int | None) -> np.ndarray:
     """Ascending positions that cut the rows into a power of two of similar blocks.
 
     The size of the sample follows from the number of blocks, not from the number of rows.
     """
-    blocks, row_count = share_count(rows), rows.count()
-    if row_count == 0:
+    row_count = rows.count()
+    blocks = share_count(rows) if block_rows is None else 1 << ((row_count - 1) // block_rows).bit_length()
+    if row_count == 0 or blocks == 1:
         return np.empty((0, len(position)), np.int64)
     drawn = rows.sample(min(1.0, blocks * SAMPLES_PER_SHARE / row_count), seed=0).select(*position).toArrow()
     sample = np.column_stack([column.to_numpy() for column in drawn.columns])
