@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +23,14 @@ FEATURES = ("path", "previous_path", "user_id")
 # How many orders' worth of evidence it takes to move a factor halfway from 1 to what was observed.
 PRIOR_ORDERS = 3.0
 
+# Models are compared on the views behind this last share of the orders, if those are enough to tell. A gain in the
+# area under the ROC curve is clear above CLEAR_GAIN over the root of their number, about two standard errors.
+TRIAL_SHARE = 0.3
+MIN_TRIAL_ORDERS = 150
+CLEAR_GAIN = 0.4
+
+LEAST_PROBABILITY = 1e-12
+
 FACTOR_SCHEMA = "feature string, value string, factor double"
 
 
@@ -70,9 +79,32 @@ class OrderPropensityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> OrderPropensityModel:
+        """The plain share of orders per path, unless all features clearly do better on the latest examples."""
+        return cls._with_all_features(labelled) if cls._features_pay_off(labelled) else cls._by_path(labelled)
+
+    @classmethod
+    def _features_pay_off(cls, labelled: DataFrame) -> bool:
+        order_time = F.when(F.col("order_ms").isNotNull(), F.col("ts_ms"))
+        orders, split_ms = labelled.agg(F.count(order_time), F.percentile_approx(order_time, 1 - TRIAL_SHARE)).first()
+        if orders * TRIAL_SHARE < MIN_TRIAL_ORDERS:
+            return False
+        earlier, trial = known_before(labelled, split_ms), labelled.where(F.col("ts_ms") >= split_ms)
+        plain, rich = (_area_under_curve(fit(earlier).score(trial)) for fit in (cls._by_path, cls._with_all_features))
+        return rich - plain > CLEAR_GAIN / math.sqrt(orders * TRIAL_SHARE)
+
+    @classmethod
+    def _by_path(cls, labelled: DataFrame) -> OrderPropensityModel:
+        base = _base_odds(labelled)
+        share = F.greatest(F.count("order_ms") / F.count("*"), F.lit(LEAST_PROBABILITY))
+        factors = labelled.groupBy(F.lit("path").alias("feature"), F.col("path").alias("value")).agg(
+            (_odds(share) / base.first().factor).alias("factor")
+        )
+        return cls(base.unionByName(materialize(factors)))
+
+    @classmethod
+    def _with_all_features(cls, labelled: DataFrame) -> OrderPropensityModel:
         views, orders = F.count("*"), F.count("order_ms")
-        base = labelled.agg(((orders + 1) / (views - orders + 1)).alias("factor"))
-        fitted = [materialize(base.select(F.lit("base").alias("feature"), F.lit("").alias("value"), "factor"))]
+        fitted = [_base_odds(labelled)]
         for place, feature in enumerate(FEATURES):
             scored = cls(reduce(DataFrame.unionByName, fitted)).score(labelled, FEATURES[:place])
             expected = F.avg("probability")
@@ -105,4 +137,21 @@ class OrderPropensityModel:
 
 
 def _odds(probability: Column) -> Column:
-    return probability / F.greatest(1 - probability, F.lit(1e-12))
+    return probability / F.greatest(1 - probability, F.lit(LEAST_PROBABILITY))
+
+
+def _base_odds(labelled: DataFrame) -> DataFrame:
+    share = F.greatest(F.try_divide(F.count("order_ms"), F.count("*")), F.lit(LEAST_PROBABILITY))
+    base = labelled.agg(_odds(share).alias("factor"))
+    return materialize(base.select(F.lit("base").alias("feature"), F.lit("").alias("value"), "factor"))
+
+
+def _area_under_curve(scored: DataFrame) -> float:
+    """From a histogram of log-odds in steps of a hundredth, which has a bounded number of bars."""
+    bar = F.floor(100 * F.log(_odds(F.col("probability")))).alias("bar")
+    bars = scored.groupBy(bar).agg(F.count("order_ms"), F.count("*") - F.count("order_ms")).orderBy("bar").collect()
+    wins = orders = others = 0
+    for _, ordered_here, others_here in bars:
+        wins += ordered_here * (others + others_here / 2)
+        orders, others = orders + ordered_here, others + others_here
+    return wins / (orders * others) if orders and others else 0.5

@@ -1,17 +1,19 @@
 """The graph algorithms against direct solutions, and the models against baselines on held-out views."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from clicktide import jobs
 from clicktide.operators import navigation
 from clicktide.plans.catalog import QUERIES
 from clicktide.sources.feeds import ORDER_FEED
-from tests.support import bag, deliver_rows, frame, run_sql
+from tests.support import bag, deliver_rows, frame, run_sql, side_by_side
 
 SIX_HOURS_MS = 21_600_000
 
@@ -109,9 +111,7 @@ def area_under_curve(scores: list[float], outcomes: list[bool]) -> float:
     return (pd.Series(scores).rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("shop_name", ["small_shop", "medium_shop"])
-def test_order_propensity_beats_the_share_per_path(spark, request, shop_name):
-    shop = request.getfixturevalue(shop_name)
+def gain_over_the_share_per_path(shop, spark) -> float:
     views = pd.DataFrame(navigable_views(shop)).set_index("seq")
     views["path"] = views["url"].str.partition("?")[0]
     is_held_out = views["ts_ms"] >= views["ts_ms"].max() - SIX_HOURS_MS
@@ -122,7 +122,28 @@ def test_order_propensity_beats_the_share_per_path(spark, request, shop_name):
     assert bag(row[:2] for row in result) == bag(held_out["ordered"].items())
     assert all(0 < row.probability < 1 for row in result)
     area = area_under_curve([row.probability for row in result], [row.ordered for row in result])
-    assert area > area_under_curve(list(baseline), list(held_out["ordered"]))
+    return area - area_under_curve(list(baseline), list(held_out["ordered"]))
+
+
+def test_order_propensity_beats_the_share_per_path_given_enough_orders(spark, medium_shop):
+    assert gain_over_the_share_per_path(medium_shop, spark) > 0.02
+
+
+@pytest.fixture(scope="module")
+def gains_on_few_users(request, large_shop, tmp_path_factory):
+    def prepare(hundredth):
+        folder = tmp_path_factory.mktemp("few_users")
+        for name in ("page_views", "order_feed"):
+            rows = run_sql(f"FROM {name} WHERE hash(user_id) % 100 = {hundredth}", large_shop)
+            pq.write_table(rows, folder / f"{name}.parquet")
+        return partial(gain_over_the_share_per_path, str(folder))
+
+    yield from side_by_side(request, prepare)
+
+
+@pytest.mark.parametrize("hundredth", range(2, 100, 9))
+def test_order_propensity_keeps_up_with_the_share_per_path_on_few_users(request, gains_on_few_users, hundredth):
+    assert gains_on_few_users[request.node.nodeid].result() >= -0.02
 
 
 def test_saved_models_score_new_views_and_know_nothing_after_their_cutoff(spark, tmp_path):
