@@ -5,6 +5,7 @@ Both kinds give records as ``partition``, ``seq`` (the position in the partition
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -20,6 +21,9 @@ from clicktide.streaming.runner import Run
 KAFKA_FORMAT = "kafka"
 RECORDS = Feed("records", "partition int, seq bigint, line string")
 
+# The security protocols that may precede a broker's address.
+BROKER_PROTOCOL = re.compile(r"\b(?:SASL_)?(?:PLAINTEXT|SSL)://", re.IGNORECASE)
+
 # How far an executor's clock, which stamps the records it sends, may run behind the job's.
 CLOCK_SKEW_MS = 5 * MINUTE_MS
 
@@ -27,8 +31,8 @@ CLOCK_SKEW_MS = 5 * MINUTE_MS
 def open_topic(
     spark: SparkSession, servers: str, name: str, properties_file: str | None = None
 ) -> KafkaTopic | FolderTopic:
-    """The topic ``name`` on ``servers``: either ``host:port,...`` or the path of a folder of topics."""
-    if "/" in servers:
+    """The topic ``name`` on ``servers``: either ``[protocol://]host:port,...`` or the path of a folder of topics."""
+    if "/" in BROKER_PROTOCOL.sub("", servers):
         return FolderTopic(Location(spark, servers) / name)
     return KafkaTopic(spark, name, {"kafka.bootstrap.servers": servers, **read_properties(spark, properties_file)})
 
@@ -48,12 +52,13 @@ class KafkaTopic:
         return records.select("partition", F.col("offset").alias("seq"), F.col("value").cast("string").alias("line"))
 
     def publish(self, records: DataFrame, run: Run, batch_id: int) -> None:
-        """Send a batch, keyed by each record's source position. A replayed batch sends only what is missing.
+        """Send a batch, keyed by the job and each record's source position. A replay sends only what is missing.
 
         The connector has no transactions, so a task that is retried halfway can still repeat records.
         Such repeats have equal keys.
         """
-        messages = records.select(F.concat_ws(":", "partition", "seq").alias("key"), F.col("line").alias("value"))
+        key = F.concat_ws(":", F.lit(run.identity), "partition", "seq")
+        messages = records.select(key.alias("key"), F.col("line").alias("value"))
         attempt = run.checkpoint / "published" / str(batch_id)
         if attempt.exists():
             messages = messages.join(self._keys_since(attempt.read_json() - CLOCK_SKEW_MS), "key", "left_anti")

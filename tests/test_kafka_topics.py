@@ -86,11 +86,21 @@ def test_a_relay_that_died_while_sending_sends_only_the_rest(start, tmp_path, co
     for users in (["old"], ["old", "a", "b"]):
         clicks.write_text(click_records(*users))
         relay()
-    events.write_text(events.read_text().splitlines(keepends=True)[0])
+    of_another_relay = [[f"other:0:{seq}", "another record"] for seq in (1, 2)]
+    sent = [json.loads(events.read_text().splitlines()[0]), *of_another_relay]
+    events.write_text("".join(json.dumps(record) + "\n" for record in sent))
     forget_last_commit(tmp_path / "checkpoint")
     relay()
 
     assert sorted(json.loads(line) for line in events.read_text().splitlines()) == [
-        ["0:1", "Event{userID='a', urls='/', timestamp=1970-01-01 00:00:01.0}"],
-        ["0:2", "Event{userID='b', urls='/', timestamp=1970-01-01 00:00:01.0}"],
+        [f"{start().identity}:0:1", "Event{userID='a', urls='/', timestamp=1970-01-01 00:00:01.0}"],
+        [f"{start().identity}:0:2", "Event{userID='b', urls='/', timestamp=1970-01-01 00:00:01.0}"],
+        *of_another_relay,
     ]
+
+
+def test_brokers_are_told_from_folders(spark, tmp_path):
+    for servers in ("a.invalid:9092", "SSL://a.invalid:9093", "sasl_ssl://a.invalid:1,PLAINTEXT://b.invalid:2"):
+        assert isinstance(topics.open_topic(spark, servers, "clicks"), topics.KafkaTopic)
+    for folder in (str(tmp_path), tmp_path.as_uri()):
+        assert isinstance(topics.open_topic(spark, folder, "clicks"), topics.FolderTopic)
