@@ -1,6 +1,7 @@
 """The command line: one command per job, with the job's parameters as its options."""
 
 import argparse
+import dataclasses
 import inspect
 import pkgutil
 import typing
@@ -67,8 +68,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if kind is bool:
         command.add_argument(flag, action="store_true")
-    elif typing.get_origin(kind) is Callable:
-        command.add_argument(flag, type=pkgutil.resolve_name, default=parameter.default, metavar="MODULE:FUNCTION")
+    elif typing.get_origin(kind) is Callable or dataclasses.is_dataclass(kind):
+        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        command.add_argument(flag, type=pkgutil.resolve_name, metavar="MODULE:NAME", **presence)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
@@ -82,5 +84,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     run.add_argument("--checkpoint", required=True, help="shared folder for its position and state; reuse it to resume")
     run.add_argument("--trigger-seconds", type=float, help="run without end, looking for new input at this interval")
     run.add_argument("--max-files-per-trigger", type=int, help="take in at most this many files per micro-batch")
+    run.add_argument("--max-batch-bytes", type=int, help="take in about this much input per micro-batch at most")
+    run.add_argument("--set-aside-strays", action="store_true", help="put rows out of arrival order in a side table")
     run.add_argument("--state-partitions", type=int, help="state stores per aggregate; fixed at the first start")
     run.add_argument("--end-of-input", action="store_true", help="no more input will come: fire all pending timers")

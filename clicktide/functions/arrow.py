@@ -1,6 +1,26 @@
 """Handing Arrow batches to a caller's per-record Python code."""
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+ROWS_PER_BATCH = 4_096
+
+
+def map_records(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition through ``transform`` as dicts. A column that an output row lacks is null."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = iter(transform(record for batch in batches for record in to_records(batch)))
+        while chunk := list(islice(results, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    return rows.mapInArrow(map_batches, schema)
 
 
 def to_records(batch: pa.RecordBatch) -> list[dict]:

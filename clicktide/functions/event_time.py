@@ -19,7 +19,6 @@ DAY_MS = 24 * HOUR_MS
 
 EARLIEST_MS = -(2**63)
 LATEST_MS = 2**63 - 1
-LATEST_TIMESTAMP_MS = 100_000 * 365 * DAY_MS
 
 
 def _column(time: Column | str) -> Column:
@@ -44,12 +43,6 @@ def floor_to(time: Column | str, step_ms: int, offset_ms: int = 0) -> Column:
     return time - F.pmod(time - offset_ms % step_ms, F.lit(step_ms))
 
 
-def as_timestamp(time: Column | str) -> Column:
-    """The nearest timestamp that Spark's watermarks can work with. They start at 1970 and drop all before."""
-    time = _at_least(_column(time), 1)
-    return F.timestamp_millis(F.when(time > LATEST_TIMESTAMP_MS, LATEST_TIMESTAMP_MS).otherwise(time))
-
-
 @dataclass(frozen=True)
 class Windows:
     """Half-open windows of ``size_ms`` that start ``offset_ms`` after every multiple of ``slide_ms``."""
@@ -75,6 +68,13 @@ class Windows:
         """The start of the first window that ends after ``time``."""
         return shifted(floor_to(self._in_range(time) - self.size_ms, self.slide_ms, self.offset_ms), self.slide_ms)
 
+    def fits(self, time: Column | str = "ts_ms") -> Column:
+        """Whether the bounds of all windows that hold ``time`` fit in 64 bits."""
+        first_start = EARLIEST_MS + (self.offset_ms - EARLIEST_MS) % self.slide_ms
+        last_start = LATEST_MS - self.size_ms - (LATEST_MS - self.size_ms - self.offset_ms) % self.slide_ms
+        earliest, latest = first_start - self.slide_ms + self.size_ms, last_start + self.slide_ms - 1
+        return _column(time).between(max(earliest, EARLIEST_MS), min(latest, LATEST_MS))
+
     def end(self) -> Column:
         """The ``window_end_ms`` that belongs to a row's ``window_start_ms``."""
         return shifted("window_start_ms", self.size_ms).alias("window_end_ms")

@@ -4,9 +4,11 @@ Stream jobs take a ``Run``, can be stopped and started again, and return their m
 """
 
 from clicktide.jobs import (
+    custom,
     delivery,
     estimates,
     exports,
+    funnels,
     ingestion,
     joins,
     lateness,
@@ -22,9 +24,11 @@ from clicktide.jobs.registry import JOBS
 
 __all__ = [
     "JOBS",
+    "custom",
     "delivery",
     "estimates",
     "exports",
+    "funnels",
     "ingestion",
     "joins",
     "lateness",

@@ -8,6 +8,7 @@ from clicktide.operators import catalog, parsing, records
 from clicktide.sinks.tables import AppendTable
 from clicktide.sources.feeds import ANONYMOUS_USER, MONITOR_USER, PAGE_VIEWS, SITE_PAGES, VIEW_SCHEMA
 from clicktide.sources.topics import open_topic
+from clicktide.streaming.arrival import Arrivals
 from clicktide.streaming.clicks import ClickFeed
 from clicktide.streaming.memory import History
 from clicktide.streaming.runner import MicroBatch, Run
@@ -43,22 +44,30 @@ def rejected_click_lines(run: Run, *, web: str, mobile: str) -> DataFrame:
     return run.append_to("quarantine", parsing.invalid_clicks(ClickFeed.merged(run, web=web, mobile=mobile).stream))
 
 
-@stream_job()
+@stream_job(by_arrival=True)
 def deduplicate_views(run: Run, *, views: str) -> DataFrame:
     """Write the first arrival of each view to the table views, however much later its resends come."""
-    firsts = History(run.output / "views", VIEW_SCHEMA, time="ts_ms")
-    run.consume(
-        run.stream(PAGE_VIEWS, views).drop("received_at"),
-        lambda batch: firsts.admit(records.first_arrivals(batch.rows), batch.id, parsing.VIEW_FIELDS),
-    )
+    firsts = History(run.output / "views", VIEW_SCHEMA, time="ts_ms", is_output=True)
+    arrivals = Arrivals(run)
+
+    def admit(batch: MicroBatch) -> None:
+        arrivals.advance(batch.rows, batch.id)
+        firsts.admit(records.first_arrivals(batch.rows), batch.id, parsing.VIEW_FIELDS)
+
+    run.consume(run.stream(PAGE_VIEWS, views).drop("received_at"), admit)
     return firsts.read()
 
 
 @stream_job()
 def catalog_lookup(run: Run, *, views: str, pages: str) -> DataFrame:
     """Write each view with its page and shop section to the table views."""
-    enriched = catalog.with_sections(run.stream(PAGE_VIEWS, views), SITE_PAGES.read(run.spark, pages))
-    return run.append_to("views", enriched)
+    schema = f"{PAGE_VIEWS.schema}, page_path string, listed boolean, site_section string"
+    enriched, page_list = AppendTable(run.output / "views", schema), SITE_PAGES.read(run.spark, pages)
+    run.consume(
+        run.stream(PAGE_VIEWS, views),
+        lambda batch: enriched.append(catalog.with_sections(batch.rows, page_list), batch.id),
+    )
+    return enriched.read()
 
 
 @stream_job("monitor", "anonymous")

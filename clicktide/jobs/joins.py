@@ -1,7 +1,7 @@
 """Jobs that bring the order stream and the view stream together.
 
 A partner may come at any time, so both histories are kept. Where a job offers ``max_lateness_ms``, setting it
-gives that up for a join with bounded state.
+gives that up for a join with bounded state, which lists the rows that it leaves out in the table set_aside.
 """
 
 from collections.abc import Callable
@@ -23,6 +23,13 @@ from clicktide.streaming.runner import MicroBatch, Run
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def orders_and_views(run: Run, orders: str, views: str) -> DataFrame:
+    """Both feeds as one stream, with ``orders`` or ``views`` in the column ``feed``."""
+    order_rows = run.stream(ORDER_FEED, orders).withColumn("feed", F.lit("orders"))
+    view_rows = run.stream(PAGE_VIEWS, views).withColumn("feed", F.lit("views"))
+    return order_rows.unionByName(view_rows, allowMissingColumns=True)
+
+
 class _OrdersAndViews:
     """Both inputs as one stream, and the history of each."""
 
@@ -31,12 +38,7 @@ class _OrdersAndViews:
         self.rule = rule
         self.orders = History(run.checkpoint / "orders", joins.ORDER_SIDE_SCHEMA, time="window_start_ms")
         self.views = History(run.checkpoint / "views", joins.VIEW_SIDE_SCHEMA, time="window_start_ms")
-        self.stream = (
-            run.stream(ORDER_FEED, orders)
-            .withColumn("is_order", F.lit(True))
-            .unionByName(run.stream(PAGE_VIEWS, views).withColumn("is_order", F.lit(False)), allowMissingColumns=True)
-            .drop("received_at")
-        )
+        self.stream = orders_and_views(run, orders, views).drop("received_at")
 
     def append_pairs(self) -> DataFrame:
         """Append each pair to the table ``pairs`` in the batch that brings its second member."""
@@ -44,10 +46,10 @@ class _OrdersAndViews:
 
         def pair(batch: MicroBatch) -> None:
             orders, views = self._take_in(batch)
-            earlier_orders = self.orders.recall(views, JOIN_KEY, batch)
-            earlier_views = self.views.recall(orders, JOIN_KEY, batch)
-            of_new_orders = self.rule.pair(orders, views.unionByName(earlier_views))
-            table.append(of_new_orders.unionByName(self.rule.pair(earlier_orders, views)), batch.id)
+            pairs = self.rule.pair(orders, views.unionByName(self.views.recall(orders, JOIN_KEY, batch)))
+            if batch.id:
+                pairs = pairs.unionByName(self.rule.pair(self.orders.recall(views, JOIN_KEY, batch), views))
+            table.append(pairs, batch.id)
 
         self.run.consume(self.stream, pair)
         return table.read()
@@ -67,9 +69,17 @@ class _OrdersAndViews:
         return table.read()
 
     def _take_in(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        orders = self.rule.order_side(batch.rows.where("is_order")).distinct()
-        views = self.rule.view_side(batch.rows.where(~F.col("is_order")))
-        return self.orders.admit(orders, batch.id, ["order_seq", "window_start_ms"]), self.views.append(views, batch.id)
+        """Store a batch's new rows. It is read once, into a folder per side, and the views' folder is kept."""
+        both = self.rule.view_side(batch.rows, "feed", "order_id").sortWithinPartitions("feed", "window_start_ms")
+        with self.views.location.draft() as staged:
+            both.write.partitionBy("feed").parquet(staged.path)
+            order_folder, view_folder = staged / "feed=orders", staged / "feed=views"
+            order_folder.make_folder()
+            view_folder.make_folder()
+            placed = self.run.spark.read.schema(both.drop("feed").schema).parquet(order_folder.path)
+            orders = self.rule.order_side(placed.withColumnsRenamed({"view_seq": "seq", "view_ts_ms": "ts_ms"}))
+            new_orders = self.orders.admit(orders.distinct(), batch.id, ["order_seq", "window_start_ms"])
+            return new_orders, self.views.adopt(view_folder, batch.id)
 
     def _empty(self, combine: Combine) -> DataFrame:
         return combine(self.orders.empty(), self.views.empty())
@@ -77,8 +87,7 @@ class _OrdersAndViews:
 
 def _join(run: Run, orders: str, views: str, rule: JoinRule, how: str, max_lateness_ms: int | None) -> DataFrame:
     if max_lateness_ms is not None:
-        streams = run.stream(ORDER_FEED, orders), run.stream(PAGE_VIEWS, views)
-        return run.append_to("pairs", bounded.join(*streams, rule, how=how, max_lateness_ms=max_lateness_ms))
+        return bounded.join(run, orders_and_views(run, orders, views), rule, how=how, max_lateness_ms=max_lateness_ms)
     sides = _OrdersAndViews(run, orders, views, rule)
     return sides.append_pairs() if how == "inner" else sides.refresh_windows("pairs", partial(rule.pair, how=how))
 

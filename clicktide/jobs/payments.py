@@ -17,12 +17,12 @@ from clicktide.streaming.runner import MicroBatch, Run
 class _Records(History):
     """Payment records in their common form, each stored once however often its log replays it."""
 
-    def __init__(self, location: Location):
-        super().__init__(location, payments.RECORD_SCHEMA, time="ts_ms")
+    def __init__(self, location: Location, *, sorted_by: str = "ts_ms", is_output: bool = True):
+        super().__init__(location, payments.RECORD_SCHEMA, time=sorted_by, is_output=is_output)
 
     def take_in(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        # A replay has the same time too, and naming it lets the lookup skip all other times.
-        return self.admit(rows.distinct(), batch_id, ["side", "seq", "ts_ms"])
+        # A replay agrees in the sort column too, and naming that lets the lookup skip most of the history.
+        return self.admit(rows.distinct(), batch_id, ["side", "seq", self.time])
 
 
 def _both_logs(run: Run, app: str, provider: str) -> DataFrame:
@@ -74,7 +74,7 @@ def reconcile_payments(run: Run, *, app: str, provider: str, wait_ms: int = 5_00
 @stream_job()
 def payment_history_join(run: Run, *, app: str, provider: str) -> DataFrame:
     """Append each app record with each notice of the same order to the table pairs. Nothing expires."""
-    records = _Records(run.checkpoint / "records")
+    records = _Records(run.checkpoint / "records", sorted_by="order_id", is_output=False)
     pairs = AppendTable(run.output / "pairs", payments.pair_by_order(records.empty(), records.empty()).schema)
 
     def pair(batch: MicroBatch) -> None:

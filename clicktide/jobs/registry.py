@@ -15,10 +15,11 @@ def batch_job(function: Callable) -> Callable:
     return function
 
 
-def stream_job(*fixed: str) -> Callable[[Callable], Callable]:
+def stream_job(*fixed: str, by_arrival: bool = False) -> Callable[[Callable], Callable]:
     """Offer a function whose first parameter is a ``Run``.
 
     ``fixed`` names the parameters that give its saved state its meaning. A restart may not change them.
+    ``by_arrival`` says that its results depend on the order of ``seq``.
     """
 
     def register(function: Callable) -> Callable:
@@ -29,7 +30,7 @@ def stream_job(*fixed: str) -> Callable[[Callable], Callable]:
         def start(run: Run, **arguments):
             if fixed:
                 run.pin(function.__name__, {name: arguments.get(name, default) for name, default in defaults.items()})
-            return function(run, **arguments)
+            return function(run.in_arrival_order() if by_arrival else run, **arguments)
 
         JOBS[function.__name__] = start
         return start

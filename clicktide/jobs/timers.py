@@ -1,15 +1,18 @@
 """Jobs that report when a timer goes off."""
 
 import time
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.event_time import Windows
-from clicktide.jobs.registry import stream_job
+from clicktide.functions.event_time import Windows, shifted
+from clicktide.jobs.registry import batch_job, stream_job
 from clicktide.operators import activity, periodic, timers, users, watermarks
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import PAGE_VIEWS
+from clicktide.storage import Location
 from clicktide.streaming import wall_clock
 from clicktide.streaming.arrival import Arrivals
 from clicktide.streaming.memory import History, Pending
@@ -23,18 +26,19 @@ class _EventTimers:
         self.arrivals = Arrivals(run)
         self.pending = Pending(run.checkpoint / "timers", timer_schema)
 
-    def trace(self, batch: MicroBatch) -> DataFrame:
-        """The views of a batch with the high water that each meets."""
+    def advance(self, batch: MicroBatch, set_timers: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """Return a batch's views with the high water that each meets, and the timers that fire. Keep the others."""
         rows = batch.cache(batch.rows)
-        before, _ = self.arrivals.advance(rows, batch.id)
-        return batch.cache(watermarks.with_high_water(rows, start_ms=before.high_water_ms))
-
-    def fire(self, new_timers: DataFrame, traced: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Return the new and pending timers that fire within a batch, and keep the others."""
-        all_timers = new_timers.unionByName(self.pending.load(before=batch.id))
-        outcome = batch.cache(timers.fire(all_timers, traced))
+        before, after = self.arrivals.advance(rows, batch.id)
+        row_count, pending = after.rows - before.rows, self.pending.load(before=batch.id)
+        traced = batch.cache(watermarks.with_high_water(rows, start_ms=before.high_water_ms, row_count=row_count))
+        row_count += pending.count() if batch.id else 0
+        matched = timers.fire(set_timers(traced).unionByName(pending), traced, row_count)
+        # Planning the match has sampled the traced views, which filled their cache.
+        rows.unpersist()
+        outcome = batch.cache(matched)
         self.pending.save(outcome.where(F.col("tick_seq").isNull()), batch.id)
-        return outcome.where(F.col("tick_seq").isNotNull())
+        return traced, outcome.where(F.col("tick_seq").isNotNull())
 
     def fire_the_rest(self) -> tuple[DataFrame, int]:
         """End the input, and return the timers that were left with the batch id to report them under."""
@@ -46,15 +50,14 @@ def _user_times(run: Run, views: str) -> DataFrame:
     return users.timed(run.stream(PAGE_VIEWS, views)).select("seq", "user_id", "ts_ms")
 
 
-@stream_job("after_ms")
+@stream_job("after_ms", by_arrival=True)
 def event_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> DataFrame:
     """Log each view's arrival in the table log, and a timer for its user once event time has moved on."""
     log = AppendTable(run.output / "log", timers.TIMER_LOG_SCHEMA)
     clock = _EventTimers(run, timers.USER_TIMER_SCHEMA)
 
     def advance(batch: MicroBatch) -> None:
-        traced = clock.trace(batch)
-        fired = clock.fire(timers.user_timers(traced, after_ms=after_ms), traced, batch)
+        traced, fired = clock.advance(batch, partial(timers.user_timers, after_ms=after_ms))
         log.append(timers.arrival_log(traced).unionByName(timers.firing_log(fired)), batch.id)
 
     run.consume(_user_times(run, views), advance)
@@ -64,7 +67,7 @@ def event_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> DataFr
     return log.read()
 
 
-@stream_job("size_ms", "delay_ms")
+@stream_job("size_ms", "delay_ms", by_arrival=True)
 def url_counts_by_timer(run: Run, *, views: str, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
     """Append each URL's count to the table reports once its window has passed, then forget it.
 
@@ -75,9 +78,9 @@ def url_counts_by_timer(run: Run, *, views: str, size_ms: int = 10_000, delay_ms
     clock = _EventTimers(run, timers.WINDOW_TIMER_SCHEMA)
 
     def advance(batch: MicroBatch) -> None:
-        traced = clock.trace(batch)
-        counts = batch.cache(timers.window_timers(traced, windows, delay_ms=delay_ms))
-        reports.append(timers.window_reports(clock.fire(counts, traced, batch), windows), batch.id)
+        count = partial(timers.window_timers, windows=windows, delay_ms=delay_ms)
+        _, fired = clock.advance(batch, lambda traced: batch.cache(count(traced)))
+        reports.append(timers.window_reports(fired, windows), batch.id)
 
     run.consume(run.stream(PAGE_VIEWS, views).select("seq", "url", "ts_ms").dropna(), advance)
     if run.end_of_input:
@@ -91,8 +94,9 @@ def processing_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> D
     """Log each view's arrival in the table log, and a timer for its user a while later by the machine's clock.
 
     Timers that fall due while the job is stopped fire when it starts again. At the end of the input the job
-    waits for the remaining ones.
+    waits for the remaining ones. The clock is read once per micro-batch, so these are kept to about a second.
     """
+    run = run.in_batches_within(seconds=1)
     stream = wall_clock.timer_log(run.stream(PAGE_VIEWS, views), after_ms=after_ms)
     log = run.append_to("log", stream)
     if run.end_of_input and (last_due_ms := log.agg(F.max("due_ms")).first()[0]) is not None:
@@ -101,43 +105,83 @@ def processing_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> D
     return log
 
 
-@stream_job("period_ms")
+def _periodic_tables(output: Location) -> tuple[KeyedTable, KeyedTable]:
+    key = ["user_id", "report_ms"]
+    clock = KeyedTable(output / "clock", "period_ms bigint, now_ms bigint", key=["period_ms"])
+    return KeyedTable(output / "reports", periodic.TOTAL_SCHEMA, key=key, time="report_ms"), clock
+
+
+@stream_job("period_ms", by_arrival=True)
 def periodic_user_views(run: Run, *, views: str, period_ms: int = 10_000) -> DataFrame:
-    """Keep each user's periodic view totals in the table reports, one row per run of equal reports."""
-    reports = KeyedTable(run.output / "reports", periodic.REPORT_SCHEMA, key=["user_id", "first_report_ms"])
-    steps = KeyedTable(run.checkpoint / "steps", periodic.STEP_SCHEMA, key=["user_id", "start_ms", "report_ms"])
-    unfinished = Pending(run.checkpoint / "unfinished", periodic.STRETCH_SCHEMA)
+    """Keep in the table reports each periodic report that raises a user's total views, and event time in clock.
+
+    The reports in between repeat the one before, so idle users cost nothing; periodic_reports spells them out.
+    A batch rewrites only its users' reports from their earliest new view on.
+    """
+    reports, clock = _periodic_tables(run.output)
+    totals = KeyedTable(run.checkpoint / "users", "user_id string, start_ms bigint, total bigint", key=["user_id"])
     arrivals = Arrivals(run)
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("user_id", "start_ms").agg(F.sum("total").alias("total"))
+
     def report(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         _, after = arrivals.advance(rows, batch.id)
-        carried = unfinished.load(before=batch.id)
-        user_steps = steps.accumulate(periodic.steps(rows, period_ms=period_ms, known=carried), batch.id)
+        known = batch.cache(totals.lookup(rows, before=batch.id)) if batch.id else None
+        steps = batch.cache(periodic.steps(rows, period_ms=period_ms, known=known))
+        current = totals.merge(add_up(steps.withColumnRenamed("added", "total")), batch.id, add_up)
         if batch.id:
-            user_steps = batch.cache(steps.lookup(rows, on=["user_id"], before=batch.id + 1))
-        # A late view raises all its user's later totals; for idle users only the last report moves on.
-        idle = carried.join(rows.select("user_id").distinct(), "user_id", "left_anti")
-        changed = batch.cache(periodic.stretches(user_steps).unionByName(idle))
-        reports.upsert(periodic.reports(changed, period_ms=period_ms, now_ms=after.high_water_ms), batch.id)
-        unfinished.save(periodic.unfinished(changed, now_ms=after.high_water_ms), batch.id)
+            later = reports.since(steps.groupBy("user_id").agg(F.min("report_ms").alias("since_ms")), before=batch.id)
+            parts = steps.unionByName(later, allowMissingColumns=True)
+            steps = batch.cache(parts.groupBy("user_id", "report_ms").agg(F.sum("added").alias("added")))
+        reports.upsert(periodic.with_totals(steps, current), batch.id)
+        clock.upsert(run.spark.sql("SELECT ? AS period_ms, ? AS now_ms", [period_ms, after.high_water_ms]), batch.id)
 
     run.consume(_user_times(run, views), report)
-    return reports.read()
+    return periodic_reports(run.spark, reports_output=run.output.path)
+
+
+@batch_job
+def periodic_reports(spark: SparkSession, *, reports_output: str) -> DataFrame:
+    """List each user's runs of equal reports up to now, from the output folder of periodic_user_views."""
+    reports, clock = _periodic_tables(Location(spark, reports_output))
+    # The stream commits a batch's clock last, so the reports up to that batch are complete.
+    before = max(clock.batch_ids(), default=-1) + 1
+    period_ms, now_ms = clock.written(after=before - 2).first() or (1, None)
+    return periodic.reports(reports.read(before=before), period_ms=period_ms, now_ms=now_ms)
 
 
 @stream_job("after_ms")
 def user_views_after_activity(run: Run, *, views: str, after_ms: int = 10_000) -> DataFrame:
     """Keep in the table reports each user's total views a while after every time they become active.
 
-    A late view can move all its user's later timers, so that user's reports are replaced as a whole.
+    A late view can move all its user's later timers. So a batch replays each of its users from their earliest new
+    view, or from the start of the timer that was running then, and leaves their earlier reports alone.
     """
-    history = History(run.checkpoint / "views", "user_id string, ts_ms bigint")
-    reports = KeyedTable(run.output / "reports", "user_id string, report_ms bigint, views bigint", key=["user_id"])
+    key = ["user_id", "report_ms"]
+    history = History(run.checkpoint / "views", "user_id string, ts_ms bigint", time="ts_ms")
+    totals = KeyedTable(run.checkpoint / "users", "user_id string, total bigint", key=["user_id"])
+    schema = "user_id string, report_ms bigint, views bigint"
+    reports = KeyedTable(run.output / "reports", schema, key=key, time="report_ms", required="views")
+
+    def earliest(times: DataFrame) -> DataFrame:
+        return times.groupBy("user_id").agg(F.min("ts_ms").alias("since_ms"))
 
     def refresh(batch: MicroBatch) -> None:
-        user_views = history.whole_groups(history.append(batch.rows, batch.id), ["user_id"], batch)
-        reports.upsert(activity.activity_reports(user_views, after_ms=after_ms, keep=batch.cache), batch.id)
+        new_views = history.append(batch.rows, batch.id)
+        current = totals.accumulate(new_views.groupBy("user_id").agg(F.count("*").alias("total")), batch.id)
+        outdated = batch.cache(reports.since(earliest(new_views), before=batch.id))
+        timer_starts = outdated.select("user_id", shifted("report_ms", -after_ms).alias("ts_ms"))
+        restarts = batch.cache(earliest(new_views.unionByName(timer_starts)))
+        replayed = batch.cache(new_views.unionByName(history.since(restarts, before=batch.id)))
+        fresh = batch.cache(
+            activity.activity_reports(replayed, after_ms=after_ms, keep=batch.cache)
+            .join(replayed.groupBy("user_id").count().join(current, "user_id"), "user_id")
+            .select(*key, (F.col("views") + F.col("total") - F.col("count")).alias("views"))
+        )
+        withdrawn = outdated.select(*key).join(fresh, key, "left_anti")
+        reports.upsert(fresh.unionByName(withdrawn, allowMissingColumns=True), batch.id)
 
     run.consume(_user_times(run, views), refresh)
     return reports.read()

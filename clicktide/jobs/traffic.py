@@ -52,14 +52,16 @@ def unique_visitors(run: Run, *, views: str, size_ms: int = 10_000, slide_ms: in
 def incremental_url_rollup(run: Run, *, loads: str) -> DataFrame:
     """Merge the loads of views that are new in a folder into the table hourly_urls.
 
-    The checkpoint knows which files are applied. Rows that come again in another file are known by ``seq``.
+    The checkpoint knows which files are applied. Rows that come again in another file, in the same run or a later
+    one, are known by ``seq``.
     """
     applied = History(run.checkpoint / "applied", "seq bigint", time="seq")
     rollup = HourlyRollup(run)
 
     def apply(batch: MicroBatch) -> None:
-        overlap = applied.around(applied.append(batch.rows, batch.id), before=batch.id)
-        rollup.add(batch.rows if overlap.isEmpty() else batch.rows.join(overlap, "seq", "left_anti"), batch)
+        rows = batch.cache(batch.rows.distinct())
+        overlap = applied.around(applied.append(rows, batch.id), before=batch.id)
+        rollup.add(rows if overlap.isEmpty() else rows.join(overlap, "seq", "left_anti"), batch)
 
     run.consume(run.stream(PAGE_VIEWS, loads).drop("received_at"), apply)
     return rollup.table.read()

@@ -19,7 +19,7 @@ def views_per_user(run: Run, *, views: str) -> DataFrame:
     return run.upsert_to("totals", users.view_totals(run.stream(PAGE_VIEWS, views)), ["user_id"])
 
 
-@stream_job()
+@stream_job(by_arrival=True)
 def views_per_user_changelog(run: Run, *, views: str) -> DataFrame:
     """Append every view to the table changelog, with its user's number of views so far."""
     stream = users.identified(run.stream(PAGE_VIEWS, views)).select("seq", "user_id")
@@ -53,7 +53,7 @@ def latest_view_per_user(run: Run, *, views: str) -> DataFrame:
     return run.upsert_to("latest_views", users.latest_views(run.stream(PAGE_VIEWS, views)), ["user_id"])
 
 
-@stream_job("size", "slide")
+@stream_job("size", "slide", by_arrival=True)
 def user_count_windows(run: Run, *, views: str, size: int = 10, slide: int = 10) -> DataFrame:
     """At every few views of a user, append a summary of their last views to the table count_windows."""
     summaries = AppendTable(run.output / "count_windows", count_windows.SUMMARY_SCHEMA)
@@ -80,7 +80,7 @@ def mean_time_every_fifth_view(run: Run, *, views: str, every: int = 5) -> DataF
     return reports.select("user_id", "view_no", F.col("last_seq").alias("seq"), "mean_ts_ms", "recent_mean_ts_ms")
 
 
-@stream_job()
+@stream_job(by_arrival=True)
 def user_state_summary(run: Run, *, views: str) -> DataFrame:
     """Keep a profile per user in the table profiles, and all their views in the table history."""
     history = AppendTable(run.output / "history", f"{VIEW_SCHEMA}, site_views bigint")
@@ -89,8 +89,8 @@ def user_state_summary(run: Run, *, views: str) -> DataFrame:
 
     def update(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
-        before, _ = arrivals.advance(rows, batch.id)
-        numbered = ordered.running(rows, order=["seq"], row_no=ordered.count())
+        before, after = arrivals.advance(rows, batch.id)
+        numbered = ordered.running(rows, order=["seq"], row_count=after.rows - before.rows, row_no=ordered.count())
         stored = history.append(numbered.withColumn("site_views", F.col("row_no") + before.rows), batch.id)
         profiles.merge(users.combine_profiles(users.profiles_of_single_views(stored)), batch.id, users.combine_profiles)
 
@@ -105,7 +105,7 @@ def user_history(spark: SparkSession, *, summary_output: str, user_id: str) -> D
     return history.where(F.col("user_id") == user_id).orderBy("seq")
 
 
-@stream_job("ttl_ms")
+@stream_job("ttl_ms", by_arrival=True)
 def previous_view_with_expiry(run: Run, *, views: str, ttl_ms: int = HOUR_MS) -> DataFrame:
     """Append to the table lookups what each view finds in an expiring memory of its user's last view."""
     lookups = AppendTable(

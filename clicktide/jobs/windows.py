@@ -1,20 +1,23 @@
 """Jobs that keep windowed aggregates current. A late view corrects the rows of its windows.
 
 Where a job offers ``max_lateness_ms``, setting it bounds the state: windows further behind than that are
-released, and views that still come for them are ignored.
+released, and views that still come for them, or that are dated in the future, go to the table set_aside.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import HOUR_MS, Windows, shifted
+from clicktide.functions.numeric import quotient
 from clicktide.jobs.registry import stream_job
 from clicktide.operators import ranking, sessions, users
 from clicktide.operators.lateness import URL_COUNT_SCHEMA
 from clicktide.operators.skew import Salting
-from clicktide.operators.windows import apply_per_window, count_users, mean_time, window_counts
-from clicktide.sinks.tables import KeyedTable
+from clicktide.operators.windows import apply_per_window, count_users, count_views, mean_time
+from clicktide.sinks.tables import KeyedTable, any_of, touched_ranges
 from clicktide.sources.feeds import PAGE_VIEWS, VIEW_SCHEMA
 from clicktide.streaming import bounded
 from clicktide.streaming.memory import History
@@ -24,13 +27,39 @@ from clicktide.streaming.runner import MicroBatch, Run, store_updates
 RANKING_SCHEMA = "window_start_ms bigint, window_end_ms bigint, place int, url string, views bigint"
 
 
+class _WindowUpdates:
+    """The current ``views``, or with ``of_mean`` the ``mean_ts_ms``, of the windows that each batch changes."""
+
+    def __init__(
+        self, run: Run, views: str, windows: Windows, keys: list[str], lateness_ms: int | None, of_mean: bool = False
+    ):
+        run.pin("lateness", {"max_lateness_ms": lateness_ms})
+        self.run, self.key, self.views = run, [*keys, "window_start_ms"], run.stream(PAGE_VIEWS, views)
+        self.aggregate = apply_per_window(self.views, windows, keys, mean_time if of_mean else count_views)
+        self.open_windows = None if lateness_ms is None else bounded.OpenWindows(run, windows, keys, lateness_ms)
+
+    def consume(self, handle: Callable[[MicroBatch], object]) -> None:
+        def handle_views(batch: MicroBatch) -> None:
+            mean = quotient(F.col("time_sum"), F.col("views"))
+            handle(replace(batch, rows=self.open_windows.advance(batch).withColumn("mean_ts_ms", mean)))
+
+        if self.open_windows is None:
+            self.run.consume(self.aggregate, handle, output_mode="update")
+        else:
+            self.run.consume(self.views, handle_views)
+
+    def upsert_to(self, name: str) -> DataFrame:
+        table = KeyedTable(self.run.output / name, self.aggregate.schema, key=self.key)
+        self.consume(lambda batch: store_updates(table, batch))
+        return table.read()
+
+
 @stream_job("size_ms", "slide_ms")
 def url_view_counts(
     run: Run, *, views: str, size_ms: int = 10_000, slide_ms: int = 5_000, max_lateness_ms: int | None = None
 ) -> DataFrame:
     """Keep the views of each URL per sliding window in the table url_counts."""
-    counts = window_counts(run.stream(PAGE_VIEWS, views), Windows(size_ms, slide_ms), ["url"], max_lateness_ms)
-    return run.upsert_to("url_counts", counts, ["url", "window_start_ms"])
+    return _WindowUpdates(run, views, Windows(size_ms, slide_ms), ["url"], max_lateness_ms).upsert_to("url_counts")
 
 
 @stream_job("size_ms", "slide_ms", "offset_ms")
@@ -45,8 +74,7 @@ def user_views_per_window(
 ) -> DataFrame:
     """Keep each user's views per window in the table user_counts. Windows tumble unless a slide is given."""
     windows = Windows(size_ms, size_ms if slide_ms is None else slide_ms, offset_ms)
-    counts = window_counts(run.stream(PAGE_VIEWS, views), windows, ["user_id"], max_lateness_ms)
-    return run.upsert_to("user_counts", counts, ["user_id", "window_start_ms"])
+    return _WindowUpdates(run, views, windows, ["user_id"], max_lateness_ms).upsert_to("user_counts")
 
 
 @stream_job("size_ms")
@@ -54,8 +82,7 @@ def site_views_per_window(
     run: Run, *, views: str, size_ms: int = HOUR_MS, max_lateness_ms: int | None = None
 ) -> DataFrame:
     """Keep the whole site's views per tumbling window in the table site_counts."""
-    counts = window_counts(run.stream(PAGE_VIEWS, views), Windows.tumbling(size_ms), [], max_lateness_ms)
-    return run.upsert_to("site_counts", counts, ["window_start_ms"])
+    return _WindowUpdates(run, views, Windows.tumbling(size_ms), [], max_lateness_ms).upsert_to("site_counts")
 
 
 @stream_job("size_ms")
@@ -63,9 +90,8 @@ def user_mean_time_per_window(
     run: Run, *, views: str, size_ms: int = 10_000, max_lateness_ms: int | None = None
 ) -> DataFrame:
     """Keep each user's mean view time per tumbling window in the table mean_times."""
-    stream = run.stream(PAGE_VIEWS, views)
-    means = apply_per_window(stream, Windows.tumbling(size_ms), ["user_id"], mean_time, max_lateness_ms)
-    return run.upsert_to("mean_times", means, ["user_id", "window_start_ms"])
+    means = _WindowUpdates(run, views, Windows.tumbling(size_ms), ["user_id"], max_lateness_ms, of_mean=True)
+    return means.upsert_to("mean_times")
 
 
 class _UrlRankings:
@@ -90,9 +116,9 @@ def top_urls_per_window(
     max_lateness_ms: int | None = None,
 ) -> DataFrame:
     """Keep the most viewed URLs of each sliding window in the table rankings, and all counts in url_counts."""
-    counts = window_counts(run.stream(PAGE_VIEWS, views), Windows(size_ms, slide_ms), ["url"], max_lateness_ms)
+    counts = _WindowUpdates(run, views, Windows(size_ms, slide_ms), ["url"], max_lateness_ms)
     tables = _UrlRankings(run, places)
-    run.consume(counts, tables.update, output_mode="update")
+    counts.consume(tables.update)
     return tables.rankings.table.read()
 
 
@@ -107,16 +133,12 @@ def top_urls_report(
     max_lateness_ms: int | None = None,
 ) -> DataFrame:
     """Keep one readable ranking of URLs per sliding window in the table reports."""
-    counts = window_counts(run.stream(PAGE_VIEWS, views), Windows(size_ms, slide_ms), ["url"], max_lateness_ms)
+    counts = _WindowUpdates(run, views, Windows(size_ms, slide_ms), ["url"], max_lateness_ms)
     tables = _UrlRankings(run, places)
     reports = KeyedTable(
         run.output / "reports", "window_start_ms bigint, window_end_ms bigint, report string", key=["window_start_ms"]
     )
-    run.consume(
-        counts,
-        lambda batch: reports.upsert(ranking.ranking_reports(tables.update(batch)), batch.id),
-        output_mode="update",
-    )
+    counts.consume(lambda batch: reports.upsert(ranking.ranking_reports(tables.update(batch)), batch.id))
     return reports.read()
 
 
@@ -157,21 +179,26 @@ def user_window_presence(
 
 @stream_job("gap_ms", "max_lateness_ms")
 def user_sessions(run: Run, *, views: str, gap_ms: int = 2_000, max_lateness_ms: int | None = None) -> DataFrame:
-    """Keep each user's sessions in the table sessions. A late view may lengthen one or join two."""
-    stream = run.stream(PAGE_VIEWS, views).drop("received_at")
+    """Keep each user's sessions in the table sessions. A late view may lengthen one or join two.
+
+    The table is the job's only memory, and a batch reads and rewrites just the sessions near its own views.
+    """
+    stream = run.stream(PAGE_VIEWS, views)
     if max_lateness_ms is not None:
-        return run.append_to("sessions", bounded.sessions(stream, gap_ms=gap_ms, max_lateness_ms=max_lateness_ms))
-    cells = History(run.checkpoint / "cells", sessions.PIECE_SCHEMA)
-    table = KeyedTable(
-        run.output / "sessions",
-        "user_id string, session_start_ms bigint, session_end_ms bigint, views bigint",
-        key=["user_id"],
-    )
+        return bounded.finished_sessions(run, stream, gap_ms=gap_ms, max_lateness_ms=max_lateness_ms)
+    key = ["user_id", "session_start_ms"]
+    table = KeyedTable(run.output / "sessions", sessions.WINDOW_SCHEMA, key=key, time=key[1], required="views")
+    start, end = F.col("session_start_ms"), F.col("session_end_ms")
 
     def refresh(batch: MicroBatch) -> None:
-        new_cells = cells.append(sessions.cells(batch.rows, gap_ms=gap_ms), batch.id)
-        joined = sessions.join_cells(cells.whole_groups(new_cells, ["user_id"], batch), gap_ms=gap_ms)
-        table.upsert(sessions.session_windows(joined, gap_ms=gap_ms), batch.id)
-
-    run.consume(stream, refresh)
+        rows = batch.cache(batch.rows)
+        is_near = any_of([(start <= high) & (end >= low) for low, high in touched_ranges(rows, "ts_ms", gap_ms)])
+        nearby = batch.cache(table.lookup(rows, on=["user_id"], before=batch.id, within=is_near))
+        current = batch.cache(sessions.extend_windows(nearby, rows, gap_ms=gap_ms))
+        # A session only grows, and the row that erases one keeps its end, so no lookup finds an outdated version.
+        absorbed = nearby.join(current, key, "left_anti").drop("views")
+        changed = current.join(nearby, [*key, "views"], "left_anti")
+        table.upsert(changed.unionByName(absorbed, allowMissingColumns=True), batch.id)
+
+    run.consume(users.timed(stream).drop("received_at"), refresh)
     return table.read()

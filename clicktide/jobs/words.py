@@ -23,7 +23,7 @@ def word_count_stream(run: Run, *, lines: str, plain_text: bool = False) -> Data
     return run.upsert_to("word_counts", words.word_counts(stream), ["word"])
 
 
-@stream_job()
+@stream_job(by_arrival=True)
 def word_count_changelog(run: Run, *, lines: str) -> DataFrame:
     """Append every occurrence of a word to the table changelog, with the word's count up to there."""
     occurrences = words.word_occurrences(run.stream(TEXT_LINES, lines))

@@ -9,7 +9,7 @@ from clicktide.operators.visitors import group_traffic, with_hour, with_ratio
 
 
 def with_sections(views: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add each view's ``page_path``, whether it is ``listed``, and its ``site_section``. Views may be a stream."""
+    """Add each view's ``page_path``, whether it is ``listed``, and its ``site_section``."""
     entries = pages.select("page_path", F.lit(True).alias("listed"), "site_section")
     return with_lookup(views.withColumn("page_path", page_path()), entries, "page_path").fillna(False, ["listed"])
 

@@ -1,23 +1,29 @@
-"""A caller's own aggregate, written in Python, over session windows."""
+"""A caller's own aggregate, written in Python, over session, tumbling and sliding windows."""
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import reduce
+from itertools import groupby
 from typing import Any
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clicktide.functions.arrow import to_records
+from clicktide.functions.arrow import map_records
+from clicktide.functions.event_time import Windows, floor_to
+from clicktide.functions.numeric import quotient
 from clicktide.operators.ordered import BLOCK, SPLIT, with_blocks
 from clicktide.operators.users import timed
 from clicktide.storage import materialize
 
-ROWS_PER_BATCH = 10_000
+# The partial values of this many blocks or tasks are merged first, so that the last merge gets few.
+MERGE_FAN_IN = 64
+
+# A task passes its partial values on whenever it holds this many.
+MAX_OPEN_PARTIALS = 100_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,7 @@ class Aggregate:
 
     ``add(partial, view)`` takes a view as a dict. Like ``merge(partial, other)`` it returns the new partial
     value and may change the old one. ``result_field`` names and types the result, as in ``"share double"``.
+    With several fields, ``result`` returns a tuple.
     """
 
     start: Callable[[], Any]
@@ -34,6 +41,13 @@ class Aggregate:
     result: Callable[[Any], Any]
     result_field: str
 
+    def finisher(self) -> Callable[[Any], dict]:
+        """A function from a partial value to the result's fields by name."""
+        names = StructType.fromDDL(self.result_field).names
+        if len(names) == 1:
+            return lambda partial: {names[0]: self.result(partial)}
+        return lambda partial: dict(zip(names, self.result(partial), strict=True))
+
 
 @dataclass(slots=True)
 class _Fragment:
@@ -51,40 +65,88 @@ def aggregate_sessions(views: DataFrame, aggregate: Aggregate, *, gap_ms: int) -
     """One row per session: ``user_id``, ``session_start_ms`` and the aggregate's result.
 
     Views are added within blocks of bounded size. Only the first and last fragment of a block of a user who
-    spans several are shuffled again, as partial values, to be merged.
+    spans several are shuffled again, as partial values. These merge among neighbouring blocks first, and only the
+    sessions at the edges of such a neighbourhood meet in the user's last task.
     """
-    result_schema = StructType.fromDDL(f"user_id string, session_start_ms bigint, {aggregate.result_field}")
-    fragment_schema = StructType(result_schema.fields + StructType.fromDDL("_last_ms bigint, _partial binary").fields)
-    arrow_schema = to_arrow_schema(fragment_schema)
-
-    def as_batches(fragments: Iterator[_Fragment]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (each.user_id, each.first_ms, None, each.last_ms, cloudpickle.dumps(each.partial))
-            if each.is_open
-            else (each.user_id, each.first_ms, aggregate.result(each.partial), each.last_ms, None)
-            for each in fragments
+    result_schema = f"user_id string, session_start_ms bigint, {aggregate.result_field}"
+    fragment_schema = f"{result_schema}, {BLOCK} bigint, _last_ms bigint, _partial binary"
+    finish, is_open = aggregate.finisher(), F.col("_partial").isNotNull()
+
+    def as_rows(fragments: Iterator[_Fragment]) -> Iterator[dict]:
+        for each in fragments:
+            place = {"user_id": each.user_id, "session_start_ms": each.first_ms, "_last_ms": each.last_ms}
+            value = {"_partial": cloudpickle.dumps(each.partial)} if each.is_open else finish(each.partial)
+            yield {**place, BLOCK: each.block, **value}
+
+    def merged(fragments: DataFrame, *, is_last: bool) -> DataFrame:
+        regrouped = fragments.withColumn(BLOCK, F.lit(0) if is_last else quotient(F.col(BLOCK), MERGE_FAN_IN))
+        in_order = regrouped.repartition("user_id", BLOCK).sortWithinPartitions("user_id", BLOCK, "session_start_ms")
+        return map_records(
+            in_order, lambda rows: as_rows(_merge_open(rows, aggregate, gap_ms, is_last)), fragment_schema
         )
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    fragments = materialize(
-        with_blocks(timed(views), keys=["user_id"], order=["ts_ms", "seq"])
-        .repartition("user_id", BLOCK)
-        .sortWithinPartitions("user_id", BLOCK, "ts_ms")
-        .mapInArrow(lambda batches: as_batches(_add_views(_records(batches), aggregate, gap_ms)), fragment_schema)
-    )
-    merged = (
-        fragments.where(F.col("_partial").isNotNull())
-        .repartition("user_id")
-        .sortWithinPartitions("user_id", "session_start_ms")
-        .mapInArrow(lambda batches: as_batches(_merge_open(_records(batches), aggregate, gap_ms)), fragment_schema)
-    )
-    return fragments.where(F.col("_partial").isNull()).unionByName(merged).select(*result_schema.names)
+    blocked = with_blocks(timed(views), keys=["user_id"], order=["ts_ms", "seq"])
+    blocked = blocked.repartition("user_id", BLOCK).sortWithinPartitions("user_id", BLOCK, "ts_ms")
+    fragments = map_records(blocked, lambda rows: as_rows(_add_views(rows, aggregate, gap_ms)), fragment_schema)
+    fragments = materialize(fragments)
+    joined = materialize(merged(fragments.where(is_open), is_last=False))
+    finished = fragments.unionByName(joined).where(~is_open).unionByName(merged(joined.where(is_open), is_last=True))
+    return finished.select(*StructType.fromDDL(result_schema).names)
+
+
+def aggregate_windows(views: DataFrame, aggregate: Aggregate, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per key and window of a table of views, with the aggregate's result."""
+    parts = window_partials(views.dropna(subset=[*keys, "ts_ms"]), aggregate, windows, keys)
+    merged = merge_partials(parts, aggregate, [*keys, "window_start_ms"], with_result=True)
+    return windows.with_end(merged.drop("_partial"))
+
+
+def window_partials(views: DataFrame, aggregate: Aggregate, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """A few pickled ``_partial`` values per key and window, which together cover views that all have a time.
+
+    Each view is added once, where it is read, to the pane that all its windows share. No view is shuffled.
+    """
+    group, pane_ms = [*keys, "_pane_ms"], math.gcd(windows.size_ms, windows.slide_ms)
+    paned = views.withColumn("_pane_ms", floor_to("ts_ms", pane_ms, windows.offset_ms))
+
+    def add(records: Iterator[dict]) -> Iterator[dict]:
+        partials = {}
+        for view in records:
+            pane = (*(view[key] for key in keys), view.pop("_pane_ms"))
+            partials[pane] = aggregate.add(partials[pane] if pane in partials else aggregate.start(), view)
+            if len(partials) == MAX_OPEN_PARTIALS:
+                yield from _pickled(partials, group)
+                partials = {}
+        yield from _pickled(partials, group)
 
+    parts = map_records(paned, add, f"{_fields(paned, group)}, _partial binary")
+    parts = parts.withColumn("_tasks", quotient(F.spark_partition_id(), MERGE_FAN_IN))
+    panes = merge_partials(parts, aggregate, [*group, "_tasks"])
+    return windows.assign(panes, "_pane_ms").select(*keys, "window_start_ms", "_partial")
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from to_records(batch)
+
+def merge_partials(
+    parts: DataFrame, aggregate: Aggregate, group: Sequence[str], *, with_result: bool = False
+) -> DataFrame:
+    """One ``_partial`` per group, and if asked the aggregate's result beside it."""
+    finish = aggregate.finisher() if with_result else lambda partial: {}
+
+    def merge(records: Iterator[dict]) -> Iterator[dict]:
+        for values, members in groupby(records, lambda record: [record[name] for name in group]):
+            partial = reduce(aggregate.merge, (cloudpickle.loads(member["_partial"]) for member in members))
+            yield {**dict(zip(group, values)), "_partial": cloudpickle.dumps(partial), **finish(partial)}
+
+    fields = [_fields(parts, group), "_partial binary", *[aggregate.result_field] * with_result]
+    return map_records(parts.repartition(*group).sortWithinPartitions(*group), merge, ", ".join(fields))
+
+
+def _fields(rows: DataFrame, names: Sequence[str]) -> str:
+    return rows.select(*names).schema.toNullable().toDDL()
+
+
+def _pickled(partials: dict[tuple, Any], group: Sequence[str]) -> Iterator[dict]:
+    for values, partial in partials.items():
+        yield {**dict(zip(group, values)), "_partial": cloudpickle.dumps(partial)}
 
 
 def _add_views(views: Iterable[dict], aggregate: Aggregate, gap_ms: int) -> Iterator[_Fragment]:
@@ -106,18 +168,18 @@ def _add_views(views: Iterable[dict], aggregate: Aggregate, gap_ms: int) -> Iter
         yield current
 
 
-def _merge_open(rows: Iterable[dict], aggregate: Aggregate, gap_ms: int) -> Iterator[_Fragment]:
-    """Whole sessions from open fragments sorted by user and time."""
-    current = None
-    for row in rows:
-        partial = cloudpickle.loads(row["_partial"])
-        fragment = _Fragment(row["user_id"], None, row["session_start_ms"], row["_last_ms"], partial, is_open=False)
-        if current is None or current.user_id != fragment.user_id or fragment.first_ms - current.last_ms > gap_ms:
+def _merge_open(rows: Iterable[dict], aggregate: Aggregate, gap_ms: int, is_last: bool) -> Iterator[_Fragment]:
+    """Join open fragments, sorted by user, block and time. Those at a block's edges stay open until the last merge."""
+    for (user_id, block), fragments in groupby(rows, lambda row: (row["user_id"], row[BLOCK])):
+        current = None
+        for row in fragments:
+            first_ms, last_ms, partial = row["session_start_ms"], row["_last_ms"], cloudpickle.loads(row["_partial"])
+            if current is not None and first_ms - current.last_ms <= gap_ms:
+                current.last_ms = max(current.last_ms, last_ms)
+                current.partial = aggregate.merge(current.partial, partial)
+                continue
             if current is not None:
                 yield current
-            current = fragment
-        else:
-            current.last_ms = max(current.last_ms, fragment.last_ms)
-            current.partial = aggregate.merge(current.partial, partial)
-    if current is not None:
+            current = _Fragment(user_id, block, first_ms, last_ms, partial, is_open=current is None and not is_last)
+        current.is_open = not is_last
         yield current

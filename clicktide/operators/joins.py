@@ -7,7 +7,7 @@ replay counts once.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.event_time import Windows, floor_to, shifted
@@ -26,23 +26,25 @@ def _order_rows(orders: DataFrame) -> DataFrame:
     return orders.select(F.col("seq").alias("order_seq"), "order_id", "user_id", F.col("ts_ms").alias("order_ts_ms"))
 
 
-def _view_rows(views: DataFrame) -> DataFrame:
-    return views.select(F.col("seq").alias("view_seq"), "user_id", "url", F.col("ts_ms").alias("view_ts_ms"))
+def _view_rows(views: DataFrame, *further: str) -> DataFrame:
+    return views.select(F.col("seq").alias("view_seq"), "user_id", "url", F.col("ts_ms").alias("view_ts_ms"), *further)
 
 
 class JoinRule(ABC):
     """Says which orders and views are partners. Only rows that meet in a bucket of ``bucket_ms`` can be."""
 
     bucket_ms: int
+    # How long after a view its partner may still be ordered, beyond the view's own bucket.
+    lag_ms = 0
     kinds = ("inner",)
 
     @abstractmethod
     def order_side(self, orders: DataFrame) -> DataFrame:
         """Each order under the ``JOIN_KEY`` of every bucket that it has to look into. Replays are still in it."""
 
-    def view_side(self, views: DataFrame) -> DataFrame:
-        """Each view under the ``JOIN_KEY`` of its bucket."""
-        return _view_rows(timed(views)).withColumn("window_start_ms", floor_to("view_ts_ms", self.bucket_ms))
+    def view_side(self, views: DataFrame, *further: str) -> DataFrame:
+        """Each view under the ``JOIN_KEY`` of its bucket, with any ``further`` columns."""
+        return _view_rows(timed(views), *further).withColumn("window_start_ms", floor_to("view_ts_ms", self.bucket_ms))
 
     @abstractmethod
     def finish(self, met: DataFrame) -> DataFrame:
@@ -71,13 +73,20 @@ class SameWindow(JoinRule):
         return met.select(*PAIR_COLUMNS, "window_start_ms", self.windows.end())
 
     def group(self, order_side: DataFrame, view_side: DataFrame) -> DataFrame:
-        """Per user and window, the ascending ``order_times`` and ``view_times``; either may be empty."""
+        """Per user and window, the ascending ``order_times`` and ``view_times``; either may be empty.
+
+        Equal times are counted first and repeated last, so a window's shuffle carries at most a row per instant.
+        """
+
+        def times(side: str) -> Column:
+            time = F.col(f"{side}_ts_ms").alias("time")
+            counted = F.sort_array(F.collect_list(F.when(time.isNotNull(), F.struct(time, "count"))))
+            repeated = F.transform(counted, lambda each: F.array_repeat(each["time"], each["count"].cast("int")))
+            return F.flatten(repeated).alias(f"{side}_times")
+
         both = order_side.unionByName(view_side, allowMissingColumns=True)
-        groups = both.groupBy(*JOIN_KEY).agg(
-            F.sort_array(F.collect_list("order_ts_ms")).alias("order_times"),
-            F.sort_array(F.collect_list("view_ts_ms")).alias("view_times"),
-        )
-        return self.windows.with_end(groups)
+        instants = both.groupBy(*JOIN_KEY, "order_ts_ms", "view_ts_ms").count()
+        return self.windows.with_end(instants.groupBy(*JOIN_KEY).agg(times("order"), times("view")))
 
 
 class WithinInterval(JoinRule):
@@ -90,7 +99,7 @@ class WithinInterval(JoinRule):
         if before_ms + after_ms < 0:
             raise ValueError(f"no time lies from {before_ms} ms before to {after_ms} ms after an order")
         self.earliest, self.latest = shifted("order_ts_ms", -before_ms), shifted("order_ts_ms", after_ms)
-        self.bucket_ms = before_ms + after_ms + 1
+        self.bucket_ms, self.lag_ms = before_ms + after_ms + 1, max(before_ms, 0)
 
     def order_side(self, orders: DataFrame) -> DataFrame:
         buckets = F.array(floor_to(self.earliest, self.bucket_ms), floor_to(self.latest, self.bucket_ms))

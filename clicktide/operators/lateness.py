@@ -5,16 +5,19 @@ The functions take *traced* views, which carry the ``high_water_ms`` that they m
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.event_time import Windows
+from clicktide.functions.event_time import Windows, shifted
 from clicktide.operators import ordered
 from clicktide.operators.watermarks import had_closed
 from clicktide.storage import materialize
 
 ON_TIME, TOLERATED, TOO_LATE = "on_time", "tolerated", "too_late"
 
+# Why a job with bounded state does not count a row.
+AHEAD, LATE = "ahead", "late"
+
 URL_COUNT_SCHEMA = "url string, window_start_ms bigint, window_end_ms bigint, views bigint"
 
 
@@ -36,6 +39,11 @@ class LatenessPolicy:
         return self.windows.with_end(self.windows.assign(traced)).withColumn("timing", timing)
 
 
+def is_ahead(max_lead_ms: int) -> Column:
+    """Whether a row is dated more than ``max_lead_ms`` after its own arrival, which only a wrong clock can do."""
+    return F.col("ts_ms") > shifted(F.unix_millis("received_at"), max_lead_ms)
+
+
 def url_counts(windowed: DataFrame) -> DataFrame:
     """The number of rows per URL and window."""
     return windowed.groupBy("url", "window_start_ms", "window_end_ms").agg(F.count("*").alias("views"))

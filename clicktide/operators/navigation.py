@@ -10,7 +10,7 @@ from clicktide.functions.event_time import MINUTE_MS, shifted
 from clicktide.operators import ordered
 from clicktide.operators.skew import Salting
 from clicktide.operators.users import timed
-from clicktide.storage import materialize
+from clicktide.storage import Iterations, materialize
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
@@ -76,10 +76,11 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
 
     weight, former = F.col("weight"), F.col("former")
     weights = graph.urls.withColumns({"weight": F.lit(1.0), "former": F.lit(1.0)})
+    tables = Iterations()
     for table_no in range(MAX_STEPS // STEPS_PER_TABLE):
         for _ in range(STEPS_PER_TABLE):
             weights = _hand_on(by_source.join(links, weights))
-        weights = materialize(weights)
+        weights = tables.advance(weights)
         total, low, high = weights.agg(F.sum(former), F.min(weight - former), F.max(weight - former)).first()
         if total is None or high - low <= tolerance * (1 - high):
             return weights.select("url", (former / F.lit(total)).alias("score"))
@@ -109,11 +110,12 @@ def click_depth(graph: SiteGraph, *, start_url: str) -> DataFrame:
     hops = leaps = graph.links.select("url", "next_url", F.lit(1).alias("length"))
     by_source = Salting.measure(["url"], left=hops)
     known = frontier = materialize(graph.urls.where(F.col("url") == start_url).withColumn("depth", F.lit(0)))
+    summaries = Iterations()
     for step in count(1):
         if frontier.isEmpty():
             return graph.urls.join(_least_depths(known), "url", "left")
         if step % STEPS_PER_TABLE == 0:
-            known = materialize(_least_depths(known))
+            known = summaries.advance(_least_depths(known))
         if step > STEPS_BEFORE_LEAPS and not leaps.isEmpty():
             into_the_unknown = leaps.join(known.select(F.col("url").alias("next_url")), "next_url", "left_anti")
             leaps = materialize(_doubled(into_the_unknown))

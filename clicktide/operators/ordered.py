@@ -16,11 +16,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.operators.skew import SAMPLES_PER_SHARE, share_count
+from clicktide.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, SHARES_PER_TASK, share_count
 
 BLOCK = "_block"
 SPLIT = "_split"
 
+# A table that would give the session's blocks more rows than this gets more blocks, and more tasks with them.
+MAX_BLOCK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -125,14 +128,16 @@ def running(
     order: Sequence[Column | str],
     keys: Sequence[str] = (),
     ties: Sequence[str] = (),
+    row_count: int | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add one running column per keyword, computed per key in the given order.
 
     ``order`` lists integer columns that are never null. Where they do not tell the rows of a key apart,
-    the columns ``ties``, which may be of any type, decide.
+    the columns ``ties``, which may be of any type, decide. A ``row_count``, even a rough one, saves a scan.
     """
-    blocked = with_blocks(rows, order=order, keys=keys)
+    row_count = rows.count() if row_count is None else row_count
+    blocked = with_blocks(rows, order=order, keys=keys, row_count=row_count)
     group, order = [*keys, BLOCK], [*order, *ties]
 
     # At most two rows per block, whatever the size of the input: small enough for one window and a broadcast.
@@ -148,6 +153,8 @@ def running(
             for name, fold in folds.items()
         ],
     )
+    if (blocks := _block_count(rows, row_count)) > share_count(rows):
+        blocked = blocked.repartition(blocks // SHARES_PER_TASK, *group)
     return (
         blocked.withColumns({f"_own_{name}": fold.within(_window(fold, group, order)) for name, fold in folds.items()})
         .join(F.broadcast(inherited), [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in group], "left")
@@ -162,7 +169,12 @@ def running(
 
 
 def with_blocks(
-    rows: DataFrame, *, order: Sequence[Column | str], keys: Sequence[str] = (), block_rows: int | None = None
+    rows: DataFrame,
+    *,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
+    block_rows: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``BLOCK``, which never decreases along a key's rows, and ``SPLIT``, true if the key may span several.
 
@@ -170,36 +182,48 @@ def with_blocks(
     sample, which decides how even the blocks are and has no effect on results. There are a few blocks per
     task, or with ``block_rows`` as few as keep their mean size within it.
     """
+    row_count = rows.count() if row_count is None else row_count
+    blocks = _block_count(rows, row_count) if block_rows is None else _power_of_two(row_count, block_rows)
     parts = [F.xxhash64(*keys)] if keys else []
     parts += [part.cast("bigint") for part in _columns(order)]
     names = [f"_part_{place}" for place in range(len(parts))]
-    cuts = _sample_cuts(rows, [part.alias(name) for part, name in zip(parts, names)], block_rows)
+    positioned = rows.withColumns(dict(zip(names, parts)))
+    cuts = _sample_cuts(positioned.select(*names), blocks, row_count)
     cut_keys = ", ".join(f"{key_hash}L" for key_hash in np.unique(cuts[:, 0]))
     is_split = F.expr(f"{names[0]} IN ({cut_keys})") if keys and cut_keys else F.lit(True)
-    positioned = rows.withColumns(dict(zip(names, parts)))
-    return positioned.withColumns({BLOCK: _cuts_passed(names, cuts), SPLIT: is_split}).drop(*names)
+    return _with_cuts_passed(positioned, names, cuts).withColumn(SPLIT, is_split).drop(*names)
+
+
+def with_cuts(rows: DataFrame, column: str, cuts: Sequence[int]) -> DataFrame:
+    """Add ``BLOCK``: how many of the given ascending cuts lie at or below an integer column."""
+    padded = np.pad(cuts, (0, 2 ** len(cuts).bit_length() - 1 - len(cuts)), "edge")
+    return _with_cuts_passed(rows, [column], padded[:, None]).withColumn(BLOCK, F.least(BLOCK, F.lit(len(cuts))))
 
 
-def _cuts_passed(names: Sequence[str], cuts: np.ndarray) -> Column:
-    """How many of the ``2**n - 1`` cuts sort at or before the named columns, by binary search.
+def _with_cuts_passed(rows: DataFrame, names: Sequence[str], cuts: np.ndarray) -> DataFrame:
+    """Add ``BLOCK``: how many of the ``2**n - 1`` cuts sort at or before the named columns, by binary search.
 
-    The search is one fold and not a chain of projections, which the optimizer would inline into an
-    expression of exponential size.
+    Each level of the search is a generator of one row. Spark compiles those like projections, but does not
+    inline them into each other, which would give an expression of exponential size.
     """
-    *leading, (last_part, last_cuts) = [
-        (F.col(name), F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>"))
-        for name, values in zip(names, cuts.T)
-    ]
+    columns, rows = rows.columns, rows.withColumn(BLOCK, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        level = cuts[2**power - 1 :: 2 ** (power + 1)]
+        has_passed = "true"
+        for name, values in reversed(list(zip(names, level.T))):
+            cut = f"get(from_json('{json.dumps(values.tolist())}', 'array<bigint>'), {BLOCK})"
+            has_passed = f"IF({name} = {cut}, {has_passed}, {name} > {cut})"
+        rows = rows.select(*columns, F.expr(f"stack(1, 2 * {BLOCK} + int({has_passed}))").alias(BLOCK))
+    return rows
+
+
+def _block_count(rows: DataFrame, row_count: int) -> int:
+    return max(share_count(rows), min(_power_of_two(row_count, MAX_BLOCK_ROWS), MAX_SHARES))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        place = passed + stride - 1
-        has_passed = last_part >= last_cuts[place]
-        for part, part_cuts in reversed(leading):
-            has_passed = F.when(part == part_cuts[place], has_passed).otherwise(part > part_cuts[place])
-        return F.when(has_passed, passed + stride).otherwise(passed)
 
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
+def _power_of_two(row_count: int, block_rows: int) -> int:
+    """The least power of two of blocks that keeps their mean size within ``block_rows``."""
+    return 1 << (max(row_count - 1, 0) // block_rows).bit_length()
 
 
 def _columns(order: Sequence[Column | str]) -> list[Column]:
@@ -214,16 +238,16 @@ def _sort_position(order: Sequence[Column | str]) -> Column:
     return F.struct(*order) if len(order) > 1 else _columns(order)[0]
 
 
-def _sample_cuts(rows: DataFrame, position: Sequence[Column], block_rows: int | None) -> np.ndarray:
-    """Ascending positions that cut the rows into a power of two of similar blocks.
+def _sample_cuts(positions: DataFrame, blocks: int, row_count: int) -> np.ndarray:
+    """Ascending positions that cut the rows into similar blocks.
 
     The size of the sample follows from the number of blocks, not from the number of rows.
     """
-    row_count = rows.count()
-    blocks = share_count(rows) if block_rows is None else 1 << ((row_count - 1) // block_rows).bit_length()
     if row_count == 0 or blocks == 1:
-        return np.empty((0, len(position)), np.int64)
-    drawn = rows.sample(min(1.0, blocks * SAMPLES_PER_SHARE / row_count), seed=0).select(*position).toArrow()
+        return np.empty((0, len(positions.columns)), np.int64)
+    drawn = positions.sample(min(1.0, blocks * SAMPLES_PER_SHARE / row_count), seed=0).toArrow()
     sample = np.column_stack([column.to_numpy() for column in drawn.columns])
+    if not len(sample):
+        return sample
     ranks = np.arange(1, blocks) * len(sample) // blocks
     return sample[np.lexsort(sample.T[::-1])[ranks]]

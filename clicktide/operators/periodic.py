@@ -11,13 +11,11 @@ from clicktide.functions.event_time import LATEST_MS, shifted
 from clicktide.operators import ordered
 from clicktide.operators.users import timed
 
-STEP_SCHEMA = "user_id string, start_ms bigint, report_ms bigint, views bigint"
-STRETCH_SCHEMA = f"{STEP_SCHEMA}, next_report_ms bigint"
-REPORT_SCHEMA = "user_id string, views bigint, first_report_ms bigint, last_report_ms bigint"
+TOTAL_SCHEMA = "user_id string, report_ms bigint, added bigint, views bigint"
 
 
 def steps(views: DataFrame, *, period_ms: int, known: DataFrame | None = None) -> DataFrame:
-    """Per user and report time, the number of ``views`` that this report is the first to include.
+    """Per user and report time, the number of views, ``added``, that this report is the first to include.
 
     A user's reports fall at whole periods after ``start_ms``, the time of their first received view.
     ``known`` gives the ``start_ms`` of users who were seen before these views.
@@ -34,33 +32,23 @@ def steps(views: DataFrame, *, period_ms: int, known: DataFrame | None = None) -
     return (
         started.where(F.col("is_view") == 1)
         .groupBy("user_id", "start_ms", report.alias("report_ms"))
-        .agg(F.count("*").alias("views"))
+        .agg(F.count("*").alias("added"))
     )
 
 
-def stretches(user_steps: DataFrame) -> DataFrame:
-    """All steps of some users, each with the user's total ``views`` and the time of their next step."""
-    return ordered.running(
-        user_steps,
-        keys=["user_id"],
-        order=["report_ms"],
-        views=ordered.total(F.col("views")),
-        next_report_ms=ordered.following(F.col("report_ms")),
-    )
-
+def with_totals(last_steps: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the reported ``views`` to each user's steps from some time on, given the user's final ``total``."""
+    recent = last_steps.groupBy("user_id").agg(F.sum("added").alias("recent"))
+    earlier = recent.join(totals, "user_id").select("user_id", (F.col("total") - F.col("recent")).alias("earlier"))
+    summed = ordered.running(last_steps, keys=["user_id"], order=["report_ms"], views=ordered.total(F.col("added")))
+    return summed.join(earlier, "user_id").withColumn("views", F.col("views") + F.col("earlier"))
 
-def unfinished(user_stretches: DataFrame, *, now_ms: int | None) -> DataFrame:
-    """The stretches that will gain reports as event time moves on from ``now_ms``."""
-    following = F.col("next_report_ms")
-    return user_stretches.where(following.isNull() | (following >= F.lit(now_ms)))
 
-
-def reports(user_stretches: DataFrame, *, period_ms: int, now_ms: int | None) -> DataFrame:
+def reports(all_steps: DataFrame, *, period_ms: int, now_ms: int | None) -> DataFrame:
     """The first and last report of each stretch, as far as they lie below ``now_ms``."""
-    now = F.lit(now_ms).cast("bigint")
-    first = F.col("report_ms")
+    now, first = F.lit(now_ms).cast("bigint"), F.col("report_ms")
+    due = all_steps.where(first < now).select("user_id", "report_ms", "views")
+    stretches = ordered.running(due, keys=["user_id"], order=[first], next_report_ms=ordered.following(first))
     limit = F.least("next_report_ms", now) - 1
     last = limit - F.pmod(limit % period_ms - first % period_ms, F.lit(period_ms))
-    return user_stretches.where(first < now).select(
-        "user_id", "views", first.alias("first_report_ms"), last.alias("last_report_ms")
-    )
+    return stretches.select("user_id", "views", first.alias("first_report_ms"), last.alias("last_report_ms"))

@@ -1,6 +1,6 @@
 """Row-by-row reshaping of views. Nothing here shuffles or keeps state, so it all runs on streams too."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clicktide.functions.arrow import to_records
+from clicktide.functions.arrow import map_records, to_records
 from clicktide.functions.rendering import CLICK_NOTICE_FORMAT, filled, is_printable, view_text
 
 
@@ -74,6 +74,11 @@ def first_arrivals(views: DataFrame) -> DataFrame:
     return views.groupBy("user_id", "url", "ts_ms").agg(F.min("seq").alias("seq"))
 
 
+def flat_map(rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace each row by the rows, however many, that ``function`` gives for it. They need not fit in memory."""
+    return map_records(rows, lambda records: (row for record in records for row in function(record)), schema)
+
+
 def map_with_resource(
     rows: DataFrame,
     *,

@@ -15,7 +15,7 @@ from clicktide.storage import materialize
 
 CELLS_PER_BLOCK = 4096
 
-PIECE_SCHEMA = "user_id string, first_ts_ms bigint, last_ts_ms bigint, views bigint"
+WINDOW_SCHEMA = "user_id string, session_start_ms bigint, session_end_ms bigint, views bigint"
 
 
 def sessions(views: DataFrame, *, gap_ms: int) -> DataFrame:
@@ -33,6 +33,17 @@ def session_windows(user_sessions: DataFrame, *, gap_ms: int) -> DataFrame:
     )
 
 
+def extend_windows(known: DataFrame, views: DataFrame, *, gap_ms: int) -> DataFrame:
+    """The session windows that result from some ``known`` ones and further views.
+
+    The views become sessions first, so what meets in a user's task grows with the calendar and not with traffic.
+    """
+    first, last = F.col("session_start_ms").alias("first_ts_ms"), shifted("session_end_ms", -gap_ms)
+    pieces = known.select("user_id", first, last.alias("last_ts_ms"), "views")
+    new = join_cells(cells(views, gap_ms=gap_ms).drop("entry"), gap_ms=gap_ms)
+    return session_windows(_join_neighbours(pieces.unionByName(new), gap_ms), gap_ms=gap_ms)
+
+
 def cells(views: DataFrame, *, gap_ms: int) -> DataFrame:
     """The views of each user in each cell, as one piece of a session."""
     if gap_ms < 1:

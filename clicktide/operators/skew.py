@@ -100,13 +100,11 @@ def with_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the columns of a stored table that has one row per ``key``; they are null where it has none.
 
     The table is measured first. Within the limit it is broadcast and the rows stay where they are. Beyond
-    it both are shuffled and hot keys salted; a stream cannot be sampled and leaves those to adaptive execution.
+    it both are shuffled and hot keys salted.
     """
     row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + ROW_OVERHEAD_BYTES
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
         joined = rows.join(F.broadcast(table), key, "left")
-    elif rows.isStreaming:
-        joined = rows.join(table, key, "left")
     else:
         keyed = rows.where(F.col(key).isNotNull())
         joined = Salting.measure([key], left=keyed).join(keyed, table, "left")

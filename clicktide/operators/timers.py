@@ -21,10 +21,10 @@ WINDOW_REPORT_SCHEMA = (
 WINDOW_TIMER_SCHEMA = "url string, window_start_ms bigint, views bigint, seq bigint, beyond_ms bigint"
 
 
-def fire(timers: DataFrame, traced: DataFrame) -> DataFrame:
+def fire(timers: DataFrame, traced: DataFrame, row_count: int | None = None) -> DataFrame:
     """Add ``tick_seq`` and ``tick_ms`` of the first tick above each timer's ``beyond_ms``; null if none is.
 
-    Timers are told apart by ``seq``.
+    Timers are told apart by ``seq``. ``row_count`` is about the number of timers and ticks, if that is known.
     """
     ticks = traced.where(F.col("high_water_ms").isNull() | (F.col("ts_ms") > F.col("high_water_ms"))).select(
         "seq", F.col("ts_ms").alias("beyond_ms"), F.lit(0).alias("is_timer")
@@ -34,6 +34,7 @@ def fire(timers: DataFrame, traced: DataFrame) -> DataFrame:
     matched = ordered.running(
         timers.withColumn("is_timer", F.lit(1)).unionByName(ticks, allowMissingColumns=True),
         order=["beyond_ms", "is_timer", "seq"],
+        row_count=row_count,
         tick_seq=ordered.least_to_come(F.when(is_tick, F.col("seq"))),
         tick_ms=ordered.least_to_come(F.when(is_tick, F.col("beyond_ms"))),
     )

@@ -1,17 +1,21 @@
-"""Aggregates over event-time windows. Unless told otherwise they count every view, however late."""
+"""Aggregates over event-time windows. They count every view, however late."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clicktide.functions.event_time import Windows, as_timestamp
+from clicktide.functions.event_time import Windows, floor_to
 from clicktide.functions.numeric import quotient, widened
 
 # Turns the rows of each key and window into results that keep the grouping columns,
 # for example with ``agg`` or ``applyInPandas``.
 WindowFunction = Callable[[GroupedData], DataFrame]
 
+# Where a view lies in more windows than this, a table is counted per pane before it is spread over them.
+MAX_DIRECT_OVERLAP = 4
+
 
 def keyed(views: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The views that have all their keys."""
@@ -20,25 +24,9 @@ def keyed(views: DataFrame, keys: Sequence[str]) -> DataFrame:
     return views
 
 
-def apply_per_window(
-    views: DataFrame,
-    windows: Windows,
-    keys: Sequence[str],
-    compute: WindowFunction,
-    max_lateness_ms: int | None = None,
-) -> DataFrame:
-    """Run ``compute`` over the views of each key and window, and add the window's end.
-
-    On a stream, ``max_lateness_ms`` bounds the state: once event time is that far past a window's end,
-    Spark may forget the window and ignore further views of it.
-    """
-    rows = windows.assign(keyed(views, keys))
-    group = [*keys, "window_start_ms"]
-    if max_lateness_ms is not None:
-        rows = rows.withColumn("_opened", as_timestamp("window_start_ms"))
-        rows = rows.withWatermark("_opened", f"{windows.size_ms + max_lateness_ms} milliseconds")
-        group.append("_opened")
-    return windows.with_end(compute(rows.groupBy(*group)).drop("_opened"))
+def apply_per_window(views: DataFrame, windows: Windows, keys: Sequence[str], compute: WindowFunction) -> DataFrame:
+    """Run ``compute`` over the views of each key and window, and add the window's end."""
+    return windows.with_end(compute(windows.assign(keyed(views, keys)).groupBy(*keys, "window_start_ms")))
 
 
 def count_views(groups: GroupedData) -> DataFrame:
@@ -56,8 +44,10 @@ def count_users(groups: GroupedData) -> DataFrame:
     return groups.agg(F.count_distinct("user_id").alias("visitors"))
 
 
-def window_counts(
-    views: DataFrame, windows: Windows, keys: Sequence[str] = (), max_lateness_ms: int | None = None
-) -> DataFrame:
+def window_counts(views: DataFrame, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:
     """The number of views per key and window; per window of the whole site if there are no keys."""
-    return apply_per_window(views, windows, keys, count_views, max_lateness_ms)
+    if views.isStreaming or windows.size_ms <= MAX_DIRECT_OVERLAP * windows.slide_ms:
+        return apply_per_window(views, windows, keys, count_views)
+    pane = floor_to("ts_ms", math.gcd(windows.size_ms, windows.slide_ms), windows.offset_ms).alias("ts_ms")
+    panes = count_views(keyed(views, [*keys, "ts_ms"]).groupBy(*keys, pane))
+    return apply_per_window(panes, windows, keys, lambda groups: groups.agg(F.sum("views").alias("views")))

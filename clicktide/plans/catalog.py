@@ -6,8 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.plans import (
+    custom,
     delivery,
     exports,
+    funnels,
     ingestion,
     joins,
     lateness,
@@ -23,8 +25,10 @@ from clicktide.plans import (
 )
 
 _MODULES = (
+    custom,
     delivery,
     exports,
+    funnels,
     ingestion,
     joins,
     lateness,

@@ -23,11 +23,23 @@ class TextArchive(AppendTable):
         self.min_writers = min_writers
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        # Spark limits files by rows, so the limit is what fits if every line is as long as the longest.
-        longest = (rows.agg(F.max(F.octet_length("line"))).first()[0] or 0) + len("\n")
+        """Spark limits files by rows, so lines of similar length are written together, each kind with its limit."""
+        line_bytes = F.octet_length("line") + len("\n")
+        total, longest, count = rows.agg(F.sum(line_bytes), F.max(line_bytes), F.count("*")).first()
+        if not count or total <= self.max_file_bytes:
+            self._write_lines(rows, folder, lines_per_file=0)
+            return
+        usual = min(longest, 3 * total // (2 * count))
+        self._write_lines(rows.where(line_bytes <= usual), folder, max(1, self.max_file_bytes // usual))
+        if longest > usual:
+            long_lines = rows.where(line_bytes > usual).hint("rebalance")
+            writer = long_lines.write.option("maxRecordsPerFile", max(1, self.max_file_bytes // longest))
+            writer.mode("append").text(folder.path)
+
+    def _write_lines(self, rows: DataFrame, folder: Location, lines_per_file: int) -> None:
         if rows.rdd.getNumPartitions() < self.min_writers:
             rows = rows.repartition(self.min_writers)
-        rows.write.option("maxRecordsPerFile", max(1, self.max_file_bytes // longest)).text(folder.path)
+        rows.write.option("maxRecordsPerFile", lines_per_file).text(folder.path)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).text(folders, lineSep="\n")

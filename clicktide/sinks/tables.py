@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from clicktide.functions.event_time import DAY_MS, floor_to, shifted
+from clicktide.functions.event_time import HOUR_MS, LATEST_MS, floor_to, shifted
 from clicktide.storage import Location, cached
 
 BATCH = "batch"
@@ -24,15 +25,17 @@ DESCRIPTION_FILE = "_table.json"
 SNAPSHOT_MARKER = "_SNAPSHOT"
 MIN_BATCHES_PER_SNAPSHOT = 16
 
-# A lookup names each day that it touches, or beyond this many just the first and the last.
-MAX_LOOKUP_DAYS = 32
+# A lookup lists the hours that it touches, in coarser steps if they are more than MAX_LISTED_STEPS, and joins
+# the nearest of them until MAX_LOOKUP_RANGES are left.
+MAX_LISTED_STEPS = 10_000
+MAX_LOOKUP_RANGES = 32
 
 
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder.
 
-    ``time`` names an event-time column that lookups filter on. Files are sorted by it, so Parquet's
-    statistics let a lookup skip the times that a micro-batch does not touch.
+    ``time`` names the column that lookups filter on: an event time, or a code that grows with time. Files are
+    sorted by it, so Parquet's statistics let a lookup skip what a micro-batch does not touch.
     """
 
     def __init__(self, location: Location, schema: str | StructType, *, time: str | None = None):
@@ -51,6 +54,10 @@ class AppendTable:
         """The committed batches strictly between the bounds, ascending."""
         return sorted(n for n in self._committed if (after is None or n > after) and (before is None or n < before))
 
+    def adopt(self, folder: Location, batch_id: int) -> DataFrame:
+        """Like ``append``, for rows that this run has already written to a folder on the same file system."""
+        return self._commit(batch_id, folder.publish_as)
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit a batch unless it is committed already, and return its stored rows."""
         return self._commit(batch_id, lambda draft: self._write(rows, draft))
@@ -63,6 +70,14 @@ class AppendTable:
         """Every row written by the batches strictly between the bounds."""
         return self._scan(self.batch_ids(after=after, before=before)).drop(BATCH)
 
+    def since(self, starts: DataFrame, *, before: int) -> DataFrame:
+        """The rows as of before a batch whose time is at least the ``since_ms`` of their key's row in ``starts``."""
+        if not self.batch_ids(before=before):
+            return self.empty()
+        time, earliest_ms = F.col(self.time), starts.agg(F.min("since_ms")).first()[0]
+        recent = self.read(before=before).where(time >= F.lit(earliest_ms))
+        return recent.join(starts, starts.drop("since_ms").columns).where(time >= F.col("since_ms")).drop("since_ms")
+
     def empty(self) -> DataFrame:
         """No rows in this table's schema. Catalyst knows it, and removes the joins and unions they take part in."""
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
@@ -104,13 +119,30 @@ class AppendTable:
     def _near(self, wanted: DataFrame, reach_ms: int = 0) -> Column:
         """A filter that Parquet can check against its statistics, true for all times near those of ``wanted``."""
         time = F.col(self.time)
-        bounds = shifted(F.min(time), -reach_ms), shifted(F.max(time), reach_ms), F.bool_or(time.isNull())
-        days = wanted.groupBy(floor_to(time, DAY_MS).alias("day")).agg(*bounds).drop("day")
-        ranges = days.limit(MAX_LOOKUP_DAYS + 1).collect()
-        if len(ranges) > MAX_LOOKUP_DAYS:
-            ranges = [wanted.agg(*bounds).first()]
-        tests = [time.between(low, high) | (time.isNull() & F.lit(has_null)) for low, high, has_null in ranges]
-        return reduce(lambda one, other: one | other, tests, F.lit(False))
+        if isinstance(self.schema[self.time].dataType, StringType):
+            spread = wanted.select(time).distinct().repartitionByRange(MAX_LOOKUP_RANGES, time)
+            bounds = spread.groupBy(F.spark_partition_id()).agg(F.min(time), F.max(time)).collect()
+            return any_of([time.isNull(), *(time.between(low, high) for _, low, high in bounds)])
+        ranges = touched_ranges(wanted, self.time, reach_ms)
+        return any_of([time.isNull() if low is None else time.between(low, high) for low, high in ranges])
+
+
+def touched_ranges(rows: DataFrame, time: str, reach_ms: int = 0) -> list[tuple[int | None, int | None]]:
+    """A few ranges that hold all times within ``reach_ms`` of the rows. A pair of nulls stands for a null time."""
+    bounds = shifted(F.min(time), -reach_ms), shifted(F.max(time), reach_ms)
+    for step_ms in (HOUR_MS, HOUR_MS << 10, HOUR_MS << 20, LATEST_MS // (MAX_LISTED_STEPS // 4)):
+        steps = rows.groupBy(floor_to(time, step_ms)).agg(*bounds).limit(MAX_LISTED_STEPS + 1).collect()
+        if len(steps) <= MAX_LISTED_STEPS:
+            break
+    ranges = sorted((low, high) for _, low, high in steps if low is not None)
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    borders = [0, *sorted(by_gap[: MAX_LOOKUP_RANGES - 1]), len(ranges)]
+    joined = [(ranges[first][0], ranges[stop - 1][1]) for first, stop in pairwise(borders) if stop]
+    return joined + [(None, None)] * (len(ranges) < len(steps))
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    return reduce(lambda one, other: one | other, tests, F.lit(False))
 
 
 class KeyedTable(AppendTable):
@@ -157,10 +189,13 @@ class KeyedTable(AppendTable):
         self.release(before=live[0])
         return self._commit(batch_id, write_snapshot)
 
-    def lookup(self, wanted: DataFrame, *, before: int, on: Sequence[str] = ()) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, *, before: int, on: Sequence[str] = (), within: Column | None = None
+    ) -> DataFrame:
         """The rows as of before a batch whose key, or the part ``on`` of it, occurs in ``wanted``.
 
-        Meant for tables with few rows per key, since the versions of a key meet in one task.
+        Meant for tables with few rows per key, since the versions of a key meet in one task. ``within`` narrows
+        the scan; if it holds for one version of a key, it must hold for all later ones.
         """
         on, live = list(on or self.key), self._live_batches(before)
         if not live:
@@ -168,6 +203,8 @@ class KeyedTable(AppendTable):
         versions = self._scan(live)
         if self.time in on:
             versions = versions.where(self._near(wanted))
+        if within is not None:
+            versions = versions.where(within)
         versions = versions.join(wanted.select(*on).distinct(), on, "left_semi")
         if len(live) > 1:
             is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))

@@ -18,28 +18,31 @@ class Feed:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The declared columns. Those that a partitioned folder adds, such as ``day``, are not passed on."""
+        return [field.split()[0] for field in self.schema.split(",")]
+
     def path(self, data_dir: str) -> str:
         """Where this feed lies in a folder that holds all of them."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
+        return spark.read.schema(self.schema).parquet(path).select(*self.columns)
 
     def table(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """This feed from a folder that holds all of them."""
         return self.read(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Follow a folder, or read a single file as a stream."""
+    def stream(self, spark: SparkSession, path: str, **options: int) -> DataFrame:
+        """Follow a folder, or read a single file as a stream, with further options of Spark's file source."""
         # By default Spark passes over a file that is a week older than the newest, such as a restored one.
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if max_files_per_trigger is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = spark.readStream.schema(self.schema).options(maxFileAge="36500d", **options)
         if Location(spark, path).is_file():
             # The file source takes folders and patterns only, so name the file by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return reader.parquet(path)
+        return reader.parquet(path).select(*self.columns)
 
 
 _COLLECTED = "seq bigint, received_at timestamp"

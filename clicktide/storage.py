@@ -47,6 +47,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The entries below this folder that match a pattern such as ``day=*/*``, relative to the folder."""
+        found = self._fs.globStatus((self / pattern)._hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
     def size_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
@@ -122,7 +128,27 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared table, which cuts their lineage and outlives any executor."""
-    table = scratch_folder(rows.sparkSession) / "rows"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class Iterations:
+    """The tables of a loop, of which only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The table of the call before is then removed, and must not be read again."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _store(rows, folder)
+        if self._folder is not None:
+            self._folder.discard()
+        self._folder = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    table = folder / "rows"
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 

@@ -5,12 +5,22 @@ cut. These jobs instead order each batch by ``seq`` and carry a few numbers from
 gives the same result for every batching.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clicktide.operators import ordered
+from clicktide.sinks.tables import AppendTable
+from clicktide.storage import Location
 
-from clicktide.streaming.runner import Run
+if TYPE_CHECKING:
+    from clicktide.streaming.runner import Run
 
 
 class ArrivalOrderError(RuntimeError):
@@ -30,36 +40,102 @@ class Progress:
         return rows if self.last_seq is None else rows.where(F.col(seq) > self.last_seq)
 
 
-class Arrivals:
-    """The progress after each micro-batch, kept in the job's checkpoint.
+class BatchNotes:
+    """A few numbers per micro-batch, kept in the job's checkpoint."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self.end_marker = folder / "ended"
+
+    def end(self) -> int:
+        """Declare the input complete, and return the batch id under which to release what is still held."""
+        batch_ids = [int(name) for name in self.folder.names() if name.isdigit()]
+        return self.end_marker.write_json_once(max(batch_ids, default=-1) + 1)
+
+    def _noted_before(self, batch_id: int) -> dict:
+        return (self.folder / str(batch_id - 1)).read_json() if batch_id else {}
+
+    def _note(self, batch_id: int, numbers: dict, *, has_rows: bool) -> None:
+        if has_rows and self.end_marker.exists() and batch_id >= self.end_marker.read_json():
+            raise ArrivalOrderError("more input came after the job was told that its input had ended")
+        (self.folder / str(batch_id)).write_json_once(numbers)
+
+
+class Arrivals(BatchNotes):
+    """The progress after each micro-batch.
 
     The rows within a batch may lie in any order, but each batch must continue where the last one ended.
     """
 
     def __init__(self, run: Run):
-        self.folder = run.checkpoint / "arrivals"
-        self.end_marker = self.folder / "ended"
+        super().__init__(run.checkpoint / "arrivals")
+
+    def before(self, batch_id: int) -> Progress:
+        return Progress(**self._noted_before(batch_id))
 
     def advance(self, rows: DataFrame, batch_id: int) -> tuple[Progress, Progress]:
         """Record a batch, and return the progress before and after it."""
-        before = Progress(**(self.folder / str(batch_id - 1)).read_json()) if batch_id else Progress()
+        before = self.before(batch_id)
         time = F.col("ts_ms") if "ts_ms" in rows.columns else F.lit(None).cast("bigint")
         count, first_seq, last_seq, latest_ms = rows.agg(F.count("*"), F.min("seq"), F.max("seq"), F.max(time)).first()
-        if count and self.end_marker.exists():
-            raise ArrivalOrderError("more input came after the job was told that its input had ended")
         if count and before.rows and first_seq <= before.last_seq:
-            raise ArrivalOrderError(f"seq {first_seq} came after seq {before.last_seq}; files must arrive in order")
+            raise ArrivalOrderError(
+                f"seq {first_seq} came after seq {before.last_seq}; to go on without such rows, set strays aside"
+            )
         after = Progress(
-            before.rows + count, _greatest(before.last_seq, last_seq), _greatest(before.high_water_ms, latest_ms)
+            before.rows + count, greatest(before.last_seq, last_seq), greatest(before.high_water_ms, latest_ms)
         )
-        (self.folder / str(batch_id)).write_json_once(asdict(after))
+        self._note(batch_id, asdict(after), has_rows=count > 0)
         return before, after
 
-    def end(self) -> int:
-        """Declare the input complete, and return the batch id under which to release what is still held."""
-        batch_ids = [int(name) for name in self.folder.names() if name.isdigit()]
-        return self.end_marker.write_json_once(max(batch_ids, default=-1) + 1)
 
+class Backlog:
+    """Cuts all that a trigger finds into micro-batches of bounded size and ascending ``seq``.
+
+    The cuts are saved before any batch is handled, so a replay gives every row to the same batch.
+    """
 
-def _greatest(*values: int | None) -> int | None:
+    def __init__(self, run: Run, schema: StructType):
+        self.run = run
+        self.folder = run.checkpoint / "backlog"
+        self.strays = AppendTable(run.output / "strays", schema)
+
+    def work_off(self, rows: DataFrame, trigger_id: int, handle: Callable[[DataFrame, int], None]) -> None:
+        first_id, cuts = self._plan(rows, trigger_id)
+        rows = self._without_strays(rows, first_id)
+        if not cuts:
+            handle(rows, first_id)
+            return
+        # No filter reaches the scan behind a trigger, so its rows are laid out by batch in one pass.
+        with (self.folder / "batches").draft() as staged:
+            ordered.with_cuts(rows, "seq", cuts).write.partitionBy(ordered.BLOCK).parquet(staged.path)
+            for part in range(len(cuts) + 1):
+                folder, done = staged / f"{ordered.BLOCK}={part}", self.folder / f"done-{first_id + part}"
+                if not done.exists():
+                    folder.make_folder()
+                    handle(rows.sparkSession.read.schema(rows.schema).parquet(folder.path), first_id + part)
+                    done.write_json_once(True)
+
+    def _plan(self, rows: DataFrame, trigger_id: int) -> tuple[int, list[int]]:
+        """The id of a trigger's first batch, and the ``seq`` at which each further one starts."""
+        plan, last_plan = (self.folder / f"trigger-{number}" for number in (trigger_id, trigger_id - 1))
+        if plan.exists():
+            return plan.read_json()
+        last_id, last_cuts = last_plan.read_json() if last_plan.exists() else (trigger_id - 1, [])
+        # Spark knows the size of the trigger's files without reading them.
+        parts = -(-rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // self.run.max_batch_bytes)
+        shares = [part / parts for part in range(1, parts)]
+        cuts = rows.agg(F.percentile_approx("seq", shares, 20 * parts)).first()[0] if shares else None
+        return plan.write_json_once((last_id + len(last_cuts) + 1, sorted(set(cuts or []))))
+
+    def _without_strays(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if not self.run.set_aside_strays:
+            return rows
+        progress = Arrivals(self.run).before(batch_id)
+        self.strays.append(rows.where(F.col("seq") <= F.lit(progress.last_seq)), batch_id)
+        return progress.newer(rows)
+
+
+def greatest(*values: int | None) -> int | None:
+    """The greatest of those values that are known."""
     return max((value for value in values if value is not None), default=None)

@@ -1,39 +1,147 @@
-"""Stream operators with bounded state, built on Spark's watermarks.
+"""Stream operators whose state does not grow, because they let go of what lies a maximum lateness behind.
 
-They trade completeness for a state that does not grow. A row up to ``max_lateness_ms`` behind the stream
-always counts; a later one may be ignored. Results that only the passing of time can settle, such as a
-finished session or a row without a partner, appear once the watermark has passed. With two inputs the
-watermark is that of the slower, and after a restart it moves again once both have delivered a row.
+Event time here is the greatest ``ts_ms`` of the earlier micro-batches. A row up to ``max_lateness_ms`` behind it
+always counts. A row that no longer can is *late*, and one dated after its own arrival is *ahead* and does not move
+event time, so a wrong clock cannot make the other senders late. Both go to the job's output table ``set_aside``
+with their ``reason``. Spark's own watermarks offer neither: they drop late rows unseen, and trust every clock.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.event_time import as_timestamp
-from clicktide.operators.joins import JOIN_KEY, JoinRule
-from clicktide.operators.sessions import session_windows
+from clicktide.functions.event_time import SECOND_MS, Windows, shifted
+from clicktide.functions.numeric import widened
+from clicktide.operators import joins, sessions
+from clicktide.operators.lateness import AHEAD, LATE, is_ahead
 from clicktide.operators.users import timed
+from clicktide.operators.windows import keyed
+from clicktide.sinks.tables import AppendTable
+from clicktide.sources.feeds import VIEW_SCHEMA
+from clicktide.streaming.arrival import BatchNotes, greatest
+from clicktide.streaming.memory import Pending
+from clicktide.streaming.runner import MicroBatch, Run
+
+# How far a sender's clock may run ahead of the collector's.
+MAX_LEAD_MS = SECOND_MS
+
+
+class EventClock(BatchNotes):
+    """Event time from batch to batch. With several ``feeds``, named in the column ``feed``, that of the slowest."""
+
+    def __init__(self, run: Run, feeds: Sequence[str] = ()):
+        super().__init__(run.checkpoint / "clock")
+        self.feeds = list(feeds) or [""]
+        self.feed = F.col("feed") if feeds else F.lit("")
+
+    def advance(self, rows: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """Record a batch, and return the event time before and after it."""
+        before = self._noted_before(batch_id)
+        latest = dict(rows.groupBy(self.feed).agg(F.max(F.when(~is_ahead(MAX_LEAD_MS), F.col("ts_ms")))).collect())
+        after = {feed: greatest(before.get(feed), latest.get(feed)) for feed in self.feeds}
+        self._note(batch_id, after, has_rows=bool(latest))
+        return self._slowest(before), self._slowest(after)
+
+    def _slowest(self, high_waters: dict) -> int | None:
+        times = [high_waters.get(feed) for feed in self.feeds]
+        return None if None in times else min(times)
+
+
+def has_reached(now_ms: int | None, time: Column) -> Column:
+    """Whether event time is at or past ``time``. Never null."""
+    return F.coalesce(time <= F.lit(now_ms), F.lit(False))
+
+
+def _screen(rows: DataFrame, is_late: Column, set_aside: AppendTable, batch_id: int) -> DataFrame:
+    """Set aside the rows that are ahead or late, and return the others."""
+    judged = rows.withColumn("reason", F.when(is_ahead(MAX_LEAD_MS), AHEAD).when(is_late, LATE))
+    set_aside.append(judged.where(F.col("reason").isNotNull()), batch_id)
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
+
+class OpenWindows:
+    """The number of ``views`` and their ``time_sum`` per key, for the windows that can still take views."""
+
+    def __init__(self, run: Run, windows: Windows, keys: Sequence[str], max_lateness_ms: int):
+        self.windows, self.keys = windows, list(keys)
+        self.closing = shifted("window_start_ms", windows.size_ms + max_lateness_ms)
+        self.clock = EventClock(run)
+        self.set_aside = AppendTable(run.output / "set_aside", f"{VIEW_SCHEMA}, window_start_ms bigint, reason string")
+        fields = [*(f"{key} string" for key in keys), "window_start_ms bigint, views bigint, time_sum decimal(38,0)"]
+        self.totals = Pending(run.checkpoint / "open_windows", ", ".join(fields))
+
+    def advance(self, batch: MicroBatch) -> DataFrame:
+        """Take in a batch of views, and return the totals that it changed."""
+        views = batch.cache(keyed(batch.rows, self.keys))
+        before_ms, after_ms = self.clock.advance(views, batch.id)
+        counted = _screen(self.windows.assign(views), has_reached(before_ms, self.closing), self.set_aside, batch.id)
+        parts = counted.withColumns({"views": F.lit(1), "time_sum": widened("ts_ms"), "is_new": F.lit(True)})
+        totals = batch.cache(
+            parts.unionByName(self.totals.load(before=batch.id), allowMissingColumns=True)
+            .groupBy(*self.keys, "window_start_ms")
+            .agg(F.sum("views").alias("views"), F.sum("time_sum").alias("time_sum"), F.max("is_new").alias("is_new"))
+        )
+        self.totals.save(totals.where(~has_reached(after_ms, self.closing)), batch.id)
+        return self.windows.with_end(totals.where("is_new").drop("is_new"))
+
+
+def finished_sessions(run: Run, views: DataFrame, *, gap_ms: int, max_lateness_ms: int) -> DataFrame:
+    """Append each session to the table ``sessions`` once it can no longer grow, and return that table."""
+    table = AppendTable(run.output / "sessions", sessions.WINDOW_SCHEMA)
+    set_aside = AppendTable(run.output / "set_aside", f"{VIEW_SCHEMA}, reason string")
+    still_open, clock = Pending(run.checkpoint / "open_sessions", sessions.WINDOW_SCHEMA), EventClock(run)
+
+    def extend(batch: MicroBatch) -> None:
+        rows = batch.cache(batch.rows)
+        before_ms, after_ms = clock.advance(rows, batch.id)
+        counted = _screen(rows, has_reached(before_ms, shifted("ts_ms", max_lateness_ms + 1)), set_aside, batch.id)
+        found = batch.cache(sessions.extend_windows(still_open.load(before=batch.id), counted, gap_ms=gap_ms))
+        is_finished = has_reached(after_ms, shifted("session_end_ms", max_lateness_ms + 1))
+        table.append(found.where(is_finished), batch.id)
+        still_open.save(found.where(~is_finished), batch.id)
+
+    run.consume(timed(views), extend)
+    if run.end_of_input:
+        last_id = clock.end()
+        table.append(still_open.load(before=last_id), last_id)
+    return table.read()
 
-EVENT_TIME = "_event_time"
 
+def join(run: Run, both: DataFrame, rule: joins.JoinRule, *, max_lateness_ms: int, how: str) -> DataFrame:
+    """Join a stream with the feeds ``orders`` and ``views`` into the table ``pairs``, and return that table.
 
-def _watermarked(rows: DataFrame, time: str, delay_ms: int) -> DataFrame:
-    return rows.withColumn(EVENT_TIME, as_timestamp(time)).withWatermark(EVENT_TIME, f"{delay_ms} milliseconds")
+    A pair is appended as soon as both members are there, and a lone row of an outer join once its bucket closes.
+    """
+    orders = Pending(run.checkpoint / "open_orders", joins.ORDER_SIDE_SCHEMA)
+    views = Pending(run.checkpoint / "open_views", joins.VIEW_SIDE_SCHEMA)
+    table = AppendTable(run.output / "pairs", rule.pair(orders.load(before=0), views.load(before=0), how).schema)
+    set_aside = AppendTable(run.output / "set_aside", f"feed string, {VIEW_SCHEMA}, order_id string, reason string")
+    clock = EventClock(run, ["orders", "views"])
 
+    def lone_rows(order_side: DataFrame, view_side: DataFrame) -> DataFrame:
+        if how == "inner":
+            return table.empty()
+        return rule.pair(order_side, view_side, how).where(F.col("order_seq").isNull() | F.col("view_seq").isNull())
 
-def join(orders: DataFrame, views: DataFrame, rule: JoinRule, *, max_lateness_ms: int, how: str = "inner") -> DataFrame:
-    """A stream-stream join of orders and views that forgets each stretch of time once the watermark is past it."""
-    delay_ms = rule.bucket_ms * 2 + max_lateness_ms
-    order_side = _watermarked(rule.order_side(orders), "window_start_ms", delay_ms).dropDuplicates()
-    view_side = _watermarked(rule.view_side(views), "window_start_ms", delay_ms)
-    return rule.finish(order_side.join(view_side, [*JOIN_KEY, EVENT_TIME], how))
+    def pair(batch: MicroBatch) -> None:
+        rows = batch.cache(batch.rows)
+        before_ms, after_ms = clock.advance(rows, batch.id)
+        rows = _screen(rows, has_reached(before_ms, shifted("ts_ms", max_lateness_ms + 1)), set_aside, batch.id)
+        held_orders, held_views = orders.load(before=batch.id), views.load(before=batch.id)
+        new_orders = rule.order_side(rows.where("feed = 'orders'")).select(*held_orders.columns)
+        new_orders = batch.cache(new_orders.subtract(held_orders))
+        new_views = rule.view_side(rows.where("feed = 'views'"))
+        all_orders, all_views = held_orders.unionByName(new_orders), held_views.unionByName(new_views)
 
+        closes = has_reached(after_ms, shifted("window_start_ms", rule.bucket_ms + rule.lag_ms + max_lateness_ms))
+        pairs = rule.pair(new_orders, all_views).unionByName(rule.pair(held_orders, new_views))
+        table.append(pairs.unionByName(lone_rows(all_orders.where(closes), all_views.where(closes))), batch.id)
+        orders.save(all_orders.where(~closes), batch.id)
+        views.save(all_views.where(~closes), batch.id)
 
-def sessions(views: DataFrame, *, gap_ms: int, max_lateness_ms: int) -> DataFrame:
-    """Each session once, when it can no longer grow. Views from before 1970 are late from the start."""
-    found = (
-        _watermarked(timed(views).where(F.col("ts_ms") > 0), "ts_ms", max_lateness_ms + 1)
-        .groupBy("user_id", F.session_window(EVENT_TIME, f"{gap_ms} milliseconds"))
-        .agg(F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"), F.count("*").alias("views"))
-    )
-    return session_windows(found, gap_ms=gap_ms)
+    run.consume(timed(both), pair)
+    if run.end_of_input:
+        last_id = clock.end()
+        table.append(lone_rows(orders.load(before=last_id), views.load(before=last_id)), last_id)
+    return table.read()

@@ -5,7 +5,8 @@ pin every row of a hot key to one task, and a lost executor would have to fetch
 tables they are joined like any other, with map-side aggregation and adaptive skew handling.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,32 @@ from clicktide.sinks.tables import AppendTable
 from clicktide.storage import Location, cached
 from clicktide.streaming.runner import MicroBatch
 
+# So many batches are merged into one segment, so many of those into the next larger, and so on.
+MERGE_FACTOR = 16
+
 
 class History(AppendTable):
     """Every row a job has taken in, for partners and repeats that may come at any distance.
 
+    Older batches are merged into ever larger segments, sorted by ``time`` across their files, so a lookup opens a
+    number of folders that grows with the logarithm of the job's age. Merged folders that this run wrote are then
+    removed, except for the batches of a history that ``is_output``, which other systems read.
+
     Wherever rows are compared here, null agrees with null.
     """
 
+    def __init__(self, location: Location, schema: str | StructType, *, time: str, is_output: bool = False):
+        super().__init__(location, schema, time=time)
+        self.is_output = is_output
+        self._merged_by_this_run: set[range] = set()
+
+    def read(self, *, before: int | None = None) -> DataFrame:
+        segments = self._live_segments(before)
+        if not segments:
+            return super().read(before=before)
+        merged = self.spark.read.schema(self.schema).parquet(*(self._segment(span).path for span in segments))
+        return merged.unionByName(self.written(after=segments[-1].stop - 1, before=before))
+
     def around(self, wanted: DataFrame, *, before: int, reach_ms: int = 0) -> DataFrame:
         """Rows stored before a batch, among them all whose time is within ``reach_ms`` of a row of ``wanted``."""
         stored = self.read(before=before)
@@ -47,9 +67,53 @@ class History(AppendTable):
             known = self.lookup(rows, identity, before=batch_id)
             return self.append(_compare(rows, known, identity, "left_anti"), batch_id)
 
-    def whole_groups(self, new_rows: DataFrame, group: Sequence[str], batch: MicroBatch) -> DataFrame:
-        """The rows of a batch together with all earlier rows of the groups they belong to."""
-        return new_rows.unionByName(self.recall(new_rows, group, batch))
+    @cached_property
+    def _segments(self) -> set[range]:
+        names = (name for name in (self.location / "_merged").names() if name[0].isdigit())
+        return {range(*map(int, name.split("-"))) for name in names}
+
+    def _segment(self, span: range) -> Location:
+        return self.location / f"_merged/{span.start}-{span.stop}"
+
+    def _live_segments(self, before: int | None) -> list[range]:
+        """The fewest segments that hold the first batches, ascending."""
+        live: list[range] = []
+        for span in sorted(self._segments, key=lambda span: (span.start, -span.stop)):
+            if span.start == (live[-1].stop if live else 0) and (before is None or span.stop <= before):
+                live.append(span)
+        return live
+
+    def _commit(self, batch_id: int, write: Callable[[Location], None]) -> DataFrame:
+        stored = super()._commit(batch_id, write)
+        # Plans of this batch may still name what it merges, so only the merges of earlier batches are cleared up.
+        self._release_merged(self._live_segments(batch_id - 1))
+        self._merge(batch_id)
+        return stored
+
+    def _merge(self, before: int) -> None:
+        live = self._live_segments(before)
+        span = range(live[-1].stop if live else 0, before)
+        if len(span) < MERGE_FACTOR:
+            return
+        rows = self.written(after=span.start - 1, before=before)
+        while len(peers := live[1 - MERGE_FACTOR :]) == MERGE_FACTOR - 1 and len(peers[0]) <= len(span):
+            rows = rows.union(self.spark.read.schema(self.schema).parquet(*(self._segment(p).path for p in peers)))
+            span, live = range(peers[0].start, before), live[: 1 - MERGE_FACTOR]
+        with self._segment(span).draft() as draft:
+            self._write(rows.repartitionByRange(self.time, F.xxhash64(*rows.columns)), draft)
+            draft.publish_as(self._segment(span))
+        self._segments.add(span)
+        self._merged_by_this_run.add(span)
+
+    def _release_merged(self, live: list[range]) -> None:
+        if not live:
+            return
+        if not self.is_output:
+            self.release(before=live[-1].stop)
+        for span in [span for span in self._merged_by_this_run if span.stop <= live[-1].stop and span not in live]:
+            self._segment(span).discard()
+            self._segments.remove(span)
+            self._merged_by_this_run.remove(span)
 
 
 def _compare(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -13,9 +14,16 @@ from clicktide.session import is_local, settings, shuffle_width, unless_set
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import Feed
 from clicktide.storage import Location, cached, scratch_folder
+from clicktide.streaming.arrival import Backlog
 
 IDENTITY_FILE = "_job.json"
 
+# Unless a run says otherwise, a micro-batch takes in at most this much input for each task of a shuffle.
+BATCH_BYTES_PER_TASK = 64 * 2**20
+
+# A cautious figure for the Parquet input that one core takes in.
+SLOW_CORE_BYTES_PER_SECOND = 2**19
+
 # Used wherever the session does not choose otherwise.
 STREAM_DEFAULTS = {
     # State lives on disk, not on the executors' heaps, and a batch uploads only what it changed.
@@ -33,7 +41,7 @@ STREAM_DEFAULTS = {
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger. After a failure Spark hands over the same rows under the same id again."""
+    """Rows that a job takes in together. After a failure it gets the same rows under the same id again."""
 
     id: int
     rows: DataFrame
@@ -51,6 +59,10 @@ class Run:
     input at that interval until it is interrupted. A stop is not the end of the input: jobs that hold
     results back for a later event time release them only if ``end_of_input`` says that no more will come.
     ``state_partitions`` is the number of state stores of a streaming aggregate; only a first start sets it.
+
+    A backlog is worked off in micro-batches of ``max_files_per_trigger`` files or else of ``max_batch_bytes``.
+    A job that depends on arrival order cuts it by ``seq`` and by bytes alone. It fails on rows that belong
+    before ones it has processed, or with ``set_aside_strays`` puts them in its output table ``strays``.
     """
 
     def __init__(
@@ -61,7 +73,9 @@ class Run:
         *,
         trigger_seconds: float | None = None,
         max_files_per_trigger: int | None = None,
+        max_batch_bytes: int | None = None,
         state_partitions: int | None = None,
+        set_aside_strays: bool = False,
         end_of_input: bool = False,
     ):
         if end_of_input and trigger_seconds is not None:
@@ -71,8 +85,11 @@ class Run:
         self.checkpoint = Location(spark, checkpoint)
         self.trigger_seconds = trigger_seconds
         self.max_files_per_trigger = max_files_per_trigger
+        self.max_batch_bytes = max_batch_bytes or BATCH_BYTES_PER_TASK * shuffle_width(spark)
         self.state_partitions = state_partitions or _default_state_partitions(spark)
+        self.set_aside_strays = set_aside_strays
         self.end_of_input = end_of_input
+        self.by_arrival = False
 
     @classmethod
     def once(cls, spark: SparkSession) -> Run:
@@ -80,6 +97,18 @@ class Run:
         folder = scratch_folder(spark)
         return cls(spark, f"{folder}/output", f"{folder}/checkpoint", end_of_input=True)
 
+    def in_arrival_order(self) -> Run:
+        """This run, with micro-batches that follow each other in ``seq`` whatever the order of the files."""
+        ordered = copy.copy(self)
+        ordered.by_arrival = True
+        return ordered
+
+    def in_batches_within(self, seconds: float) -> Run:
+        """This run, with micro-batches so small that even slow cores finish one in the given time."""
+        limited, cores = copy.copy(self), self.spark.sparkContext.defaultParallelism
+        limited.max_batch_bytes = min(self.max_batch_bytes, int(seconds * cores * SLOW_CORE_BYTES_PER_SECOND) + 1)
+        return limited
+
     @property
     def identity(self) -> str:
         """A name for this job that all its starts share. With a batch id it identifies a batch everywhere."""
@@ -92,7 +121,12 @@ class Run:
             raise ValueError(f"{job} was started with {first}; for {parameters} use a new checkpoint and output")
 
     def stream(self, feed: Feed, path: str) -> DataFrame:
-        return feed.stream(self.spark, path, self.max_files_per_trigger)
+        if self.by_arrival:
+            # Spark would choose the files of a limited trigger by modification time, which says nothing about seq.
+            return feed.stream(self.spark, path)
+        if self.max_files_per_trigger is not None:
+            return feed.stream(self.spark, path, maxFilesPerTrigger=self.max_files_per_trigger)
+        return feed.stream(self.spark, path, maxBytesPerTrigger=self.max_batch_bytes)
 
     def consume(self, stream: DataFrame, handle: Callable[[MicroBatch], object], output_mode: str = "append") -> None:
         """Pass each micro-batch of ``stream`` to ``handle``, which must tolerate being given one twice."""
@@ -104,13 +138,22 @@ class Run:
         }
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with settings(rows.sparkSession, batch_settings), ExitStack() as cleanup:
+            with ExitStack() as cleanup:
                 handle(MicroBatch(batch_id, rows, cleanup))
 
+        backlog = Backlog(self, stream.schema) if self.by_arrival else None
+
+        def on_trigger(rows: DataFrame, trigger_id: int) -> None:
+            with settings(rows.sparkSession, batch_settings):
+                if backlog is None:
+                    on_batch(rows, trigger_id)
+                else:
+                    backlog.work_off(rows, trigger_id, on_batch)
+
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", (self.checkpoint / "stream").path)
-            .foreachBatch(on_batch)
+            .foreachBatch(on_trigger)
         )
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)

@@ -7,19 +7,19 @@ Spark holds back until the watermark passes it, emits once and forgets.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.users import identified
-
 
 def timer_log(views: DataFrame, *, after_ms: int) -> DataFrame:
     """For a stream of views: an ``arrived`` row for each, and a ``timer`` row per user and due time.
 
     ``clock_ms`` is when the row was logged. A view arrives at the start of its micro-batch, a time that
     Spark keeps for replays. So a user's views of one batch share a timer, and collapse before the shuffle
-    however busy the user is.
+    however busy the user is. A view without a user is logged too, but sets no timer and has no ``due_ms``.
     """
     now = F.current_timestamp()
-    times = (F.unix_millis("arrived_at") + after_ms).alias("due_ms"), F.unix_millis(now).alias("clock_ms")
-    arrivals = identified(views).select("seq", "user_id", now.alias("arrived_at"))
+    has_user = F.col("user_id").isNotNull()
+    due_ms = F.when(has_user, F.unix_millis("arrived_at") + after_ms)
+    times = due_ms.alias("due_ms"), F.unix_millis(now).alias("clock_ms")
+    arrivals = views.select("seq", "user_id", now.alias("arrived_at"))
 
     # One row without a user in every batch keeps the watermark moving when no views come.
     heartbeat = views.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -27,7 +27,7 @@ def timer_log(views: DataFrame, *, after_ms: int) -> DataFrame:
         arrivals.unionByName(heartbeat.select(now.alias("arrived_at")), allowMissingColumns=True)
         .withWatermark("arrived_at", f"{after_ms} milliseconds")
         .groupBy("user_id", "arrived_at")
-        .agg(F.min("seq").alias("seq"))
+        .agg(F.min(F.when(has_user, F.col("seq"))).alias("seq"))
         .where(F.col("seq").isNotNull())
     )
     return arrivals.select(F.lit("arrived").alias("kind"), "seq", "user_id", *times).unionByName(

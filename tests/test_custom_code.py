@@ -6,13 +6,18 @@ from functools import partial
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clicktide import jobs
-from clicktide.operators import records, sessions
-from clicktide.operators.custom_aggregate import Aggregate, aggregate_sessions
-from clicktide.sources.feeds import PAGE_VIEWS
+from clicktide.functions.event_time import Windows
+from clicktide.operators import custom_aggregate, custom_state, records, sessions
+from clicktide.operators.custom_aggregate import Aggregate, aggregate_sessions, aggregate_windows
+from clicktide.operators.custom_state import KeyedLogic
+from clicktide.operators.windows import window_counts
+from clicktide.session import settings
+from clicktide.sources.feeds import ORDER_FEED, PAGE_VIEWS
 from tests.support import bag, deliver_rows, feed_frame
 
 
@@ -24,6 +29,7 @@ from tests.support import bag, deliver_rows, feed_frame
         partial(records.select_users, prefix="Z", names=["jo", ""]),
         partial(records.fan_out, brief_user="probe", full_user="guest"),
         partial(records.log_messages, watched_user="probe"),
+        partial(records.flat_map, function=lambda view: [view] * (view["seq"] % 3), schema="seq bigint"),
     ],
 )
 def test_same_rows_from_a_table_and_a_stream(spark, start, awkward_shop, operator):
@@ -60,7 +66,8 @@ def test_teardown_after_a_failed_mapping(spark, tmp_path):
     assert sorted(file.suffix for file in tmp_path.iterdir()) == [".closed", ".open"]
 
 
-def test_partial_values_of_a_long_session_are_merged(spark):
+def test_partial_values_of_a_long_session_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(custom_aggregate, "MERGE_FAN_IN", 3)
     draw = random.Random(5)
     rows = [("guest", "/", time) for time in range(0, 20_000, 10)] + [("guest", "/", 500)] * 800
     rows += [(draw.choice(["guest", "b", "c"]), "/", draw.randrange(30_000)) for _ in range(800)]
@@ -93,3 +100,50 @@ def test_a_whole_window_function_sees_earlier_batches_again(start, tmp_path):
     assert bag(result.select("user_id", "window_start_ms", "path")) == bag(
         [("u", -5, "/a /b"), ("u", 0, "/a /b /c"), ("u", 5, "/c"), ("v", 0, "/x"), ("v", 5, "/x")]
     )
+
+
+@pytest.mark.parametrize(("windows", "keys"), [(Windows(10, 4, 1), ["user_id"]), (Windows.tumbling(7), [])])
+def test_an_aggregate_over_windows_with_a_hot_key(spark, monkeypatch, windows, keys):
+    monkeypatch.setattr(custom_aggregate, "MAX_OPEN_PARTIALS", 5)
+    monkeypatch.setattr(custom_aggregate, "MERGE_FAN_IN", 2)
+    views = spark.range(9_000).selectExpr("if(id % 3 = 0, 'guest', string(id % 7)) user_id", "id % 3 * id % 50 ts_ms")
+    counter = Aggregate(int, lambda count, view: count + 1, int.__add__, int, "views bigint")
+    assert bag(aggregate_windows(views, counter, windows, keys)) == bag(window_counts(views, windows, keys))
+
+
+def test_stateful_code_with_a_join_spreads_a_hot_key(spark):
+    def number(count, record):
+        return count + 1, [{"seq": record["seq"], "number": count, "task": TaskContext.get().partitionId()}]
+
+    logic = KeyedLogic(int, number, "seq bigint, number bigint, task int", join=int.__add__)
+    records_of_one_key = spark.range(20_000).selectExpr("'guest' AS _key", "id AS seq")
+    no_states = spark.createDataFrame([], custom_state.STATE_SCHEMA)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        outcome = custom_state.run_by_key(records_of_one_key, no_states, logic)
+        rows = outcome.where("row IS NOT NULL").select("row.*").toPandas()
+    assert len(rows) == 20_000 and (rows["seq"] == rows["number"]).all()
+    assert rows["task"].value_counts().max() < 10_000
+
+
+def test_stateful_code_can_clear_its_state(start, tmp_path):
+    def fill_basket(basket, view):
+        if view["url"] == "/pay":
+            return None, [{"seq": view["seq"], "item": item} for item in basket]
+        return [*basket, view["url"]], []
+
+    logic = KeyedLogic(list, fill_basket, "seq bigint, item string")
+    for first_seq, urls in [(1, ["/a"]), (2, ["/b", "/pay"]), (4, ["/c", "/pay", "/pay"])]:
+        views = deliver_rows(tmp_path / "views", [("u", url, None) for url in urls], first_seq)
+        rows = jobs.custom.custom_keyed_state(start(), views=views, logic=logic)
+    assert bag(rows) == bag([(3, "/a"), (3, "/b"), (5, "/c")])
+
+
+def test_a_late_order_can_leave_a_cogroup_without_rows(start, tmp_path):
+    def views_without_orders(orders, views):
+        return [] if orders else [{"views": len(views)}]
+
+    options = {"function": views_without_orders, "columns": "views int", "order_key": "lower(user_id)", "size_ms": 10}
+    views = deliver_rows(tmp_path / "views", [("u", "/", 9)] + [("guest", "/", 10)] * 10_000)
+    for placed, expected in [([], [("u", 0, 1), ("guest", 10, 10_000)]), ([("o", "U", 0)], [("guest", 10, 10_000)])]:
+        orders = deliver_rows(tmp_path / "orders", placed, feed=ORDER_FEED)
+        assert bag(jobs.custom.custom_window_cogroup(start(), orders=orders, views=views, **options)) == bag(expected)

@@ -3,12 +3,15 @@
 import json
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clicktide import jobs
 from clicktide.plans.catalog import QUERIES
 from clicktide.sinks.documents import BulkIndex, FolderIndex, open_index
 from clicktide.sinks.relational import RelationalTable, embedded_database_url
+from clicktide.sinks.stores import FolderStore
 from clicktide.sinks.tables import read_table
 from clicktide.sources.topics import RECORDS, FolderTopic
 from clicktide.storage import Location
@@ -36,6 +39,16 @@ def test_archive_files_stay_within_their_size(start, tmp_path, quarantine):
     )
 
 
+def test_archive_files_appear_during_a_backlog_and_one_long_line_does_not_shrink_them(start, tmp_path):
+    for first_seq in (0, 10_000):
+        rows = [("u", "/" * 4_000, 1), *(("u", "/", time) for time in range(4_000))]
+        views = deliver_rows(tmp_path / "views", rows, first_seq)
+    jobs.delivery.rolling_file_archive(start(), views=views, max_file_bytes=20_000, max_idle_seconds=0.001)
+    for batch_id in (0, 1):
+        sizes = [file.stat().st_size for file in tmp_path.glob(f"output/archive/batch={batch_id}/*.txt")]
+        assert max(sizes) <= 20_000 and sum(sizes) / len(sizes) > 10_000
+
+
 def test_archive_refuses_a_trigger_that_would_keep_files_waiting(start, tmp_path):
     with pytest.raises(ValueError, match="too late"):
         jobs.delivery.rolling_file_archive(start(trigger_seconds=301), views=str(tmp_path))
@@ -134,3 +147,30 @@ def test_bulk_requests_name_each_document_by_its_view(start, tmp_path, quarantin
         {"": None},
     ]
     assert quarantine("seq") == bag([(2,)])
+
+
+def test_a_store_keeps_each_keys_last_value_through_a_failed_write(start, tmp_path, quarantine):
+    class FailsHalfway(FolderStore):
+        def upsert(self, entries):
+            super().upsert(entries.limit(1))
+            raise ConnectionError("outage made up for the test")
+
+    def deliver(first_seq, rows, **writer):
+        records = deliver_rows(tmp_path / "views", rows, first_seq)
+        entries = {"key": "user_id", "value": "upper(url)", "address": str(tmp_path), "collection": "store"}
+        jobs.delivery.custom_store_writer(start(), records=records, **entries, **writer)
+
+    first = [("a", "/old", 9), ("b", "/old", 9), ("", "", 9), (None, "/", 9)]
+    deliver(1, first)
+    with pytest.raises(StreamingQueryException, match="outage"):
+        busy = [("a", "/busy", 1)] * 5_000 + [("a", "/new", 1), ("b", None, 1), ("c", "/new", 1)]
+        deliver(5, busy, connect=lambda spark, address, name: FailsHalfway(Location(spark, address) / name))
+    deliver(1, first)
+    assert bag(pq.read_table(tmp_path / "store")) == bag([("a", "/NEW"), ("b", "/OLD"), ("c", "/NEW"), ("", "")])
+    assert quarantine("seq") == bag([(4,), (5_006,)])
+
+
+def test_latest_urls_reach_a_named_store(start, tmp_path):
+    views = deliver_rows(tmp_path / "views", [("a", "/1", 2), ("a", "/2", 1)])
+    jobs.delivery.latest_url_upsert(start(), views=views, address=str(tmp_path))
+    assert bag(pq.read_table(tmp_path / "clicks")) == bag([("a", "/2")])

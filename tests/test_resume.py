@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from clicktide.jobs import JOBS
+from clicktide.plans import custom
 from clicktide.plans.catalog import statement
 from clicktide.sources.feeds import SITE_PAGES
 from clicktide.storage import Location
@@ -48,6 +49,7 @@ class Case:
 
 
 NEED_ARRIVAL_ORDER = [
+    "bounded_url_view_counts",
     "buffered_batch_delivery",
     "deduplicate_views",
     "event_time_timers",
@@ -62,6 +64,7 @@ NEED_ARRIVAL_ORDER = [
     "watermark_trace",
 ]
 TAKE_ANY_ORDER = [
+    "abandoned_basket_alerts",
     "connect_payment_logs",
     "ingest_click_lines",
     "latest_url_upsert",
@@ -98,6 +101,12 @@ CASES = [
     Case("word_count_stream", lines="text_lines"),
     Case("word_count_changelog", in_order=True, lines="text_lines"),
     Case("catalog_lookup", extra=("received_at", "user_id", "url", "ts_ms")),
+    Case("custom_keyed_state", in_order=True, options={"logic": custom.URL_STREAKS, "where": "url IS NOT NULL"}),
+    Case("custom_window_cogroup", options=custom.VIEW_SHARES),
+    Case(
+        "custom_window_aggregate",
+        options={"aggregate": custom.URL_CONCENTRATION, "slide_ms": 2_000, "where": "url IS NOT NULL"},
+    ),
     Case("hourly_site_views", "site_views_per_window"),
     Case("order_view_full_outer_join", "order_view_window_join", options={"how": "full"}),
     Case("punctuated_watermark_trace", "watermark_trace", True, options={"delay_ms": 0, "marker_user": "probe"}),
@@ -147,7 +156,7 @@ def run_in_parts(case: Case, whole_shop: str, folder: Path, spark: SparkSession)
             forget_last_commit(folder / "checkpoint")
         run = Run(spark, str(folder / "output"), str(folder / "checkpoint"), end_of_input=is_last)
         result = until_it_survives(partial(job, run, **folders, **options))
-    assert_matches_sql(result.drop(*case.extra), statement(case.query), whole_shop)
+    assert_matches_sql(result.drop(*case.extra).withColumnRenamed("key", "user_id"), statement(case.query), whole_shop)
 
 
 @pytest.fixture(scope="module")

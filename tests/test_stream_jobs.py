@@ -128,6 +128,13 @@ def test_a_load_that_comes_again_changes_nothing(start, tmp_path):
     assert bag(rollup) == bag([("/", 0, 5, 3), ("/", hour, 2, 2)])
 
 
+def test_loads_that_come_twice_before_one_run_count_once(start, tmp_path):
+    load = [("a", "/", 1), ("a", "/", 1), ("b", "/", 2)]
+    for rows in (load[:2], load, load):
+        loads = deliver_rows(tmp_path / "loads", rows)
+    assert bag(jobs.traffic.incremental_url_rollup(start(), loads=loads)) == bag([("/", 0, 3, 2)])
+
+
 def test_a_notice_delivered_late_clears_its_failure(start, tmp_path, output):
     tries = [("o", "phone", 1_000), (None, "phone", 1_000), ("p", "phone", None)]
     app = deliver_rows(tmp_path / "app", tries, feed=APP_PAYMENTS)
@@ -179,16 +186,16 @@ def test_a_bounded_outer_join_waits_for_the_slower_input(start, tmp_path):
 
     for _ in range(2):
         orders = deliver_rows(tmp_path / "orders", [("o", "u", 101)], feed=ORDER_FEED)
-    views = deliver_times(tmp_path / "views", [105, 115, 9_000])
+    views = deliver_times(tmp_path / "views", [105, 115, 9_000], first_seq=7)
     assert join() == bag([(101, 105)])
-    deliver_rows(tmp_path / "orders", [("p", "v", 9_000)], first_seq=2, feed=ORDER_FEED)
-    deliver_times(tmp_path / "views", [9_001], first_seq=4)
+    deliver_rows(tmp_path / "orders", [("p", "v", 9_000)], first_seq=9, feed=ORDER_FEED)
+    deliver_times(tmp_path / "views", [9_001], first_seq=10)
     assert join() == bag([(101, 105), (None, 115)])
 
 
 def test_a_bounded_interval_join_pairs_across_a_stop(start, tmp_path):
-    orders = deliver_rows(tmp_path / "orders", [("o", "u", 100_000)], feed=ORDER_FEED)
-    for first_seq, times in [(1, [94_999, 110_000, 110_001]), (4, [95_000])]:
+    orders = deliver_rows(tmp_path / "orders", [("o", "u", 100_000)], first_seq=100, feed=ORDER_FEED)
+    for first_seq, times in [(110, [94_999, 110_000, 110_001]), (113, [95_000])]:
         views = deliver_times(tmp_path / "views", times, first_seq)
         pairs = jobs.joins.order_view_interval_join(start(), orders=orders, views=views, max_lateness_ms=15_001)
     assert bag(pairs.select("view_ts_ms")) == bag([(95_000,), (110_000,)])

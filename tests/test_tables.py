@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktide import storage
 from clicktide.functions.event_time import DAY_MS
 from clicktide.sinks import tables
-from clicktide.sinks.tables import MAX_LOOKUP_DAYS, AppendTable, KeyedTable, read_table
+from clicktide.sinks.tables import MAX_LOOKUP_RANGES, AppendTable, KeyedTable, read_table
 from clicktide.storage import Location
 from clicktide.streaming.memory import History, Pending
 from tests.support import bag, frame
@@ -58,7 +58,7 @@ def test_snapshots_bound_a_read_and_only_a_runs_own_batches_are_removed(spark, l
     assert all("batch=4" in file or "batch=5" in file for file in table.read().inputFiles())
 
 
-@pytest.mark.parametrize("days", [2, MAX_LOOKUP_DAYS + 5])
+@pytest.mark.parametrize("days", [2, MAX_LOOKUP_RANGES + 5])
 def test_a_lookup_asks_parquet_for_the_touched_times_only(spark, location, days):
     history = History(location, SCHEMA, time="value")
     wanted = [("a", day * DAY_MS) for day in range(days)] + [(None, None)]
@@ -68,6 +68,15 @@ def test_a_lookup_asks_parquet_for_the_touched_times_only(spark, location, days)
     assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("listed_steps", [8, 10_000])
+def test_a_wild_clock_does_not_widen_a_lookup_to_the_whole_history(spark, monkeypatch, listed_steps):
+    monkeypatch.setattr(tables, "MAX_LISTED_STEPS", listed_steps)
+    times = [5, *((20_000 + day) * DAY_MS for day in range(100))]
+    ranges = tables.touched_ranges(frame(spark, "value bigint", zip(times)), "value", reach_ms=1)
+    assert len(ranges) <= MAX_LOOKUP_RANGES and ranges[0] == (4, 6)
+    assert all(any(low < time < high for low, high in ranges) for time in times)
+
+
 def test_pending_rows_are_those_of_the_batch_before(spark, location):
     pending = Pending(location, SCHEMA)
     assert pending.load(before=0).isEmpty()

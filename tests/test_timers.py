@@ -87,12 +87,13 @@ def test_activity_chains_cross_blocks(spark, after_ms):
 def test_clock_timers_survive_a_stop_and_a_crash(start, tmp_path):
     views = deliver_rows(tmp_path / "views", [("a", "/", 1), ("a", "/", None), ("", "/", 1), (None, "/", 1)])
     log = jobs.timers.processing_time_timers(start(), views=views, after_ms=2_000)
-    assert bag(log.select("kind", "seq")) == bag([("arrived", 1), ("arrived", 2), ("arrived", 3)])
+    assert bag(log.select("kind", "seq")) == bag(("arrived", seq) for seq in (1, 2, 3, 4))
+    assert bag(log.where("due_ms IS NULL").select("seq", "user_id")) == bag([(4, None)])
 
     forget_last_commit(tmp_path / "checkpoint")
     deliver_rows(tmp_path / "views", [("a", "/", 1)], first_seq=5)
     log = jobs.timers.processing_time_timers(start(end_of_input=True), views=views, after_ms=2_000).collect()
-    arrived, fired = ([row for row in log if row.kind == kind] for kind in ("arrived", "timer"))
+    arrived, fired = ([row for row in log if row.kind == kind and row.due_ms] for kind in ("arrived", "timer"))
     assert len(arrived) == 4 and all(row.due_ms == row.clock_ms + 2_000 for row in arrived)
     assert bag((row.user_id, row.due_ms) for row in fired) == bag({(row.user_id, row.due_ms) for row in arrived})
     assert sorted(row.seq for row in fired) == [1, 3, 5]
