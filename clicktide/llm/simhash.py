@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.bk_tree import TREE, Forest
@@ -61,11 +61,10 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep, with all its columns, one row of each of the ``near_duplicate_groups``: one with the least ``doc_id``."""
-    first = F.min(F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_hash").alias("identity")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _identity(F.col("text_hash"))))
     keepers = _group_members(docs, shingle_words, max_distance).groupBy("root").agg(first["identity"].alias("identity"))
-    identity = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
     return (
-        docs.select(F.struct("*").alias("doc"), identity.alias("identity"))
+        docs.select(F.struct("*").alias("doc"), _identity(F.xxhash64(whole_text())))
         .join(keepers, "identity", "left_semi")
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
         .where(F.col("copy") == 1)
@@ -92,6 +91,11 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return visits.mapInArrow(partial(_search_trees, radius=max_distance), "node long, root long")
 
 
+def _identity(text_hash: Column) -> Column:
+    """Equal only for repeated rows. As one plain string, it lets a join and a window share their shuffle."""
+    return F.concat_ws(":", "doc_id", text_hash).alias("identity")
+
+
 def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and ``fingerprint``, and its group's least fingerprint, ``root``."""
     hashed = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
