@@ -60,6 +60,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, np.searchsorted(ends, ends[start] + max_bytes, "right") - 1)
         yield texts.slice(start, stop - start)
         start = stop
+    # Arrow's allocator would keep what the slices needed for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

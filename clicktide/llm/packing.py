@@ -10,7 +10,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -28,7 +28,7 @@ SEQUENCES = """
     section long, step_id long, sequence_id long, context_size int, input_ids array<int>,
     pieces array<struct<doc_id: long, start: long, length: long, ids_crc32: long, doc_tokens: long, offset: long>>
 """
-ENCODE_BYTES = 2**23
+ENCODE_BYTES = 6 * 2**20
 MAX_POOL_DOCS = 2**15
 
 # Sequence and step ids count up within a task, below the bits that hold its partition.
@@ -99,15 +99,13 @@ def pack_documents(
                 yield Document(label, doc_id, np.concatenate([ids, end]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_step = first_sequence = TaskContext.get().partitionId() * IDS_PER_TASK
+        step_ids, sequence_ids = (count(TaskContext.get().partitionId() * IDS_PER_TASK) for _ in range(2))
         for pool in _pools(tokenize(batches), layout.pool_tokens):
             windows = fill_windows([len(doc.ids) for doc in pool], layout.tiers)
-            steps, rows = balance_steps(windows, layout.step_tokens), []
-            for step_id, step in enumerate(steps, first_step):
-                for window in step:
-                    rows.append({"step_id": step_id, "sequence_id": first_sequence + len(rows), **_row(window, pool)})
-            first_step, first_sequence = first_step + len(steps), first_sequence + len(rows)
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            for step, step_id in zip(balance_steps(windows, layout.step_tokens), step_ids):
+                rows = [{"step_id": step_id, "sequence_id": next(sequence_ids), **_row(each, pool)} for each in step]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+            pool.clear()
 
     section = (F.lit(0) if section is None else section).cast("long").alias("section")
     return docs.select(section, "doc_id", whole_text().alias("text")).mapInArrow(pack, SEQUENCES)

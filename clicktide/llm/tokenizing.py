@@ -36,9 +36,10 @@ class TextEncoder:
         """The ids of each text."""
         if self._by_word:
             words, owners = split_words(texts)
-            encoded = words.dictionary_encode()
-            ids = self._recall(encoded.dictionary).take(encoded.indices)
-            ends = ids.offsets.to_numpy()[np.searchsorted(owners, np.arange(1, len(texts)))]
+            words, first_words = words.dictionary_encode(), np.searchsorted(owners, np.arange(1, len(texts)))
+            ids = self._recall(words.dictionary).take(words.indices)
+            ends = ids.offsets.to_numpy()[first_words]
+            pa.default_memory_pool().release_unused()
         else:
             ids = pa.concat_arrays([self._encode_texts(part.to_pylist()) for part in slices(texts)])
             ends = ids.offsets.to_numpy()[1:-1]
