@@ -3,14 +3,14 @@
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.arrow import to_records
+from clicktide.functions.arrow import map_records, to_records
 from clicktide.llm.columnar import arrow_schema, whole_text
 from clicktide.llm.template_compiler import compile_template
 from clicktide.operators import ordered
@@ -31,9 +31,13 @@ CHATML = r"""
 """
 CHATML_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
-SEGMENTS = "conv_id long, position long, formatted string, loss_spans array<struct<start: long, end: long>>"
+SEGMENTS = (
+    "conv_id long, position long, is_last boolean, formatted string, loss_spans array<struct<start: long, end: long>>"
+)
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-DIGESTS_PER_BATCH = 10_000
+
+# An audit holds this many segments of a conversation to see whether it has them all.
+MAX_HELD_SEGMENTS = 1024
 
 
 def format_conversations(
@@ -63,9 +67,9 @@ def format_conversations(
     def segment(row: dict) -> dict:
         role = escape(row["role"], control_strings).replace("\n", r"\n")
         message = {"role": role, "content": escape(row["text"], control_strings)}
-        position = row["number"] - 1
-        out = render(message, position, row["has_next"] is None)
-        return {"conv_id": row["conv_id"], "position": position, "formatted": out.text, "loss_spans": out.generated}
+        place = {"conv_id": row["conv_id"], "position": row["number"] - 1, "is_last": row["has_next"] is None}
+        out = render(message, place["position"], place["is_last"])
+        return {**place, "formatted": out.text, "loss_spans": out.generated}
 
     def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,18 +124,26 @@ def audit_chatml(segments: DataFrame) -> DataFrame:
     """Read ChatML segments back, and give per conversation the sizes and digests of its turns and its masked text.
 
     ``turns_sha256`` covers each role and text followed by a line feed; ``loss_chars`` and ``loss_sha256`` cover the
-    unescaped text under the mask. SHA-256 is sequential, so one task streams a conversation, a segment at a time.
+    unescaped text under the mask. A conversation whose segments lie together is read where it is. The others are
+    gathered, and since SHA-256 is sequential, one task streams through each of them a segment at a time.
     """
-    schema = arrow_schema(DIGESTS)
-
-    def audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in to_records(batch))
-        digests = (_digest(conv_id, group) for conv_id, group in groupby(rows, itemgetter("conv_id")))
-        while some := list(islice(digests, DIGESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
 
-    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.mapInArrow(audit_batches, DIGESTS)
+    def digest_in_place(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, group in groupby(rows, itemgetter("conv_id")):
+            held = list(islice(group, MAX_HELD_SEGMENTS))
+            if held[-1]["is_last"] and all(row["position"] == place for place, row in enumerate(held)):
+                yield {"conv_id": conv_id, "digest": _digest(conv_id, held)}
+            else:
+                yield from chain(held, group)
+
+    def digest_the_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, group in groupby(rows, itemgetter("conv_id")):
+            first = next(group)
+            yield first["digest"] or _digest(conv_id, chain([first], group))
+
+    mixed = map_records(segments, digest_in_place, f"{SEGMENTS}, digest struct<{DIGESTS}>")
+    gathered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return map_records(gathered, digest_the_rest, DIGESTS)
 
 
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
