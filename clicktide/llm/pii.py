@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
 
-def _is_card_number(value: str) -> bool:
+def is_card_number(value: str) -> bool:
+    """Whether a value has 14 to 19 digits that pass the Luhn check."""
     digits = _digits(value)
     luhn_terms = (sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
     return 14 <= len(digits) <= 19 and sum(luhn_terms) % 10 == 0
@@ -59,7 +61,7 @@ STRICT_FINDERS = (
         hint=r"@[A-Za-z0-9-]+\.",
     ),
     Finder("ip", r"(?<!\d)\d++(?:\.\d++){3}", hint=r"\d\.\d+\.\d+\.\d", accept=lambda match: _is_ipv4(match[0])),
-    Finder("card", r"\d(?:[ -]?\d){13,}", accept=lambda match: _is_card_number(match[0])),
+    Finder("card", r"\d(?:[ -]?\d){13,}", accept=lambda match: is_card_number(match[0])),
     Finder("phone", r"\+\d[ ().\d-]+\d", accept=lambda match: 10 <= len(_digits(match[0])) <= 15),
 )
 
@@ -205,7 +207,7 @@ def _features(text: str, span: Candidate) -> list[int]:
         *(span.kind == kind for kind in KINDS),
         *(value.count(mark) for mark in " .-(:+["),
         *(len(value), len(groups), sum(groups), min(groups), max(groups), groups[0], groups[-1]),
-        span.verified,
+        _passes_by_itself(span.kind, value),
         value.startswith("0"),
         DATE.match(value) is not None,
     ]
@@ -217,6 +219,12 @@ def _features(text: str, span: Candidate) -> list[int]:
     return [min(int(feature), LEVELS - 1) for feature in of_format + of_context]
 
 
+def _passes_by_itself(kind: str, value: str) -> bool:
+    """Whether the strict check accepts the value alone. In its text it may have run into a neighbouring number."""
+    matches = ((finder, regex.fullmatch(finder.pattern, value)) for finder in STRICT_FINDERS if finder.kind == kind)
+    return any(match and finder.accept(match) for finder, match in matches)
+
+
 def _distance(cues: re.Pattern, before: str) -> int:
     return min((len(before) - cue.end() for cue in cues.finditer(before)), default=LEVELS)
 

@@ -1,6 +1,6 @@
 """Made-up annotated sentences, from which a personal-data model can be trained before real annotations exist.
 
-Each holds one random value, either personal or a harmless look-alike, after a telling phrase or after none.
+Each holds one or two random values, either personal or harmless look-alikes, after a telling phrase or after none.
 """
 
 import random
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.llm.columnar import arrow_schema
+from clicktide.llm.pii import is_card_number
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -22,7 +23,8 @@ PERSONAL = (
     ("phone", "0^ ## ## ## ##|0^## ######|^#########|^##-####|^## ### ####", "call me on|phone:|tel.|fax|mobile"),
     ("national_id", "^##-##-####", "|ssn|social security number|taxpayer"),
     ("national_id", "^########|^## ## ####", "ssn:|social security number|passport"),
-    ("card", "4### #### #### ####|5###-####-####-####|4###############|4############", "card|card number|visa:"),
+    ("card", "4### #### #### ####|5###-####-####-####|^###############|3##############", "|card|card number|visa:"),
+    ("card", "4############", "card|visa:"),
     ("iban", "DE## #### #### #### #### ##|GB##BANK##############|FR## #### #### #### #### ###", "|iban|bank account"),
     ("ip", "1##.^#.^.1##|^#.^#.1##.^#|2001:%:%:%:%:%:%:%|2a02:%::%:%", "|logged in from|ip|client"),
 )
@@ -46,12 +48,17 @@ def starter_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
 
 
 def _example(draw: random.Random, is_personal: bool) -> dict:
-    kind, formats, phrases = draw.choice(PERSONAL) if is_personal else (None, *draw.choice(HARMLESS))
-    phrase = draw.choice([str.lower, str.capitalize])(draw.choice(phrases.split("|")))
-    before = _fill(draw, "* " * draw.randrange(8)) + (phrase and f"{phrase} ")
-    value = _fill(draw, draw.choice(formats.split("|")))
-    after = draw.choice(["", ".", ",", "\n"]) + _fill(draw, " *" * draw.randrange(8))
-    return {"text": before + value + after, "spans": [(kind, len(before), len(before + value))] if kind else []}
+    text, spans = _fill(draw, " *" * draw.randrange(8)), []
+    for _ in range(draw.choice([1, 1, 2])):
+        kind, formats, phrases = draw.choice(PERSONAL) if is_personal else (None, *draw.choice(HARMLESS))
+        phrase = draw.choice([str.lower, str.capitalize])(draw.choice(phrases.split("|")))
+        value = _fill(draw, draw.choice(formats.split("|")))
+        if kind == "card" and not phrase:
+            # Nothing but its check digit tells such a card from any other number.
+            value = next(filter(is_card_number, (value[:-1] + digit for digit in string.digits)))
+        text = " ".join(filter(None, [text, phrase, value]))
+        spans += [(kind, len(text) - len(value), len(text))] if kind else []
+    return {"text": text + draw.choice(["", ".", ",", "\n"]) + _fill(draw, " *" * draw.randrange(8)), "spans": spans}
 
 
 def _fill(draw: random.Random, form: str) -> str:

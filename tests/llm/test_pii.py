@@ -74,6 +74,7 @@ def test_context_decides_what_is_redacted(spark, model):
         "ask jo [at] example [dot] org or jo@example.org.": "ask [EMAIL] or [EMAIL].",
         "SSN 123-45-6789 since 2021-03-14": "SSN [NATIONAL_ID] since 2021-03-14",
         "root@10.0.0.1 paid with 4111 1111 1111 1111": "[EMAIL] paid with [CARD]",
+        "from 10.0.0.17 4111111111111111 +1 (202) 555-0143 10.0.0.1": "from [IP] [CARD] [PHONE] [IP]",
         "Version 2.0, 1999-2004, at 12:30:45": "Version 2.0, 1999-2004, at 12:30:45",
         "": "",
         None: None,
@@ -100,5 +101,9 @@ def test_query(spark, medium_shop):
     for doc, row in zip(docs, records(queries.document_personal_data(spark, medium_shop)), strict=True):
         spans = plain_scan(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        found = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row["spans"])]
+        assert [span for span in found if span in spans] == spans
+        # All that the model adds here are valid values which the plain scan lost to a neighbouring number.
+        assert all(plain_scan(doc["text"][start:end]) == [(kind, 0, end - start)] for kind, start, end in found)
         assert row["n_email"] + row["n_ip"] + row["n_card"] + row["n_phone"] == len(spans)
