@@ -30,11 +30,11 @@ def margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 
 
 def fit_boosted_trees(
-    features: np.ndarray, truth: np.ndarray, *, rounds: int = 50, depth: int = 4, rate: float = 0.3, ridge: float = 1.0
+    features: np.ndarray, truth: np.ndarray, *, count: int = 50, depth: int = 4, rate: float = 0.3, ridge: float = 1.0
 ) -> list[Tree]:
-    """Fit one tree per round to the gradient and curvature of the loss so far (Friedman, 2001)."""
+    """Fit ``count`` trees, each to the gradient and curvature of the loss so far (Friedman, 2001)."""
     trees, total = [], np.zeros(len(features))
-    for _ in range(rounds):
+    for _ in range(count):
         predicted = sigmoid(total)
         gradient, curvature = truth - predicted, predicted * (1 - predicted)
         nodes, levels = np.zeros(len(features), np.int64), []

@@ -6,12 +6,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.arrow import map_records, to_records
-from clicktide.llm.columnar import arrow_schema, whole_text
+from clicktide.functions.arrow import map_records
+from clicktide.llm.columnar import whole_text
 from clicktide.llm.template_compiler import compile_template
 from clicktide.operators import ordered
 
@@ -62,7 +61,6 @@ def format_conversations(
     if any(len(control) < 2 or {"\\", "&"} & set(control) for control in control_strings):
         raise ValueError("a control string needs two characters or more, and neither a backslash nor an ampersand")
     render = compile_template(template, {**(constants or {}), "add_generation_prompt": add_generation_prompt})
-    schema = arrow_schema(SEGMENTS)
 
     def segment(row: dict) -> dict:
         role = escape(row["role"], control_strings).replace("\n", r"\n")
@@ -71,10 +69,6 @@ def format_conversations(
         out = render(message, place["position"], place["is_last"])
         return {**place, "formatted": out.text, "loss_spans": out.generated}
 
-    def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([segment(row) for row in to_records(batch)], schema)
-
     messages = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
     numbered = ordered.running(
         messages,
@@ -84,7 +78,7 @@ def format_conversations(
         number=ordered.count(),
         has_next=ordered.following(F.lit(True)),
     )
-    return numbered.drop("turn").mapInArrow(render_batches, SEGMENTS)
+    return map_records(numbered.drop("turn"), lambda rows: map(segment, rows), SEGMENTS)
 
 
 def join_segments(segments: DataFrame, max_turns: int = 1024) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.columnar import PerWorker
 from clicktide.operators.ordered import BLOCK, descending, with_blocks
+from clicktide.session import shuffle_width
 from clicktide.storage import materialize
 
 # The head is the fewest dimensions that hold this share of the candidates' squared lengths.
@@ -72,11 +73,11 @@ def quantize(embeddings: DataFrame, scale: float = 256) -> DataFrame:
     return usable.select("vec_id", F.transform(scaled, lambda component: F.floor(component)).alias("vector"))
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, block_bytes: int = 2**23) -> DataFrame:
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, block_bytes: int = 2**25) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both sides have the columns that ``quantize`` returns. Candidates are cut by length into shards, and queries into
-    blocks, of about ``block_bytes``; a task holds one of each. A query goes only to the shards that are long enough
+    blocks, of up to ``block_bytes``; a task holds one of each. A query goes only to the shards that are long enough
     to matter. Broadcast are the rotation, ``SEED_ROWS`` candidates and one length per shard.
 
     A query never finds its own id, ties go to the smaller ``vec_id``, and with fewer than ``k`` candidates it gets
@@ -87,10 +88,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, blo
         raise ValueError("k must be at least 1")
     queries, candidates = _stored(queries), _stored(candidates)
     dimensions = max(side.agg(F.max(F.size("vector"))).first()[0] or 1 for side in (queries, candidates))
-    block_rows = max(block_bytes // (8 * dimensions), 1)
+    block_rows, row_count = max(block_bytes // (8 * dimensions), 1), candidates.count()
+    shard_rows = min(block_rows, max(row_count // shuffle_width(candidates.sparkSession), SEED_ROWS))
 
     longest_first = [descending("squared_length"), F.col("vec_id")]
-    shards = with_blocks(candidates, order=longest_first, block_rows=block_rows).withColumnRenamed(BLOCK, "shard")
+    shards = with_blocks(candidates, order=longest_first, block_rows=shard_rows, row_count=row_count)
+    shards = shards.withColumnRenamed(BLOCK, "shard")
     longest = shards.groupBy("shard").agg(F.sqrt(F.max("squared_length")).alias("length")).toArrow()
     rotation = _fit_rotation(candidates, dimensions)
     seeds = rotation.apply(candidates.orderBy(*longest_first).limit(SEED_ROWS).toArrow())

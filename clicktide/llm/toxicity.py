@@ -28,7 +28,7 @@ MIN_LIFT = 4
 
 # Every term is taken to have had this many more harmless uses, which keeps rare ones from being blamed.
 PRIOR_USES = 3.0
-EM_ROUNDS = 30
+EM_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -164,7 +164,7 @@ def _fit_noisy_or(
     """Expectation-maximisation: a term's probability is the blame that it gets for toxic documents, per use."""
     unexplained = 0.01
     chances, all_uses = np.full(term_count, 0.001), np.bincount(terms, uses, term_count)
-    for _ in range(EM_ROUNDS):
+    for _ in range(EM_STEPS):
         evidence = np.bincount(owners, uses * -np.log1p(-chances)[terms], len(toxic))
         blame = toxic / -np.expm1(-unexplained - evidence)
         chances = chances * np.bincount(terms, uses * blame[owners], term_count) / (all_uses + PRIOR_USES)
