@@ -22,6 +22,9 @@ from clicktide.storage import Location
 if TYPE_CHECKING:
     from clicktide.streaming.runner import Run
 
+UNKNOWN_SIZE = 2**60
+GUESSED_ROW_BYTES = 32
+
 
 class ArrivalOrderError(RuntimeError):
     """Input came that belongs before rows already processed, or after the declared end of the input."""
@@ -122,8 +125,7 @@ class Backlog:
         if plan.exists():
             return plan.read_json()
         last_id, last_cuts = last_plan.read_json() if last_plan.exists() else (trigger_id - 1, [])
-        # Spark knows the size of the trigger's files without reading them.
-        parts = -(-rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // self.run.max_batch_bytes)
+        parts = -(-_size_bytes(rows) // self.run.max_batch_bytes)
         shares = [part / parts for part in range(1, parts)]
         cuts = rows.agg(F.percentile_approx("seq", shares, 20 * parts)).first()[0] if shares else None
         return plan.write_json_once((last_id + len(last_cuts) + 1, sorted(set(cuts or []))))
@@ -136,6 +138,12 @@ class Backlog:
         return progress.newer(rows)
 
 
+def _size_bytes(rows: DataFrame) -> int:
+    """The size of a trigger's files, which Spark knows without reading them; failing that, a guess from its rows."""
+    known = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return known if known < UNKNOWN_SIZE else rows.count() * GUESSED_ROW_BYTES
+
+
 def greatest(*values: int | None) -> int | None:
     """The greatest of those values that are known."""
     return max((value for value in values if value is not None), default=None)

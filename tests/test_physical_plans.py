@@ -1,13 +1,14 @@
 """Properties of the physical plans that only matter on a large cluster."""
 
 import re
+import uuid
 
 import pytest
 
-from clicktide.operators import catalog, sharding, skew
+from clicktide.operators import catalog, ordered, sharding, skew
 from clicktide.plans.catalog import QUERIES
 from clicktide.session import settings
-from clicktide.sources.feeds import PAGE_VIEWS, SITE_PAGES
+from clicktide.sources.feeds import PAGE_VIEWS, SITE_PAGES, Feed
 from tests.support import bag
 
 
@@ -47,6 +48,30 @@ def test_a_running_value_without_a_key_gathers_only_block_summaries(spark, small
     assert "partial_max" in summaries.partition("SinglePartition")[2]
 
 
+def test_a_large_table_gets_more_blocks_and_tasks_and_finds_them_in_compiled_code(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 100)
+    numbered = ordered.running(spark.range(25_600), order=["id"], row_no=ordered.count())
+    assert re.search(r"hashpartitioning\(_block#\d+, 64\)", plan_of(numbered)) and "lambda" not in plan_of(numbered)
+    assert numbered.where("row_no = id + 1").count() == 25_600
+
+
+@pytest.mark.parametrize("name", ["order_view_interval_join", "order_view_window_groups", "event_time_timers"])
+def test_a_stream_job_scans_its_views_once(spark, small_shop, tmp_path, monkeypatch, name):
+    stream = Feed.stream
+
+    def leave_a_mark(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    def marked_stream(feed, *arguments, **options):
+        rows = stream(feed, *arguments, **options)
+        return rows.mapInArrow(leave_a_mark, rows.schema) if feed == PAGE_VIEWS else rows
+
+    monkeypatch.setattr(Feed, "stream", marked_stream)
+    assert QUERIES[name](spark, small_shop).count() > 0
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_sharding_moves_no_rows(spark, small_shop):
     views = PAGE_VIEWS.table(spark, small_shop)
     for sharded in (sharding.evenly(views, 4), sharding.by_key(views, 4, key="user_id")):
