@@ -8,7 +8,7 @@ from clicktide.operators.skew import Salting
 from clicktide.storage import materialize
 
 
-def contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def collapse(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the edges in memory by as few that connect the same nodes: from each node to the least it reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))

@@ -23,7 +23,7 @@ MEASURES = """
 def repetition_rules(
     docs: DataFrame, *, min_repeat_words: int = 5, max_covered_fraction: float = 0.2, max_repeat_words: int = 100
 ) -> DataFrame:
-    """Measure the repetition within each ``text`` and add the verdict ``kept``. One pass, no shuffle.
+    """Measure the repetition within each ``text`` and decide whether it is ``kept``. One pass, no shuffle.
 
     Words are runs between ASCII white space and compare exactly. A repeat is a sequence of ``min_repeat_words``
     or more that occurs twice in the text; occurrences may overlap. These columns are added:

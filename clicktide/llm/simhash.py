@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.bk_tree import TREE, Forest
 from clicktide.llm.columnar import annotate, as_lists, offsets, ranges, split_words, whole_text
-from clicktide.llm.components import component_roots, contract
+from clicktide.llm.components import component_roots, collapse
 from clicktide.operators.skew import Salting
 from clicktide.session import shuffle_width
 from clicktide.storage import materialize
@@ -136,12 +136,12 @@ def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
         for start in range(0, len(probes), PROBES_AT_ONCE):
             some, trees = probes[start : start + PROBES_AT_ONCE], rows[start : start + PROBES_AT_ONCE]
             forest = Forest.from_arrow(batch["tree"][trees[0] : trees[-1] + 1])
-            pending.append(np.stack(contract(*forest.search(some, trees - trees[0], radius))))
+            pending.append(np.stack(collapse(*forest.search(some, trees - trees[0], radius))))
             pending_edges += pending[-1].shape[1]
             if pending_edges > MAX_PENDING_EDGES:
-                yield pa.record_batch(list(contract(*np.hstack(pending))), ["node", "root"])
+                yield pa.record_batch(list(collapse(*np.hstack(pending))), ["node", "root"])
                 pending, pending_edges = pending[:1], 0
-    yield pa.record_batch(list(contract(*np.hstack(pending))), ["node", "root"])
+    yield pa.record_batch(list(collapse(*np.hstack(pending))), ["node", "root"])
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> dict:
