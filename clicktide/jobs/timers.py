@@ -33,11 +33,9 @@ class _EventTimers:
         row_count, pending = after.rows - before.rows, self.pending.load(before=batch.id)
         traced = batch.cache(watermarks.with_high_water(rows, start_ms=before.high_water_ms, row_count=row_count))
         row_count += pending.count() if batch.id else 0
-        matched = timers.fire(set_timers(traced).unionByName(pending), traced, row_count)
-        # Planning the match has sampled the traced views, which filled their cache.
-        rows.unpersist()
-        outcome = batch.cache(matched)
+        outcome = batch.cache(timers.fire(set_timers(traced).unionByName(pending), traced, row_count))
         self.pending.save(outcome.where(F.col("tick_seq").isNull()), batch.id)
+        rows.unpersist()
         return traced, outcome.where(F.col("tick_seq").isNotNull())
 
     def fire_the_rest(self) -> tuple[DataFrame, int]:

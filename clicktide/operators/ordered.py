@@ -24,6 +24,9 @@ SPLIT = "_split"
 # A table that would give the session's blocks more rows than this gets more blocks, and more tasks with them.
 MAX_BLOCK_ROWS = 1_000_000
 
+# An expression with this many comparisons is still small enough for the JVM to compile.
+MAX_TREE_COMPARISONS = 96
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -203,17 +206,29 @@ def with_cuts(rows: DataFrame, column: str, cuts: Sequence[int]) -> DataFrame:
 def _with_cuts_passed(rows: DataFrame, names: Sequence[str], cuts: np.ndarray) -> DataFrame:
     """Add ``BLOCK``: how many of the ``2**n - 1`` cuts sort at or before the named columns, by binary search.
 
-    Each level of the search is a generator of one row. Spark compiles those like projections, but does not
-    inline them into each other, which would give an expression of exponential size.
+    The first levels are one tree of conditions. Each further one is a generator of one row: Spark compiles those like
+    projections, but does not inline them into each other, which would give an expression of exponential size.
     """
-    columns, rows = rows.columns, rows.withColumn(BLOCK, F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
+
+    def has_passed(cut: Sequence[str]) -> str:
+        test = f"{names[-1]} >= {cut[-1]}"
+        for name, value in zip(names[-2::-1], cut[-2::-1]):
+            test = f"IF({name} = {value}, {test}, {name} > {value})"
+        return test
+
+    def tree(low: int, high: int) -> str:
+        middle = (low + high) // 2
+        if middle == low:
+            return str(low)
+        cut = [f"{value}L" for value in cuts[(middle << further_levels) - 1]]
+        return f"IF({has_passed(cut)}, {tree(middle, high)}, {tree(low, middle)})"
+
+    further_levels = (len(cuts) * len(names) // MAX_TREE_COMPARISONS).bit_length()
+    columns, rows = rows.columns, rows.withColumn(BLOCK, F.expr(tree(0, (len(cuts) + 1) >> further_levels)))
+    for power in reversed(range(further_levels)):
         level = cuts[2**power - 1 :: 2 ** (power + 1)]
-        has_passed = "true"
-        for name, values in reversed(list(zip(names, level.T))):
-            cut = f"get(from_json('{json.dumps(values.tolist())}', 'array<bigint>'), {BLOCK})"
-            has_passed = f"IF({name} = {cut}, {has_passed}, {name} > {cut})"
-        rows = rows.select(*columns, F.expr(f"stack(1, 2 * {BLOCK} + int({has_passed}))").alias(BLOCK))
+        cut = [f"get(from_json('{json.dumps(values.tolist())}', 'array<bigint>'), {BLOCK})" for values in level.T]
+        rows = rows.select(*columns, F.expr(f"explode(array(2 * {BLOCK} + int({has_passed(cut)})))").alias(BLOCK))
     return rows
 
 
