@@ -10,26 +10,40 @@ only the stretches around doubtful columns are searched, and all stretches of ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.columnar import alphabet, code_points, ranges, slices, whole_text
 
-# Signs and the letters that they may stand for, and characters that are put between letters to break a word up.
+# Signs and the letters that they may stand for.
 LEET = {
     "!": "il", "$": "s", "+": "t", "0": "o", "1": "il", "2": "z", "3": "e", "4": "a",
     "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a", "|": "il", "€": "e",
 }
-SPACERS = " *-./_~\u00ad·\u200b\u200c\u200d"
+
+# Greek and Cyrillic letters, in lower case, and the Latin ones that they or their capitals look like.
+HOMOGLYPHS = {
+    "α": "a", "β": "b", "ε": "e", "η": "hn", "ι": "i", "κ": "k", "μ": "mu", "ν": "nv", "ο": "o", "ρ": "p", "τ": "t",
+    "υ": "uy", "χ": "x", "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c",
+    "т": "t", "у": "y", "х": "x", "ѕ": "s", "і": "i", "ј": "j",
+}
+
+# Signs that blot out a vowel, and characters that are put into a word to break it up.
+MASKS = {"#": "aeiou", "*": "aeiou"}
+SPACERS = "*-./_~­·​‌‍⁠﻿"
+
+# The most characters between the letters of a spelled-out word. Texts lie further apart, so no word spans two.
+MAX_GAP = 3
 
 # What the channel charges, in nats.
 LEET_COST = 1.0
+MASK_COST = 4.0
 SIGN_WITHIN_WORD_COST = 5.0
 DROP_SPELLING_GAP_COST = 0.5
 DROP_STRAY_SPACER_COST = 5.0
@@ -125,56 +139,97 @@ class Lattice:
     """The columns of a slice of texts. ``plain`` takes each at face value, as its letter or as a break."""
 
     def __init__(self, texts: pa.Array):
-        points, self.starts = code_points(pc.ascii_lower(texts), end="\n" * HISTORY)
+        points, self.starts = code_points(texts, end="\n" * HISTORY)
         characters, self._places = alphabet(points)
-        plain = np.array([ord(char.lower()[0]) if char.isalpha() else BREAK for char in characters], "<u4")
-        self._lookalikes = np.array([LEET.get(char, "") for char in characters], "<U2").view("<u4").reshape(-1, 2)
+        characters = [_plain_form(char) for char in characters]
+        plain = np.array([ord(char) if char.isalpha() else BREAK for char in characters], "<u4")
         self.plain, self.symbols = plain.take(self._places), _symbols(plain).take(self._places)
+        readings = LEET | HOMOGLYPHS | MASKS
+        self._lookalikes = np.array([readings.get(char, "") for char in characters]).view("<u4").reshape(len(plain), -1)
+
+        def among(some: Container[str]) -> np.ndarray:
+            return np.array([char in some for char in characters]).take(self._places)
 
-        letter = self.symbols > 0
-        sign = (self._lookalikes[:, 0] > 0).take(self._places)
-        spacer = np.array([char in SPACERS for char in characters]).take(self._places)
+        letter, sign = self.symbols > 0, among(LEET)
         unit = letter | sign
-        single = unit & ~_before(unit) & ~_after(unit)
-        gap = spacer & _before(single) & _after(single)
-        spelling_gap = gap & (_before(gap, 2) | _after(gap, 2))
-        stray_spacer = spacer & (points != BREAK) & _before(unit) & _after(unit)
+        enclosed = _before(unit) & _after(unit)
+        spelling_gap = _spelling_gaps(unit)
+        stray_spacer = among(SPACERS) & enclosed
 
-        # A sign may be a letter if it is spelled out or stands near one. Three equal signs are decoration.
+        # A sign may be a letter if it is spelled out or stands near one, a homoglyph only near a Latin letter.
         doubled = np.where(letter, self.plain == _before(self.plain), sign & (points == _before(points)))
         in_run = doubled & (_before(doubled) | _after(doubled))
-        sign &= ~in_run & ~_after(in_run)
-        anchored = letter | spelling_gap
-        for _ in range(HISTORY):
-            anchored |= sign & (_before(anchored) | _after(anchored))
-
-        self._is_leet = sign & anchored
-        self._within_word = self._is_leet & _before(unit) & _after(unit)
+        sign &= ~_decoration(sign & (in_run | _after(in_run)), letter)
+        leet = _near(letter | spelling_gap, sign)
+        homoglyph = _near(letter & (self.plain <= ord("z")), among(HOMOGLYPHS))
+        repeated = doubled & (letter | leet)
+
+        self._is_mask = among(MASKS) & enclosed & ~spelling_gap
+        self._is_substitute = leet | homoglyph | self._is_mask
+        self._within_word = homoglyph | (self._is_substitute & enclosed)
         self._droppable = [
+            # A gap is charged for once, however wide it is.
+            (spelling_gap & _before(spelling_gap), 0.0),
             (spelling_gap, DROP_SPELLING_GAP_COST),
-            (in_run & letter, DROP_FROM_RUN_COST),
+            (repeated & in_run, DROP_FROM_RUN_COST),
             (stray_spacer, DROP_STRAY_SPACER_COST),
-            (doubled & anchored, DROP_FROM_PAIR_COST),
+            (repeated, DROP_FROM_PAIR_COST),
         ]
-        self.is_disguised = self._is_leet | spelling_gap | (in_run & letter)
-        self.is_doubtful = self.is_disguised | stray_spacer | (doubled & anchored)
+        self.is_disguised = self._is_substitute | spelling_gap | (repeated & in_run)
+        self.is_doubtful = self.is_disguised | stray_spacer | repeated
 
     def arcs(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All arcs of these columns: which of them each belongs to, what it emits, and its channel cost."""
         masks, costs = zip(*self._droppable)
         drop_cost = np.select([mask[columns] for mask in masks], costs, np.inf)
         dropped = np.flatnonzero(drop_cost < np.inf)
-        leet = np.flatnonzero(self._is_leet[columns])
-        lookalikes = self._lookalikes[self._places[columns[leet]]]
+        substitutes = np.flatnonzero(self._is_substitute[columns])
+        lookalikes = self._lookalikes[self._places[columns[substitutes]]]
+        substitute_cost = np.where(self._is_mask[columns[substitutes]], MASK_COST, LEET_COST)
         signs, choices = np.nonzero(lookalikes)
         groups = [
             (np.arange(len(columns)), self.plain[columns], self._within_word[columns] * SIGN_WITHIN_WORD_COST),
-            (leet[signs], lookalikes[signs, choices], np.full(len(signs), LEET_COST)),
+            (substitutes[signs], lookalikes[signs, choices], substitute_cost[signs]),
             (dropped, np.full(len(dropped), NOTHING, np.uint32), drop_cost[dropped]),
         ]
         return tuple(np.concatenate(parts) for parts in zip(*groups))
 
 
+def _plain_form(char: str) -> str:
+    """A character in lower case, and in its ordinary form if it is a wide, circled or otherwise styled one."""
+    ordinary = unicodedata.normalize("NFKC", char)
+    return (ordinary if len(ordinary) == 1 else char).lower()[0]
+
+
+def _spelling_gaps(unit: np.ndarray) -> np.ndarray:
+    """The columns between three or more lone letters or signs that follow each other at one short distance."""
+    lone = np.flatnonzero(unit & ~_before(unit) & ~_after(unit))
+    widths = np.diff(lone) - 1
+    is_even = (np.diff(widths, prepend=0) == 0) | (np.diff(widths, append=0) == 0)
+    gaps = np.flatnonzero(is_even & (widths <= MAX_GAP))
+    return _marked(lone[gaps] + 1, widths[gaps], len(unit))
+
+
+def _decoration(in_run: np.ndarray, letter: np.ndarray) -> np.ndarray:
+    """The columns of those runs of equal signs that do not lie between two letters."""
+    starts, ends = np.flatnonzero(in_run != _before(in_run)).reshape(-1, 2).T
+    is_open = ~(letter[starts - 1] & letter[ends])
+    return _marked(starts[is_open], (ends - starts)[is_open], len(in_run))
+
+
+def _marked(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    marks = np.zeros(size, bool)
+    marks[ranges(starts, lengths)] = True
+    return marks
+
+
+def _near(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The candidates that a short, unbroken row of candidates connects to an anchor."""
+    for _ in range(HISTORY):
+        anchors = anchors | (candidates & (_before(anchors) | _after(anchors)))
+    return anchors & candidates
+
+
 def _before(values: np.ndarray, distance: int = 1) -> np.ndarray:
     return np.roll(values, distance)
 

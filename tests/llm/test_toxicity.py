@@ -25,6 +25,20 @@ DISGUISES = {
     "id\u200biot!": "idiot",
     "l0$3r w0r7h-l355": "loser worthless",
     "good book, 1234": "good book",
+    "i. d. i. o. t.": "idiot",
+    "s - t - u - p - 1 - d": "stupid",
+    "l  o  s  e  r": "loser",
+    "m,o,r,o,n": "moron",
+    "i\nd\ni\no\nt": "idiot",
+    "l̶o̶s̶e̶r̶": "loser",
+    "i*d*i*o*t": "idiot",
+    "m0000r0n": "moron",
+    "st*pid m#ron": "stupid moron",
+    "stu*pid": "stupid",
+    "ＩＤＩＯＴ 𝐥𝐨𝐬𝐞𝐫 ⓜⓞⓡⓞⓝ": "idiot loser moron",
+    "іdіоt ΜΟRON": "idiot moron",
+    "good$$$ !!!book": "good book",
+    "Сорок, καρτ": "сорок καρτ",
 }
 
 
@@ -47,9 +61,16 @@ def test_disguises_are_undone(spark, model):
     assert [" ".join(row["restored_text"].split()) for row in restored] == list(DISGUISES.values())
 
 
-def test_viterbi_finds_the_cheapest_path(model):
+def test_a_text_is_restored_alike_whatever_its_neighbours(model):
+    texts = ["i d", "i o t", "", "m000", "ron", "a", "a", "a", "st*", "\u043e", *DISGUISES]
+    alone = [model.characters.restore(pa.array([text]))[0].as_py() for text in texts]
+    assert model.characters.restore(pa.array(texts)).to_pylist() == alone
+
+
+@pytest.mark.parametrize("characters", ["idoot10 .", "dt000*\u043e ,"])
+def test_viterbi_finds_the_cheapest_path(model, characters):
     draw = random.Random(13)
-    texts = ["".join(draw.choices("idoot10 .", k=draw.randrange(9))) for _ in range(120)]
+    texts = ["".join(draw.choices(characters, k=draw.randrange(9))) for _ in range(120)]
     for text, restored in zip(texts, model.characters.restore(pa.array(texts)).to_pylist()):
         lattice, costs = Lattice(pa.array([text])), {}
         columns = [list(zip(*lattice.arcs(np.array([column]))[1:])) for column in range(len(text) + HISTORY)]
