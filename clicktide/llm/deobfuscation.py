@@ -36,7 +36,10 @@ HOMOGLYPHS = {
 
 # Signs that blot out a vowel, and characters that are put into a word to break it up.
 MASKS = {"#": "aeiou", "*": "aeiou"}
-SPACERS = "*-./_~­·​‌‍⁠﻿"
+SPACERS = (
+    "*-./_~·\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}"
+)
 
 # The most characters between the letters of a spelled-out word. Texts lie further apart, so no word spans two.
 MAX_GAP = 3
