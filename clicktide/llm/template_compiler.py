@@ -25,8 +25,9 @@ from clicktide.llm.template_syntax import (
     parse,
 )
 
-# Stops a template that doubles a value over and over. Printing a text, however long, is not limited.
+# These stop a template that doubles a value over and over. Printing a text, however long, is not limited.
 MAX_JOINED_CHARS = 2**26
+MAX_LIST_ITEMS = 256
 
 # What constant folding knows of a name whose value is only known while rendering.
 VARIES = object()
@@ -49,6 +50,16 @@ def _add(left: object, right: object) -> object:
     return _join(left, right) if isinstance(left, str) else operator.index(left) + right
 
 
+def _list(*items: object) -> tuple:
+    reached = list(items)
+    for item in reached:
+        if len(reached) > MAX_LIST_ITEMS:
+            raise TemplateError(f"a list exceeds {MAX_LIST_ITEMS} items, counting those of the lists within it")
+        if isinstance(item, tuple):
+            reached += item
+    return items
+
+
 def _item(container: object, key: object) -> object:
     if isinstance(container, dict):
         return container.get(key)
@@ -58,7 +69,7 @@ def _item(container: object, key: object) -> object:
 
 OPERATIONS: dict[str, Callable] = {
     "[]": _item,
-    "list": lambda *items: items,
+    "list": _list,
     "~": _join,
     "+": _add,
     "-": operator.sub,

@@ -98,6 +98,8 @@ def parse(source: str) -> Block:
         return _Parser(source).block()
     except RecursionError:
         raise TemplateError("the template is nested too deeply") from None
+    except SyntaxError as error:
+        raise TemplateError(f"a literal is malformed: {error.msg}") from None
 
 
 def _tokens(source: str) -> Iterator[tuple[str, str]]:

@@ -63,6 +63,9 @@ def test_opening_and_closing_go_with_the_first_and_last_message():
         "{{ " + "(" * 2000 + " }}",
         "{% for a in [1] %}{% for b in [1] %}{% endfor %}{% endfor %}",
         "{% set x = 'abcdefgh' %}" + "{% set x = x ~ x %}" * 40,
+        "{% set a = 1 %}{% set b = 1 %}" + "{% set a = [a, a] %}{% set b = [b, b] %}" * 60 + "{{ a == b }}",
+        "{% set key = m.role %}" + "{% set key = [key, key] %}" * 60 + "{{ m[key] }}",
+        r"{{ '\x' }}",
     ],
     ids=lambda body: body[:30],
 )
