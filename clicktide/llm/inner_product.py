@@ -78,7 +78,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, blo
 
     Both sides have the columns that ``quantize`` returns. Candidates are cut by length into shards, and queries into
     blocks, of up to ``block_bytes``; a task holds one of each. A query goes only to the shards that are long enough
-    to matter. Broadcast are the rotation, ``SEED_ROWS`` candidates and one length per shard.
+    to matter, and a shard only to the blocks with such a query. Broadcast are the rotation, ``SEED_ROWS`` candidates
+    and two numbers per shard.
 
     A query never finds its own id, ties go to the smaller ``vec_id``, and with fewer than ``k`` candidates it gets
     all. Rows with a null id or vector take no part, and of rows with the same id only the least vector does. Shorter
@@ -94,34 +95,18 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, *, blo
     longest_first = [descending("squared_length"), F.col("vec_id")]
     shards = with_blocks(candidates, order=longest_first, block_rows=shard_rows, row_count=row_count)
     shards = shards.withColumnRenamed(BLOCK, "shard")
-    longest = shards.groupBy("shard").agg(F.sqrt(F.max("squared_length")).alias("length")).toArrow()
     rotation = _fit_rotation(candidates, dimensions)
     seeds = rotation.apply(candidates.orderBy(*longest_first).limit(SEED_ROWS).toArrow())
-    shared = PerWorker(queries.sparkSession, lambda: (rotation, seeds, longest))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation, seeds, longest = shared.get()
-        for tile in (tile for batch in batches for tile in _tiles(batch)):
-            asked = rotation.apply(tile)
-            scores, ids = _search(asked, seeds, k, np.full(len(tile), NO_SCORE), np.full(len(tile), NO_ID))
-            reach = np.outer(asked.lengths, longest["length"]) * (1 + ROUNDING_SLACK)
-            rows, places = np.nonzero(reach >= scores[:, -1:])
-            query = {"vec_id": asked.ids[rows], "vector": tile["vector"].take(rows)}
-            floor = {"floor": scores[rows, -1], "floor_id": ids[rows, -1]}
-            yield pa.record_batch({**query, "shard": longest["shard"].to_numpy()[places], **floor})
+    blocks, copies = _meetings(_with_floors(queries, seeds, shards, rotation, k), shards, block_rows)
+    shared = PerWorker(queries.sparkSession, lambda: rotation)
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        rotation, *_ = shared.get()
-        matches = [np.empty((3, 0), np.int64)]
-        if len(block):
+        rotation, matches = shared.get(), [np.empty((3, 0), np.int64)]
+        if len(block) and len(shard):
             offered = rotation.apply(shard.sort_by([("squared_length", "descending"), ("vec_id", "ascending")]))
             matches += [_matches(tile, rotation, offered, k) for tile in _tiles(block)]
         return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score"])
 
-    block_count = queries.count() // block_rows + 1
-    routed = queries.mapInArrow(route, "vec_id long, vector array<long>, shard int, floor long, floor_id long")
-    blocks = routed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(block_count)))
-    copies = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         blocks.groupBy("block", "shard")
@@ -145,6 +130,47 @@ def _stored(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _with_floors(queries: DataFrame, seeds: Vectors, shards: DataFrame, rotation: Rotation, k: int) -> DataFrame:
+    """Add a query's k-th best seed as ``floor`` and ``floor_id``, and the ``last_shard`` that may score as much."""
+    longest = shards.groupBy("shard").agg(F.sqrt(F.max("squared_length")).alias("length")).toArrow().sort_by("shard")
+    shared = PerWorker(queries.sparkSession, lambda: (rotation, seeds, *(column.to_numpy() for column in longest)))
+
+    def meet_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rotation, seeds, shard_numbers, lengths = shared.get()
+        for tile in (tile for batch in batches for tile in _tiles(batch)):
+            asked = rotation.apply(tile)
+            scores, ids = _search(asked, seeds, k, np.full(len(tile), NO_SCORE), np.full(len(tile), NO_ID))
+            # An integer vector that is shorter than 1 is zero, and any candidate reaches its floor.
+            needed = scores[:, -1] / (np.maximum(asked.lengths, 1) * (1 + ROUNDING_SLACK))
+            last_shard = np.r_[-1, shard_numbers][np.searchsorted(-lengths, -needed, "right")].astype(np.int32)
+            floor = {"floor": scores[:, -1], "floor_id": ids[:, -1], "last_shard": last_shard}
+            yield pa.record_batch({"vec_id": tile["vec_id"], "vector": tile["vector"], **floor})
+
+    fields = "vec_id long, vector array<long>, floor long, floor_id long, last_shard int"
+    return materialize(queries.mapInArrow(meet_seeds, fields).where(F.col("last_shard") >= 0))
+
+
+def _meetings(queries: DataFrame, shards: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the candidates of every ``block`` and ``shard`` that have to meet.
+
+    Queries that need the most shards form the first blocks, so a shard is copied for the first so many blocks only.
+    """
+    blocks = with_blocks(queries, order=[descending("last_shard"), F.col("vec_id")], block_rows=block_rows)
+    blocks = blocks.withColumnRenamed(BLOCK, "block")
+    depths = blocks.groupBy("block").agg(F.max("last_shard").alias("depth")).toArrow().sort_by("block")
+    numbers, depths = (column.to_numpy() for column in depths)
+    reached = np.arange(depths.max(initial=-1) + 1, dtype=np.int32)
+    demand = pa.table({"shard": reached, "last_block": numbers[np.searchsorted(-depths, -reached, "right") - 1]})
+    demanded = shards.join(F.broadcast(shards.sparkSession.createDataFrame(demand)), "shard")
+
+    each_shard = F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard")
+    each_block = F.explode(F.sequence(F.lit(0), "last_block")).alias("block")
+    return (
+        blocks.select("block", each_shard, "vec_id", "vector", "floor", "floor_id"),
+        demanded.select(each_block, "shard", "vec_id", "vector", "squared_length"),
+    )
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions), np.int64)
     matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)

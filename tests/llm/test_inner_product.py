@@ -37,6 +37,29 @@ def test_many_shards_and_blocks_with_ties_and_copies(spark, monkeypatch, seed_ro
     assert bag(found) == bag(brute_force(dict(enumerate(matrix.astype(int).tolist())), list(range(0, 900, 5)), 5))
 
 
+def test_a_shard_is_copied_only_for_the_blocks_that_reach_it(spark):
+    vectors = spark.range(64).selectExpr("id as vec_id", "array(1L) as vector", "1L as squared_length")
+    asked = vectors.selectExpr("*", "0L as floor", "0L as floor_id", "if(vec_id % 16 = 0, 5, 0) as last_shard")
+    blocks, copies = inner_product._meetings(asked, vectors.selectExpr("*", "int(vec_id % 8) as shard"), 16)
+    meetings = [(0, shard) for shard in range(6)] + [(block, 0) for block in (1, 2, 3)]
+    assert bag(blocks.select("block", "shard").distinct()) == bag(meetings)
+    assert bag(copies.select("block", "shard")) == bag(meetings * 8)
+
+
+def test_queries_whose_best_scores_are_negative_reach_the_shortest_vectors(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "SEED_ROWS", 8)
+    plain = {0: [-3, -1], **{vec_id: [vec_id, vec_id % 7] for vec_id in range(1, 200)}}
+    vectors = quantize(embeddings(spark, plain.items()), scale=1)
+    found = top_inner_products(vectors.where("vec_id < 2"), vectors, 5, block_bytes=16 * 2 * 8)
+    assert bag(found) == bag(brute_force(plain, [0, 1], 5))
+
+
+def test_blocks_and_shards_that_stay_empty_lose_nothing(spark):
+    plain = {vec_id: [vec_id - 1, 3 - vec_id] for vec_id in range(5)}
+    vectors = quantize(embeddings(spark, plain.items()), scale=1)
+    assert bag(top_inner_products(vectors, vectors, 2, block_bytes=1)) == bag(brute_force(plain, list(plain), 2))
+
+
 def test_odd_vectors(spark):
     usable = {1: [0.5, -0.001], 2: [-1.0], 3: [], 4: [8e6, 8e6, 1.0], 5: [8e6, 8e6, 0.99]}
     unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
