@@ -15,11 +15,25 @@ from clicktide.streaming.rollup import HourlyRollup
 from clicktide.streaming.runner import MicroBatch, Run
 
 
+class _Presence:
+    """Remembers in which windows each user has been seen."""
+
+    def __init__(self, run: Run, windows: Windows):
+        self._seen = History(run.checkpoint / "presence", visitors.PRESENCE_SCHEMA, time="span_ms")
+        self._windows = windows
+
+    def newcomers(self, views: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The presence that a batch's views add to that of the batches before it."""
+        present = batch.cache(visitors.presence(views, self._windows))
+        known = self._seen.lookup(present, ["span_ms", "user_id"], before=batch.id)
+        return self._seen.append(visitors.new_presence(present, known), batch.id)
+
+
 @stream_job("size_ms", "slide_ms")
 def views_per_visitor(run: Run, *, views: str, size_ms: int = 10_000, slide_ms: int = 2_000) -> DataFrame:
     """Keep the site's views, exact visitors and their ratio per sliding window in the table traffic."""
     windows = Windows(size_ms, slide_ms)
-    seen = History(run.checkpoint / "presence", visitors.PRESENCE_SCHEMA, time="span_ms")
+    presence = _Presence(run, windows)
     traffic = KeyedTable(
         run.output / "traffic",
         "window_start_ms bigint, window_end_ms bigint, views bigint, visitors bigint, ratio double",
@@ -32,20 +46,31 @@ def views_per_visitor(run: Run, *, views: str, size_ms: int = 10_000, slide_ms:
         return visitors.with_ratio(windows.with_end(sums))
 
     def count(batch: MicroBatch) -> None:
-        present = batch.cache(visitors.presence(batch.rows, windows))
-        known = seen.lookup(present, ["span_ms", "user_id"], before=batch.id)
-        newcomers = seen.append(visitors.new_presence(present, known), batch.id)
-        traffic.merge(visitors.window_traffic(batch.rows, newcomers, windows), batch.id, totals)
+        rows = batch.cache(batch.rows)
+        traffic.merge(visitors.window_traffic(rows, presence.newcomers(rows, batch), windows), batch.id, totals)
 
     run.consume(run.stream(PAGE_VIEWS, views).select("user_id", "ts_ms"), count)
     return traffic.read()
 
 
-@stream_job()
+@stream_job("size_ms", "slide_ms")
 def unique_visitors(run: Run, *, views: str, size_ms: int = 10_000, slide_ms: int = 2_000) -> DataFrame:
     """Keep the site's exact number of visitors per sliding window in the table traffic."""
-    traffic = views_per_visitor(run, views=views, size_ms=size_ms, slide_ms=slide_ms)
-    return traffic.select("window_start_ms", "window_end_ms", "visitors")
+    windows = Windows(size_ms, slide_ms)
+    presence = _Presence(run, windows)
+    traffic = KeyedTable(
+        run.output / "traffic",
+        "window_start_ms bigint, window_end_ms bigint, visitors bigint",
+        key=["window_start_ms", "window_end_ms"],
+        time="window_start_ms",
+    )
+
+    def count(batch: MicroBatch) -> None:
+        newcomers = presence.newcomers(batch.rows, batch)
+        traffic.accumulate(windows.with_end(visitors.window_visitors(newcomers, windows)), batch.id)
+
+    run.consume(run.stream(PAGE_VIEWS, views).select("user_id", "ts_ms"), count)
+    return traffic.read()
 
 
 @stream_job()

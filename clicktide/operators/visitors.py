@@ -5,6 +5,7 @@ presence is instead kept as a bit per window, 64 consecutive windows to a row, w
 than there are views. The bits are spelled out only after the shuffle, where they are counted at once.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from clicktide.functions.numeric import quotient
 
 SPAN_BITS = 6
 WINDOWS_PER_SPAN = 2**SPAN_BITS
+SET_BITS_OF_BYTE = [[bit for bit in range(8) if byte >> bit & 1] for byte in range(256)]
 
 PRESENCE_SCHEMA = "span bigint, span_ms bigint, user_id string, windows bigint"
 
@@ -57,18 +59,14 @@ def new_presence(current: DataFrame, known: DataFrame) -> DataFrame:
     return fresh.where(F.col("windows") != 0)
 
 
+def window_visitors(present: DataFrame, windows: Windows) -> DataFrame:
+    """Per window, the number of ``visitors`` marked in ``present``."""
+    return _visits(present, windows).groupBy("window_start_ms").agg(F.count("*").alias("visitors"))
+
+
 def window_traffic(views: DataFrame, present: DataFrame, windows: Windows) -> DataFrame:
     """Per window, the number of ``views`` and the number of ``visitors`` marked in ``present``."""
-    window_no = F.col("span") * WINDOWS_PER_SPAN + F.col("bit")
-    visits = (
-        present.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WINDOWS_PER_SPAN - 1))))
-        .where(F.bit_get("windows", "bit") == 1)
-        .select(
-            (window_no * windows.slide_ms + windows.offset_ms % windows.slide_ms).alias("window_start_ms"),
-            F.lit(0).alias("views"),
-            F.lit(1).alias("visitors"),
-        )
-    )
+    visits = _visits(present, windows).withColumns({"views": F.lit(0), "visitors": F.lit(1)})
     hits = windows.assign(views).select("window_start_ms", F.lit(1).alias("views"), F.lit(0).alias("visitors"))
     return (
         hits.unionByName(visits)
@@ -101,3 +99,15 @@ def with_hour(views: DataFrame) -> DataFrame:
 def with_ratio(traffic: DataFrame) -> DataFrame:
     """Add ``ratio``, the views per visitor."""
     return traffic.withColumn("ratio", F.col("views") / F.col("visitors"))
+
+
+def _visits(present: DataFrame, windows: Windows) -> DataFrame:
+    """A ``window_start_ms`` for every set bit. Masks are looked up a byte at a time, so unset bits give no rows."""
+    set_bits = F.from_json(F.lit(json.dumps(SET_BITS_OF_BYTE)), "array<array<int>>")
+    byte = F.call_function("shiftrightunsigned", "windows", "shift").bitwiseAND(255).cast("int")
+    window_no = F.col("span") * WINDOWS_PER_SPAN + F.col("shift") + F.col("bit")
+    return (
+        present.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(WINDOWS_PER_SPAN - 1), F.lit(8))))
+        .withColumn("bit", F.explode(set_bits[byte]))
+        .select((window_no * windows.slide_ms + windows.offset_ms % windows.slide_ms).alias("window_start_ms"))
+    )

@@ -55,7 +55,16 @@ def test_a_large_table_gets_more_blocks_and_tasks_and_finds_them_in_compiled_cod
     assert numbered.where("row_no = id + 1").count() == 25_600
 
 
-@pytest.mark.parametrize("name", ["order_view_interval_join", "order_view_window_groups", "event_time_timers"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_view_interval_join",
+        "order_view_window_groups",
+        "event_time_timers",
+        "views_per_visitor",
+        "unique_visitors",
+    ],
+)
 def test_a_stream_job_scans_its_views_once(spark, small_shop, tmp_path, monkeypatch, name):
     stream = Feed.stream
 
