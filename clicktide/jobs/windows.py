@@ -16,7 +16,14 @@ from clicktide.jobs.registry import stream_job
 from clicktide.operators import ranking, sessions, users
 from clicktide.operators.lateness import URL_COUNT_SCHEMA
 from clicktide.operators.skew import Salting
-from clicktide.operators.windows import apply_per_window, count_users, count_views, mean_time
+from clicktide.operators.windows import (
+    apply_per_window,
+    count_users,
+    count_views,
+    mean_time,
+    overlap_much,
+    window_counts,
+)
 from clicktide.sinks.tables import KeyedTable, any_of, touched_ranges
 from clicktide.sources.feeds import PAGE_VIEWS, VIEW_SCHEMA
 from clicktide.streaming import bounded
@@ -28,13 +35,18 @@ RANKING_SCHEMA = "window_start_ms bigint, window_end_ms bigint, place int, url s
 
 
 class _WindowUpdates:
-    """The current ``views``, or with ``of_mean`` the ``mean_ts_ms``, of the windows that each batch changes."""
+    """The current ``views``, or with ``of_mean`` the ``mean_ts_ms``, of the windows that each batch changes.
+
+    A streaming aggregate copies each view into all its windows. Where these overlap much, each batch is counted per
+    pane instead, and added to totals in the checkpoint.
+    """
 
     def __init__(
         self, run: Run, views: str, windows: Windows, keys: list[str], lateness_ms: int | None, of_mean: bool = False
     ):
         run.pin("lateness", {"max_lateness_ms": lateness_ms})
         self.run, self.key, self.views = run, [*keys, "window_start_ms"], run.stream(PAGE_VIEWS, views)
+        self.windows, self.keys, self.by_pane = windows, keys, overlap_much(windows) and not of_mean
         self.aggregate = apply_per_window(self.views, windows, keys, mean_time if of_mean else count_views)
         self.open_windows = None if lateness_ms is None else bounded.OpenWindows(run, windows, keys, lateness_ms)
 
@@ -43,16 +55,27 @@ class _WindowUpdates:
             mean = quotient(F.col("time_sum"), F.col("views"))
             handle(replace(batch, rows=self.open_windows.advance(batch).withColumn("mean_ts_ms", mean)))
 
-        if self.open_windows is None:
-            self.run.consume(self.aggregate, handle, output_mode="update")
-        else:
+        if self.open_windows is not None:
             self.run.consume(self.views, handle_views)
+        elif self.by_pane:
+            self._consume_by_pane(handle)
+        else:
+            self.run.consume(self.aggregate, handle, output_mode="update")
 
     def upsert_to(self, name: str) -> DataFrame:
         table = KeyedTable(self.run.output / name, self.aggregate.schema, key=self.key)
         self.consume(lambda batch: store_updates(table, batch))
         return table.read()
 
+    def _consume_by_pane(self, handle: Callable[[MicroBatch], object]) -> None:
+        key = [*self.key, "window_end_ms"]
+        totals = KeyedTable(self.run.checkpoint / "totals", self.aggregate.schema, key=key, time="window_start_ms")
+
+        def add(batch: MicroBatch) -> None:
+            handle(replace(batch, rows=totals.accumulate(window_counts(batch.rows, self.windows, self.keys), batch.id)))
+
+        self.run.consume(self.views.select(*self.keys, "ts_ms"), add)
+
 
 @stream_job("size_ms", "slide_ms")
 def url_view_counts(

@@ -13,7 +13,7 @@ from clicktide.functions.numeric import quotient, widened
 # for example with ``agg`` or ``applyInPandas``.
 WindowFunction = Callable[[GroupedData], DataFrame]
 
-# Where a view lies in more windows than this, a table is counted per pane before it is spread over them.
+# Where a view lies in more windows than this, views are counted per pane before they are spread over them.
 MAX_DIRECT_OVERLAP = 4
 
 
@@ -44,9 +44,14 @@ def count_users(groups: GroupedData) -> DataFrame:
     return groups.agg(F.count_distinct("user_id").alias("visitors"))
 
 
+def overlap_much(windows: Windows) -> bool:
+    """Whether a view lies in so many windows that counting per pane first pays off."""
+    return windows.size_ms > MAX_DIRECT_OVERLAP * windows.slide_ms
+
+
 def window_counts(views: DataFrame, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:
     """The number of views per key and window; per window of the whole site if there are no keys."""
-    if views.isStreaming or windows.size_ms <= MAX_DIRECT_OVERLAP * windows.slide_ms:
+    if views.isStreaming or not overlap_much(windows):
         return apply_per_window(views, windows, keys, count_views)
     pane = floor_to("ts_ms", math.gcd(windows.size_ms, windows.slide_ms), windows.offset_ms).alias("ts_ms")
     panes = count_views(keyed(views, [*keys, "ts_ms"]).groupBy(*keys, pane))

@@ -10,7 +10,7 @@ from clicktide import jobs
 from clicktide.sinks.tables import read_table
 from clicktide.sources.feeds import APP_PAYMENTS, ORDER_FEED, PROVIDER_PAYMENTS, WEB_LINES
 from clicktide.streaming.runner import Run
-from tests.support import bag, deliver_rows
+from tests.support import bag, deliver_rows, forget_last_commit
 
 # The broken lines in this module are made up for the tests.
 BROKEN_LINE = "no commas here"
@@ -48,6 +48,19 @@ def test_strict_ingestion_commits_nothing_of_a_bad_batch(start, tmp_path, output
     assert jobs.ingestion.ingest_click_lines(start(), lines=lines).count() == 2
 
 
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_rankings_of_windows_that_overlap_much_are_counted_per_pane(start, tmp_path):
+    deliveries = [[("/a", 1), ("/b", 12)], [("/b", 3), (None, 3), ("/b", None)], [("/a", 9), ("/a", 9)]]
+    for number, rows in enumerate(deliveries):
+        views = deliver_rows(tmp_path / "views", [("u", *row) for row in rows], 10 * number)
+        leaders = jobs.windows.top_urls_per_window(start(), views=views, places=1, size_ms=60, slide_ms=10)
+        if number == 1:
+            forget_last_commit(tmp_path / "checkpoint")
+    expected = [(start_ms, start_ms + 60, 1, "/a", 3) for start_ms in range(-50, 1, 10)] + [(10, 70, 1, "/b", 1)]
+    assert bag(leaders) == bag(expected)
+    assert not (tmp_path / "checkpoint" / "stream" / "state").exists()
+
+
 def test_a_stop_closes_no_window_but_the_end_of_input_does(start, tmp_path):
     def closed_windows(**options):
         counts = jobs.lateness.on_time_url_counts(start(**options), views=views, size_ms=10, slide_ms=10)
