@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.skew import Salting
-from clicktide.storage import materialize
+from clicktide.storage import Iterations
 
 
 def collapse(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,9 +26,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Turn edges from a ``node`` to a smaller ``root`` into one edge per node, to the least of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), which about halve the length of a
-    chain each time and never add edges. Each pass ends in a shared table.
+    chain each time and never add edges. Each pass ends in a shared table, which replaces the one before.
     """
-    edges = materialize(edges.distinct())
+    passes = Iterations()
+    edges = passes.advance(edges.distinct())
     while not _are_stars(edges):
         least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         lifted = Salting.measure(["root"], left=edges).join(edges, least, "left")
@@ -37,7 +38,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         # A node keeps its least root, and hands its other roots over to that one.
         lifted = lifted.withColumn("least", F.min("root").over(Window.partitionBy("node")))
         node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        edges = materialize(lifted.select(node.alias("node"), F.col("least").alias("root")).distinct())
+        edges = passes.advance(lifted.select(node.alias("node"), F.col("least").alias("root")).distinct())
     return edges
 
 
