@@ -60,12 +60,19 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep, with all its columns, one row of each of the ``near_duplicate_groups``: one with the least ``doc_id``."""
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _identity(F.col("text_hash"))))
-    keepers = _group_members(docs, shingle_words, max_distance).groupBy("root").agg(first["identity"].alias("identity"))
+    """Keep, with all its columns, one row of each of the ``near_duplicate_groups``: one with the least ``doc_id``.
+
+    Rows are shuffled by id and text, which spreads copies. Very many that agree in both are merged beforehand.
+    """
+    members = _group_members(docs, shingle_words, max_distance).select("root", "doc_id", _identity(F.col("text_hash")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))
+    keepers = members.groupBy("root").agg(first["identity"].alias("identity"))
+    rows = docs.select(F.struct("*").alias("doc"), _identity(F.xxhash64(whole_text())))
+    if (hot := Salting.measure(["identity"], left=members).left) is not None:
+        crowded, others = (rows.join(F.broadcast(hot), "identity", how) for how in ("left_semi", "left_anti"))
+        rows = others.unionByName(crowded.dropDuplicates(["identity"]))
     return (
-        docs.select(F.struct("*").alias("doc"), _identity(F.xxhash64(whole_text())))
-        .join(keepers, "identity", "left_semi")
+        rows.join(keepers, "identity", "left_semi")
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
         .where(F.col("copy") == 1)
         .select("doc.*")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from clicktide.llm import queries, simhash
 from clicktide.llm.bk_tree import Forest
 from clicktide.llm.components import component_roots
+from clicktide.operators import skew
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashes, words_of
 from tests.support import bag, frame
 
@@ -92,6 +93,14 @@ def test_a_third_of_all_rows_are_copies(spark):
     assert bag(sizes.where("count > 1")) == bag([(1, 30_000)])
 
 
+def test_a_much_repeated_row_is_merged_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SHARE_ROWS", 100)
+    docs = spark.range(3000).selectExpr("if(id % 3 = 1, null, id) as doc_id", "if(id % 3 = 1, 'a', string(id)) as text")
+    kept = simhash.drop_near_duplicates(docs.selectExpr("*", "map('odd', 1) as identity"))
+    assert "partial_first" in kept._jdf.queryExecution().executedPlan().toString()
+    assert bag(kept.drop("identity")) == bag([(None, "a"), *((n, str(n)) for n in range(3000) if n % 3 != 1)])
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
 
