@@ -61,7 +61,7 @@ TABLE_BITS = 22
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 MAX_TRUST, TRUST_COUNT = 0.9, 2.0
 
-# A longer stretch is decoded in parts of this many columns, which bounds the number of steps.
+# A longer stretch is decoded in parts of about this many columns, which bounds the number of steps.
 MAX_STRETCH = 256
 BREAK, NOTHING = ord(" "), 0
 
@@ -102,7 +102,7 @@ class CharacterModel:
         doubtful = np.flatnonzero(lattice.is_doubtful)
         reading = lattice.plain.copy()
         if doubtful.size:
-            starts, lengths = _stretches(doubtful)
+            starts, lengths = _stretches(lattice, doubtful)
             for columns, emitted in self._viterbi(lattice, starts, lengths):
                 reading[columns] = emitted
         joined = reading.tobytes().decode("utf-32-le")
@@ -274,13 +274,20 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"cell": cells.astype(np.int32), "count": table[cells]})
 
 
-def _stretches(doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _stretches(lattice: Lattice, doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of doubtful columns, each with the sure columns that settle it."""
     opens = np.r_[True, np.diff(doubtful) > HISTORY]
     starts, ends = doubtful[opens], doubtful[np.roll(opens, -1)] + HISTORY + 1
     parts = -((starts - ends) // MAX_STRETCH)
-    starts = np.repeat(starts, parts) + MAX_STRETCH * ranges(np.zeros_like(parts), parts)
-    return starts, np.minimum(np.repeat(ends, parts) - starts, MAX_STRETCH)
+    numbers = ranges(np.zeros_like(parts), parts)
+    starts, ends = np.repeat(starts, parts) + MAX_STRETCH * numbers, np.repeat(ends, parts)
+
+    # All paths meet at a sure break, so a cut moves back to the nearest one, if there is any.
+    cuts = np.flatnonzero(numbers)
+    behind = starts[cuts, None] - 1 - np.arange(MAX_STRETCH // 2)
+    starts[cuts] -= ((lattice.plain[behind] == BREAK) & ~lattice.is_doubtful[behind]).argmax(axis=1)
+    ends[cuts - 1] = starts[cuts]
+    return starts, ends - starts
 
 
 def _cheapest(states: np.ndarray, costs: np.ndarray) -> np.ndarray:

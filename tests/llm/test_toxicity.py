@@ -85,6 +85,11 @@ def test_viterbi_finds_the_cheapest_path(model, characters):
         assert costs[restored] == pytest.approx(min(costs.values()), abs=1e-3)
 
 
+def test_no_word_is_split_in_a_long_run_of_disguises(model):
+    restored = model.characters.restore(pa.array(["1d10t " * 300, "l0$3r m0r0n, " * 200]))
+    assert [text.split() for text in restored.to_pylist()] == [["idiot"] * 300, ["loser", "moron"] * 200]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     draw = random.Random(14)
     toxic = [f"{prose(draw, 20)} {insults} lo" for insults in ("idiot loser", "1d10t l0$3r", "s t u p i d, mooooron")]
