@@ -10,12 +10,14 @@ only the stretches around doubtful columns are searched, and all stretches of ma
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,11 @@ MAX_TRUST, TRUST_COUNT = 0.9, 2.0
 MAX_STRETCH = 256
 BREAK, NOTHING = ord(" "), 0
 
+# A longer text is decoded in pieces, which bounds a lattice. These are the places to cut at, the best first: all
+# paths meet at a blank with two letters on either side, so a cut there splits no disguise.
+MAX_PIECE_CHARS = 2**19
+CUTS = (re.compile(r"[^\W\d_]{2}\s(?=[^\W\d_]{2})"), re.compile(r"\s"))
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -98,7 +105,11 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest plain form of each text: lower-case letters, with a blank for anything else."""
-        lattice = Lattice(texts)
+        pieces = _pieces(texts)
+        restored = pa.concat_arrays([self._decode(Lattice(part)) for part in slices(pieces.flatten())])
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, restored), "")
+
+    def _decode(self, lattice: Lattice) -> pa.Array:
         doubtful = np.flatnonzero(lattice.is_doubtful)
         reading = lattice.plain.copy()
         if doubtful.size:
@@ -198,6 +209,21 @@ class Lattice:
         return tuple(np.concatenate(parts) for parts in zip(*groups))
 
 
+def _pieces(texts: pa.Array) -> pa.ListArray:
+    """Each text as a list of consecutive pieces that a lattice can hold."""
+    return pa.array([list(_cut(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def _cut(text: str) -> Iterator[str]:
+    start = 0
+    while (limit := start + MAX_PIECE_CHARS) < len(text):
+        places = (cut.search(text, limit - MAX_PIECE_CHARS // 2, limit) for cut in CUTS)
+        stop = next((place.end() for place in places if place), limit)
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
+
+
 def _plain_form(char: str) -> str:
     """A character in lower case, and in its ordinary form if it is a wide, circled or otherwise styled one."""
     ordinary = unicodedata.normalize("NFKC", char)
@@ -260,7 +286,8 @@ def _cells(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = np.zeros(2**TABLE_BITS, np.int64)
-    for lattice in (Lattice(texts) for batch in batches for texts in slices(batch["text"])):
+    pieces = (_pieces(texts).flatten() for batch in batches for texts in slices(batch["text"]))
+    for lattice in (Lattice(part) for some in pieces for part in slices(some)):
         histories, is_tainted = np.zeros_like(lattice.symbols), lattice.is_disguised | _after(lattice.is_disguised)
         for _ in range(HISTORY):
             histories = _before(_advance(histories, lattice.symbols))

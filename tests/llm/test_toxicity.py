@@ -67,6 +67,16 @@ def test_a_text_is_restored_alike_whatever_its_neighbours(model):
     assert model.characters.restore(pa.array(texts)).to_pylist() == alone
 
 
+def test_a_long_text_is_restored_alike_in_pieces(model, monkeypatch):
+    draw = random.Random(16)
+    disguised = " ".join(f"{prose(draw, 3)} {disguise}" for disguise in [*DISGUISES] * 10)
+    texts = pa.array(["", disguised, "1d10t " * 100, "abc" * 200, "l0$3r"])
+    whole = model.characters.restore(texts)
+    monkeypatch.setattr(deobfuscation, "MAX_PIECE_CHARS", 128)
+    assert max(len(piece) for piece in deobfuscation._pieces(texts).flatten().to_pylist()) == 128
+    assert model.characters.restore(texts) == whole
+
+
 @pytest.mark.parametrize("characters", ["idoot10 .", "dt000*\u043e ,"])
 def test_viterbi_finds_the_cheapest_path(model, characters):
     draw = random.Random(13)
