@@ -19,6 +19,7 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 12
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+CHARACTERS_AT_ONCE = 2**19
 
 # Turns a margin into a confidence, such that a text right on a machine's margin gets 0.98.
 MARGIN_SCALE = 4.0
@@ -134,15 +135,25 @@ def _ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     but holds the constant for the intercept.
     """
     points, starts = code_points(texts, end=" " * LONGEST_NGRAM)
-    characters, places = alphabet(points)
-    letters = np.array([ord(char.lower()[0]) if char.isalpha() else 0 for char in characters], np.uint32).take(places)
-    first_cells = np.repeat(np.arange(len(texts)) << FEATURE_BITS, np.diff(starts))
-
-    counts, hashes = np.zeros(len(texts) << FEATURE_BITS, np.int64), np.zeros_like(letters)
-    for _ in range(LONGEST_NGRAM):
-        hashes = (np.roll(hashes, 1) + letters) * HASH_MULTIPLIER
-        counts += np.bincount(first_cells + (hashes >> (32 - FEATURE_BITS)), minlength=len(counts))
+    counts, has_letter = np.zeros(len(texts) << FEATURE_BITS, np.int64), np.zeros(len(texts), bool)
+    for start in range(0, len(points), CHARACTERS_AT_ONCE):
+        stop = start + CHARACTERS_AT_ONCE
+        # N-grams reach back into the run before. Before the first run lie the blanks that end the last text.
+        letters = _letters(np.concatenate([points.take(range(start - LONGEST_NGRAM, start)), points[start:stop]]))
+        owners = np.repeat(np.arange(len(texts)), np.diff(starts.clip(start, stop)))
+        has_letter[owners[letters[LONGEST_NGRAM:] > 0]] = True
+
+        first_cells, hashes = owners << FEATURE_BITS, np.zeros_like(letters)
+        for _ in range(LONGEST_NGRAM):
+            hashes = (np.roll(hashes, 1) + letters) * HASH_MULTIPLIER
+            counts += np.bincount(first_cells + (hashes[LONGEST_NGRAM:] >> (32 - FEATURE_BITS)), minlength=len(counts))
     features = counts.reshape(len(texts), -1).astype(np.float32)
     features = np.sqrt(features / np.maximum(features[:, 1:].sum(axis=1, keepdims=True), 1))
     features[:, 0] = 0.3
-    return features, np.maximum.reduceat(letters, starts[:-1]) > 0
+    return features, has_letter
+
+
+def _letters(points: np.ndarray) -> np.ndarray:
+    """Letters in lower case, and 0 for all other characters."""
+    characters, places = alphabet(points)
+    return np.array([ord(char.lower()[0]) if char.isalpha() else 0 for char in characters], np.uint32).take(places)

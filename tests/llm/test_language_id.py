@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.llm import queries
+from clicktide.llm import language_id, queries
 from clicktide.llm.language_id import fit_language_model, identify_languages
 from clicktide.llm.learning import labelled_sample
-from tests.llm.corpus import documents, prose, records, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashes
 from tests.support import frame
 
 LABELLED = "doc_id bigint, lang string, text string"
@@ -50,6 +52,14 @@ def test_odd_and_long_texts(spark, model):
     assert found[4] == found[5]
 
 
+@pytest.mark.parametrize("at_once", [1, 2, 7])
+def test_ngrams_are_counted_alike_in_short_runs(monkeypatch, at_once):
+    texts = pa.array([prose(random.Random(7), 40), *ODD_TEXTS[1:], "1234567890 x"])
+    whole = language_id._ngram_features(texts)
+    monkeypatch.setattr(language_id, "CHARACTERS_AT_ONCE", at_once)
+    np.testing.assert_equal(language_id._ngram_features(texts), whole)
+
+
 def test_empty_tables(spark, model):
     assert records(identify_languages(documents(spark, []), model)) == []
     (row,) = records(identify_languages(documents(spark, ["text"]), fit_language_model(frame(spark, LABELLED, []))))
