@@ -25,6 +25,7 @@ from clicktide.session import shuffle_width
 from clicktide.storage import materialize
 
 HASH_SEED = 42
+SHINGLES_AT_ONCE = 2**17
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 # The mean size of the trees of a crowded bucket, and the most nodes, at about 64 bytes each, that are broadcast.
@@ -155,16 +156,22 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> dict:
     words, owners = split_words(pc.ascii_lower(texts))
     n_words = np.bincount(owners, minlength=len(texts))
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    owners = np.repeat(np.arange(len(texts)), n_shingles)
-
-    widths = np.minimum(n_words, shingle_words)[owners]
-    parts = words.cast(pa.binary()).take(ranges(ranges(offsets(n_words)[:-1], n_shingles), widths))
-    shingles = pc.binary_join(as_lists(parts, np.repeat(np.arange(len(widths)), widths), len(widths)), b" ")
-    digests = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(HASH_SEED))
-    hash_bytes = np.fromiter(digests, "<u8", len(shingles)).view(np.uint8).reshape(-1, 8)
+    owners, firsts = np.repeat(np.arange(len(texts)), n_shingles), ranges(offsets(n_words)[:-1], n_shingles)
 
     # Counting the values of each byte first is eight times less work than counting bits.
-    cells = owners * 256
-    values = np.stack([np.bincount(cells + column, minlength=256 * len(texts)) for column in hash_bytes.T])
+    values = np.zeros((8, 256 * len(texts)), np.int64)
+    for start in range(0, len(owners), SHINGLES_AT_ONCE):
+        some = slice(start, start + SHINGLES_AT_ONCE)
+        hashes = _shingle_hashes(words, firsts[some], np.minimum(n_words, shingle_words)[owners[some]])
+        cells = owners[some] * 256
+        for counts, column in zip(values, hashes.view(np.uint8).reshape(-1, 8).T):
+            counts += np.bincount(cells + column, minlength=len(counts))
     votes = (values.reshape(8, len(texts), 256) @ BITS_OF_BYTE).transpose(1, 0, 2).reshape(len(texts), 64)
     return {"fingerprint": np.packbits(2 * votes > n_shingles[:, None], bitorder="little").view("<i8")}
+
+
+def _shingle_hashes(words: pa.Array, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    parts = words.cast(pa.binary()).take(ranges(firsts, widths))
+    shingles = pc.binary_join(as_lists(parts, np.repeat(np.arange(len(widths)), widths), len(widths)), b" ")
+    digests = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(HASH_SEED))
+    return np.fromiter(digests, "<u8", len(shingles))

@@ -101,6 +101,13 @@ def test_a_much_repeated_row_is_merged_before_the_shuffle(spark, monkeypatch):
     assert bag(kept.drop("identity")) == bag([(None, "a"), *((n, str(n)) for n in range(3000) if n % 3 != 1)])
 
 
+def test_shingles_are_counted_alike_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 7)
+    texts = [prose(random.Random(2), 100), *ODD_TEXTS[1:], "a b c " * 20]
+    found = simhash._fingerprints(pa.array(texts), 3)["fingerprint"]
+    assert found.view(np.uint64).tolist() == [plain_fingerprint(text) for text in texts]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
 
