@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.columnar import arrow_schema, whole_text
+from clicktide.llm.repeats import merge_hot_repeats
 from clicktide.llm.spans import Finder, find_spans
 from clicktide.operators.skew import Salting
 from clicktide.storage import Location, materialize
@@ -101,7 +102,8 @@ def scan_secrets(
     unseen = materialize(_unseen_pairs(manifest, ledger.entries(), rules))
     if not unseen.isEmpty():
         # The holder in the key spreads a blob's copies. Spark broadcasts a list of pairs that it finds to be short.
-        ledger.append(_scan(addressed.join(unseen, ["blob_id", "holder"]), rules))
+        holders = merge_hot_repeats(addressed.drop("key"), ["blob_id", "holder"], census=manifest)
+        ledger.append(_scan(holders.join(unseen, ["blob_id", "holder"]), rules))
 
     findings = materialize(_current_findings(ledger.entries(), rules))
     joined = Salting.measure(["blob_id"], left=manifest).join(manifest, findings, "left")

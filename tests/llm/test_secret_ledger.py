@@ -78,6 +78,15 @@ def test_a_much_copied_blob_is_scanned_once(spark, ledger):
     assert ledger.entries().count() == 2
 
 
+def test_a_row_that_is_much_repeated_with_its_keys_is_scanned_once(spark, ledger):
+    rows = spark.range(180_000).selectExpr(
+        "if(id % 3 = 0, null, id) as doc_id", f"if(id % 3 = 0, '{ACCESS_KEY}', 'plain') as text"
+    )
+    found = scan_secrets(rows, ledger).selectExpr("size(findings) as n").groupBy("n").count()
+    assert dict(found.collect()) == {0: 120_000, 1: 60_000}
+    assert ledger.entries().count() == 2
+
+
 def test_empty_table(spark, ledger):
     assert findings(scan_secrets(documents(spark, []), ledger)) == []
 
