@@ -17,6 +17,9 @@ from clicktide.operators.parsing import merge_feeds
 # ``monotonically_increasing_id`` numbers the rows of a partition in its lower 33 bits.
 ROW_NUMBER_MASK = 2**33 - 1
 
+# The most partitions whose row counts are gathered, about 8 TB of input.
+MAX_COUNTED_PARTITIONS = 2**16
+
 
 def by_rule(rows: DataFrame, shards: int, *, key: Column, rule: Callable[[Column, int], Column]) -> DataFrame:
     """Send each row to shard ``rule(key, shards)``. A rule that names no existing shard fails the query."""
@@ -45,12 +48,16 @@ def at_random(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
 def evenly(rows: DataFrame, shards: int) -> DataFrame:
     """Deal the rows of a table in turn, so that shard sizes differ by one at most.
 
-    Each partition starts dealing where the one before it stops, which takes one count per partition.
+    Each partition starts dealing where the one before it stops, which takes one count per partition. Any beyond
+    ``MAX_COUNTED_PARTITIONS`` start at a hash of their number instead. Each of those may add one row to the
+    difference, and as they cancel out, n of them add about the square root of n.
     """
-    sizes = dict(rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect())
+    parts = rows.select(F.spark_partition_id().alias("part")).where(F.col("part") < MAX_COUNTED_PARTITIONS)
+    sizes = dict(parts.groupBy("part").count().collect())
     dealt = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     first_shards = F.from_json(F.lit(json.dumps([count % shards for count in dealt])), "array<int>")
-    turn = first_shards[F.spark_partition_id()] + F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK)
+    first_shard = F.coalesce(F.get(first_shards, F.spark_partition_id()), F.hash(F.spark_partition_id()))
+    turn = first_shard + F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK)
     return by_rule(rows.withColumn("_turn", turn), shards, key=F.col("_turn"), rule=remainder).drop("_turn")
 
 

@@ -47,6 +47,14 @@ def test_even_shards_from_many_tiny_and_empty_partitions(spark):
     assert sorted(shard_sizes(sharding.evenly(rows, 4)).values()) == [7, 7, 8, 8]
 
 
+def test_shards_stay_near_even_beyond_the_counted_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_COUNTED_PARTITIONS", 20)
+    # Every partition has one row to spare, so starting them all at one shard would give that 400 more.
+    sizes = shard_sizes(sharding.evenly(spark.range(0, 5 * 420, 1, 420), 4))
+    assert sum(sizes.values()) == 5 * 420
+    assert sorted(sizes) == [0, 1, 2, 3] and max(sizes.values()) - min(sizes.values()) <= 2 * math.sqrt(400)
+
+
 def test_each_feed_fills_its_own_shards(spark, awkward_shop):
     lines = QUERIES["shard_within_feed"](spark, awkward_shop)
     assert bag(lines.drop("shard")) == bag(run_sql(f"SELECT feed, seq, line FROM {BOTH_CLICK_FEEDS}", awkward_shop))
