@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.bk_tree import TREE, Forest
 from clicktide.llm.columnar import annotate, as_lists, offsets, ranges, split_words, whole_text
-from clicktide.llm.components import component_roots, collapse
+from clicktide.llm.components import collapse, component_roots
+from clicktide.llm.repeats import merge_hot_repeats
 from clicktide.operators.skew import Salting
 from clicktide.session import shuffle_width
 from clicktide.storage import materialize
@@ -69,11 +70,9 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))
     keepers = members.groupBy("root").agg(first["identity"].alias("identity"))
     rows = docs.select(F.struct("*").alias("doc"), _identity(F.xxhash64(whole_text())))
-    if (hot := Salting.measure(["identity"], left=members).left) is not None:
-        crowded, others = (rows.join(F.broadcast(hot), "identity", how) for how in ("left_semi", "left_anti"))
-        rows = others.unionByName(crowded.dropDuplicates(["identity"]))
     return (
-        rows.join(keepers, "identity", "left_semi")
+        merge_hot_repeats(rows, ["identity"], census=members)
+        .join(keepers, "identity", "left_semi")
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
         .where(F.col("copy") == 1)
         .select("doc.*")
