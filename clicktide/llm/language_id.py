@@ -19,7 +19,9 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 12
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-CHARACTERS_AT_ONCE = 2**19
+
+# Few enough that the arrays of a run stay in the processor's cache, however long a text is.
+CHARACTERS_AT_ONCE = 2**15
 
 # Turns a margin into a confidence, such that a text right on a machine's margin gets 0.98.
 MARGIN_SCALE = 4.0
@@ -143,10 +145,11 @@ def _ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners = np.repeat(np.arange(len(texts)), np.diff(starts.clip(start, stop)))
         has_letter[owners[letters[LONGEST_NGRAM:] > 0]] = True
 
-        first_cells, hashes = owners << FEATURE_BITS, np.zeros_like(letters)
+        cells = counts[owners[0] << FEATURE_BITS : (owners[-1] + 1) << FEATURE_BITS]
+        first_cells, hashes = (owners - owners[0]) << FEATURE_BITS, np.zeros_like(letters)
         for _ in range(LONGEST_NGRAM):
             hashes = (np.roll(hashes, 1) + letters) * HASH_MULTIPLIER
-            counts += np.bincount(first_cells + (hashes[LONGEST_NGRAM:] >> (32 - FEATURE_BITS)), minlength=len(counts))
+            cells += np.bincount(first_cells + (hashes[LONGEST_NGRAM:] >> (32 - FEATURE_BITS)), minlength=len(cells))
     features = counts.reshape(len(texts), -1).astype(np.float32)
     features = np.sqrt(features / np.maximum(features[:, 1:].sum(axis=1, keepdims=True), 1))
     features[:, 0] = 0.3
