@@ -92,9 +92,9 @@ def processing_time_timers(run: Run, *, views: str, after_ms: int = 10_000) -> D
     """Log each view's arrival in the table log, and a timer for its user a while later by the machine's clock.
 
     Timers that fall due while the job is stopped fire when it starts again. At the end of the input the job
-    waits for the remaining ones. The clock is read once per micro-batch, so these are kept to about a second.
+    waits for the remaining ones. The clock is read once per micro-batch, so each holds about a second of work.
     """
-    run = run.in_batches_within(seconds=1)
+    run = run.in_batches_within(seconds=1, core_bytes_per_second=wall_clock.CORE_BYTES_PER_SECOND)
     stream = wall_clock.timer_log(run.stream(PAGE_VIEWS, views), after_ms=after_ms)
     log = run.append_to("log", stream)
     if run.end_of_input and (last_due_ms := log.agg(F.max("due_ms")).first()[0]) is not None:

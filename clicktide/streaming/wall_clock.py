@@ -7,6 +7,9 @@ Spark holds back until the watermark passes it, emits once and forgets.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The Parquet input that one core logs. Only seq and user_id are read of it, and nothing is rendered.
+CORE_BYTES_PER_SECOND = 4 * 2**20
+
 
 def timer_log(views: DataFrame, *, after_ms: int) -> DataFrame:
     """For a stream of views: an ``arrived`` row for each, and a ``timer`` row per user and due time.

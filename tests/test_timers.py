@@ -10,6 +10,7 @@ from clicktide import jobs
 from clicktide.operators import activity
 from clicktide.plans.catalog import statement
 from clicktide.session import settings
+from clicktide.streaming import runner
 from tests import odd_shop
 from tests.support import bag, deliver_rows, feed_frame, forget_last_commit, run_sql
 
@@ -98,3 +99,22 @@ def test_clock_timers_survive_a_stop_and_a_crash(start, tmp_path):
     assert bag((row.user_id, row.due_ms) for row in fired) == bag({(row.user_id, row.due_ms) for row in arrived})
     assert sorted(row.seq for row in fired) == [1, 3, 5]
     assert all(row.due_ms <= row.clock_ms <= time.time() * 1000 for row in fired)
+
+
+def test_clock_timers_keep_no_more_state_stores_than_cores(spark, start, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda session: False)
+    cores, views = spark.sparkContext.defaultParallelism, deliver_rows(tmp_path / "views", [("a", "/", 1)])
+    with settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        jobs.timers.processing_time_timers(start(), views=views)
+    assert len(list((tmp_path / "checkpoint/stream/state/0").glob("[0-9]*"))) == cores
+    assert start(state_partitions=3 * cores).in_batches_within(seconds=1).state_partitions == 3 * cores
+
+
+def test_clock_timers_give_every_core_a_file_of_a_backlog(spark, start, tmp_path):
+    # This URL is made up for the test: noise that fills a file of about a megabyte.
+    cores, url = spark.sparkContext.defaultParallelism, random.Random(1).randbytes(2**19).hex()
+    for seq in range(cores):
+        views = deliver_rows(tmp_path / "views", [(f"user-{seq}", url, 1)], first_seq=seq)
+    log = jobs.timers.processing_time_timers(start(end_of_input=True), views=views, after_ms=100)
+    assert bag(log.select("kind", "seq")) == bag((kind, seq) for kind in ("arrived", "timer") for seq in range(cores))
+    assert log.where("kind = 'arrived'").select("clock_ms").distinct().count() == 1
