@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.arrow import SMALL_INPUT_BATCHES
 from clicktide.functions.event_time import Windows
 from clicktide.jobs.registry import stream_job
 from clicktide.operators import custom_aggregate, custom_state, records
 from clicktide.operators.custom_aggregate import Aggregate
 from clicktide.operators.custom_state import CoGroupFunction, KeyedLogic
 from clicktide.operators.windows import keyed
+from clicktide.session import settings, unless_set
 from clicktide.sinks.tables import AppendTable, KeyedTable
 from clicktide.sources.feeds import ORDER_FEED, PAGE_VIEWS
 from clicktide.streaming.arrival import Arrivals
@@ -58,7 +60,8 @@ def custom_window_aggregate(
         partials.upsert(merged, batch.id)
         results.upsert(windows.with_end(merged), batch.id)
 
-    run.consume(stream, update)
+    with settings(run.spark, unless_set(run.spark, SMALL_INPUT_BATCHES)):
+        run.consume(stream, update)
     return results.read()
 
 

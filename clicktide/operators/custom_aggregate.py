@@ -22,8 +22,9 @@ from clicktide.storage import materialize
 # The partial values of this many blocks or tasks are merged first, so that the last merge gets few.
 MERGE_FAN_IN = 64
 
-# A task passes its partial values on whenever it holds this many.
+# A task passes its partial values on whenever it holds this many, or has added this many views: each may enlarge one.
 MAX_OPEN_PARTIALS = 100_000
+MAX_OPEN_VIEWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -111,10 +112,10 @@ def window_partials(views: DataFrame, aggregate: Aggregate, windows: Windows, ke
 
     def add(records: Iterator[dict]) -> Iterator[dict]:
         partials = {}
-        for view in records:
+        for added, view in enumerate(records, 1):
             pane = (*(view[key] for key in keys), view.pop("_pane_ms"))
             partials[pane] = aggregate.add(partials[pane] if pane in partials else aggregate.start(), view)
-            if len(partials) == MAX_OPEN_PARTIALS:
+            if len(partials) == MAX_OPEN_PARTIALS or added % MAX_OPEN_VIEWS == 0:
                 yield from _pickled(partials, group)
                 partials = {}
         yield from _pickled(partials, group)

@@ -1,6 +1,7 @@
 """The places where a caller plugs in code of their own, and the row-by-row operators on streams."""
 
 import random
+import tracemalloc
 import uuid
 from functools import partial
 
@@ -111,6 +112,37 @@ def test_an_aggregate_over_windows_with_a_hot_key(spark, monkeypatch, windows, k
     assert bag(aggregate_windows(views, counter, windows, keys)) == bag(window_counts(views, windows, keys))
 
 
+def test_a_task_passes_on_the_partial_values_of_few_busy_windows(spark):
+    views = spark.range(0, 600_000, 1, 1).selectExpr("id % 2 * 10 AS ts_ms")
+    all_and_most_held = Aggregate(
+        start=lambda: (0, 0),
+        add=lambda tally, view: (tally[0] + 1, tally[1] + 1),
+        merge=lambda one, other: (one[0] + other[0], max(one[1], other[1])),
+        result=tuple,
+        result_field="views bigint, most_held bigint",
+    )
+    rows = aggregate_windows(views, all_and_most_held, Windows.tumbling(10)).collect()
+    assert bag((row.window_start_ms, row.views) for row in rows) == bag([(0, 300_000), (10, 300_000)])
+    assert sum(row.most_held for row in rows) <= 200_000
+
+
+def test_large_partial_values_are_merged_a_few_at_a_time(spark):
+    def held_bytes(value):
+        if not tracemalloc.is_tracing():
+            tracemalloc.start()
+        held = tracemalloc.get_traced_memory()[0]
+        if value[0] == 47:
+            tracemalloc.stop()
+        return value[0], len(value), held
+
+    fields = "filling bigint, size bigint, held bigint"
+    megabyte = Aggregate(bytes, lambda _, view: bytes([view["ts_ms"]]) * 2**20, bytes.__add__, held_bytes, fields)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        rows = aggregate_windows(spark.range(48).toDF("ts_ms"), megabyte, Windows.tumbling(1)).collect()
+    assert bag((row.window_start_ms, row.filling, row.size) for row in rows) == bag((n, n, 2**20) for n in range(48))
+    assert max(row.held for row in rows) < 20 * 2**20
+
+
 def test_stateful_code_with_a_join_spreads_a_hot_key(spark):
     def number(count, record):
         return count + 1, [{"seq": record["seq"], "number": count, "task": TaskContext.get().partitionId()}]
