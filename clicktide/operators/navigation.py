@@ -10,7 +10,8 @@ from clicktide.functions.event_time import MINUTE_MS, shifted
 from clicktide.operators import ordered
 from clicktide.operators.skew import Salting
 from clicktide.operators.users import timed
-from clicktide.storage import Iterations, materialize
+from clicktide.session import settings, shuffle_width
+from clicktide.storage import Iterations, cached, materialize
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
@@ -19,6 +20,10 @@ STEPS_PER_TABLE = 6
 EXTRAPOLATIONS = 5
 MAX_STEPS = 5_000
 
+# About how many links a task of a PageRank step takes at most, and how many of one URL's stay together.
+LINKS_PER_TASK = 1_000_000
+LINKS_PER_PART = 10_000
+
 # When the depth search starts to leap, through URLs with how many links at most, and how far.
 STEPS_BEFORE_LEAPS = 12
 MAX_CHAIN_BRANCHES = 4
@@ -65,25 +70,48 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not at {damping}")
-    outgoing = graph.links.groupBy("url").agg(F.sum("moves").alias("outgoing"))
-    by_source = Salting.measure(["url"], left=graph.links)
-    shares = by_source.join(graph.links, outgoing).select(
-        "url", "next_url", (damping * F.col("moves") / F.col("outgoing")).alias("share")
-    )
-    # A link without a share from each URL to itself keeps unlinked URLs in, and carries their earlier weights.
-    loops = graph.urls.withColumn("next_url", F.col("url"))
-    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
-
+    spark, pages = graph.links.sparkSession, materialize(_numbered_pages(graph))
+    cores = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    tasks = cores * (1 + (graph.links.count() + pages.count()) // (cores * LINKS_PER_TASK))
+    links = _numbered_links(graph, pages).repartition(tasks, "page", "part").sortWithinPartitions("next_page")
+    # The links are dealt out once and stay where they are. A step moves only weights, and needs no replanning.
+    fixed_layout = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed_layout), cached(links):
+        scores = _settled_scores(pages, links, damping, tolerance)
+    return pages.join(scores, "page").select("url", "score")
+
+
+def _numbered_pages(graph: SiteGraph) -> DataFrame:
+    """Each URL with its number ``page``, its ``outgoing`` moves, and into how many ``parts`` its links are cut."""
+    parts = F.ceil(F.count("*") / LINKS_PER_PART).cast("int")
+    sources = graph.links.groupBy("url").agg(F.sum("moves").alias("outgoing"), parts.alias("parts"))
+    pages = graph.urls.join(sources, "url", "left").fillna(1, "parts")
+    return pages.withColumn("page", F.monotonically_increasing_id())
+
+
+def _numbered_links(graph: SiteGraph, pages: DataFrame) -> DataFrame:
+    """The links from a ``part`` of a ``page`` to ``next_page``, with their ``share`` of the page's moves."""
+    part = F.pmod(F.hash("next_url"), F.col("parts")).alias("part")
+    shares = Salting.measure(["url"], left=graph.links).join(graph.links, pages)
+    shares = shares.select("page", part, "next_url", (F.col("moves") / F.col("outgoing")).alias("share"))
+    targets = pages.select("url", "page").toDF("next_url", "next_page")
+    links = Salting.measure(["next_url"], left=graph.links).join(shares, targets).drop("next_url")
+    # A link without a share from each page to itself keeps unlinked pages in, and carries their earlier weights.
+    loops = pages.select("page", F.lit(0).alias("part"), F.col("page").alias("next_page"))
+    return links.unionByName(loops, allowMissingColumns=True)
+
+
+def _settled_scores(pages: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     weight, former = F.col("weight"), F.col("former")
-    weights = graph.urls.withColumns({"weight": F.lit(1.0), "former": F.lit(1.0)})
+    weights = pages.select("page", "parts").withColumns({"weight": F.lit(1.0), "former": F.lit(1.0)})
     tables = Iterations()
     for table_no in range(MAX_STEPS // STEPS_PER_TABLE):
         for _ in range(STEPS_PER_TABLE):
-            weights = _hand_on(by_source.join(links, weights))
+            weights = _hand_on(links, weights, damping)
         weights = tables.advance(weights)
         total, low, high = weights.agg(F.sum(former), F.min(weight - former), F.max(weight - former)).first()
         if total is None or high - low <= tolerance * (1 - high):
-            return weights.select("url", (former / F.lit(total)).alias("score"))
+            return weights.select("page", (former / F.lit(total)).alias("score"))
         if table_no < EXTRAPOLATIONS:
             # The slowest errors shrink by exactly damping**2 in two steps, so they can be cancelled outright
             # (power extrapolation, Haveliwala et al. 2003). That feeds other errors, so it is not done for ever.
@@ -91,12 +119,15 @@ def page_rank(graph: SiteGraph, *, damping: float = 0.85, tolerance: float = 1e-
     raise ArithmeticError(f"PageRank did not come within {tolerance} in {MAX_STEPS} steps")
 
 
-def _hand_on(weighted_links: DataFrame) -> DataFrame:
+def _hand_on(links: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
     is_loop = F.col("share").isNull()
-    return weighted_links.groupBy(F.col("next_url").alias("url")).agg(
-        (1 + F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(0.0))).alias("weight"),
+    per_part = weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    weighted_links = links.join(per_part.hint("shuffle_hash"), ["page", "part"])
+    return weighted_links.groupBy(F.col("next_page").alias("page")).agg(
+        (1 + damping * F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(0.0))).alias("weight"),
         F.max(F.when(is_loop, F.col("weight"))).alias("former"),
         F.max(F.when(is_loop, F.col("former"))).alias("before_former"),
+        F.max(F.when(is_loop, F.col("parts"))).alias("parts"),
     )
 
 

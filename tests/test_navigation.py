@@ -71,6 +71,34 @@ def test_page_rank_with_traps_and_dead_ends(spark):
     assert_page_rank(navigation.page_rank(graph_of(spark, links, ["alone"])), urls, links)
 
 
+def test_page_rank_with_a_hub_whose_links_are_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(navigation, "LINKS_PER_PART", 3)
+    leaves = [f"/leaf/{number}" for number in range(20)]
+    links = [("/", leaf) for leaf in leaves + leaves[:5]] + [(leaf, "/") for leaf in leaves[::3]]
+    assert_page_rank(navigation.page_rank(graph_of(spark, links)), ["/", *leaves], links)
+
+
+def test_page_rank_steps_shuffle_neither_links_nor_urls(spark, monkeypatch):
+    advance, shuffled = navigation.Iterations.advance, set()
+
+    def note_shuffled_columns(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName().endswith("Exchange"):
+            shuffled.update(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            note_shuffled_columns(node.children().apply(place))
+
+    def watched(self, rows):
+        note_shuffled_columns(rows._jdf.queryExecution().executedPlan())
+        return advance(self, rows)
+
+    monkeypatch.setattr(navigation.Iterations, "advance", watched)
+    links = list(pairwise("abc"))
+    assert_page_rank(navigation.page_rank(graph_of(spark, links)), list("abc"), links)
+    assert shuffled and not shuffled & {"url", "next_url", "share"}
+
+
 def test_depth_along_a_long_chain_with_a_shortcut(spark, monkeypatch):
     monkeypatch.setattr(navigation, "STEPS_BEFORE_LEAPS", 1)
     pages = [f"/page/{number}" for number in range(150)]
